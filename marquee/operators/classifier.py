@@ -1,0 +1,60 @@
+"""A text classifier that is trained and applied on Spark."""
+
+from collections.abc import Mapping
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame
+
+from marquee.functions.sql import derived, text_array
+from marquee.functions.text import phrases
+
+MAX_LABELS = 1000
+MAX_WEIGHTS = 2_000_000
+_SMOOTHING = 0.1
+
+
+class TextClassifier:
+    """Naive Bayes on the phrases of up to ``phrase_words`` words that a text contains.
+
+    It learns from rows of ``text`` and ``label``. Training only sums counts, so it is exact for
+    any partitioning, and a few wrong labels hardly move it. The model has at most ``MAX_WEIGHTS``
+    weights, spent on the commonest phrases. A trained classifier is a text service, and answers
+    null for a text without letters or when it had no examples.
+    """
+
+    def __init__(self, examples: DataFrame, phrase_words: int = 1):
+        self._phrase_words = phrase_words
+        self.labels = sorted(row.label for row in examples.select("label").distinct().take(MAX_LABELS + 1))
+        if len(self.labels) > MAX_LABELS:
+            raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
+        if not self.labels:
+            return
+        examples = examples.selectExpr(
+            f"{phrases('text', phrase_words)} AS _phrases",
+            f"double(array_position({text_array(self.labels)}, label) - 1) AS label",
+        )
+        self._vectorizer = CountVectorizer(
+            inputCol="_phrases",
+            outputCol="_features",
+            vocabSize=MAX_WEIGHTS // len(self.labels),
+            binary=True,
+        ).fit(examples)
+        self._model = NaiveBayes(
+            featuresCol="_features",
+            predictionCol="_class",
+            probabilityCol="",
+            rawPredictionCol="",
+            smoothing=_SMOOTHING,
+        ).fit(self._vectorizer.transform(examples))
+
+    def __call__(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+        if not self.labels:
+            return rows.withColumns(derived(**dict.fromkeys(texts, "string(NULL)")))
+        label = f"if(size(_phrases) > 0, get({text_array(self.labels)}, int(_class)), NULL)"
+        for name, text in texts.items():
+            found = f"coalesce({phrases(text, self._phrase_words)}, array())"
+            features = self._vectorizer.transform(rows.withColumns(derived(_phrases=found)))
+            rows = self._model.transform(features).withColumns(derived(**{name: label}))
+            rows = rows.drop("_phrases", "_features", "_class")
+        return rows
