@@ -8,7 +8,6 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 WORD = r"\p{L}+"
-_GAP = r"\P{L}+"
 
 
 def strip(text: str) -> str:
@@ -46,14 +45,18 @@ def words(text: str) -> str:
     return f"transform(regexp_extract_all({text}, {literal(WORD)}, 0), word -> lower(word))"
 
 
-def phrases(text: str, max_words: int) -> str:
+def phrases(text: str, max_words: int, with_numbers: bool = False) -> str:
     """Every run of one to ``max_words`` neighbouring words, lower-cased and joined by a space."""
-    spaced = f"regexp_replace(lower({text}), {literal(_GAP)}, ' ')"
-    found = [f"regexp_extract_all(lower({text}), {literal(WORD)}, 0)"]
-    for further in range(1, max_words):
-        overlapping = rf"(?<!\S)(?=(\S+(?: \S+){{{further}}}))"
-        found.append(f"regexp_extract_all({spaced}, {literal(overlapping)}, 1)")
-    return f"concat({', '.join(found)})"
+    word = r"[\p{L}0-9]+" if with_numbers else WORD
+    single = f"regexp_extract_all(lower({text}), {literal(word)}, 0)"
+    if max_words == 1:
+        return single
+    runs = (
+        ", ' ', ".join(f"get(found, place + {offset})" for offset in range(length))
+        for length in range(2, max_words + 1)
+    )
+    longer = ", ".join(f"transform(found, (word, place) -> concat({run}))" for run in runs)
+    return f"transform(array({single}), found -> array_compact(concat(found, {longer})))[0]"
 
 
 def has_letter(text: str) -> str:

@@ -56,29 +56,20 @@ class Lexicon:
         return context.broadcast(dict(zip(known["word"], known[column])))
 
     def _detect_by_join(self, texts: DataFrame) -> DataFrame:
-        used = texts.selectExpr("unhex(sha2(text, 256)) AS digest", f"explode({words('text')}) word")
+        used = texts.selectExpr("digest", f"explode({words('text')}) AS word")
         known = salted_join(used, self._entries, ["word"], ["digest"], "inner")
         votes = known.groupBy("digest", "lang").count()
-        winners = votes.groupBy("digest").agg(*columns(answer="min(struct(-count, lang)).lang"))
-        return _with_texts(winners, texts)
+        return votes.groupBy("digest").agg(*columns(answer="min(struct(-count, lang)).lang"))
 
     def _translate_by_join(self, column: str, texts: DataFrame) -> DataFrame:
-        pieces = texts.selectExpr(
-            "unhex(sha2(text, 256)) AS digest",
-            f"posexplode(regexp_extract_all(text, {literal(_WORD_OR_GAP)}, 0)) AS (position, piece)",
-        ).selectExpr("*", "lower(piece) AS word")
-        placed = f"struct(position, coalesce({column}, piece) AS piece)"
-        translations = (
+        split = f"posexplode(regexp_extract_all(text, {literal(_WORD_OR_GAP)}, 0)) AS (place, piece)"
+        pieces = texts.selectExpr("digest", split).selectExpr("*", "lower(piece) AS word")
+        placed = f"struct(place, coalesce({column}, piece) AS piece)"
+        return (
             salted_join(pieces, self._entries, ["word"], ["digest"])
             .groupBy("digest")
             .agg(*columns(answer=f"array_join(sort_array(collect_list({placed})).piece, '')"))
         )
-        return _with_texts(translations, texts)
-
-
-def _with_texts(answers: DataFrame, texts: DataFrame) -> DataFrame:
-    digests = texts.selectExpr("text", "unhex(sha2(text, 256)) AS digest")
-    return digests.join(answers, "digest").drop("digest")
 
 
 def _detect(languages: Broadcast, text: str) -> str | None:

@@ -55,7 +55,11 @@ class PerText:
 
 
 class PerDistinctText:
-    """A service made of a Spark job that turns distinct rows of ``text`` into ``text, answer``."""
+    """A service made of a Spark job that sees each distinct text once.
+
+    The job turns rows of ``digest, text`` into rows of ``digest, answer``. Answers are joined back
+    by that digest, between written tables, so Spark can split the partition of a very common text.
+    """
 
     def __init__(self, job: Callable[[DataFrame], DataFrame]):
         self._job = job
@@ -63,11 +67,16 @@ class PerDistinctText:
     def __call__(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
         rows = materialize(rows)
         asked = rows.selectExpr(f"explode(array({', '.join(texts.values())})) AS text")
-        answers = materialize(self._job(asked.where("text != ''").distinct()))
+        distinct = asked.where("text != ''").distinct().withColumns(derived(digest=_digest("text")))
+        answers = materialize(self._job(distinct).selectExpr("digest AS _digest", "answer"))
         for name, text in texts.items():
-            answered = answers.selectExpr("text AS _text", f"answer AS {name}")
-            rows = rows.withColumns(derived(_text=text)).join(answered, "_text", "left")
-        return rows.drop("_text")
+            answered = answers.withColumnRenamed("answer", name)
+            rows = rows.withColumns(derived(_digest=_digest(text))).join(answered, "_digest", "left")
+        return rows.drop("_digest")
+
+
+def _digest(text: str) -> str:
+    return f"unhex(sha2({text}, 256))"
 
 
 class Budgeted(PerDistinctText):
@@ -83,12 +92,12 @@ class Budgeted(PerDistinctText):
         self.remaining = max_chars
 
     def _answer_affordable(self, texts: DataFrame) -> DataFrame:
-        items = texts.selectExpr("text", "sha2(text, 256) AS turn", "length(text) AS cost")
+        items = texts.selectExpr("*", "digest AS turn", "length(text) AS cost")
         admitted = budget_ledger(items, [], self.remaining).selectExpr("inline(ledger)")
         affordable = items.join(admitted, "turn", "left_semi")
         answers = materialize(self._service(affordable, {"answer": "text"}))
         self.remaining -= answers.selectExpr("coalesce(sum(cost), 0)").first()[0]
-        return answers.selectExpr("text", "answer")
+        return answers
 
 
 class Fallback:

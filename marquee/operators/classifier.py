@@ -14,6 +14,11 @@ MAX_WEIGHTS = 2_000_000
 _SMOOTHING = 0.1
 
 
+def held_out(number: str) -> str:
+    """SQL: the row with this id belongs to the fifth that is kept back to measure accuracy."""
+    return f"{number} % 5 = 0"
+
+
 class TextClassifier:
     """Naive Bayes on the phrases of up to ``phrase_words`` words that a text contains.
 
@@ -25,7 +30,8 @@ class TextClassifier:
 
     def __init__(self, examples: DataFrame, phrase_words: int = 1):
         self._phrase_words = phrase_words
-        self.labels = sorted(row.label for row in examples.select("label").distinct().take(MAX_LABELS + 1))
+        distinct_labels = examples.selectExpr("label").distinct().take(MAX_LABELS + 1)
+        self.labels = sorted(row.label for row in distinct_labels)
         if len(self.labels) > MAX_LABELS:
             raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
         if not self.labels:

@@ -60,8 +60,8 @@ def _texts(*same: str, **renamed: str) -> list[str]:
     return named(**{name: empty_to_null(source) for name, source in sources.items()})
 
 
-def cards(catalog: DataFrame, today: date) -> DataFrame:
-    """Every catalogue row as the fields of its display card."""
+def cards(catalog: DataFrame, today: date, *further: str) -> DataFrame:
+    """Every catalogue row as the fields of its display card, and any ``further`` SQL values."""
     type_label = relabel("media_type", TYPE_LABELS)
     return with_date_labels(catalog, today).selectExpr(
         *TITLE,
@@ -93,6 +93,7 @@ def cards(catalog: DataFrame, today: date) -> DataFrame:
         *_texts("producer", "cinematographer", "editor", "networks", creators="created_by"),
         *_texts("rent_buy_providers", "rent_buy_provider_logos"),
         *_texts("recommended_titles", "similar_titles", "alternative_titles"),
+        *further,
     )
 
 

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.functions.sql import columns, named
+from marquee.functions.sql import columns, derived, named
+from marquee.language.services import TextService
+from marquee.operators.classifier import TextClassifier
 from marquee.operators.ranking import top_per_key
 from marquee.operators.sampling import draw_ranks
 from marquee.plans.catalog.titles import current_rows
 from marquee.plans.catalog.unify import unify
 from marquee.plans.run import Run
-from marquee.plans.search import pools, reasons
+from marquee.plans.search import pools, reasons, wishes
 from marquee.plans.search.pools import BY_POPULARITY, MAX_RESULTS
-from marquee.plans.search.recommend import DEFAULT_SEED, run_recommendations
+from marquee.plans.search.recommend import DEFAULT_SEED, draw_titles, run_recommendations
 from marquee.plans.search.screening import HIGHLIGHTED_TERMS, accepted_filters, screened, searches
 from marquee.sources.inputs import Inputs
 from marquee.sources.schemas import APP_REQUESTS, LISTING, PARTITION, TITLE
@@ -59,6 +61,21 @@ def search_logged_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return pools.candidate_pools(unify(inputs), accepted_filters(inputs.read(APP_REQUESTS))).titles
 
 
+def fruitless_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted filters that show users nothing: why, and for how many searches."""
+    inputs = Inputs(spark, data_dir)
+    requests = inputs.read(APP_REQUESTS)
+    found, invalid = pools.candidate_pools(unify(inputs), accepted_filters(requests))
+    written = searches(requests, "where_clause").groupBy("where_clause").count()
+    used = screened(written).groupBy("filter_text").agg(*columns(searches="sum(count)"))
+    return (
+        used.where("filter_text IS NOT NULL")
+        .join(found.where("rank = 1"), "filter_text", "left_anti")
+        .join(invalid, "filter_text", "left")
+        .selectExpr("filter_text", "searches", "if(error IS NULL, 'no_match', 'invalid') cause", "error")
+    )
+
+
 def sample_search_pools(
     spark: SparkSession, data_dir: str, limit: int = MAX_RESULTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -103,3 +120,41 @@ def recommend_titles(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return run_recommendations(run, materialize(unify(run.inputs)), seed).selectExpr(
         "request_id", "position", "pool_size", "pool_rank", *TITLE, "title", "duration", "reason"
     )
+
+
+def write_recommendation_reasons(
+    spark: SparkSession, data_dir: str, model: TextService | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A Portuguese sentence for each title drawn for each search, by the caller's language model.
+
+    Without a model, the sentence only lists catalogue facts; ``written_by`` tells the two apart.
+    """
+    inputs = Inputs(spark, data_dir)
+    requests, catalog = inputs.read(APP_REQUESTS), materialize(unify(inputs))
+    pooled = pools.candidate_pools(catalog, accepted_filters(requests)).titles
+    asked = searches(requests, "preference", "where_clause", "max_results")
+    asked = asked.withColumns(derived(**HIGHLIGHTED_TERMS))
+    described = catalog.selectExpr(*TITLE, *reasons.PAYLOAD_COLUMNS)
+    return reasons.write_reasons(draw_titles(asked, pooled, described, seed), model)
+
+
+def filters_from_preferences(
+    spark: SparkSession, data_dir: str, model: TextService | None = None
+) -> DataFrame:
+    """A screened search filter for each logged wish, written by the caller's language model.
+
+    Without a model, filters come from phrase rules learned from the log's own wishes and filters;
+    ``written_by`` tells the two apart.
+    """
+    requests = Inputs(spark, data_dir).read(APP_REQUESTS)
+    writer = wishes.prompted_filter_writer(model) if model else wishes.learned_filter_writer(requests)
+    written_by = "'model'" if model else "'learned_rules'"
+    return wishes.write_filters(requests, writer).withColumns(derived(written_by=written_by))
+
+
+def learn_request_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from four fifths of the searches which genre a wish asks for, and label all of them."""
+    examples = materialize(wishes.genre_examples(Inputs(spark, data_dir).read(APP_REQUESTS)))
+    classifier = TextClassifier(examples.where("split = 'train'"), phrase_words=2)
+    labelled = classifier(examples, {"predicted": "text"})
+    return labelled.selectExpr("request_id", "split", "label", "predicted")

@@ -1,9 +1,13 @@
 """What a language model is told about a search's results, and reading the reasons it gives."""
 
+from pyspark.sql import DataFrame
+
 from marquee.functions.json import json_value
-from marquee.functions.sql import literal, one_of, record
+from marquee.functions.sql import columns, derived, literal, named, one_of, record
 from marquee.functions.text import digits_to_number, strip
+from marquee.language.services import TextService
 from marquee.plans.search.pools import MAX_RESULTS
+from marquee.sources.schemas import TITLE
 
 # The few catalogue columns that help to explain a result; the others would only cost tokens.
 PAYLOAD_COLUMNS = (
@@ -19,6 +23,20 @@ PAYLOAD_COLUMNS = (
     "keywords_pt",
 )
 
+REASON_INSTRUCTION = """For each title below, say in one short Portuguese sentence why it suits the wish.
+Mention only facts that bear on the wish. Answer with JSON alone, in this form:
+{"titles": [{"id": 0, "reason": "..."}]}
+Wish: """
+
+# A sentence of plain facts, for titles that no model has explained.
+_FACTUAL_REASON = """concat(concat_ws(', ',
+    concat_ws(' de ', if(media_type = 'tv', 'Série', 'Filme'),
+        coalesce(get(genre_terms, 0), nullif(lower(substring_index(genre_names, ', ', 1)), ''))),
+    concat('de ', year),
+    concat('com direção de ', nullif(substring_index(director, ', ', 1), '')),
+    concat('nota ', replace(string(round(vote_average, 1)), '.', ',')),
+    concat('disponível em ', nullif(substring_index(streaming_providers, ', ', 1), ''))), '.')"""
+
 
 def payload(position: str) -> str:
     """A catalogue row as a JSON object whose ``id`` is its position; a null is written as ''."""
@@ -60,3 +78,30 @@ def reason_at(reasons: str, position: str) -> str:
     """The last reason that was given for a position, '' if there is none."""
     last = f"try_element_at(filter({reasons}, given -> given.position = {position}), -1)"
     return f"coalesce({last}.reason, '')"
+
+
+def write_reasons(drawn: DataFrame, model: TextService | None) -> DataFrame:
+    """A Portuguese ``reason`` for each drawn title, and whether it was ``written_by`` the model.
+
+    The model gets one prompt per search, with its at most fifteen titles. A title that it does not
+    explain, or every title if there is no model, gets a sentence of catalogue facts instead.
+    """
+    titles = drawn.withColumns(derived(facts=_FACTUAL_REASON, explained="''"))
+    if model is not None:
+        title = f"struct(position, media_type, id, title, facts, {payload('position')} AS payload)"
+        prompt = f"""concat({literal(REASON_INSTRUCTION)}, preference,
+            '\\nTitles: [', array_join(titles.payload, ', '), ']')"""
+        asked = titles.groupBy("request_id", "preference").agg(
+            *columns(titles=f"sort_array(collect_list({title}))")
+        )
+        titles = (
+            model(asked, {"reply": prompt})
+            .withColumns(derived(given=reply_reasons("reply")))
+            .selectExpr("request_id", "given", "inline(titles)")
+            .withColumns(derived(explained=reason_at("given", "position")))
+        )
+    outcome = named(
+        reason="if(explained != '', explained, facts)",
+        written_by="if(explained != '', 'model', 'template')",
+    )
+    return titles.selectExpr("request_id", "position", *TITLE, "title", *outcome)

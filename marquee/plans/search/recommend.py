@@ -3,21 +3,45 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marquee.functions.sql import derived, named
+from marquee.functions.sql import derived, literal, named
 from marquee.functions.text import strip
 from marquee.operators.sampling import draw_ranks
+from marquee.plans.cards.badges import with_badges
 from marquee.plans.cards.shaping import cards
 from marquee.plans.run import Run
-from marquee.plans.search.pools import MAX_POOL, MAX_RESULTS, POOL_FACTOR, candidate_pools
+from marquee.plans.search.pools import (
+    MAX_POOL,
+    MAX_RESULTS,
+    POOL_FACTOR,
+    candidate_pools,
+    clamp_limit,
+    search,
+)
 from marquee.plans.search.reasons import reason_at, reply_reasons
-from marquee.plans.search.screening import HIGHLIGHTED_TERMS, accepted_filters, searches
+from marquee.plans.search.screening import HIGHLIGHTED_TERMS, accepted_filters, asked_terms, searches
 from marquee.sources.schemas import APP_REQUESTS, TITLE, TableSpec
 from marquee.sources.scratch import materialize
 
 DEFAULT_SEED = 42
 
 
+def recommend(
+    catalog: DataFrame,
+    filter_text: str,
+    today: date,
+    limit: int = MAX_RESULTS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Answer one search: cards drawn from the filter's pool, in order, with labels and badges."""
+    ticket = F.expr(f"xxhash64(CAST({seed:d} AS BIGINT), media_type, id)")
+    drawn = search(catalog, filter_text, limit).orderBy(ticket).limit(clamp_limit(limit))
+    terms = [asked_terms(literal(filter_text), name) for name in ("genre_names", "streaming_providers")]
+    shown = cards(with_badges(drawn, *terms), today, "availability", "genre_badges", "provider_badges", "rank")
+    return shown.orderBy("rank").withColumnRenamed("rank", "pool_rank")
+
+
 def draw_titles(
     requests: DataFrame, pools: DataFrame, described: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.functions.sql import derived, named, record
 from marquee.functions.text import empty_to_null, has_letter, has_text
 from marquee.language import resolution
+from marquee.language.lexicon import Lexicon
 from marquee.language.resolution import DETAIL_TEXTS
-from marquee.language.services import FALLBACK_BUDGET, TextService, translator_with_fallback
+from marquee.language.services import FALLBACK_BUDGET, Fallback, TextService, translator_with_fallback
 from marquee.operators.budget import spend_budget
-from marquee.operators.classifier import TextClassifier
+from marquee.operators.classifier import TextClassifier, held_out
 from marquee.plans.details import sections
 from marquee.plans.details.flatten import fetched_details
 from marquee.plans.run import Run
 from marquee.plans.translation.fields import per_field, translation_state
+from marquee.plans.translation.word_model import learn_word_translations
 from marquee.sources.inputs import Inputs
 from marquee.sources.schemas import DETAIL_RESPONSES, DETAILS, LISTING, PARTITION, TITLE
-
-HELD_OUT_EVERY = 5
+from marquee.sources.scratch import materialize
 
 
 def detect_missing_languages(
@@ -46,7 +47,11 @@ def translate_texts(
     fallback = fallback or run.lexicon.translator("fallback_pt")
     translator = translator_with_fallback(run.translator, fallback, max_chars=None)
     sources = per_field(run.inputs.read(DETAILS), ["row_id"], lambda field: {"source": field.source})
-    return translator.traced(sources.where("source != ''"), {"answer": "source"}).selectExpr(
+    return _traced(translator, sources.where("source != ''"))
+
+
+def _traced(translator: Fallback, sources: DataFrame) -> DataFrame:
+    return translator.traced(sources, {"answer": "source"}).selectExpr(
         "row_id", "field", *named(text_pt="coalesce(answer, source)", service="answer_service")
     )
 
@@ -126,13 +131,51 @@ def fallback_budget(spark: SparkSession, data_dir: str, budget: int = FALLBACK_B
     )
 
 
+def _pending_texts(details: DataFrame) -> DataFrame:
+    texts = per_field(
+        details, ["row_id"], lambda field: {"source": field.source, "pending": field.is_pending}
+    )
+    return texts.where("pending").drop("pending")
+
+
+def translate_within_budget(
+    spark: SparkSession, data_dir: str, budget: int = FALLBACK_BUDGET
+) -> DataFrame:
+    """Translate the pending texts as a scheduled run does, with a budget on the paid fallback."""
+    run = Run.isolated(spark, data_dir)
+    translator = translator_with_fallback(run.translator, run.lexicon.translator("fallback_pt"), budget)
+    return _traced(translator, _pending_texts(run.inputs.read(DETAILS)))
+
+
+def translate_with_model(
+    spark: SparkSession, data_dir: str, model: TextService | None = None
+) -> DataFrame:
+    """Translate the pending texts with the caller's translation model or service.
+
+    Without one, a word model is learned from the stored translations. It keeps the source's word
+    order, so its Portuguese is rough; ``translated_by`` tells the two apart.
+    """
+    details = Inputs(spark, data_dir).read(DETAILS)
+    translator = model or Lexicon(materialize(learn_word_translations(details))).translator()
+    translated_by = "'model'" if model else "'learned_words'"
+    return translator(_pending_texts(details), {"answer": "source"}).selectExpr(
+        "row_id",
+        "field",
+        *named(
+            source_text="source",
+            text_pt="coalesce(answer, source)",
+            translated_by=f"if(answer != source, {translated_by}, 'none')",
+        ),
+    )
+
+
 def split_overviews(listing: DataFrame) -> DataFrame:
     """Each overview as ``text`` with its stored ``label`` and its ``split``.
 
     Titles are held out by id, so that copies of one title never fall on both sides.
     """
     split = f"""CASE WHEN NOT {has_letter('text')} THEN 'none' WHEN label IS NULL THEN 'unlabelled'
-        WHEN id % {HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"""
+        WHEN {held_out('id')} THEN 'test' ELSE 'train' END"""
     labelled = named(text="overview", label=empty_to_null("overview_detected_language"))
     return listing.selectExpr("row_id", "id", *labelled).withColumns(derived(split=split))
 

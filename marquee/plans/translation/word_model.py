@@ -1,0 +1,45 @@
+"""A word translation model learned from the texts that are already translated."""
+
+from pyspark.sql import DataFrame
+
+from marquee.functions.sql import columns, named
+from marquee.functions.text import words
+from marquee.operators.lookups import salted_join
+from marquee.plans.translation.fields import per_field
+from marquee.sources.scratch import materialize
+
+# How many places from its own a word's translation is looked for, and how often it must be seen.
+_DRIFT = 1
+_MIN_SIGHTINGS = 2
+
+
+def learn_word_translations(details: DataFrame) -> DataFrame:
+    """Rows of a source ``word`` and its likeliest Portuguese word ``primary_pt``.
+
+    A word tends to stand at about the same relative place as its translation, so it is counted
+    with the few words there, the nearest most. The best is the one with the highest Dice
+    coefficient, which keeps very common Portuguese words from winning everywhere.
+    """
+    texts = per_field(
+        details,
+        [],
+        lambda field: {"source": field.source, "target": field.target, "lang": field.target_language},
+    )
+    translated = texts.where("lang = 'pt' AND source != target").distinct()
+    centre = "int(place * size(targets) DIV size(sources))"
+    neighbours = f"""flatten(transform(sources, (word, place) ->
+        transform(sequence(-{_DRIFT}, {_DRIFT}), drift ->
+            struct(word, get(targets, {centre} + drift) AS target, 1 / (1 + abs(drift)) AS weight))))"""
+    together = materialize(
+        translated.selectExpr(*named(sources=words("source"), targets=words("target")))
+        .selectExpr(f"inline({neighbours})")
+        .where("target IS NOT NULL")
+        .groupBy("word", "target")
+        .agg(*columns(weight="sum(weight)", sightings="count(*)"))
+    )
+    scored = together.where(f"sightings >= {_MIN_SIGHTINGS}")
+    for side, other in (("word", "target"), ("target", "word")):
+        totals = together.groupBy(side).agg(*columns(**{f"{side}_weight": "sum(weight)"}))
+        scored = salted_join(scored, totals, [side], spread_by=[other])
+    best = "max(struct(weight / (word_weight + target_weight), target)).target"
+    return scored.groupBy("word").agg(*columns(primary_pt=best))
