@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates several hundred classes, and its stages share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,7 +1,9 @@
 """Small-file and folder operations on whichever file system a path names."""
 
 import posixpath
+import re
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +12,8 @@ class Files:
     """The Hadoop file system of a root path, with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._class = partial(getattr, spark.sparkContext._jvm)
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -21,11 +23,15 @@ class Files:
         """The path with its scheme and authority spelled out."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def children(self, folder: str) -> list[str]:
-        """The names in a folder, none if it is missing."""
-        if not self.exists(folder):
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a pattern, relative to that folder."""
+        plain_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        found = self._system.globStatus(self._path(f"{plain_folder}/{pattern}"))
+        # Joined in the JVM, a long listing costs one call instead of several per entry.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        lines = paths and self._class("org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        depth = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-depth:]) for path in lines.split("\n")] if lines else []
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

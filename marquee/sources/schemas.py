@@ -1,6 +1,6 @@
 """Declared columns and partitioning of every table. Nothing is inferred from files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from marquee.functions.sql import quoted
@@ -15,11 +15,15 @@ LISTED_TITLE = ["media_type", "year", "id"]
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name, its columns with their SQL types, and its partition columns."""
+    """A table's name, its columns with their SQL types, and its partition columns.
+
+    In a ``summary``, a partition holds a handful of rows however large the catalogue grows.
+    """
 
     name: str
     types: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
+    summary: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -35,11 +39,13 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in types.items())
 
 
-def declare(name: str, columns: str, partition_by: list[str] | None = None) -> TableSpec:
+def declare(
+    name: str, columns: str, partition_by: Sequence[str] = (), summary: bool = False
+) -> TableSpec:
     """Declare a table from comma-separated columns, each a name and, unless it is text, a type."""
     pairs = (column.strip().partition(" ") for column in columns.split(","))
     types = {column: sql_type or "STRING" for column, _, sql_type in pairs}
-    return TableSpec(name, types, tuple(partition_by or ()))
+    return TableSpec(name, types, tuple(partition_by), summary)
 
 
 # What the collector and the app hand over.
@@ -141,4 +147,5 @@ QUALITY_RESULTS = declare(
     """source_table, year, rule, category, outcome, row_count BIGINT, violations BIGINT,
     failure_reason, evaluated_metrics, datetime_process TIMESTAMP_NTZ, source_database""",
     ["source_table", "year"],
+    summary=True,
 )

@@ -14,6 +14,7 @@ from marquee.sources.schemas import TableSpec, ddl
 
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_SUMMARY_WRITERS = 8
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -105,7 +106,10 @@ class Table:
         present = set(rows.columns)
         columns = [name for name in self.spec.columns if name in present]
         rows = self._typed(rows, columns)
-        if self.spec.partition_by:
+        if self.spec.summary:
+            # The cost lies in opening files, so Spark must not merge the few rows into one task.
+            rows = rows.repartition(_SUMMARY_WRITERS, *self.spec.partition_by)
+        elif self.spec.partition_by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.spec.partition_by)
         draft = self._files.new_folder(self._drafts)
@@ -129,24 +133,15 @@ class Table:
     def _finish_interrupted_write(self) -> None:
         if not self._may_be_interrupted:
             return
-        for name in self._files.children(self._drafts):
-            draft = f"{self._drafts}/{name}"
-            marks = self._files.children(draft)
-            if "complete" in marks and "published" not in marks:
+        for mark in self._files.glob(self._drafts, "*/complete"):
+            draft = f"{self._drafts}/{mark.removesuffix('/complete')}"
+            if not self._files.exists(f"{draft}/published"):
                 self._publish(draft, **json.loads(self._files.read_text(f"{draft}/complete")))
         self._may_be_interrupted = False
 
     def _publish(self, draft: str, columns: list[str], whole: bool, emptied: list) -> None:
         """Bring a complete draft into the table. Doing so again, or in part, is harmless."""
-        if whole:
-            remaining = self._move_if_free(f"{draft}/rows", self.path)
-        else:
-            folders = map(self._folder_of, self._partitions_in(f"{draft}/rows"))
-            remaining = sum(
-                self._move_if_free(f"{draft}/rows/{folder}", f"{self.path}/{folder}")
-                for folder in folders
-            )
-        if remaining:
+        if self._move_what_is_new(f"{draft}/rows", whole):
             writer = self._read_draft(draft, columns).write.mode("overwrite")
             writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic")
             writer.partitionBy(*self.spec.partition_by).parquet(self.path)
@@ -155,25 +150,26 @@ class Table:
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self._folder_of(partition)}")
         self._files.write_text(f"{draft}/published", "")
 
-    def _move_if_free(self, source: str, target: str) -> bool:
-        """Move drafted files to a place that holds none; say whether they remain in the draft."""
-        if not self._files.exists(source):
+    def _move_what_is_new(self, drafted: str, whole: bool) -> bool:
+        """Move the drafted folders that replace no files, and say whether any others remain."""
+        if not self._files.exists(drafted):
             return False
-        if self._files.exists(target):
+        if not self._files.exists(self.path):
+            self._files.move(drafted, self.path)
+            return False
+        if whole:
             return True
-        self._files.move(source, target)
-        return False
+        partitions, taken = self._partitions_in(drafted), self._partitions_in(self.path)
+        for folder in map(self._folder_of, partitions - taken):
+            self._files.move(f"{drafted}/{folder}", f"{self.path}/{folder}")
+        return bool(partitions & taken)
 
     def _partitions_in(self, root: str) -> set[Partition]:
-        folders = {(): root}
-        for column in self.spec.partition_by:
-            folders = {
-                (*values, unquote(name.removeprefix(f"{column}="))): f"{folder}/{name}"
-                for values, folder in folders.items()
-                for name in self._files.children(folder)
-                if name.startswith(f"{column}=")
-            }
-        return set(folders)
+        pattern = "/".join(f"{column}=*" for column in self.spec.partition_by)
+        return {
+            tuple(unquote(name.partition("=")[2]) for name in folder.split("/"))
+            for folder in self._files.glob(root, pattern)
+        }
 
     def _folder_of(self, partition: Partition) -> str:
         escaped = (

@@ -60,5 +60,4 @@ class Warehouse:
         self._files.write_text(f"{self.root}/{name}/{version}.json", json.dumps(value))
 
     def _state_versions(self, name: str) -> list[int]:
-        stems = (file.removesuffix(".json") for file in self._files.children(f"{self.root}/{name}"))
-        return [int(stem) for stem in stems if stem.isdigit()]
+        return [int(file.removesuffix(".json")) for file in self._files.glob(f"{self.root}/{name}", "[0-9]*.json")]

@@ -19,12 +19,14 @@ WEEKLY_CHANGES = declare(
     "live/weekly_changes",
     "media_type, week_start DATE, week_end DATE, changed BIGINT, matched BIGINT, discarded BIGINT",
     ["media_type", "week_start"],
+    summary=True,
 )
 OFFER_METRICS = declare(
     "live/offer_metrics",
     """media_type, year, row_count BIGINT, incomplete_rows BIGINT, invalid_types BIGINT,
     surplus_rows BIGINT, outcome""",
     PARTITION,
+    summary=True,
 )
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from marquee.session import build_session
+from tests.roughen import roughen
 from tests.support import Scenario
 
 
@@ -29,6 +30,17 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_dir(sample_dir, tmp_path_factory) -> str:
+    return roughen(sample_dir, tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "rough_dir"])
+def data_dir(request) -> str:
+    """The sample tables, and then a damaged copy of them."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def scenario(spark, tmp_path) -> Scenario:
     return Scenario(spark, tmp_path)
