@@ -27,11 +27,9 @@ class Files:
         """The paths below a folder that match a pattern, relative to that folder."""
         plain_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
         found = self._system.globStatus(self._path(f"{plain_folder}/{pattern}"))
-        # Joined in the JVM, a long listing costs one call instead of several per entry.
-        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        lines = paths and self._class("org.apache.commons.lang3.StringUtils").join(paths, "\n")
         depth = pattern.count("/") + 1
-        return ["/".join(path.split("/")[-depth:]) for path in lines.split("\n")] if lines else []
+        paths = (status.getPath().toString() for status in found or ())
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
