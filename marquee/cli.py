@@ -21,6 +21,7 @@ from marquee.session import build_session
 from marquee.sources import schemas
 from marquee.sources.inputs import Inputs
 from marquee.sources.partitions import selection
+from marquee.sources.scratch import scratch_scope
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming import counters, requests, responses
 
@@ -90,6 +91,10 @@ def _changes(run: Run, _: Arguments) -> None:
     cycles.run_changes_cycle(run)
 
 
+def _enrichment(run: Run, given: Arguments) -> None:
+    cycles.run_enrichment_cycle(run, given.years, given.end_year, given.force)
+
+
 def _backfill(run: Run, given: Arguments) -> bool:
     years = given.years or range(FIRST_YEAR, run.date.year + 1)
     if given.what in _BACKFILLS:
@@ -110,6 +115,10 @@ def _search(run: Run, given: Arguments) -> bool:
     return True
 
 
+def _recommend(run: Run, given: Arguments) -> None:
+    run_recommendations(run, run.warehouse.read(schemas.CATALOG), given.seed)
+
+
 def _follow(run: Run, given: Arguments) -> None:
     follow, table = _STREAMS[given.stream]
     follow(run.warehouse, run.inputs.stream(table, given.files_per_batch))
@@ -150,7 +159,7 @@ _COMMANDS: dict[str, tuple[str, list[str], Callable[[Run, Arguments], object]]]
     "enrichment": (
         "details, offers, checks and repair",
         ["--years", "--end-year", "--force"],
-        lambda run, given: cycles.run_enrichment_cycle(run, given.years, given.end_year, given.force),
+        _enrichment,
     ),
     "repair": (
         "remove repeats from listing, details and offers",
@@ -165,11 +174,7 @@ _COMMANDS: dict[str, tuple[str, list[str], Callable[[Run, Arguments], object]]]
     ),
     "backfill": ("work through past years", ["what", "--years", "--units-per-step"], _backfill),
     "search": ("print the cards for one filter", ["filter", "--limit", "--seed"], _search),
-    "recommend": (
-        "write the cards for all logged searches",
-        ["--seed"],
-        lambda run, given: run_recommendations(run, run.warehouse.read(schemas.CATALOG), given.seed),
-    ),
+    "recommend": ("write the cards for all logged searches", ["--seed"], _recommend),
     "follow": ("catch a streaming job up", ["stream", "--files-per-batch"], _follow),
 }
 
@@ -203,4 +208,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if given.fallback_budget:
         fallback = run.lexicon.translator("fallback_pt")
         run.translator = translator_with_fallback(run.translator, fallback, given.fallback_budget)
-    return 1 if given.job(run, given) is False else 0
+    with scratch_scope(spark):
+        return 1 if given.job(run, given) is False else 0

@@ -1,12 +1,14 @@
 """Strict reading of JSON text.
 
 Spark's JSON functions stop after the first value and accept single quotes, so a body with
-trailing junk would pass for a good one. Here the text is read as the first item of a two-item
-list: the second item, a marker, is reached only if the text is exactly one well-formed value.
+trailing junk would pass for a good one. Here the text is read inside a larger value that ends with
+a marker, which is reached only if the text is exactly one well-formed value.
 """
 
+from marquee.functions.sql import literal
+
 _MARKER = "__end_of_text__"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 
 def _followed_by_marker(text: str) -> str:
@@ -15,11 +17,27 @@ def _followed_by_marker(text: str) -> str:
 
 def is_json_object(text: str) -> str:
     """Whether the whole text is one valid JSON object. Its members are skipped, not built."""
-    items = f"from_json({_followed_by_marker(text)}, 'ARRAY<STRUCT<{_MARKER} BOOLEAN>>', {_STRICT})"
+    schema = f"ARRAY<STRUCT<{_MARKER} BOOLEAN>>"
+    items = f"from_json({_followed_by_marker(text)}, '{schema}', map({_STRICT}))"
     unmarked, marked = (f"struct({flag} AS {_MARKER})" for flag in ("boolean(NULL)", "true"))
     return f"({items} <=> array({unmarked}, {marked}))"
 
 
+def explode_json_object(text: str, fields: str) -> str:
+    """A generator of one struct of the declared ``fields``, if the text is a valid JSON object.
+
+    One pass both checks and reads the text. Only a text that Spark finds fault with is looked at
+    again, because a member of the wrong type is such a fault and yet valid JSON.
+    """
+    wrapped = f"""concat('{{"items":[', {text}, '],"{_MARKER}":true}}')"""
+    schema = literal(f"items ARRAY<STRUCT<{fields}>>, {_MARKER} BOOLEAN, fault STRING")
+    read = f"from_json({wrapped}, {schema}, map({_STRICT}, 'columnNameOfCorruptRecord', 'fault'))"
+    flawless = f"""read.fault IS NULL AND read.{_MARKER}
+        AND size(read.items) = 1 AND get(read.items, 0) IS NOT NULL"""
+    valid = f"filter(array({read}), read -> {flawless} OR {is_json_object(text)})"
+    return f"explode(transform({valid}, read -> get(read.items, 0)))"
+
+
 def json_value(text: str) -> str:
     """The whole text as a variant, which keeps each value's JSON type; null if it is not JSON."""
     items = f"try_cast(try_parse_json({_followed_by_marker(text)}) AS ARRAY<VARIANT>)"

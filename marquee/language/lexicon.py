@@ -62,8 +62,9 @@ class Lexicon:
         return votes.groupBy("digest").agg(*columns(answer="min(struct(-count, lang)).lang"))
 
     def _translate_by_join(self, column: str, texts: DataFrame) -> DataFrame:
-        split = f"posexplode(regexp_extract_all(text, {literal(_WORD_OR_GAP)}, 0)) AS (place, piece)"
-        pieces = texts.selectExpr("digest", split).selectExpr("*", "lower(piece) AS word")
+        split = f"regexp_extract_all(text, {literal(_WORD_OR_GAP)}, 0)"
+        pieces = texts.selectExpr("digest", f"posexplode({split}) AS (place, piece)")
+        pieces = pieces.selectExpr("*", "lower(piece) AS word")
         placed = f"struct(place, coalesce({column}, piece) AS piece)"
         return (
             salted_join(pieces, self._entries, ["word"], ["digest"])

@@ -10,7 +10,7 @@ from marquee.functions.text import empty_to_null, has_text
 from marquee.language.services import TextService
 from marquee.operators.ranking import first_per_key
 
-# Names and very short texts never come back as Portuguese; without a cap they would be sent forever.
+# Names and very short texts never come back as Portuguese, and must not be sent forever.
 MAX_ATTEMPTS = 3
 
 
@@ -73,7 +73,7 @@ def detect_languages(
     """
     rows = _with_missing(rows, dict.fromkeys(labels, "STRING"))
     known = {label: "string(NULL)" if redetect else empty_to_null(label) for label in labels}
-    asked = {f"_{label}": f"if({known[label]} IS NULL, {text}, NULL)" for label, text in labels.items()}
+    asked = {f"_{label}": f"if({known[label]} IS NULL, {labels[label]}, NULL)" for label in labels}
     filled = {label: f"coalesce({known[label]}, _{label})" for label in labels}
     return detector(rows, asked).withColumns(derived(**filled)).drop(*asked)
 
@@ -167,7 +167,8 @@ def _update(
     rows: DataFrame, fields: Sequence[TextField], step: Callable[[TextField], dict[str, str]]
 ) -> DataFrame:
     """Apply one step to all fields at once; its expressions see the values from before it."""
-    return rows.withColumns(derived(**{c: sql for field in fields for c, sql in step(field).items()}))
+    updates = {name: sql for field in fields for name, sql in step(field).items()}
+    return rows.withColumns(derived(**updates))
 
 
 def _with_missing(rows: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -70,8 +70,8 @@ class PerDistinctText:
         distinct = asked.where("text != ''").distinct().withColumns(derived(digest=_digest("text")))
         answers = materialize(self._job(distinct).selectExpr("digest AS _digest", "answer"))
         for name, text in texts.items():
-            answered = answers.withColumnRenamed("answer", name)
-            rows = rows.withColumns(derived(_digest=_digest(text))).join(answered, "_digest", "left")
+            rows = rows.withColumns(derived(_digest=_digest(text)))
+            rows = rows.join(answers.withColumnRenamed("answer", name), "_digest", "left")
         return rows.drop("_digest")
 
 

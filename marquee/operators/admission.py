@@ -47,7 +47,7 @@ def admit(events: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS)
     """
     blocks = materialize(
         in_blocks(events, [*keys, "at", "event_id"], block_rows)
-        .groupBy(*keys, "slots", "span", "block")
+        .groupBy("block", *keys, "slots", "span")
         .agg(
             *columns(
                 events="sort_array(collect_list(struct(at, event_id, eligible)))",
@@ -60,12 +60,11 @@ def admit(events: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS)
         .drop("events")
     )
     starts = _starting_holders(blocks, keys, block_rows)
-    decisions = blocks.join(starts, [*keys, "block"], "left").mapInPandas(
+    decisions = blocks.join(starts, ["block", *keys], "left").mapInPandas(
         partial(_decide_blocks, list(keys)), f"{_key_types(blocks, keys)}, {_DECISION_TYPES}"
     )
-    return decisions.withColumns(
-        derived(oldest_at="if(held > 0, oldest_at, NULL)", oldest_id="if(held > 0, oldest_id, NULL)")
-    )
+    oldest = {name: f"if(held > 0, {name}, NULL)" for name in ("oldest_at", "oldest_id")}
+    return decisions.withColumns(derived(**oldest))
 
 
 def _key_types(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -74,9 +73,11 @@ def _key_types(rows: DataFrame, keys: Sequence[str]) -> str:
 
 def _starting_holders(blocks: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
     """The last admissions before each block that is not the first of its key."""
-    sparse = f"size(times) < {block_rows} OR (last_at - first_at) * {_DENSE_BLOCKS_PER_SPAN} >= span"
+    is_open = f"""wanted OR size(times) < {block_rows}
+        OR (last_at - first_at) * {_DENSE_BLOCKS_PER_SPAN} >= span"""
     next_block = f"lead(block) OVER (PARTITION BY {', '.join(keys)} ORDER BY block)"
-    contents = {name: f"if({sparse} OR wanted, {name}, NULL)" for name in ("times", "ids", "eligible")}
+    contents = {name: f"if({is_open}, {name}, NULL)" for name in ("times", "ids", "eligible")}
+    result_types = f"{_key_types(blocks, keys)}, {_WALK_RESULT}"
     marked = blocks.withColumns(derived(wanted="false"))
     for attempt in count():
         walked = materialize(
@@ -84,14 +85,12 @@ def _starting_holders(blocks: DataFrame, keys: Sequence[str], block_rows: int) -
             .withColumns(derived(next_block=next_block))
             .where("next_block IS NOT NULL")
             .sortWithinPartitions(*keys, "block")
-            .mapInPandas(
-                partial(_walk, list(keys), 4**attempt), f"{_key_types(blocks, keys)}, {_WALK_RESULT}"
-            )
+            .mapInPandas(partial(_walk, list(keys), 4**attempt), result_types)
         )
         if walked.where("assumed").isEmpty():
             return walked.selectExpr(*keys, *named(block="next_block"), "held_at", "held_id")
         wanted = walked.where("wanted").selectExpr(*keys, "block", "wanted")
-        marked = blocks.join(wanted, [*keys, "block"], "left")
+        marked = blocks.join(wanted, ["block", *keys], "left")
 
 
 def _walk(keys: list[str], reach: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,7 +110,8 @@ def _walk(keys: list[str], reach: int, batches: Iterator[pd.DataFrame]) -> Itera
             is_open = block.times is not None
             near = block.last_at + margin >= free_at or block.first_at - margin <= holders[-1][0]
             if needed and is_open:
-                _take_slots(holders, block.times[block.eligible], block.ids[block.eligible], block.span)
+                times, ids = block.times[block.eligible], block.ids[block.eligible]
+                _take_slots(holders, times, ids, block.span)
             elif needed:
                 even = np.linspace(block.first_at, block.last_at, block.candidates, dtype=np.int64)
                 _take_slots(holders, even, even, block.span)

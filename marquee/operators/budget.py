@@ -23,7 +23,7 @@ def budget_ledger(items: DataFrame, runs: Sequence[str], budget: int) -> DataFra
     salt = f"pmod(hash(turn), {shuffle_partitions(items.sparkSession)})"
     candidates = items.selectExpr(*runs, "turn", "cost").where(f"cost <= {budget}")
     # The salted pass thins out a cost that very many items share before it meets in one task.
-    for group in ([*runs, "cost", salt], [*runs, "cost"]):
+    for group in (["cost", *runs, salt], ["cost", *runs]):
         place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY turn)"
         candidates = candidates.withColumns(derived(place=place))
         candidates = candidates.where(f"place <= {budget} DIV cost")

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Do the work for independent items at the same time, so that their jobs share the cluster."""
+    """Do the work for independent items at the same time, so that their jobs share the cluster.
+
+    Every item is finished before the first error, if any, is raised.
+    """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        # Each item gets its own copy of the caller's job group and scheduler pool.
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        # Each item gets its own copy of the caller's scratch scope, job group and scheduler pool.
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in started]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that write different tables at the same time, and return their results."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def isolating_failures[Item, Result](
     work: Callable[[Sequence[Item]], Result],
     items: Sequence[Item],

@@ -40,30 +40,30 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGE
     )
     for labels in reversed(steps):
         later = result.selectExpr("space", "node AS label", "component")
-        result = labels.join(later, ["space", "label"], "left").selectExpr(
+        result = labels.join(later, ["label", "space"], "left").selectExpr(
             "space", "node", "coalesce(component, label) AS component"
         )
     return result
 
 
 def _least_neighbour(edges: DataFrame, step: int) -> DataFrame:
-    lesser_end = ", ".join(f"struct(xxhash64({end}, {step}), {end} AS end)" for end in ("src", "dst"))
+    hashed = ", ".join(f"struct(xxhash64({end}, {step}), {end} AS end)" for end in ("src", "dst"))
     ends = edges.selectExpr(
-        "space", "explode(array(src, dst)) AS node", f"least({lesser_end}) AS candidate"
+        "space", "explode(array(src, dst)) AS node", f"least({hashed}) AS candidate"
     )
-    return ends.groupBy("space", "node").agg(*columns(label="min(candidate).end"))
+    return ends.groupBy("node", "space").agg(*columns(label="min(candidate).end"))
 
 
 def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         label_of_end = labels.selectExpr("space", f"node AS {end}", f"label AS {end}_label")
-        edges = edges.join(label_of_end, ["space", end])
+        edges = edges.join(label_of_end, [end, "space"])
     ends = named(src="least(src_label, dst_label)", dst="greatest(src_label, dst_label)")
     return edges.where("src_label != dst_label").selectExpr("space", *ends).distinct()
 
 
 def _components_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook the greater root of every edge onto the lesser, then shorten paths, until none differ."""
+    """Hook each edge's greater root onto the lesser, then shorten paths, until none differ."""
     nodes, ends = np.unique(edges[["src", "dst"]].to_numpy(), return_inverse=True)
     ends = ends.reshape(-1, 2)
     root = np.arange(len(nodes))
@@ -89,25 +89,29 @@ def distances(
     edges = materialize(_not_into(edges.selectExpr("space", "src", "dst"), frontier))
     reached = frontier.selectExpr("*", "0 AS hops")
     for hops in count(1):
-        leaving = edges.join(frontier.withColumnRenamed("node", "src"), ["space", "src"])
+        leaving = edges.join(frontier.withColumnRenamed("node", "src"), ["src", "space"])
         nearest = leaving.groupBy("space", *columns(node="dst")).agg(*columns(start="min(start)"))
         frontier = materialize(nearest)
         reached = reached.unionByName(frontier.selectExpr("*", f"{hops} AS hops"))
         if frontier.isEmpty():
             return reached
         enterable = edges.selectExpr("space", "dst AS src").distinct()
-        edges = materialize(_not_into(edges, frontier).join(enterable, ["space", "src"], "left_semi"))
+        useful = _not_into(edges, frontier).join(enterable, ["src", "space"], "left_semi")
+        edges = materialize(useful)
         if edges.count() <= finish_below:
             break
 
-    seeds = frontier.join(edges.withColumnRenamed("src", "node"), ["space", "node"], "left_semi")
-    rest = edges.groupBy("space").cogroup(seeds.groupBy("space"))
-    rest = rest.applyInPandas(_distances_in_memory, "space STRING, node BIGINT, start BIGINT, hops INT")
+    seeds = frontier.join(edges.withColumnRenamed("src", "node"), ["node", "space"], "left_semi")
+    rest = (
+        edges.groupBy("space")
+        .cogroup(seeds.groupBy("space"))
+        .applyInPandas(_distances_in_memory, "space STRING, node BIGINT, start BIGINT, hops INT")
+    )
     return reached.unionByName(rest.selectExpr("space", "node", "start", f"hops + {hops} AS hops"))
 
 
 def _not_into(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    return edges.join(nodes.selectExpr("space", "node AS dst"), ["space", "dst"], "left_anti")
+    return edges.join(nodes.selectExpr("space", "node AS dst"), ["dst", "space"], "left_anti")
 
 
 def _distances_in_memory(key: tuple, edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:

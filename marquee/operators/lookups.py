@@ -14,6 +14,8 @@ MAX_HOT_KEYS = 1000
 HOT_KEY_ROWS = 10_000
 MAX_INLINED_NAMES = 5000
 
+_PROBE_ONE_IN = 64
+
 
 def salted_join(
     rows: DataFrame,
@@ -26,11 +28,13 @@ def salted_join(
     """Join ``rows`` to a ``table`` with one row per key, spreading hot keys over all tasks.
 
     The rows of a hot key are salted by a hash of ``spread_by``, and only that key's table row is
-    repeated for every salt. At most ``MAX_HOT_KEYS`` keys are broadcast as hot; any other key
-    holds under a thousandth of the rows and is joined as it is.
+    repeated for every salt. Which keys are hot is estimated from a fixed share of the hashes; the
+    estimate decides where a row is joined, never whether. At most ``MAX_HOT_KEYS`` keys are
+    broadcast as hot, so any other key holds no more than about a thousandth of the rows.
     """
     salts = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(*keys).count().where(f"count >= {hot_key_rows}")
+    probed = rows.where(f"xxhash64({', '.join(spread_by)}) BETWEEN 0 AND {2**64 // _PROBE_ONE_IN}")
+    counts = probed.groupBy(*keys).count().where(f"count * {_PROBE_ONE_IN} >= {hot_key_rows}")
     hottest = counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
     hot = F.broadcast(hottest.selectExpr(*keys, "true AS _hot"))
 

@@ -28,7 +28,7 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> set[Partition
     if not touched:
         return touched
     stored = table.read()
-    key_in_partition = list(dict.fromkeys([*by, *keys]))
+    key_in_partition = list(dict.fromkeys([*keys, *by]))
     last_stored = first_per_key(stored.where(within(touched, by)), key_in_partition, "row_id DESC")
     # Spark would run an anti join before the ranking, and so shuffle every copy of a hot key.
     flagged = last_stored.join(batch.selectExpr(*keys, "true AS _replaced"), list(keys), "left")

@@ -103,7 +103,7 @@ def evaluate_rules(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (
     tallied = [*counts, *keyed]
 
     def tally(key: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
-        grouped = rows.groupBy(*map(quoted, dict.fromkeys([*by, *key]))).agg(*columns(**aggregates))
+        grouped = rows.groupBy(*map(quoted, dict.fromkeys([*key, *by]))).agg(*columns(**aggregates))
         return grouped.selectExpr(*by, *(n if n in aggregates else f"0L AS {n}" for n in tallied))
 
     parts = []
@@ -147,7 +147,7 @@ def _result(rule: Rule, violations: str) -> str:
 def violating_rows(
     rows: DataFrame, rules: Sequence[Rule], by: Sequence[str], shown: Sequence[str]
 ) -> DataFrame:
-    """The ``shown`` columns of each row, once for every ``rule`` that it breaks within its group."""
+    """The ``shown`` columns of each row, once for every ``rule`` that it breaks in its group."""
     tests = [f"if({r.broken_by}, {literal(r.text)}, NULL)" for r in rules if r.broken_by]
     broken = f"array_compact(CAST(array({', '.join(tests)}) AS ARRAY<STRING>))"
     parts = [rows.selectExpr(*shown, f"explode({broken}) AS rule")]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.sql import columns, derived, named
+from marquee.functions.sql import columns, derived
 from marquee.sources.scratch import materialize
 
 BLOCK_ROWS = 1024
@@ -44,26 +44,28 @@ def trailing_counts(
     marks = marks.withColumns(derived(event_at="if(probe, NULL, at)"))
 
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_blocks = f"PARTITION BY {key} ORDER BY block {before}"
+    later_blocks = f"PARTITION BY {key} ORDER BY block DESC {before}"
     corrections = (
         marks.groupBy(*keys, "block")
         .agg(*columns(events="count(event_at)", first_at="min(event_at)"))
         .selectExpr(
             *keys,
             "block",
-            *named(
-                events_before_block=f"sum(events) OVER (PARTITION BY {key} ORDER BY block {before})",
-                first_after_block=f"min(first_at) OVER (PARTITION BY {key} ORDER BY -block {before})",
-            ),
+            f"sum(events) OVER ({earlier_blocks}) AS events_before_block",
+            f"min(first_at) OVER ({later_blocks}) AS first_after_block",
         )
         .where("events_before_block > 0 OR first_after_block IS NOT NULL")
     )
-    forward = f"PARTITION BY {key}, block ORDER BY at, probe, event_id {before}"
-    backward = f"PARTITION BY {key}, block ORDER BY at DESC, probe DESC {before}"
-    running = marks.withColumns(
-        derived(seen=f"count(event_at) OVER ({forward})", next_at=f"min(event_at) OVER ({backward})")
+    earlier_marks = f"PARTITION BY block, {key} ORDER BY at, probe, event_id {before}"
+    later_marks = f"PARTITION BY block, {key} ORDER BY at DESC, probe DESC {before}"
+    running = marks.selectExpr(
+        "*",
+        f"count(event_at) OVER ({earlier_marks}) AS seen",
+        f"min(event_at) OVER ({later_marks}) AS next_at",
     )
     return (
-        running.join(corrections, [*keys, "block"], "left")
+        running.join(corrections, ["block", *keys], "left")
         .groupBy(*keys, "event_id")
         .agg(
             *columns(

@@ -8,7 +8,7 @@ from marquee.functions.sql import columns
 from marquee.plans.backfill.units import Checkpoint, Progress, Unit, run_units, units_of
 from marquee.plans.catalog.unify import publish_catalog
 from marquee.plans.enrichment.due import listed_ids
-from marquee.plans.enrichment.merge import enrich_listed, refresh_listed_offers
+from marquee.plans.enrichment.merge import refresh_listed
 from marquee.plans.enrichment.repair import repair_tables
 from marquee.plans.ingest.listing import load_listing
 from marquee.plans.ingest.pages import IS_LISTING_PAGE
@@ -17,14 +17,14 @@ from marquee.plans.run import Run
 from marquee.sources.partitions import partitions_of, selection, within
 from marquee.sources.responses import good
 from marquee.sources.schemas import (
+    BY_LISTED_TITLE,
+    BY_TITLE,
     DETAILS,
-    LISTED_TITLE,
     LISTING,
     LISTING_PAGES,
     MEDIA_TYPES,
     OFFERS,
     PARTITION,
-    TITLE,
 )
 
 
@@ -37,8 +37,11 @@ def _listing_stage(run: Run, checkpoint: Checkpoint, units_per_step: int | None)
         return loaded.groupBy(*PARTITION).agg(*columns(titles="count(*)"))
 
     years = selection(years=checkpoint.years)
-    fetched = partitions_of(good(run.inputs.read(LISTING_PAGES).where(IS_LISTING_PAGE).where(years)))
-    progress = run_units(checkpoint, MEDIA_TYPES, reload, units_per_step, lambda unit: unit in fetched)
+    pages = run.inputs.read(LISTING_PAGES).where(IS_LISTING_PAGE).where(years)
+    fetched = partitions_of(good(pages))
+    progress = run_units(
+        checkpoint, MEDIA_TYPES, reload, units_per_step, available=lambda unit: unit in fetched
+    )
     if progress.succeeded:
         check_tables(run, {LISTING: years})
     return progress
@@ -49,8 +52,9 @@ def _enrichment_stage(run: Run, checkpoint: Checkpoint, units_per_step: int | No
 
     def enrich(units: Sequence[Unit]) -> DataFrame:
         where = within(units)
-        details = enrich_listed(run, where, force=True).batch.selectExpr(*TITLE, "true AS written")
-        stale = refresh_listed_offers(run, where).batch.selectExpr("*", "true AS stale")
+        details, offers = refresh_listed(run, where, force=True)
+        written = details.batch.selectExpr(*BY_TITLE, "true AS written")
+        stale = offers.batch.selectExpr("*", "true AS stale")
         counts = columns(
             requested="count(*)",
             details_written="count(written)",
@@ -58,7 +62,7 @@ def _enrichment_stage(run: Run, checkpoint: Checkpoint, units_per_step: int | No
             offers_written="sum(array_size(offers))",
         )
         listed = listed_ids(run.warehouse.read(LISTING).where(where))
-        outcomes = listed.join(stale, LISTED_TITLE, "left").join(details, TITLE, "left")
+        outcomes = listed.join(stale, BY_LISTED_TITLE, "left").join(written, BY_TITLE, "left")
         return outcomes.groupBy(*PARTITION).agg(*counts)
 
     progress = run_units(checkpoint, MEDIA_TYPES, enrich, units_per_step)
@@ -90,7 +94,9 @@ def backfill_details(run: Run, years: range, units_per_step: int | None = None)
     return finish(_enrichment_stage(run, checkpoint, units_per_step))
 
 
-def rebuild_history(run: Run, years: range, units_per_step: int | None = None) -> dict[str, Progress]:
+def rebuild_history(
+    run: Run, years: range, units_per_step: int | None = None
+) -> dict[str, Progress]:
     """Reload the listing for the years and then enrich it, and return each stage's progress.
 
     After a stage with a failed unit, the next is 'blocked': it would enrich an incomplete listing.

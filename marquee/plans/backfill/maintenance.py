@@ -13,9 +13,9 @@ from marquee.plans.backfill.units import Checkpoint, Progress, Unit, run_units
 from marquee.plans.catalog.unify import publish_catalog
 from marquee.plans.ingest.references import ingest_references
 from marquee.plans.quality.checks import check_tables
-from marquee.plans.quality.rule_sets import RULE_SETS, part_name, rule_sets_of
 from marquee.plans.run import Run
 from marquee.sources.partitions import partitions_of, within
+from marquee.sources.parts import PARTS, part_name, parts_of
 from marquee.sources.schemas import DETAILS, LISTING, MEDIA_TYPES, OFFERS, PARTITION, TableSpec
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import Table
@@ -27,15 +27,11 @@ RENAMED_COLUMNS = {
 }
 
 
-def _part_names(*tables: TableSpec) -> list[str]:
-    return [name for table in tables for name in rule_sets_of(table)]
-
-
 def _selections(units: Sequence[Unit]) -> dict[TableSpec, str]:
     """From units like (details_tv, 2020), a predicate on each stored table that they concern."""
     partitions = defaultdict(list)
     for name, year in units:
-        partitions[RULE_SETS[name].table].append((RULE_SETS[name].media_type, year))
+        partitions[PARTS[name].table].append((PARTS[name].media_type, year))
     return {table: within(selected) for table, selected in partitions.items()}
 
 
@@ -65,7 +61,9 @@ def migrate_column(table: Table, old: str, new: str, where: str = "true") -> Dat
     ``old_values`` and of rows ``filled``.
     """
     stored = table.read().where(where)
-    counts = columns(old_values=f"count({old})", filled=f"count({old}) FILTER (WHERE {new} IS NULL)")
+    counts = columns(
+        old_values=f"count({old})", filled=f"count({old}) FILTER (WHERE {new} IS NULL)"
+    )
     found = materialize(stored.groupBy(*PARTITION).agg(*counts))
     if affected := partitions_of(found.where("old_values > 0")):
         moved = derived(**{new: f"coalesce({new}, {old})"})
@@ -85,20 +83,22 @@ def rename_columns(run: Run, years: range, units_per_step: int | None = None) ->
         return union_all(side_by_side(run.spark, migrate_table, _selections(units).items()))
 
     checkpoint = Checkpoint(run.warehouse, "rename", years)
-    return finish(run_units(checkpoint, _part_names(*RENAMED_COLUMNS), migrate, units_per_step))
+    return finish(run_units(checkpoint, parts_of(*RENAMED_COLUMNS), migrate, units_per_step))
 
 
 def recheck_quality(run: Run, years: range, units_per_step: int | None = None) -> Progress:
     """Check listing, details and offers for the years. A failed rule does not fail its unit."""
     counts = columns(
-        row_count="max(row_count)", rule_count="count(*)", failed_rules="count_if(outcome = 'Failed')"
+        row_count="max(row_count)",
+        rule_count="count(*)",
+        failed_rules="count_if(outcome = 'Failed')",
     )
 
     def check(units: Sequence[Unit]) -> DataFrame:
         return check_tables(run, _selections(units)).groupBy("source_table", "year").agg(*counts)
 
     checkpoint = Checkpoint(run.warehouse, "quality", years)
-    progress = run_units(checkpoint, _part_names(LISTING, DETAILS, OFFERS), check, units_per_step)
+    progress = run_units(checkpoint, parts_of(LISTING, DETAILS, OFFERS), check, units_per_step)
     if progress.succeeded:
         checkpoint.clear()
     return progress

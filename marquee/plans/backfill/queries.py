@@ -6,8 +6,8 @@ from marquee.functions.sql import columns, literal, named
 from marquee.functions.text import empty_to_null, has_text
 from marquee.operators.execution import union_all
 from marquee.plans.backfill import history, maintenance
-from marquee.plans.quality.rule_sets import part_name
 from marquee.plans.run import DEFAULT_RUN_DATE, FIRST_YEAR, Run
+from marquee.sources.parts import part_name
 from marquee.sources.schemas import COUNTRIES, GENRES, LANGUAGES, LISTING, PARTITION, PROVIDERS
 from marquee.sources.tables import no_rows
 
@@ -62,8 +62,10 @@ def backfill_history(spark: SparkSession, data_dir: str, years: range = RECENT_Y
     )
 
 
-def backfill_translations(spark: SparkSession, data_dir: str, years: range = ALL_YEARS) -> DataFrame:
-    """Retry the pending years' missing translations, and count those made and those still needed."""
+def backfill_translations(
+    spark: SparkSession, data_dir: str, years: range = ALL_YEARS
+) -> DataFrame:
+    """Retry the pending years' missing translations, and count those made and still needed."""
     counted = ("row_count", "translated", "still_needed")
     progress = maintenance.retry_translations(Run.isolated(spark, data_dir), years)
     outcome = _outcome("if(row_count > 0, 'written', 'empty')")
@@ -94,7 +96,8 @@ def backfill_quality(spark: SparkSession, data_dir: str, years: range = ALL_YEAR
     counted = ("row_count", "rule_count", "failed_rules")
     progress = maintenance.recheck_quality(Run.isolated(spark, data_dir), years)
     outcome = _outcome("if(row_count > 0, 'evaluated', 'empty')")
-    return progress.report("source_table", *counted).selectExpr("source_table", "year", outcome, *counted)
+    report = progress.report("source_table", *counted)
+    return report.selectExpr("source_table", "year", outcome, *counted)
 
 
 def backfill_references(spark: SparkSession, data_dir: str) -> DataFrame:

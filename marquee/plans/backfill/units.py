@@ -32,6 +32,7 @@ class Checkpoint:
         self.completed = set(filter(None, saved.get("completed") or ())) if same_range else set()
 
     def record(self, finished: Iterable[str]) -> None:
+        """Save that these units or stages need not be done again."""
         self._save(self.completed | set(finished))
 
     def clear(self) -> None:
@@ -67,12 +68,13 @@ class Progress:
 
 
 def units_of(labels: Iterable[str], years: range) -> list[Unit]:
+    """Every label with every year, the oldest year first."""
     return [(label, str(year)) for year in years for label in labels]
 
 
 def run_units(
     checkpoint: Checkpoint,
-    labels: Sequence[str],
+    labels: Iterable[str],
     work: Callable[[Sequence[Unit]], DataFrame],
     units_per_step: int | None = None,
     available: Callable[[Unit], bool] = lambda unit: True,

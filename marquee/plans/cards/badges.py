@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marquee.functions.lists import non_empty, split_stripped
-from marquee.functions.sql import derived
+from marquee.functions.sql import derived, record
 
 MAX_BADGES = 6
 
@@ -20,8 +20,10 @@ def _shown(candidates: str, terms: str) -> str:
     asked_for = f"exists({terms}, term -> contains(badge.folded, lower(term)))"
     ordered = f"""sort_array(transform({candidates},
         (badge, place) -> struct(NOT {asked_for} AS plain, place, badge)))"""
-    return f"""transform(slice({ordered}, 1, {MAX_BADGES}), entry -> struct(
-        entry.badge.name AS name, entry.badge.logo_url AS logo_url, NOT entry.plain AS highlighted))"""
+    badge = record(
+        name="entry.badge.name", logo_url="entry.badge.logo_url", highlighted="NOT entry.plain"
+    )
+    return f"transform(slice({ordered}, 1, {MAX_BADGES}), entry -> {badge})"
 
 
 def with_badges(titles: DataFrame, genre_terms: str, provider_terms: str) -> DataFrame:

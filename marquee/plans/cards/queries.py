@@ -15,7 +15,7 @@ from marquee.plans.catalog.providers import provider_directory, provider_lists
 from marquee.plans.catalog.unify import unify
 from marquee.plans.run import DEFAULT_RUN_DATE
 from marquee.sources.inputs import Inputs
-from marquee.sources.schemas import DETAILS, LISTING, NOW_PLAYING, OFFERS, TITLE
+from marquee.sources.schemas import BY_TITLE, DETAILS, LISTING, NOW_PLAYING, OFFERS, TITLE
 
 
 def title_cards(spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -42,12 +42,13 @@ def card_badges(
     inputs = Inputs(spark, data_dir)
     current = titles.current_rows(inputs.read(LISTING))
     lists = with_genre_names(current, CodeNames(genre_entries(inputs))).join(
-        provider_lists(inputs.read(OFFERS), provider_directory(inputs)), TITLE, "left"
+        provider_lists(inputs.read(OFFERS), provider_directory(inputs)), BY_TITLE, "left"
     )
+    by_type = "stack(2, 'genre', genre_badges, 'provider', provider_badges) AS (badge_type, shown)"
     return (
         with_badges(lists, text_array(genre_terms), text_array(provider_terms))
-        .selectExpr(*TITLE, "stack(2, 'genre', genre_badges, 'provider', provider_badges) (kind, shown)")
-        .selectExpr(*TITLE, "kind AS badge_type", "posexplode(shown) AS (place, badge)")
+        .selectExpr(*TITLE, by_type)
+        .selectExpr(*TITLE, "badge_type", "posexplode(shown) AS (place, badge)")
         .selectExpr(*TITLE, "badge_type", "place + 1 AS position", "badge.*")
     )
 

@@ -29,8 +29,8 @@ AGE_RATINGS = {"L": "Livre para todas as idades"} | {
 DATE_LABELS = ["release_date", "upcoming_date", "theater_end_date", "next_episode_date"]
 
 _FILM_DURATION = """CASE
-    WHEN runtime_minutes >= 60
-    THEN concat(runtime_minutes DIV 60, 'h ', runtime_minutes % 60, 'min (', runtime_minutes, 'min)')
+    WHEN runtime_minutes >= 60 THEN concat(
+        runtime_minutes DIV 60, 'h ', runtime_minutes % 60, 'min (', runtime_minutes, 'min)')
     WHEN runtime_minutes >= 1 THEN concat(runtime_minutes, 'min') END"""
 _SERIES_DURATION = """nullif(concat_ws(' · ',
     if(number_of_seasons >= 1, concat(number_of_seasons, ' temp'), NULL),
@@ -38,8 +38,8 @@ _SERIES_DURATION = """nullif(concat_ws(' · ',
     if(episode_runtime_minutes >= 1, concat('~', episode_runtime_minutes, ' min/ep'), NULL)), '')"""
 _AVAILABILITY = """coalesce(
     if(in_theaters, concat_ws(' até ', 'Em cartaz', theater_end_date), NULL),
-    concat(
-        'T', next_episode_season_number, ' E', next_episode_number, ' estreia em ', next_episode_date),
+    concat('T', next_episode_season_number, ' E', next_episode_number,
+        ' estreia em ', next_episode_date),
     concat('Em breve · ', upcoming_date))"""
 
 
@@ -63,6 +63,7 @@ def _texts(*same: str, **renamed: str) -> list[str]:
 def cards(catalog: DataFrame, today: date, *further: str) -> DataFrame:
     """Every catalogue row as the fields of its display card, and any ``further`` SQL values."""
     type_label = relabel("media_type", TYPE_LABELS)
+    released = "coalesce(release_date, concat('(', year, ')'))"
     return with_date_labels(catalog, today).selectExpr(
         *TITLE,
         "title",
@@ -76,7 +77,7 @@ def cards(catalog: DataFrame, today: date, *further: str) -> DataFrame:
         *_texts("poster_url", "backdrop_url"),
         *named(
             duration=f"if(media_type = 'tv', {_SERIES_DURATION}, {_FILM_DURATION})",
-            meta_line=f"concat({type_label}, ' · ', coalesce(release_date, concat('(', year, ')')))",
+            meta_line=f"concat({type_label}, ' · ', {released})",
         ),
         "release_date",
         "upcoming_date",

@@ -29,7 +29,8 @@ def place_entries(tables: Tables) -> DataFrame:
         (countries, "'country'", "name_pt"),
     ]
     entries = union_all(
-        rows.selectExpr("row_id", "code", *named(kind=kind, name=name)) for rows, kind, name in kinds
+        rows.selectExpr("row_id", "code", *named(kind=kind, name=name))
+        for rows, kind, name in kinds
     )
     coded = entries.where("code IS NOT NULL")
     return coded.groupBy("kind", "code").agg(*columns(name="max_by(name, row_id)"))

@@ -9,7 +9,7 @@ from marquee.operators.execution import union_all
 from marquee.operators.ranking import first_per_key
 from marquee.plans.catalog.titles import IMAGE_HOST
 from marquee.sources.inputs import Tables
-from marquee.sources.schemas import PROVIDERS, TITLE
+from marquee.sources.schemas import BY_TITLE, PROVIDERS, TITLE
 
 UNRANKED_PRIORITY = 999
 
@@ -41,7 +41,7 @@ def provider_lists(offers: DataFrame, directory: DataFrame) -> DataFrame:
 
     In each group only the offers of the group's newest year count, whether or not the directory
     knows their provider. Offers are the largest table, so both groups share one scan and one
-    shuffle. What a title collects is a set of directory rows and years, however many offers it has.
+    shuffle. A title collects a set of directory rows and years, however many offers it has.
     """
     entry = "struct(priority, canonical_name, logo_path, year)"
     logo_url = prefixed(f"{IMAGE_HOST}/w45", "path")
@@ -59,7 +59,7 @@ def provider_lists(offers: DataFrame, directory: DataFrame) -> DataFrame:
     return (
         offers.where(" OR ".join(_OFFER_GROUPS.values()))
         .join(directory, "provider_name", "left")
-        .groupBy(*TITLE)
+        .groupBy(*BY_TITLE)
         .agg(*columns(**gathered))
         .selectExpr(*TITLE, *named(**shown))
         .selectExpr(*TITLE, *named(**lists))

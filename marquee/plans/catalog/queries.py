@@ -6,10 +6,14 @@ from marquee.operators.lookups import CodeNames
 from marquee.operators.ranking import greatest_per_key_counted
 from marquee.plans.catalog import names, titles
 from marquee.plans.catalog.providers import provider_directory, provider_lists
-from marquee.plans.catalog.related import related_names
+from marquee.plans.catalog.related import linked_names, with_related_names
 from marquee.plans.catalog.unify import unify
 from marquee.sources.inputs import Inputs
-from marquee.sources.schemas import DETAILS, LISTING, NOW_PLAYING, OFFERS, TITLE
+from marquee.sources.schemas import BY_TITLE, DETAILS, LISTING, NOW_PLAYING, OFFERS, TITLE
+
+
+def _title_first(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*TITLE, "* EXCEPT (media_type, id)")
 
 
 def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +37,12 @@ def current_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         "popularity",
         "vote_count",
     )
-    return greatest_per_key_counted(listing, TITLE, titles.LISTING_PRECEDENCE, count="copies")
+    current = greatest_per_key_counted(listing, BY_TITLE, titles.LISTING_PRECEDENCE, count="copies")
+    return _title_first(current)
 
 
 def latest_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title's newest details, with status, series type, tagline and collection in Portuguese."""
+    """Each title's newest details, with status, type, tagline and collection in Portuguese."""
     details = titles.current_details(Inputs(spark, data_dir).read(DETAILS))
     return titles.in_portuguese(details).selectExpr(
         *TITLE,
@@ -73,7 +78,7 @@ def title_provider_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each title streams and where it is for rent or sale, as aligned names and logos."""
     inputs = Inputs(spark, data_dir)
     lists = provider_lists(inputs.read(OFFERS), provider_directory(inputs))
-    return titles.listed_titles(inputs.read(LISTING)).join(lists, TITLE, "left")
+    return _title_first(titles.listed_titles(inputs.read(LISTING)).join(lists, BY_TITLE, "left"))
 
 
 def title_localized_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,13 +98,14 @@ def title_localized_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_related_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's recommended and similar titles, under their catalogue names where listed."""
     inputs = Inputs(spark, data_dir)
-    listing = inputs.read(LISTING)
-    related = related_names(listing, inputs.read(DETAILS))
-    return titles.listed_titles(listing).join(related, TITLE, "left")
+    listing, details = inputs.read(LISTING), inputs.read(DETAILS)
+    described = titles.titles_with_details(listing, details)
+    related = with_related_names(described, linked_names(listing, details))
+    return related.selectExpr(*TITLE, "recommended_titles", "similar_titles")
 
 
 def title_theater_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each title is in cinemas now, with its screening dates."""
     inputs = Inputs(spark, data_dir)
     listed = titles.listed_titles(inputs.read(LISTING))
-    return titles.with_theater_status(listed, inputs.read(NOW_PLAYING))
+    return _title_first(titles.with_theater_status(listed, inputs.read(NOW_PLAYING)))

@@ -2,49 +2,49 @@
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.lists import aligned_list, split_list
-from marquee.functions.sql import columns, named
-from marquee.functions.text import digits_to_number, trimmed_or
+from marquee.functions.lists import join_list, split_list
+from marquee.functions.sql import columns, derived, named, once
+from marquee.functions.text import digits_to_number
 from marquee.operators.lookups import salted_join
 from marquee.plans.catalog.titles import current_details, current_rows
-from marquee.sources.schemas import TITLE
+from marquee.sources.schemas import BY_TITLE, TITLE
 
 RELATIONS = ("recommended", "similar")
 
 
-def related_names(listing: DataFrame, details: DataFrame) -> DataFrame:
-    """Per title with details, its ``recommended_titles`` and ``similar_titles``.
+def linked_names(listing: DataFrame, details: DataFrame) -> DataFrame:
+    """Per title, the map ``linked_names`` from the ids that it links to, to their listed names.
 
-    Stored ids and English names are paired by position up to the shorter list. A pair shows the
-    listed title's name, or else its English one; without ids, all English names stay. Nearly
-    every title may recommend the same hit, so the lookup is salted.
+    Only ids travel to the lookup, and only the names found travel back. Nearly every title may
+    recommend the same hit, so the lookup is salted.
     """
-    lists = ", ".join(
-        f"{number}, {split_list(f'{relation}_ids')}, {split_list(f'{relation}_titles')}"
-        for number, relation in enumerate(RELATIONS)
-    )
-    pairs = """slice(
-        arrays_zip(names, coalesce(ids, array())), 1, least(array_size(ids), array_size(names)))"""
+    all_ids = f"concat_ws(', ', {', '.join(f'{relation}_ids' for relation in RELATIONS)})"
     links = (
         current_details(details)
-        .selectExpr(*TITLE, f"stack({len(RELATIONS)}, {lists}) AS (relation, ids, names)")
-        .selectExpr(*TITLE, "relation", f"posexplode({pairs}) AS (position, pair)")
-        .selectExpr(
-            *TITLE,
-            "relation",
-            "position",
-            *named(english_name="pair.names", target=digits_to_number("pair.`1`")),
-        )
+        .selectExpr(*TITLE, f"explode(array_distinct({split_list(all_ids)})) AS item")
+        .selectExpr("*", *named(target=once(digits_to_number("item"))))
     )
-    targets = current_rows(listing).selectExpr("media_type", "id AS target", "title")
-    shown = f"struct(position, {trimmed_or('title', 'english_name')} AS name)"
-    gathered = {
-        relation: f"sort_array(collect_list(if(relation = {number}, {shown}, NULL))).name"
-        for number, relation in enumerate(RELATIONS)
-    }
+    targets = current_rows(listing).selectExpr("media_type", "id AS target", "trim(title) AS name")
     return (
-        salted_join(links, targets, ["media_type", "target"], spread_by=["id"])
-        .groupBy(*TITLE)
-        .agg(*columns(**gathered))
-        .selectExpr(*TITLE, *named(**{f"{name}_titles": aligned_list(name) for name in RELATIONS}))
+        salted_join(links, targets.where("name != ''"), ["target", "media_type"], ["id"], "inner")
+        .groupBy(*BY_TITLE)
+        .agg(*columns(linked_names="map_from_entries(collect_list(struct(item, name)))"))
     )
+
+
+def with_related_names(titles: DataFrame, linked: DataFrame) -> DataFrame:
+    """Put the ``linked`` names into ``recommended_titles`` and ``similar_titles``.
+
+    Stored ids and English names are paired by position up to the shorter list. A pair shows the
+    listed title's name, or else its English one; without ids, all English names stay.
+    """
+
+    def renamed(relation: str) -> str:
+        ids, english = f"{relation}_ids", f"{relation}_titles"
+        shown = f"""zip_with({split_list(ids)}, {split_list(english)}, (item, name) ->
+            CASE WHEN item IS NOT NULL AND name IS NOT NULL
+            THEN coalesce(try_element_at(linked_names, item), name) END)"""
+        return f"coalesce({join_list(shown)}, {english})"
+
+    lists = derived(**{f"{relation}_titles": renamed(relation) for relation in RELATIONS})
+    return titles.join(linked, BY_TITLE, "left").withColumns(lists).drop("linked_names")

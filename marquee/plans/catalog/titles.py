@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from marquee.functions.sql import columns, derived, relabel
 from marquee.functions.text import prefixed, trimmed_or
 from marquee.operators.ranking import first_per_key
-from marquee.sources.schemas import TITLE
+from marquee.sources.schemas import BY_TITLE
 
 IMAGE_HOST = "https://img.example"
 
@@ -36,18 +36,18 @@ SERIES_TYPE_LABELS = {
 
 def listed_titles(listing: DataFrame) -> DataFrame:
     """The distinct titles of the listing, without any other column."""
-    return listing.where("id IS NOT NULL").selectExpr(*TITLE).distinct()
+    return listing.where("id IS NOT NULL").selectExpr(*BY_TITLE).distinct()
 
 
 def current_rows(listing: DataFrame) -> DataFrame:
     """One listing row per title: from its newest year, then the most popular, then the last."""
     order = ", ".join(f"{name} DESC NULLS LAST" for name in LISTING_PRECEDENCE)
-    return first_per_key(listing.where("id IS NOT NULL"), TITLE, order)
+    return first_per_key(listing.where("id IS NOT NULL"), BY_TITLE, order)
 
 
 def current_details(details: DataFrame) -> DataFrame:
     """One details row per title over all years: the one processed last."""
-    return first_per_key(details, TITLE, "processed_date DESC NULLS LAST, row_id DESC")
+    return first_per_key(details, BY_TITLE, "processed_date DESC NULLS LAST, row_id DESC")
 
 
 def in_portuguese(details: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def titles_with_details(listing: DataFrame, details: DataFrame) -> DataFrame:
     """
     clashing = {name: f"details_{name}" for name in ("row_id", "year", "origin_country")}
     described = in_portuguese(current_details(details)).withColumnsRenamed(clashing)
-    return current_rows(listing).join(described, TITLE, "left")
+    return current_rows(listing).join(described, BY_TITLE, "left")
 
 
 def with_display_texts(titles: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def with_theater_status(titles: DataFrame, now_playing: DataFrame) -> DataFrame:
     showing = (
         now_playing.where("id IS NOT NULL")
         .selectExpr("'movie' AS media_type", "*")
-        .groupBy(*TITLE)
+        .groupBy(*BY_TITLE)
         .agg(*columns(screening="max(struct(theater_end_date, theater_start_date))"))
     )
     status = derived(
@@ -107,4 +107,4 @@ def with_theater_status(titles: DataFrame, now_playing: DataFrame) -> DataFrame:
         theater_start_date="screening.theater_start_date",
         theater_end_date="screening.theater_end_date",
     )
-    return titles.join(showing, TITLE, "left").withColumns(status).drop("screening")
+    return titles.join(showing, BY_TITLE, "left").withColumns(status).drop("screening")

@@ -12,10 +12,14 @@ from marquee.plans.catalog.names import (
     with_localized_names,
 )
 from marquee.plans.catalog.providers import provider_directory, provider_lists
-from marquee.plans.catalog.related import related_names
-from marquee.plans.catalog.titles import titles_with_details, with_display_texts, with_theater_status
+from marquee.plans.catalog.related import linked_names, with_related_names
+from marquee.plans.catalog.titles import (
+    titles_with_details,
+    with_display_texts,
+    with_theater_status,
+)
 from marquee.sources.inputs import Tables
-from marquee.sources.schemas import CATALOG, DETAILS, LISTING, NOW_PLAYING, OFFERS, TITLE
+from marquee.sources.schemas import BY_TITLE, CATALOG, DETAILS, LISTING, NOW_PLAYING, OFFERS
 from marquee.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,12 +33,11 @@ def unify(tables: Tables) -> DataFrame:
     provider, related-title and cinema parts when a query uses none of their columns.
     """
     listing, details = tables.read(LISTING), tables.read(DETAILS)
-    titles = (
-        titles_with_details(listing, details.drop("recommended_titles", "similar_titles"))
-        .join(provider_lists(tables.read(OFFERS), provider_directory(tables)), TITLE, "left")
-        .join(related_names(listing, details), TITLE, "left")
-    )
+    providers = provider_lists(tables.read(OFFERS), provider_directory(tables))
     names = CodeNames(genre_entries(tables).unionByName(place_entries(tables)))
+
+    titles = titles_with_details(listing, details).join(providers, BY_TITLE, "left")
+    titles = with_related_names(titles, linked_names(listing, details))
     titles = with_theater_status(titles, tables.read(NOW_PLAYING))
     titles = with_localized_names(with_genre_names(with_display_texts(titles), names), names)
     return titles.selectExpr(*CATALOG.columns)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marquee.functions.providers import REGION
-from marquee.functions.sql import columns, derived, literal, named, once, record
+from marquee.functions.sql import columns, derived, literal, named, record
 from marquee.functions.text import empty_to_null, has_text, strip
 from marquee.plans.details.sections import ALL_SECTIONS, Section
-from marquee.sources.responses import IS_GOOD, RESPONSE, good, latest, parsed_body
-from marquee.sources.schemas import TITLE
+from marquee.sources.responses import IS_GOOD, RESPONSE, good_contents, latest
+from marquee.sources.schemas import BY_TITLE, TITLE
 
 OFFER_TYPES = ("flatrate", "rent", "buy")
 OFFER = ["provider_type", "provider_id", "provider_name"]
@@ -32,8 +32,7 @@ def flatten_details(
         for section in sections
         for name, value in section.columns.items()
     }
-    parsed = responses.selectExpr(*RESPONSE, f"{once(parsed_body(members))} AS d")
-    rows = parsed.selectExpr(*RESPONSE, *named(**flat))
+    rows = good_contents(responses, members, "d").selectExpr(*RESPONSE, *named(**flat))
     return rows.where("year IS NOT NULL") if dated_only else rows
 
 
@@ -42,7 +41,7 @@ def fetched_details(responses: DataFrame, sections: Sequence[Section] = ALL_SECT
 
     Bodies are flattened where they are read, so only the wanted columns are shuffled.
     """
-    return latest(flatten_details(good(responses), sections)).drop("fetched_at", "response_id")
+    return latest(flatten_details(responses, sections)).drop("fetched_at", "response_id")
 
 
 def with_collection_names(details: DataFrame, reference_names: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def with_collection_names(details: DataFrame, reference_names: DataFrame) -> Dat
 def flatten_offers(responses: DataFrame) -> DataFrame:
     """Each good response's named Brazilian ``offers`` as one array, empty if there is none."""
     lists = ", ".join(f"{offer_type} {_OFFER_LIST}" for offer_type in OFFER_TYPES)
-    region = f"{parsed_body(f'results STRUCT<{REGION} STRUCT<{lists}>>')}.results.{REGION}"
+    contents = good_contents(responses, f"results STRUCT<{REGION} STRUCT<{lists}>>", "content")
 
     def tagged(offer_type: str) -> str:
         offer = record(
@@ -70,14 +69,14 @@ def flatten_offers(responses: DataFrame) -> DataFrame:
         return f"coalesce(transform(region.{offer_type}, entry -> {offer}), array())"
 
     offers = f"concat({', '.join(map(tagged, OFFER_TYPES))})"
-    return responses.selectExpr(*RESPONSE, f"{region} AS region").selectExpr(
+    return contents.selectExpr(*RESPONSE, f"content.results.{REGION} AS region").selectExpr(
         *RESPONSE, f"filter({offers}, offer -> offer.provider_name != '') AS offers"
     )
 
 
 def fetched_offers(responses: DataFrame) -> DataFrame:
     """Each title's array of ``offers`` from its latest good response."""
-    return latest(flatten_offers(good(responses)))
+    return latest(flatten_offers(responses))
 
 
 def failed_titles(responses: DataFrame) -> DataFrame:
@@ -91,5 +90,5 @@ def failed_titles(responses: DataFrame) -> DataFrame:
         last="max(struct(fetched_at, response_id, status, reason))",
     )
     last = named(last_fetched_at="last.fetched_at", last_status="last.status", reason="last.reason")
-    failed = attempts.groupBy(*TITLE).agg(*summary).where("failures = attempts")
+    failed = attempts.groupBy(*BY_TITLE).agg(*summary).where("failures = attempts")
     return failed.selectExpr(*TITLE, "attempts", *last)

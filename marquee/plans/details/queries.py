@@ -37,7 +37,8 @@ def extract_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_name_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched title's companies, countries, languages, keywords and alternative titles."""
-    return _fetched(spark, data_dir, sections.ORIGINS, sections.KEYWORDS, sections.ALTERNATIVE_TITLES)
+    lists = (sections.ORIGINS, sections.KEYWORDS, sections.ALTERNATIVE_TITLES)
+    return _fetched(spark, data_dir, *lists)
 
 
 def extract_regional_picks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ FILM = Section(
 
 SERIES = Section(
     f"""number_of_seasons INT, number_of_episodes INT, episode_run_time ARRAY<INT>,
-    created_by {_NAMED}, networks {_NAMED}, in_production BOOLEAN, last_air_date STRING, type STRING,
+    created_by {_NAMED}, networks {_NAMED},
+    in_production BOOLEAN, last_air_date STRING, type STRING,
     next_episode_to_air STRUCT<air_date STRING, episode_number INT, season_number INT, name STRING>
     """,
     {

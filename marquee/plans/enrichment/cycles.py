@@ -12,7 +12,7 @@ from marquee.plans.ingest.listing import handed_over_changes
 from marquee.plans.quality.checks import check_tables
 from marquee.plans.run import FIRST_YEAR, Run
 from marquee.sources.partitions import selection, within
-from marquee.sources.schemas import DETAILS, LISTING, MEDIA_TYPES, OFFERS, TITLE, declare
+from marquee.sources.schemas import BY_TITLE, DETAILS, LISTING, MEDIA_TYPES, OFFERS, TITLE, declare
 from marquee.sources.scratch import materialize
 
 ROTATION_STATE = "state/rotation"
@@ -27,8 +27,7 @@ AMBIGUOUS_IDS = declare(
 
 
 def _refresh_and_check(run: Run, where: str, force: bool) -> merge.Merged:
-    details = merge.enrich_listed(run, where, force)
-    merge.refresh_listed_offers(run, where)
+    details, _ = merge.refresh_listed(run, where, force)
     check_tables(run, {DETAILS: f"{where} OR {within(details.partitions)}", OFFERS: where})
     return details
 
@@ -73,7 +72,7 @@ def run_changes_cycle(run: Run) -> DataFrame:
         merge.replace_offers(run, refreshed)
         repair_tables(run.warehouse, affected, [DETAILS, OFFERS])
         check_tables(run, {DETAILS: affected, OFFERS: affected})
-    return matched.join(refreshed, TITLE, "left")
+    return matched.join(refreshed, BY_TITLE, "left")
 
 
 def next_rotation_years(pointers: Mapping[str, int | None], run_year: int) -> dict[str, int]:

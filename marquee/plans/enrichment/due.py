@@ -5,20 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from marquee.functions.sql import columns, derived, literal, named
-from marquee.sources.schemas import LISTED_TITLE, TITLE
+from marquee.sources.schemas import BY_LISTED_TITLE, BY_TITLE, LISTED_TITLE, TITLE
 
 
 def listed_ids(listing: DataFrame) -> DataFrame:
     """Each title once for every year under which it is listed."""
-    return listing.where("id IS NOT NULL").selectExpr(*LISTED_TITLE).distinct()
+    return listing.where("id IS NOT NULL").selectExpr(*BY_LISTED_TITLE).distinct()
 
 
 def due_for_details(
     listing: DataFrame, details: DataFrame, run_date: date, force: bool = False
 ) -> DataFrame:
     """Listed titles with no details of this month in any year, or with ``force`` all of them."""
-    processed = details.groupBy(*TITLE).agg(*columns(last_processed="max(processed_date)"))
-    listed = listed_ids(listing).join(processed, TITLE, "left")
+    processed = details.groupBy(*BY_TITLE).agg(*columns(last_processed="max(processed_date)"))
+    listed = listed_ids(listing).join(processed, BY_TITLE, "left")
     done = f"last_processed >= {literal(run_date.replace(day=1))}"
     due = listed if force else listed.where(f"({done}) IS NOT TRUE")
     return due.selectExpr(*LISTED_TITLE, "last_processed")
@@ -29,12 +29,12 @@ def stale_offers(listing: DataFrame, offers: DataFrame, run_date: date) -> DataF
 
     One old row is enough even beside fresh ones, so this is no anti join against the fresh rows.
     """
-    ages = offers.groupBy(*LISTED_TITLE).agg(
+    ages = offers.groupBy(*BY_LISTED_TITLE).agg(
         *columns(undated="bool_or(updated_date IS NULL)", oldest="min(updated_date)")
     )
     reason = f"""CASE WHEN undated IS NULL THEN 'missing' WHEN undated THEN 'undated'
         WHEN oldest < {literal(run_date.replace(day=1))} THEN 'old' END"""
-    judged = listed_ids(listing).join(ages, LISTED_TITLE, "left")
+    judged = listed_ids(listing).join(ages, BY_LISTED_TITLE, "left")
     return judged.selectExpr(*LISTED_TITLE, *named(reason=reason)).where("reason IS NOT NULL")
 
 
@@ -44,10 +44,10 @@ def resolve_changes(changed: DataFrame, listing: DataFrame) -> DataFrame:
     The source reports edits to all its titles, so most are 'discarded' as not in the catalogue.
     The others are 'matched', or 'ambiguous' if they are listed under several years.
     """
-    listed = listing.groupBy(*TITLE).agg(*columns(years="sort_array(collect_set(year))"))
+    listed = listing.groupBy(*BY_TITLE).agg(*columns(years="sort_array(collect_set(year))"))
     outcome = "CASE size(years) WHEN 0 THEN 'discarded' WHEN 1 THEN 'matched' ELSE 'ambiguous' END"
     return (
-        changed.join(listed, TITLE, "left")
+        changed.join(listed, BY_TITLE, "left")
         .withColumns(derived(years="coalesce(years, array())"))
         .selectExpr(*TITLE, *named(outcome=outcome, years="years", year_count="size(years)"))
     )

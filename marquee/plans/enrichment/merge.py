@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from marquee.functions.sql import derived, literal
 from marquee.language.resolution import DETAIL_TEXTS, resolve_translations, reuse_translations
+from marquee.operators.execution import together
 from marquee.operators.merging import replace_groups, upsert
 from marquee.plans.details.flatten import fetched_offers, flatten_details, with_collection_names
 from marquee.plans.enrichment.due import due_for_details, stale_offers
@@ -14,7 +15,7 @@ from marquee.plans.run import Run
 from marquee.sources import schemas
 from marquee.sources.partitions import Partition, selection
 from marquee.sources.responses import good, latest
-from marquee.sources.schemas import DETAILS, LISTED_TITLE, LISTING, MEDIA_TYPES, OFFERS, TITLE
+from marquee.sources.schemas import BY_LISTED_TITLE, BY_TITLE, DETAILS, LISTING, MEDIA_TYPES, OFFERS
 from marquee.sources.scratch import materialize
 
 
@@ -33,13 +34,13 @@ def upsert_details(run: Run, titles: DataFrame) -> Merged:
     """
     table = run.warehouse.table(DETAILS)
     responses = latest(good(run.inputs.read(schemas.DETAIL_RESPONSES)))
-    wanted = responses.join(titles.selectExpr(*TITLE).distinct(), TITLE)
+    wanted = responses.join(titles.selectExpr(*BY_TITLE).distinct(), BY_TITLE)
     batch = flatten_details(wanted, dated_only=True)
-    batch = reuse_translations(batch, table.read(), TITLE, DETAIL_TEXTS)
+    batch = reuse_translations(batch, table.read(), BY_TITLE, DETAIL_TEXTS)
     batch = resolve_translations(batch, DETAIL_TEXTS, run.detector, run.translator)
     batch = with_collection_names(batch, run.inputs.read(schemas.REFERENCE_NAMES))
     batch = materialize(batch.withColumns(derived(processed_date=literal(run.date))))
-    return Merged(batch, upsert(table, batch, TITLE))
+    return Merged(batch, upsert(table, batch, BY_TITLE))
 
 
 def replace_offers(run: Run, stale: DataFrame) -> Merged:
@@ -48,10 +49,12 @@ def replace_offers(run: Run, stale: DataFrame) -> Merged:
     The batch has one row per stale title and year with its array of ``offers``.
     """
     fetched = fetched_offers(run.inputs.read(schemas.OFFER_RESPONSES))
-    batch = materialize(stale.join(fetched, TITLE, "left").selectExpr(*LISTED_TITLE, "offers"))
-    new = batch.selectExpr(*LISTED_TITLE, "inline(offers)", f"{literal(run.date)} AS updated_date")
+    answered = stale.join(fetched, BY_TITLE, "left")
+    batch = materialize(answered.selectExpr(*BY_LISTED_TITLE, "offers"))
+    today = f"{literal(run.date)} AS updated_date"
+    new = batch.selectExpr(*BY_LISTED_TITLE, "inline(offers)", today)
     table = run.warehouse.table(OFFERS)
-    return Merged(batch, replace_groups(table, new, batch.selectExpr(*LISTED_TITLE)))
+    return Merged(batch, replace_groups(table, new, batch.selectExpr(*BY_LISTED_TITLE)))
 
 
 def enrich_listed(run: Run, where: str, force: bool = False) -> Merged:
@@ -66,18 +69,28 @@ def refresh_listed_offers(run: Run, where: str) -> Merged:
     return replace_offers(run, stale_offers(listing, offers, run.date))
 
 
+def refresh_listed(run: Run, where: str, force: bool = False) -> tuple[Merged, Merged]:
+    """Merge due details and stale offers side by side: neither reads what the other writes."""
+    details, offers = together(
+        run.spark,
+        lambda: enrich_listed(run, where, force),
+        lambda: refresh_listed_offers(run, where),
+    )
+    return details, offers
+
+
 def enrich(
     run: Run,
     media_types: Iterable[str] = MEDIA_TYPES,
     years: Iterable[int | str] | None = None,
     force: bool = False,
 ) -> Merged:
-    """The details job: upsert the listed titles not refreshed this month, or all with ``force``."""
+    """The details job: upsert listed titles not refreshed this month, or all with ``force``."""
     return enrich_listed(run, selection(media_types, years), force)
 
 
 def refresh_offers(
     run: Run, media_types: Iterable[str] = MEDIA_TYPES, years: Iterable[int | str] | None = None
 ) -> Merged:
-    """The offers job: replace the listed titles' offers that are missing or older than the month."""
+    """The offers job: replace listed titles' offers that are missing or older than the month."""
     return refresh_listed_offers(run, selection(media_types, years))

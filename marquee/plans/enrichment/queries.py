@@ -3,8 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.functions.sql import columns, derived, literal, named
+from marquee.functions.sql import columns, literal, named
 from marquee.operators.execution import union_all
 from marquee.plans.details.flatten import OFFER
 from marquee.plans.enrichment import cycles, due, merge
@@ -15,6 +16,8 @@ from marquee.plans.run import DEFAULT_RUN_DATE, Run
 from marquee.sources.inputs import Inputs
 from marquee.sources.partitions import within
 from marquee.sources.schemas import (
+    BY_LISTED_TITLE,
+    BY_TITLE,
     DETAILS,
     LISTED_TITLE,
     LISTING,
@@ -58,7 +61,7 @@ def enrich_details(
     new = merge.enrich(run).batch.selectExpr(*LISTED_TITLE, "'new' AS origin")
     return (
         run.warehouse.read(DETAILS)
-        .join(new, LISTED_TITLE, "left")
+        .join(new, BY_LISTED_TITLE, "left")
         .selectExpr(
             *LISTED_TITLE,
             "coalesce(origin, 'stored') AS origin",
@@ -78,7 +81,7 @@ def refresh_watch_offers(
     run = Run.isolated(spark, data_dir, run_date)
     stale, rewritten = merge.refresh_offers(run)
     replaced = stale.where(within(rewritten)).selectExpr(*LISTED_TITLE, "'new' AS origin")
-    offers = run.warehouse.read(OFFERS).join(replaced, LISTED_TITLE, "left")
+    offers = run.warehouse.read(OFFERS).join(replaced, BY_LISTED_TITLE, "left")
     return offers.selectExpr(
         *LISTED_TITLE, *OFFER, "updated_date", "coalesce(origin, 'stored') AS origin"
     )
@@ -117,10 +120,11 @@ def changes_cycle(
     """Refresh the listed titles edited last week, and count each one's details and offers."""
     run = Run.isolated(spark, data_dir, run_date)
     hand_over_changes(run)
+    titles = cycles.run_changes_cycle(run)
+    titles = _with_row_counts(titles, run.warehouse.read(DETAILS), BY_TITLE, "detail_rows")
+    titles = _with_row_counts(titles, run.warehouse.read(OFFERS), BY_TITLE, "offer_rows")
     outcome = "if(year IS NULL, 'missing', 'refreshed') AS outcome"
-    titles = cycles.run_changes_cycle(run).selectExpr(*TITLE, outcome, "year")
-    titles = _with_row_counts(titles, run.warehouse.read(DETAILS), TITLE, "detail_rows")
-    return _with_row_counts(titles, run.warehouse.read(OFFERS), TITLE, "offer_rows")
+    return titles.selectExpr(*TITLE, outcome, "year", "detail_rows", "offer_rows")
 
 
 def rotation_refresh(
@@ -130,17 +134,19 @@ def rotation_refresh(
     run = Run.isolated(spark, data_dir, run_date)
     years, details = cycles.run_rotation(run)
     listed = due.listed_ids(run.warehouse.read(LISTING).where(years))
-    titles = listed.join(details.selectExpr(*TITLE, "year AS details_year"), TITLE, "left")
+    titles = listed.join(details.selectExpr(*TITLE, "year AS details_year"), BY_TITLE, "left")
     offers = run.warehouse.read(OFFERS).where(years)
-    return _with_row_counts(titles, offers, [*TITLE, "year"], "offer_rows")
+    titles = _with_row_counts(titles, offers, BY_LISTED_TITLE, "offer_rows")
+    return titles.selectExpr(*TITLE, "year", "details_year", "offer_rows")
 
 
 def _repaired(spark: SparkSession, data_dir: str, table: TableSpec, *shown: str) -> DataFrame:
-    """Repair all of a table, and read it back with the number of rows removed for each one kept."""
+    """Repair a whole table, and read it back with the number of rows removed for each kept."""
     warehouse = Run.isolated(spark, data_dir).warehouse
-    key = derived(key=f"struct({', '.join(REPAIR_KEYS[table])})")
-    removed = repair(warehouse, table).withColumns(key).selectExpr("key", "removed")
-    kept = warehouse.read(table).withColumns(key).join(removed, "key", "left")
+    renamed = {key: f"repeated_{key}" for key in REPAIR_KEYS[table]}
+    removed = repair(warehouse, table).withColumnsRenamed(renamed)
+    same_key = " AND ".join(f"{key} <=> {repeated}" for key, repeated in renamed.items())
+    kept = warehouse.read(table).join(removed, F.expr(same_key), "left")
     return kept.selectExpr(*shown, "coalesce(removed, 0) AS removed")
 
 
@@ -155,5 +161,5 @@ def repair_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest copy of each offer within each partition, even if its provider was renamed."""
+    """Keep the newest copy of each offer in each partition, even if its provider was renamed."""
     return _repaired(spark, data_dir, OFFERS, *LISTED_TITLE, *OFFER, "updated_date")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from marquee.operators.execution import side_by_side
 from marquee.operators.merging import remove_repeats
-from marquee.sources.schemas import DETAILS, LISTED_TITLE, LISTING, OFFERS, TableSpec
+from marquee.sources.schemas import BY_LISTED_TITLE, DETAILS, LISTING, OFFERS, TableSpec
 from marquee.sources.warehouse import Warehouse
 
 # An offer is known by its provider's id, so that a renamed provider does not count twice.
 REPAIR_KEYS = {
-    LISTING: LISTED_TITLE,
-    DETAILS: LISTED_TITLE,
-    OFFERS: [*LISTED_TITLE, "provider_type", "provider_id"],
+    LISTING: BY_LISTED_TITLE,
+    DETAILS: BY_LISTED_TITLE,
+    OFFERS: [*BY_LISTED_TITLE, "provider_type", "provider_id"],
 }
 
 # Which of a key's rows is kept. A missing popularity or date counts as the greatest.

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from marquee.functions.sql import columns, literal, named
+from marquee.functions.sql import columns, literal
 from marquee.operators.ranking import first_per_key
 from marquee.plans.ingest.pages import IS_LISTING_PAGE, PAGE
 from marquee.sources.files import Files
@@ -53,7 +53,8 @@ def land_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
 def _save_pages(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     scheme, authority, path, *_ = urlsplit(root_uri)
-    system, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    system, root = FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
     folders = set()
     for batch in batches:
         for page in batch.drop_null().to_pylist():
@@ -69,7 +70,7 @@ def _save_pages(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def landed_pages(warehouse: Warehouse) -> DataFrame:
-    """The landed files as one page body each, in the form in which the listing load takes pages."""
+    """The landed files as one page body each, which is how the listing load takes pages."""
     spark, folder = warehouse.spark, f"{warehouse.root}/{RAW_PAGES.name}"
     if not Files(spark, folder).exists(folder):
         return no_rows(spark, RAW_PAGES)

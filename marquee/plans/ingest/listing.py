@@ -17,7 +17,9 @@ from marquee.sources.schemas import LISTING, LISTING_PAGES, MEDIA_TYPES, NOW_PLA
 log = logging.getLogger(__name__)
 
 CHANGED_IDS = declare(
-    "changed_ids", "media_type, id BIGINT, start_date DATE, end_date DATE", ["media_type", "end_date"]
+    "changed_ids",
+    "media_type, id BIGINT, start_date DATE, end_date DATE",
+    ["media_type", "end_date"],
 )
 
 
@@ -30,9 +32,9 @@ def load_listing(run: Run, where: str, pages: DataFrame | None = None) -> set[Pa
         pages = feeds.latest_listing_pages(run.inputs.read(LISTING_PAGES))
     records = feeds.listing_records(pages.where(where))
     tagged = detect_languages(records, {"overview_detected_language": "overview"}, run.detector)
-    tagged = tagged.withColumns(derived(overview_translated_pt_br="overview_detected_language <=> 'pt'"))
+    in_portuguese = derived(overview_translated_pt_br="overview_detected_language <=> 'pt'")
     table = run.warehouse.table(LISTING)
-    return table.replace_partitions(numbered_after(tagged, table.read()))
+    return table.replace_partitions(numbered_after(tagged.withColumns(in_portuguese), table.read()))
 
 
 def ingest_listing(

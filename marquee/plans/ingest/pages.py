@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from marquee.functions.sql import literal, named
 from marquee.operators.ranking import first_per_key
-from marquee.sources.responses import good, latest, parsed_body
-from marquee.sources.schemas import LISTED_TITLE, PARTITION, TITLE
+from marquee.sources.responses import good, good_contents, latest, parsed_body
+from marquee.sources.schemas import BY_LISTED_TITLE, PARTITION, TITLE
 
 PAGE = [*PARTITION, "page"]
 IS_LISTING_PAGE = "feed = 'discover' AND year IS NOT NULL"
@@ -41,30 +41,33 @@ def listing_records(pages: DataFrame) -> DataFrame:
             original_title="if(media_type = 'tv', record.original_name, record.original_title)",
             air_date="if(media_type = 'tv', record.first_air_date, record.release_date)",
         ),
-        "record.* EXCEPT (title, name, original_title, original_name, release_date, first_air_date)",
+        """record.* EXCEPT (
+            title, name, original_title, original_name, release_date, first_air_date)""",
     )
-    return first_per_key(records.where("id IS NOT NULL"), LISTED_TITLE, "page, position")
+    return first_per_key(records.where("id IS NOT NULL"), BY_LISTED_TITLE, "page, position")
 
 
 def cinema_snapshot(pages: DataFrame) -> DataFrame:
     """Each film now playing, once, with the screening dates of the first page that lists it."""
-    programme = good(pages.where("feed = 'now_playing' AND media_type = 'movie'"))
-    parsed = programme.selectExpr(
-        "page", "fetched_at", "page_id", f"{parsed_body(_CINEMA_BODY)} AS content"
-    )
-    films = latest(parsed, ["page"], arrival="page_id").selectExpr(
+    programme = pages.where("feed = 'now_playing' AND media_type = 'movie'")
+    contents = good_contents(programme, _CINEMA_BODY, "content")
+    films = latest(contents, ["page"], arrival="page_id").selectExpr(
         "page",
         "explode(content.results.id) AS id",
-        *named(theater_start_date="content.dates.minimum", theater_end_date="content.dates.maximum"),
+        "content.dates.minimum AS theater_start_date",
+        "content.dates.maximum AS theater_end_date",
     )
     return first_per_key(films.where("id IS NOT NULL"), ["id"], "page").drop("page")
 
 
 def reported_edits(pages: DataFrame) -> DataFrame:
     """Every mention of a title as edited on a ``change_date``. Works on a stream too."""
-    edits = good(pages.where("feed = 'changes' AND change_date IS NOT NULL"))
-    ids = f"explode({parsed_body(_IDS_BODY)}.results.id) AS id"
-    return edits.selectExpr("media_type", "change_date", ids).where("id IS NOT NULL")
+    edits = pages.where("feed = 'changes' AND change_date IS NOT NULL")
+    return (
+        good_contents(edits, _IDS_BODY, "content")
+        .selectExpr("media_type", "change_date", "explode(content.results.id) AS id")
+        .where("id IS NOT NULL")
+    )
 
 
 def closed_week(run_date: date) -> tuple[date, date]:
@@ -76,4 +79,4 @@ def changed_titles(pages: DataFrame, run_date: date) -> DataFrame:
     """The distinct titles edited in the closed week before the run, with that week's dates."""
     start, end = map(literal, closed_week(run_date))
     edits = reported_edits(pages.where(f"change_date BETWEEN {start} AND {end}"))
-    return edits.selectExpr(*TITLE).distinct().selectExpr("*", *named(start_date=start, end_date=end))
+    return edits.selectExpr(*TITLE, *named(start_date=start, end_date=end)).distinct()

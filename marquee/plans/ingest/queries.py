@@ -80,14 +80,14 @@ def ingest_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_provider_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the provider directory with its Brazilian priority and a name that folds plans together."""
+    """Load the providers with their Brazilian priority and a name that folds plans together."""
     return _reloaded(Run.isolated(spark, data_dir), "media_type", schemas.PROVIDERS)
 
 
 def collect_changed_ids(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Hand over the distinct titles that the source reports as edited in the week before the run."""
+    """Hand over the distinct titles reported as edited in the week before the run."""
     run = Run.isolated(spark, data_dir, run_date)
     listing.hand_over_changes(run)
     return listing.handed_over_changes(run)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from marquee.functions.lists import split_list
-from marquee.functions.sql import columns, named
+from marquee.functions.sql import columns, named, once
 from marquee.functions.text import digits_to_number
 from marquee.operators.graphs import connected_components, distances
 from marquee.operators.lookups import salted_join
 from marquee.plans.catalog.titles import current_details, listed_titles, with_theater_status
-from marquee.sources.schemas import TITLE
+from marquee.sources.schemas import BY_TITLE
 from marquee.sources.scratch import materialize
 
-_NODE = ["space", "node"]
+_NODE = ["node", "space"]
 _TITLE_AS_NODE = named(space="media_type", node="id")
 _NODE_AS_TITLE = named(media_type="space", id="node")
 
@@ -19,30 +19,33 @@ _NODE_AS_TITLE = named(media_type="space", id="node")
 def _edges(nodes: DataFrame) -> DataFrame:
     """The links from each node's list of ``ids`` to other nodes; anything else links nothing."""
     items = nodes.selectExpr("space", "node AS src", f"explode({split_list('ids')}) AS item")
-    links = items.selectExpr("space", "src", *named(dst=digits_to_number("item"))).where("src != dst")
-    return salted_join(links, nodes.selectExpr("space", "node AS dst"), ["space", "dst"], ["src"], "inner")
+    links = items.selectExpr("space", "src", *named(dst=once(digits_to_number("item"))))
+    targets = nodes.selectExpr("space", "node AS dst")
+    return salted_join(links.where("src != dst"), targets, ["dst", "space"], ["src"], "inner")
 
 
 def similar_groups(listing: DataFrame, details: DataFrame) -> DataFrame:
     """Each listed title's family: the least id and the number of the titles connected to it."""
-    titles = listed_titles(listing).join(current_details(details), TITLE, "left")
+    titles = listed_titles(listing).join(current_details(details), BY_TITLE, "left")
     nodes = materialize(titles.selectExpr(*_TITLE_AS_NODE, "similar_ids AS ids"))
     members = nodes.join(connected_components(_edges(nodes)), _NODE, "left")
     members = materialize(members.selectExpr(*_NODE, "coalesce(component, node) AS component"))
-    group = ["space", "component"]
+    group = ["component", "space"]
     groups = members.groupBy(*group).agg(*columns(group_id="min(node)", group_size="count(*)"))
     sized = salted_join(members, groups, group, spread_by=["node"])
     return sized.selectExpr(*_NODE_AS_TITLE, "group_id", "group_size")
 
 
-def reach_from_now_showing(listing: DataFrame, details: DataFrame, now_playing: DataFrame) -> DataFrame:
-    """Each listed title's fewest recommendation steps from a film in cinemas or a running series."""
-    titles = listed_titles(listing).join(current_details(details), TITLE, "left")
+def reach_from_now_showing(
+    listing: DataFrame, details: DataFrame, now_playing: DataFrame
+) -> DataFrame:
+    """Each title's fewest recommendation steps from a film in cinemas or a running series."""
+    titles = listed_titles(listing).join(current_details(details), BY_TITLE, "left")
     showing = "in_theaters OR (media_type = 'tv' AND next_episode_air_date != '')"
     nodes = materialize(
         with_theater_status(titles, now_playing).selectExpr(
             *_TITLE_AS_NODE, *named(ids="recommended_ids", showing=showing)
         )
     )
-    reached = distances(_edges(nodes), nodes.where("showing"))
-    return nodes.join(reached, _NODE, "left").selectExpr(*_NODE_AS_TITLE, "hops", "start AS start_id")
+    measured = nodes.join(distances(_edges(nodes), nodes.where("showing")), _NODE, "left")
+    return measured.selectExpr(*_NODE_AS_TITLE, "hops", "start AS start_id")

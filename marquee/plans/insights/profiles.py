@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 
 from marquee.functions.sql import columns, literal, named
 from marquee.plans.catalog.titles import titles_with_details
-from marquee.sources.schemas import PARTITION, TITLE
+from marquee.sources.schemas import BY_TITLE, PARTITION
 
 # A quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 2000
 
 
-def coverage(listing: DataFrame, details: DataFrame, offers: DataFrame, run_date: date) -> DataFrame:
+def coverage(
+    listing: DataFrame, details: DataFrame, offers: DataFrame, run_date: date
+) -> DataFrame:
     """Per media type and year, how many titles have details, Portuguese and a subscription."""
-    streamed = offers.where("provider_type = 'flatrate'").selectExpr(*TITLE).distinct()
+    streamed = offers.where("provider_type = 'flatrate'").selectExpr(*BY_TITLE).distinct()
     return (
         titles_with_details(listing, details)
-        .join(streamed.selectExpr("*", "true AS streamed"), TITLE, "left")
+        .join(streamed.selectExpr("*", "true AS streamed"), BY_TITLE, "left")
         .groupBy(*PARTITION)
         .agg(
             *columns(

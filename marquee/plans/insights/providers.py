@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.sql import columns, named, one_of
+from marquee.functions.sql import columns, one_of
 from marquee.operators.ranking import newest_cohort, top_per_key
 from marquee.plans.catalog.titles import current_rows
 from marquee.plans.details.flatten import OFFER_TYPES, fetched_offers
 from marquee.plans.search.pools import BY_POPULARITY, MAX_RESULTS
-from marquee.sources.schemas import TITLE
+from marquee.sources.schemas import BY_LISTED_TITLE, BY_TITLE, TITLE
+from marquee.sources.scratch import materialize
 
 WELL_RATED = 6
 REACH_STANDARD_ERROR = 0.02
@@ -19,9 +20,9 @@ _OFFER_KEY = ["provider_type", "provider_id"]
 def top_titles(offers: DataFrame, listing: DataFrame, limit: int = MAX_RESULTS) -> DataFrame:
     """Each subscription provider's most popular well-rated titles, and how many it has in all."""
     streaming = offers.where("provider_type = 'flatrate'")
-    current = newest_cohort(streaming, TITLE, ["provider_id"], "year")
+    current = newest_cohort(streaming, BY_TITLE, ["provider_id"], "year")
     well_rated = current_rows(listing).where(f"vote_average >= {WELL_RATED}")
-    offered = current.where("provider_id IS NOT NULL").join(well_rated, TITLE)
+    offered = current.where("provider_id IS NOT NULL").join(well_rated, BY_TITLE)
     counts = offered.groupBy("provider_id").agg(*columns(provider_titles="count(*)"))
     best = top_per_key(offered, ["provider_id"], BY_POPULARITY, limit).join(counts, "provider_id")
     return best.selectExpr("provider_id", "rank", *TITLE, "title", "popularity", "provider_titles")
@@ -34,24 +35,28 @@ def reach(offers: DataFrame) -> DataFrame:
         offers.where(_IS_OFFER)
         .groupingSets([_OFFER_KEY, ["provider_id"]], *_OFFER_KEY)
         .agg(*columns(offer_rows="count(*)", titles=titles))
-        .selectExpr("provider_id", "coalesce(provider_type, 'all') provider_type", "offer_rows", "titles")
+        .selectExpr("provider_id", "provider_type", "offer_rows", "titles")
+        .fillna("all", ["provider_type"])
     )
 
 
 def changes(offers: DataFrame, responses: DataFrame) -> DataFrame:
     """The offers that a fetched title gains or loses against those of its newest stored year."""
-    counts = f"{_IS_OFFER} AND provider_name != ''"
-    # A row that is no offer still counts for its title's newest year, so it is blanked, not dropped.
-    blanked = named(**{name: f"if({counts}, {name}, NULL)" for name in _OFFER_KEY})
-    stored = newest_cohort(offers.selectExpr(*TITLE, "year", *blanked), TITLE, _OFFER_KEY, "year")
-    fetched = fetched_offers(responses).selectExpr(*TITLE, "inline_outer(offers)")
-    sides = fetched.selectExpr(*TITLE, *_OFFER_KEY, "true AS new").unionByName(
-        stored.selectExpr("*", "false AS new")
+    newest = offers.groupBy(*BY_TITLE).agg(*columns(year="max(year)"))
+    compared = materialize(fetched_offers(responses).join(newest, BY_TITLE, "left"))
+    new = compared.selectExpr(*TITLE, "inline(offers)").where(_IS_OFFER)
+    old = (
+        offers.where(f"{_IS_OFFER} AND provider_name != ''")
+        .selectExpr(*BY_LISTED_TITLE, *_OFFER_KEY)
+        .distinct()
+        .join(compared, BY_LISTED_TITLE)
+    )
+    sides = new.selectExpr(*TITLE, *_OFFER_KEY, "true AS new").unionByName(
+        old.selectExpr(*TITLE, *_OFFER_KEY, "false AS new")
     )
     return (
         sides.groupBy(*TITLE, *_OFFER_KEY)
         .agg(*columns(is_new="bool_or(new)", is_old="bool_or(NOT new)"))
-        .selectExpr("*", "bool_or(is_new) OVER (PARTITION BY media_type, id) AS was_fetched")
-        .where("was_fetched AND provider_id IS NOT NULL AND is_new != is_old")
+        .where("is_new != is_old")
         .selectExpr(*TITLE, *_OFFER_KEY, "if(is_new, 'added', 'removed') AS change")
     )

@@ -6,12 +6,13 @@ from datetime import UTC
 from pyspark.sql import DataFrame
 
 from marquee.functions.sql import columns, derived, literal, named, one_of, record
-from marquee.operators.execution import union_all
+from marquee.operators.execution import together, union_all
 from marquee.operators.rules import Rule, compile_rule, evaluate_rules
-from marquee.plans.quality.rule_sets import find_rule_set, part_name, rule_sets_of
+from marquee.plans.quality.rule_sets import RULE_SETS
 from marquee.plans.run import Run
 from marquee.sources.inputs import STORED_TABLES, Tables
 from marquee.sources.partitions import selection
+from marquee.sources.parts import PARTS, part_name, parts_of, short_name
 from marquee.sources.schemas import PARTITION, QUALITY_RESULTS, TableSpec, declare
 from marquee.sources.scratch import materialize
 from marquee.sources.tables import no_rows
@@ -36,17 +37,21 @@ NOTICES = declare(
     message""",
     ["source_table"],
 )
+_MESSAGE = """Ambiente %s, banco %s
+Tabela %s, ano %s, verificada em %s
+Regras com falha: %d
+- %s"""
 
 
 def evaluate_table(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """The results of a table's rules: per media type and year, or as a whole. No rows give none."""
-    rule_sets = rule_sets_of(table).values()
-    texts = dict.fromkeys(text for rule_set in rule_sets for text in rule_set.rules)
+    """The results of a table's rules, per media type and year or as a whole; none if empty."""
+    parts = parts_of(table)
+    texts = dict.fromkeys(text for name in parts for text in RULE_SETS[name])
     rules = [compile_rule(text, rows.schema) for text in texts]
     applies = [
-        f"media_type = {literal(rule_set.media_type)} AND {one_of('rule', rule_set.rules)}"
-        for rule_set in rule_sets
-        if rule_set.media_type
+        f"{part.predicate} AND {one_of('rule', RULE_SETS[name])}"
+        for name, part in parts.items()
+        if part.media_type
     ]
     if applies:
         results = evaluate_rules(rows, rules, PARTITION).where(" OR ".join(applies))
@@ -69,16 +74,22 @@ def check_tables(run: Run, selections: Mapping[TableSpec, str]) -> DataFrame:
         for table, selected in selections.items()
     )
     results = materialize(with_context(results, run))
-    run.warehouse.table(QUALITY_RESULTS).replace_partitions(results)
-    raise_notices(run, results)
+    together(
+        run.spark,
+        lambda: run.warehouse.table(QUALITY_RESULTS).replace_partitions(results),
+        lambda: raise_notices(run, results),
+    )
     return results
 
 
 def check_table(run: Run, table_name: str, years: Iterable[int | str] | None = None) -> DataFrame:
-    """Check one table by name: all its years, or only those given."""
-    rule_set = find_rule_set(table_name, run.environment)
-    selected = selection([rule_set.media_type], years) if rule_set.media_type else WHOLE_TABLE
-    return check_tables(run, {rule_set.table: selected})
+    """Check a table like ``details_tv`` or ``tb_catalog_details_tv_prod``: all years or some."""
+    name = short_name(table_name, run.environment)
+    if name not in RULE_SETS:
+        raise KeyError(f"no quality rules for table {table_name}; known: {', '.join(RULE_SETS)}")
+    part = PARTS[name]
+    selected = selection([part.media_type], years) if part.media_type else WHOLE_TABLE
+    return check_tables(run, {part.table: selected})
 
 
 def with_context(results: DataFrame, run: Run) -> DataFrame:
@@ -101,7 +112,6 @@ def raise_notices(run: Run, results: DataFrame) -> DataFrame:
     labelled = "concat('[', category, '] ', rule)"
     failure = record(rule="rule", label=labelled, line=f"concat({labelled}, ': ', failure_reason)")
     processed_at = "date_format(datetime_process, 'dd/MM/yyyy HH:mm:ss')"
-    heading = "Ambiente %s, banco %s\nTabela %s, ano %s, verificada em %s\nRegras com falha: %d\n- %s"
     notices = (
         results.where("outcome = 'Failed'")
         .groupBy("source_table", "year", "source_database", "datetime_process")
@@ -114,7 +124,7 @@ def raise_notices(run: Run, results: DataFrame) -> DataFrame:
                 failed_rules="failures.label",
                 subject=literal(f"[{run.environment.upper()}] DQ Métrica Falha"),
                 processed_at=processed_at,
-                message=f"""format_string({literal(heading)}, {literal(run.environment)},
+                message=f"""format_string({literal(_MESSAGE)}, {literal(run.environment)},
                     source_database, source_table, year, {processed_at}, failed_count,
                     array_join(failures.line, '\\n- '))""",
             ),
@@ -140,5 +150,6 @@ def evaluate_rule_texts(tables: Tables, texts: Mapping[str, Iterable[str] | None
             rows = tables.spark.range(0)
             rules = [Rule(text, fault="there is no such table") for text in distinct]
         if rules:
-            results.append(evaluate_rules(rows, rules).withColumns(derived(source_table=literal(name))))
+            evaluated = evaluate_rules(rows, rules)
+            results.append(evaluated.withColumns(derived(source_table=literal(name))))
     return union_all(results)

@@ -9,7 +9,15 @@ from marquee.plans.quality import checks
 from marquee.plans.quality.rule_sets import LISTING_RULES
 from marquee.plans.run import Run
 from marquee.sources.inputs import STORED_TABLES, Inputs
-from marquee.sources.schemas import CATALOG, DETAILS, LISTED_TITLE, LISTING, OFFERS, PARTITION, TableSpec
+from marquee.sources.schemas import (
+    CATALOG,
+    DETAILS,
+    LISTED_TITLE,
+    LISTING,
+    OFFERS,
+    PARTITION,
+    TableSpec,
+)
 from marquee.sources.scratch import materialize
 
 

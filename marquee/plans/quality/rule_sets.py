@@ -1,22 +1,5 @@
 """The rules of every table, under the name by which results and notices refer to it."""
 
-from dataclasses import dataclass
-
-from marquee.functions.sql import literal, relabel
-from marquee.sources import schemas
-from marquee.sources.schemas import TableSpec
-
-TABLE_PREFIX = "tb_catalog_"
-
-
-@dataclass(frozen=True)
-class RuleSet:
-    """The rules for a stored table or, given a media type, for that part of it year by year."""
-
-    table: TableSpec
-    rules: tuple[str, ...]
-    media_type: str | None = None
-
 
 def _complete(*names: str) -> tuple[str, ...]:
     return tuple(f'IsComplete "{name}"' for name in names)
@@ -58,37 +41,18 @@ _CATALOG = (
 )
 
 RULE_SETS = {
-    "discover_movie": RuleSet(schemas.LISTING, LISTING_RULES, "movie"),
-    "discover_tv": RuleSet(schemas.LISTING, LISTING_RULES, "tv"),
-    "details_movie": RuleSet(schemas.DETAILS, _FILM_DETAILS, "movie"),
-    "details_tv": RuleSet(schemas.DETAILS, _SERIES_DETAILS, "tv"),
-    "watch_providers_movie": RuleSet(schemas.OFFERS, _OFFERS, "movie"),
-    "watch_providers_tv": RuleSet(schemas.OFFERS, _OFFERS, "tv"),
-    "genre_movie": RuleSet(schemas.GENRES["movie"], _GENRES),
-    "genre_tv": RuleSet(schemas.GENRES["tv"], _GENRES),
-    "language": RuleSet(schemas.LANGUAGES, _LANGUAGES),
-    "country": RuleSet(schemas.COUNTRIES, _COUNTRIES),
-    "providers_movie": RuleSet(schemas.PROVIDERS["movie"], _PROVIDERS),
-    "providers_tv": RuleSet(schemas.PROVIDERS["tv"], _PROVIDERS),
-    "now_playing": RuleSet(schemas.NOW_PLAYING, _NOW_PLAYING),
-    "discover_unified": RuleSet(schemas.CATALOG, _CATALOG),
+    "discover_movie": LISTING_RULES,
+    "discover_tv": LISTING_RULES,
+    "details_movie": _FILM_DETAILS,
+    "details_tv": _SERIES_DETAILS,
+    "watch_providers_movie": _OFFERS,
+    "watch_providers_tv": _OFFERS,
+    "genre_movie": _GENRES,
+    "genre_tv": _GENRES,
+    "language": _LANGUAGES,
+    "country": _COUNTRIES,
+    "providers_movie": _PROVIDERS,
+    "providers_tv": _PROVIDERS,
+    "now_playing": _NOW_PLAYING,
+    "discover_unified": _CATALOG,
 }
-
-
-def rule_sets_of(table: TableSpec) -> dict[str, RuleSet]:
-    """The one or two rule sets that cover a stored table, by name."""
-    return {name: rule_set for name, rule_set in RULE_SETS.items() if rule_set.table is table}
-
-
-def part_name(table: TableSpec) -> str:
-    """SQL for the name, like ``details_tv``, of the part of a table that a row lies in."""
-    names = {rule_set.media_type: name for name, rule_set in rule_sets_of(table).items()}
-    return literal(names[None]) if None in names else relabel("media_type", names)
-
-
-def find_rule_set(table_name: str, environment: str, prefix: str = TABLE_PREFIX) -> RuleSet:
-    """The rules for a name like ``details_tv`` or ``tb_catalog_details_tv_prod``."""
-    name = table_name.removeprefix(prefix).removesuffix(f"_{environment}")
-    if name not in RULE_SETS:
-        raise KeyError(f"no quality rules for table {table_name}; known: {', '.join(RULE_SETS)}")
-    return RULE_SETS[name]

@@ -1,14 +1,16 @@
 """The weekly and monthly runs.
 
-Stages run in order, each on the tables as the one before left them, and an error in one stops the
-run. Every stage replaces whole partitions with what it derives from the inputs and the stored
-rows, so a stopped run is simply started again: nothing is lost, and nothing is written twice.
+The stages are load, enrich, repair, publish and check. Each works on the tables as the one before
+left them, and an error in one stops the run. Every stage replaces whole partitions with what it
+derives from the inputs and the stored rows, so a stopped run is simply started again: no row is
+lost or doubled.
 """
 
 from collections.abc import Iterable, Sequence
 
+from marquee.operators.execution import together
 from marquee.plans.catalog.unify import publish_catalog
-from marquee.plans.enrichment.merge import enrich_listed, refresh_listed_offers
+from marquee.plans.enrichment.merge import refresh_listed
 from marquee.plans.enrichment.repair import repair_tables
 from marquee.plans.ingest.listing import load_cinema_snapshot, load_listing
 from marquee.plans.ingest.references import load_references
@@ -28,22 +30,25 @@ def run_weekly(run: Run, mode: str = "current_year", years: Sequence[int] | None
     if mode not in MODES or (mode == "year_range") != bool(years):
         raise ValueError(f"mode must be one of {MODES}, and years go with 'year_range' only")
     where = selection(years=years or [run.date.year + (mode == "next_year")])
-    load_listing(run, where)
-    renewed_cinemas = mode == "current_year" and load_cinema_snapshot(run)
+    _, renewed_cinemas = together(
+        run.spark,
+        lambda: load_listing(run, where),
+        lambda: mode == "current_year" and load_cinema_snapshot(run),
+    )
     _enrich_and_publish(run, where, [NOW_PLAYING] if renewed_cinemas else [])
 
 
 def run_monthly(run: Run) -> None:
     """Reload the reference lists, relist and enrich the previous year, then publish."""
-    reloaded = load_references(run)
     where = selection(years=[run.date.year - 1])
-    load_listing(run, where)
+    reloaded, _ = together(
+        run.spark, lambda: load_references(run), lambda: load_listing(run, where)
+    )
     _enrich_and_publish(run, where, reloaded)
 
 
 def _enrich_and_publish(run: Run, where: str, overwritten: Iterable[TableSpec]) -> None:
-    details = enrich_listed(run, where)
-    refresh_listed_offers(run, where)
+    details, _ = refresh_listed(run, where)
     repair_tables(run.warehouse, where)
     publish_catalog(run.warehouse)
     by_year = {LISTING: where, DETAILS: f"{where} OR {within(details.partitions)}", OFFERS: where}

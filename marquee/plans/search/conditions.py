@@ -5,14 +5,17 @@ to bridge its dialect's quoting, and to shut the doors that the dialect adds.
 """
 
 import re
-from collections.abc import Callable
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from itertools import accumulate, batched
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from marquee.functions.sql import derived, literal
+from marquee.functions.sql import literal, named
+from marquee.operators.execution import side_by_side
+
+_FILTERS_PER_THREAD = 32
 
 _TEXT_OR_COMMENT = re.compile(r"('(?:[^']|'')*')|--[^\r\n]*|/\*.*?\*/", re.DOTALL)
 _QUOTED_NAME = re.compile(r'"(\w+)"')
@@ -21,9 +24,11 @@ _STARTS_WITH_ESCAPE = re.compile(r"(?i)\s*escape\b")
 _CONTAINS = re.compile(r"(?i)\bcontains\s*\(\s*(\w+)\s*,")
 _LOWER = re.compile(r"(?i)\blower\s*\(\s*(\w+)\s*\)")
 
-# Calls into the JVM, names computed from text, subqueries without SELECT, and stray quoting.
+# Calls into the JVM, names computed from text, helper columns, subqueries without SELECT, and stray
+# quoting.
 _OUT_OF_BOUNDS = re.compile(
-    r"""(?i)\b(?:reflect|try_reflect|java_method|identifier|table|values)\b|[()]\s*from\b|['"`$]"""
+    r"(?i)\b(?:reflect|try_reflect|java_method|identifier|_lower_\w+|table|values)\b"
+    r"""|[()]\s*from\b|['"`$]"""
 )
 
 
@@ -44,7 +49,7 @@ class Conditions:
 
         self._texts, self._arrays = of_type(StringType), of_type(ArrayType)
         copies = {f"_lower_{name}": f"lower({name})" for name in sorted(self._texts)}
-        self.rows = table.withColumns(derived(**copies))
+        self.rows = table.selectExpr("*", *named(**copies))
         self._blank = table.sparkSession.createDataFrame([], self.rows.schema)
 
     def of(self, filter_text: str) -> str:
@@ -56,6 +61,20 @@ class Conditions:
             raise InvalidFilter(str(error).strip().splitlines()[0]) from None
         return condition
 
+    def of_all(self, filter_texts: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
+        """The condition of each valid filter, and the error of each other one."""
+        conditions, errors = {}, {}
+
+        def check(some_texts: Sequence[str]) -> None:
+            for text in some_texts:
+                try:
+                    conditions[text] = self.of(text)
+                except InvalidFilter as error:
+                    errors[text] = str(error)
+
+        side_by_side(self.rows.sparkSession, check, batched(filter_texts, _FILTERS_PER_THREAD))
+        return conditions, errors
+
     def _rewritten(self, code: str) -> str:
         def membership(call: re.Match) -> str:
             return f"array_contains({call[1]}," if call[1].lower() in self._arrays else call[0]

@@ -8,6 +8,7 @@ from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, literal, text_array
 from marquee.operators.execution import isolating_failures, union_all
@@ -59,9 +60,10 @@ def search(catalog: DataFrame, filter_text: str, limit: int = MAX_RESULTS) -> Da
     if judged != "accepted":
         raise InvalidFilter(f"the filter is rejected: {judged}")
     conditions = Conditions(catalog)
-    matches = conditions.rows.where(conditions.of(filter_text.strip())).selectExpr(*catalog.columns)
-    ranked = matches.selectExpr(f"row_number() OVER (ORDER BY {BY_POPULARITY}) AS rank", "*")
-    return ranked.where(f"rank <= {pool_size(limit)}")
+    matches = conditions.rows.where(conditions.of(filter_text.strip()))
+    pool = matches.orderBy(F.desc_nulls_last("popularity"), *TITLE).limit(pool_size(limit))
+    rank = f"row_number() OVER (ORDER BY {BY_POPULARITY}) AS rank"
+    return pool.selectExpr(rank, *catalog.columns)
 
 
 def candidate_pools(
@@ -76,12 +78,8 @@ def candidate_pools(
     spark, conditions = catalog.sparkSession, Conditions(catalog)
     pools, invalid = [no_rows(spark, POOLS)], {}
     for batch in batched(filters.toLocalIterator(prefetchPartitions=True), filters_per_pass):
-        compiled = {}
-        for row in batch:
-            try:
-                compiled[row.filter_text] = conditions.of(row.filter_text)
-            except InvalidFilter as error:
-                invalid[row.filter_text] = str(error)
+        compiled, errors = conditions.of_all([row.filter_text for row in batch])
+        invalid |= errors
         found, failures = isolating_failures(
             partial(_pools_in_one_scan, conditions.rows, compiled),
             sorted(compiled),
@@ -91,17 +89,18 @@ def candidate_pools(
         invalid |= dict.fromkeys(failures, "the filter fails on a value in the catalogue")
     if invalid:
         log.warning("%d filters are invalid and give no titles", len(invalid))
-    errors = small_frame(spark, invalid.items(), "filter_text STRING, error STRING")
-    return Pools(union_all(pools), errors)
+    reported = small_frame(spark, invalid.items(), "filter_text STRING, error STRING")
+    return Pools(union_all(pools), reported)
 
 
 def _pools_in_one_scan(
     rows: DataFrame, conditions: Mapping[str, str], texts: Sequence[str]
 ) -> DataFrame:
     tests = ", ".join(f"if({conditions[text]}, {number}, -1)" for number, text in enumerate(texts))
-    tested = materialize(
-        rows.selectExpr(*TITLE, "title", "popularity", f"array_remove(array({tests}), -1) AS hits")
-    )
+    # A lambda keeps the tests out of generated code, where they would form one method that is too
+    # long for the JVM to compile.
+    matched = f"filter(array({tests}), number -> number >= 0) AS hits"
+    tested = materialize(rows.selectExpr(*TITLE, "title", "popularity", matched))
     hits = tested.selectExpr(*TITLE, "title", "popularity", "explode(hits) AS number")
     counts = hits.groupBy("number").agg(*columns(matches="count(*)"))
     best = top_per_key(hits, ["number"], BY_POPULARITY, MAX_POOL).join(counts, "number")

@@ -12,10 +12,15 @@ from marquee.plans.catalog.unify import unify
 from marquee.plans.run import Run
 from marquee.plans.search import pools, reasons, wishes
 from marquee.plans.search.pools import BY_POPULARITY, MAX_RESULTS
-from marquee.plans.search.recommend import DEFAULT_SEED, draw_titles, run_recommendations
+from marquee.plans.search.recommend import (
+    DEFAULT_SEED,
+    draw_titles,
+    run_recommendations,
+    searches_to_answer,
+)
 from marquee.plans.search.screening import HIGHLIGHTED_TERMS, accepted_filters, screened, searches
 from marquee.sources.inputs import Inputs
-from marquee.sources.schemas import APP_REQUESTS, LISTING, PARTITION, TITLE
+from marquee.sources.schemas import APP_REQUESTS, BY_TITLE, LISTING, PARTITION, TITLE
 from marquee.sources.scratch import materialize
 
 HORROR_OF_THE_2010S = (
@@ -68,11 +73,12 @@ def fruitless_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     found, invalid = pools.candidate_pools(unify(inputs), accepted_filters(requests))
     written = searches(requests, "where_clause").groupBy("where_clause").count()
     used = screened(written).groupBy("filter_text").agg(*columns(searches="sum(count)"))
+    cause = "if(error IS NULL, 'no_match', 'invalid') AS cause"
     return (
         used.where("filter_text IS NOT NULL")
         .join(found.where("rank = 1"), "filter_text", "left_anti")
         .join(invalid, "filter_text", "left")
-        .selectExpr("filter_text", "searches", "if(error IS NULL, 'no_match', 'invalid') cause", "error")
+        .selectExpr("filter_text", "searches", cause, "error")
     )
 
 
@@ -81,10 +87,11 @@ def sample_search_pools(
 ) -> DataFrame:
     """Draw from the most popular titles of each media type and year, in order of popularity."""
     titles = current_rows(Inputs(spark, data_dir).read(LISTING))
+    ids = "sort_array(collect_list(struct(rank, id))).id"
     pooled = (
         top_per_key(titles, PARTITION, BY_POPULARITY, pools.pool_size(limit))
         .groupBy(*PARTITION)
-        .agg(*columns(pool_size="int(count(*))", ids="sort_array(collect_list(struct(rank, id))).id"))
+        .agg(*columns(pool_size="int(count(*))", ids=ids))
     )
     return draw_ranks(pooled, PARTITION, str(pools.clamp_limit(limit)), seed).selectExpr(
         *PARTITION, "position", "pool_size", "pool_rank", "ids[pool_rank - 1] AS id"
@@ -96,9 +103,9 @@ def reason_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     catalog = materialize(unify(inputs))
     pooled = pools.candidate_pools(catalog, accepted_filters(inputs.read(APP_REQUESTS))).titles
-    shown = pooled.where(f"rank <= {MAX_RESULTS}").selectExpr("filter_text", "rank - 1 position", *TITLE)
-    return catalog.join(materialize(shown), TITLE).selectExpr(
-        "filter_text", "position", *TITLE, *named(payload=reasons.payload("position"))
+    shown = materialize(pooled.where(f"rank <= {MAX_RESULTS}").drop("title", "matches"))
+    return catalog.join(shown, BY_TITLE).selectExpr(
+        "filter_text", "rank - 1 AS position", *TITLE, *named(payload=reasons.payload("rank - 1"))
     )
 
 
@@ -132,8 +139,7 @@ def write_recommendation_reasons(
     inputs = Inputs(spark, data_dir)
     requests, catalog = inputs.read(APP_REQUESTS), materialize(unify(inputs))
     pooled = pools.candidate_pools(catalog, accepted_filters(requests)).titles
-    asked = searches(requests, "preference", "where_clause", "max_results")
-    asked = asked.withColumns(derived(**HIGHLIGHTED_TERMS))
+    asked = searches_to_answer(requests, "preference")
     described = catalog.selectExpr(*TITLE, *reasons.PAYLOAD_COLUMNS)
     return reasons.write_reasons(draw_titles(asked, pooled, described, seed), model)
 
@@ -147,8 +153,10 @@ def filters_from_preferences(
     ``written_by`` tells the two apart.
     """
     requests = Inputs(spark, data_dir).read(APP_REQUESTS)
-    writer = wishes.prompted_filter_writer(model) if model else wishes.learned_filter_writer(requests)
-    written_by = "'model'" if model else "'learned_rules'"
+    if model:
+        writer, written_by = wishes.prompted_filter_writer(model), "'model'"
+    else:
+        writer, written_by = wishes.learned_filter_writer(requests), "'learned_rules'"
     return wishes.write_filters(requests, writer).withColumns(derived(written_by=written_by))
 
 

@@ -23,8 +23,8 @@ PAYLOAD_COLUMNS = (
     "keywords_pt",
 )
 
-REASON_INSTRUCTION = """For each title below, say in one short Portuguese sentence why it suits the wish.
-Mention only facts that bear on the wish. Answer with JSON alone, in this form:
+REASON_INSTRUCTION = """For each title below, say in one short Portuguese sentence why it suits
+the wish. Mention only facts that bear on the wish. Answer with JSON alone, in this form:
 {"titles": [{"id": 0, "reason": "..."}]}
 Wish: """
 
@@ -61,7 +61,8 @@ def reply_reasons(reply: str) -> str:
     its ``id`` is a result position, as an integer or in digits. A reason that is no text is ''.
     """
     items = f"""transform(array({json_value(_unfenced(reply))}), value -> coalesce(
-        try_cast(value AS ARRAY<VARIANT>), try_variant_get(value, '$.titles', 'ARRAY<VARIANT>')))[0]"""
+        try_cast(value AS ARRAY<VARIANT>),
+        try_variant_get(value, '$.titles', 'ARRAY<VARIANT>')))[0]"""
 
     def member(name: str, *types: str) -> str:
         has_type = one_of(f"schema_of_variant(variant_get(item, '$.{name}'))", types)

@@ -20,8 +20,14 @@ from marquee.plans.search.pools import (
     search,
 )
 from marquee.plans.search.reasons import reason_at, reply_reasons
-from marquee.plans.search.screening import HIGHLIGHTED_TERMS, accepted_filters, asked_terms, searches
-from marquee.sources.schemas import APP_REQUESTS, TITLE, TableSpec
+from marquee.plans.search.screening import (
+    HIGHLIGHTED_TERMS,
+    accepted_filters,
+    asked_terms,
+    searches,
+)
+from marquee.session import shuffle_partitions
+from marquee.sources.schemas import APP_REQUESTS, BY_TITLE, TableSpec
 from marquee.sources.scratch import materialize
 
 DEFAULT_SEED = 42
@@ -37,11 +43,26 @@ def recommend(
     """Answer one search: cards drawn from the filter's pool, in order, with labels and badges."""
     ticket = F.expr(f"xxhash64(CAST({seed:d} AS BIGINT), media_type, id)")
     drawn = search(catalog, filter_text, limit).orderBy(ticket).limit(clamp_limit(limit))
-    terms = [asked_terms(literal(filter_text), name) for name in ("genre_names", "streaming_providers")]
-    shown = cards(with_badges(drawn, *terms), today, "availability", "genre_badges", "provider_badges", "rank")
+    badged = with_badges(
+        drawn,
+        genre_terms=asked_terms(literal(filter_text), "genre_names"),
+        provider_terms=asked_terms(literal(filter_text), "streaming_providers"),
+    )
+    shown = cards(badged, today, "availability", "genre_badges", "provider_badges", "rank")
     return shown.orderBy("rank").withColumnRenamed("rank", "pool_rank")
 
 
+def searches_to_answer(requests: DataFrame, *further: str) -> DataFrame:
+    """Each search once, with its filter, its limit, the terms it asks for and ``further`` columns.
+
+    A search grows into up to fifteen wide rows, so the number of tasks is fixed here instead of
+    being fitted to the searches' own small size.
+    """
+    distinct = searches(requests, "where_clause", "max_results", *further)
+    spread = distinct.repartition(shuffle_partitions(requests.sparkSession), "request_id")
+    return spread.withColumns(derived(**HIGHLIGHTED_TERMS))
+
+
 def draw_titles(
     requests: DataFrame, pools: DataFrame, described: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -51,15 +72,17 @@ def draw_titles(
     the log is joined to are written first, so Spark broadcasts them if they are small, and
     otherwise splits the partition of a very common filter.
     """
-    pooled = materialize(described.join(materialize(pools.drop("title")), TITLE))
+    pooled = materialize(described.join(materialize(pools.drop("title")), BY_TITLE))
     wanted = f"least(greatest(coalesce(max_results, {MAX_RESULTS}), 1), {MAX_RESULTS})"
+    pool_size = f"int(least({POOL_FACTOR} * {wanted}, {MAX_POOL}, matches))"
     sized = (
         requests.withColumns(derived(filter_text=strip("where_clause")))
         .join(pooled.where("rank = 1").selectExpr("filter_text", "matches"), "filter_text")
-        .withColumns(derived(pool_size=f"int(least({POOL_FACTOR} * {wanted}, {MAX_POOL}, matches))"))
+        .withColumns(derived(pool_size=pool_size))
     )
     places = pooled.drop("matches").withColumnRenamed("rank", "pool_rank")
-    return draw_ranks(sized, ["request_id"], wanted, seed).join(places, ["filter_text", "pool_rank"])
+    drawn = draw_ranks(sized, ["request_id"], wanted, seed)
+    return drawn.join(places, ["filter_text", "pool_rank"])
 
 
 def recommendations(
@@ -71,9 +94,8 @@ def recommendations(
     """
     pools = candidate_pools(catalog, accepted_filters(requests)).titles
     shaped = cards(catalog, today)
-    asked = searches(requests, "where_clause", "max_results", "reply").withColumns(
-        derived(reasons=reply_reasons("reply"), **HIGHLIGHTED_TERMS)
-    )
+    asked = searches_to_answer(requests, "reply")
+    asked = asked.withColumns(derived(reasons=reply_reasons("reply")))
     return draw_titles(asked, pools, shaped, seed).selectExpr(
         "request_id",
         "position",
@@ -89,7 +111,7 @@ def recommendations(
 
 
 def run_recommendations(run: Run, catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Write the cards for all logged searches as the table ``recommendations``, and read it back."""
+    """Write the cards for all logged searches to ``recommendations``, and read that back."""
     rows = recommendations(run.inputs.read(APP_REQUESTS), catalog, run.date, seed)
     table = run.warehouse.table(TableSpec("recommendations", dict(rows.dtypes)))
     table.overwrite(rows)

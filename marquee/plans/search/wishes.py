@@ -46,7 +46,8 @@ def genre_examples(requests: DataFrame) -> DataFrame:
 
 def prompted_filter_writer(model: TextService) -> TextService:
     """A service from wish to filter that prompts a language model once per distinct wish."""
-    return PerDistinctText(lambda wishes: model(wishes, {"answer": prefixed(FILTER_INSTRUCTION, "text")}))
+    prompt = prefixed(FILTER_INSTRUCTION, "text")
+    return PerDistinctText(lambda wishes: model(wishes, {"answer": prompt}))
 
 
 def conjuncts(filter_text: str) -> str:

@@ -10,7 +10,12 @@ from marquee.functions.text import empty_to_null, has_letter, has_text
 from marquee.language import resolution
 from marquee.language.lexicon import Lexicon
 from marquee.language.resolution import DETAIL_TEXTS
-from marquee.language.services import FALLBACK_BUDGET, Fallback, TextService, translator_with_fallback
+from marquee.language.services import (
+    FALLBACK_BUDGET,
+    Fallback,
+    TextService,
+    translator_with_fallback,
+)
 from marquee.operators.budget import spend_budget
 from marquee.operators.classifier import TextClassifier, held_out
 from marquee.plans.details import sections
@@ -19,7 +24,7 @@ from marquee.plans.run import Run
 from marquee.plans.translation.fields import per_field, translation_state
 from marquee.plans.translation.word_model import learn_word_translations
 from marquee.sources.inputs import Inputs
-from marquee.sources.schemas import DETAIL_RESPONSES, DETAILS, LISTING, PARTITION, TITLE
+from marquee.sources.schemas import BY_TITLE, DETAIL_RESPONSES, DETAILS, LISTING, PARTITION, TITLE
 from marquee.sources.scratch import materialize
 
 
@@ -46,7 +51,8 @@ def translate_texts(
     run = Run.isolated(spark, data_dir, translator=primary)
     fallback = fallback or run.lexicon.translator("fallback_pt")
     translator = translator_with_fallback(run.translator, fallback, max_chars=None)
-    sources = per_field(run.inputs.read(DETAILS), ["row_id"], lambda field: {"source": field.source})
+    details = run.inputs.read(DETAILS)
+    sources = per_field(details, ["row_id"], lambda field: {"source": field.source})
     return _traced(translator, sources.where("source != ''"))
 
 
@@ -59,7 +65,7 @@ def _traced(translator: Fallback, sources: DataFrame) -> DataFrame:
 def _fetched_with_cache(inputs: Inputs) -> DataFrame:
     texts = (sections.BASICS, sections.KEYWORDS, sections.NATIVE_TEXTS)
     fetched = fetched_details(inputs.read(DETAIL_RESPONSES), texts)
-    return resolution.reuse_translations(fetched, inputs.stored(DETAILS), TITLE, DETAIL_TEXTS)
+    return resolution.reuse_translations(fetched, inputs.stored(DETAILS), BY_TITLE, DETAIL_TEXTS)
 
 
 def reuse_cached_translations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,11 @@ def reuse_cached_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_field(
         _fetched_with_cache(Inputs(spark, data_dir)),
         TITLE,
-        lambda field: {"source_text": field.source, "text_pt": field.target, "origin": field.origin},
+        lambda field: {
+            "source_text": field.source,
+            "text_pt": field.target,
+            "origin": field.origin,
+        },
     )
 
 
@@ -143,7 +153,8 @@ def translate_within_budget(
 ) -> DataFrame:
     """Translate the pending texts as a scheduled run does, with a budget on the paid fallback."""
     run = Run.isolated(spark, data_dir)
-    translator = translator_with_fallback(run.translator, run.lexicon.translator("fallback_pt"), budget)
+    fallback = run.lexicon.translator("fallback_pt")
+    translator = translator_with_fallback(run.translator, fallback, budget)
     return _traced(translator, _pending_texts(run.inputs.read(DETAILS)))
 
 

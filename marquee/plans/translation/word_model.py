@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.sql import columns, named
+from marquee.functions.sql import columns, named, record
 from marquee.functions.text import words
 from marquee.operators.lookups import salted_join
 from marquee.plans.translation.fields import per_field
@@ -23,13 +23,20 @@ def learn_word_translations(details: DataFrame) -> DataFrame:
     texts = per_field(
         details,
         [],
-        lambda field: {"source": field.source, "target": field.target, "lang": field.target_language},
+        lambda field: {
+            "source": field.source,
+            "target": field.target,
+            "target_language": field.target_language,
+        },
+    )
+    translated = texts.where("target_language = 'pt' AND source != target").distinct()
+    sighting = record(
+        word="word",
+        target="get(targets, int(bigint(place) * size(targets) DIV size(sources)) + drift)",
+        weight="1 / (1 + abs(drift))",
     )
-    translated = texts.where("lang = 'pt' AND source != target").distinct()
-    centre = "int(place * size(targets) DIV size(sources))"
     neighbours = f"""flatten(transform(sources, (word, place) ->
-        transform(sequence(-{_DRIFT}, {_DRIFT}), drift ->
-            struct(word, get(targets, {centre} + drift) AS target, 1 / (1 + abs(drift)) AS weight))))"""
+        transform(sequence(-{_DRIFT}, {_DRIFT}), drift -> {sighting})))"""
     together = materialize(
         translated.selectExpr(*named(sources=words("source"), targets=words("target")))
         .selectExpr(f"inline({neighbours})")

@@ -45,7 +45,8 @@ def window_counts(requests: DataFrame) -> DataFrame:
         *CLIENT,
         "recent",
         *named(
-            at_limit=f"recent >= {_SLOTS}", expires_in=f"coalesce({_SECONDS_UNTIL_OLDEST_EXPIRES}, 0)"
+            at_limit=f"recent >= {_SLOTS}",
+            expires_in=f"coalesce({_SECONDS_UNTIL_OLDEST_EXPIRES}, 0)",
         ),
     )
 

@@ -1,5 +1,8 @@
 """A Spark session set up for the catalogue's jobs."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -24,6 +27,19 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     return builder.config(map=settings or {}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves unset, for the length of the block only."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in added:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds, which is how far a hot key is worth spreading."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -43,10 +43,9 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table with its declared schema. The name and provider tables are cut from two files."""
+        """A table with its declared schema. Name and provider tables are cut from two files."""
         if spec in _NAME_TABLES:
-            names = self.read(schemas.REFERENCE_NAMES).where(f"kind = {literal(spec.name)}")
-            return conform(names.withColumns(derived(id="try_cast(code AS INT)")), spec)
+            return conform(self._names.where(f"kind = {literal(spec.name)}"), spec)
         if spec in _MEDIA_TYPE_OF_PROVIDERS:
             media_type = literal(_MEDIA_TYPE_OF_PROVIDERS[spec])
             return conform(self._providers.where(f"media_type = {media_type}"), spec)
@@ -78,6 +77,10 @@ class Inputs:
         row = self.job_file(path).first()
         return json.loads(row.body) if row else None
 
+    @cached_property
+    def _names(self) -> DataFrame:
+        return self.read(schemas.REFERENCE_NAMES).selectExpr("*", "try_cast(code AS INT) AS id")
+
     @cached_property
     def _providers(self) -> DataFrame:
         overrides = self.setting("providers/overrides.json") or {}

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.json import is_json_object
+from marquee.functions.json import explode_json_object, is_json_object
 from marquee.functions.sql import literal
 from marquee.operators.ranking import first_per_key
-from marquee.sources.schemas import TITLE
+from marquee.sources.schemas import BY_TITLE, TITLE
 
 IS_GOOD = f"(status = 200 AND {is_json_object('body')})"
 
@@ -20,8 +20,14 @@ def good(responses: DataFrame) -> DataFrame:
     return responses.where(IS_GOOD)
 
 
+def good_contents(responses: DataFrame, fields: str, name: str) -> DataFrame:
+    """The good responses, with the declared ``fields`` of the body as the struct ``name``."""
+    content = f"{explode_json_object('body', fields)} AS {name}"
+    return responses.where("status = 200").selectExpr("* EXCEPT (body)", content)
+
+
 def latest(
-    responses: DataFrame, keys: Sequence[str] = tuple(TITLE), arrival: str = "response_id"
+    responses: DataFrame, keys: Sequence[str] = tuple(BY_TITLE), arrival: str = "response_id"
 ) -> DataFrame:
     """Per key the response fetched last; of equally recent ones, the one that arrived last."""
     return first_per_key(responses, keys, f"fetched_at DESC, {arrival} DESC")

@@ -12,18 +12,19 @@ TITLE = ["media_type", "id"]
 PARTITION = ["media_type", "year"]
 LISTED_TITLE = ["media_type", "year", "id"]
 
+# The same columns as keys of joins, groups and windows. Spark sorts on a prefix of the first key
+# and compares whole rows only where that ties, so the column with the most values comes first.
+BY_TITLE = ["id", "media_type"]
+BY_LISTED_TITLE = ["id", "media_type", "year"]
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name, its columns with their SQL types, and its partition columns.
-
-    In a ``summary``, a partition holds a handful of rows however large the catalogue grows.
-    """
+    """A table's name, its columns with their SQL types, and its partition columns."""
 
     name: str
     types: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
-    summary: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -39,13 +40,11 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in types.items())
 
 
-def declare(
-    name: str, columns: str, partition_by: Sequence[str] = (), summary: bool = False
-) -> TableSpec:
+def declare(name: str, columns: str, partition_by: Sequence[str] = ()) -> TableSpec:
     """Declare a table from comma-separated columns, each a name and, unless it is text, a type."""
     pairs = (column.strip().partition(" ") for column in columns.split(","))
     types = {column: sql_type or "STRING" for column, _, sql_type in pairs}
-    return TableSpec(name, types, tuple(partition_by), summary)
+    return TableSpec(name, types, tuple(partition_by))
 
 
 # What the collector and the app hand over.
@@ -147,5 +146,4 @@ QUALITY_RESULTS = declare(
     """source_table, year, rule, category, outcome, row_count BIGINT, violations BIGINT,
     failure_reason, evaluated_metrics, datetime_process TIMESTAMP_NTZ, source_database""",
     ["source_table", "year"],
-    summary=True,
 )

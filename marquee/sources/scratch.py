@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 import pyarrow as pa
@@ -10,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marquee.sources.files import Files
+
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -28,12 +34,28 @@ def _local_folder() -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """This application's part of the shared folder."""
-    return f"{shared_folder(spark)}/marquee-{spark.sparkContext.applicationId}"
+    """The part of the shared folder that belongs to the current scope or to the application."""
+    return _SCOPE.get() or f"{shared_folder(spark)}/marquee-{spark.sparkContext.applicationId}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a new folder, and remove it when the block ends.
+
+    Frames that were built inside the block cannot be read after it.
+    """
+    parent = scratch_folder(spark)
+    folder = Files(spark, parent).new_folder(parent)
+    token = _SCOPE.set(folder.path)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        folder.remove()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in this application's part of the shared folder."""
+    """A new path in the scratch folder."""
     return f"{scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 

@@ -3,18 +3,22 @@
 import json
 import re
 from collections.abc import Callable, Iterable
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.sql import quoted
+from marquee.session import default_settings
 from marquee.sources.files import Files, OwnFolder
-from marquee.sources.partitions import Partition, within
+from marquee.sources.partitions import Partition, partitions_of, within
 from marquee.sources.schemas import TableSpec, ddl
 
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_SUMMARY_WRITERS = 8
+
+# Writing many small partitions is bound by opening files, so they must not be merged into one task.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -38,7 +42,8 @@ class Table:
 
     A write first saves its rows as a draft beside the table, and touches the table only once the
     draft is complete. If it is stopped before that, the table is as it was; if after, opening the
-    table again finishes the write from the draft.
+    table again finishes the write from the draft. Old files are only ever replaced by Spark's own
+    overwrite modes.
 
     A table may start from a read-only ``snapshot``. Partitions that it has not written yet are
     read from there, so adopting a large existing table copies nothing.
@@ -57,7 +62,9 @@ class Table:
         self._snapshot = snapshot
         self._files = Files(spark, root)
         self._drafts = f"{root}/_drafts/{spec.name}"
+        self._publishing = Lock()
         self._may_be_interrupted = True
+        self._current: DataFrame | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written, as opposed to inherited from the snapshot."""
@@ -65,26 +72,29 @@ class Table:
         return self._files.exists(self.path)
 
     def read(self) -> DataFrame:
-        """The current rows. A missing table is empty, and a column that a file lacks is null."""
-        if not self.exists():
-            return self._snapshot() if self._snapshot else no_rows(self._spark, self.spec)
-        rows = self._spark.read.schema(self.spec.ddl).parquet(self.path)
-        if self._snapshot and self.spec.partition_by:
-            written = within(self._partitions_in(self.path), self.spec.partition_by)
-            return self._snapshot().where(f"NOT {written}").unionByName(rows)
-        return conform(rows, self.spec)
+        """The current rows. A missing table is empty, and a column that a file lacks is null.
+
+        The files are listed once per write. To see another process's writes, open the table anew.
+        """
+        if self._current is None:
+            self._current = self._scan()
+        return self._current
 
     def overwrite(self, rows: DataFrame) -> bool:
         """Replace the whole table, and say whether that happened: no rows keep the old ones."""
         draft, columns = self._write_draft(rows)
+        emptied = set()
         if self.spec.partition_by:
-            filled = bool(self._partitions_in(f"{draft.path}/rows"))
+            filled = self._partitions_in(f"{draft.path}/rows")
+            has_rows = bool(filled)
+            if self._snapshot:
+                emptied = partitions_of(self._snapshot(), self.spec.partition_by) - filled
         else:
-            filled = not self._read_draft(draft.path, columns).isEmpty()
-        if filled:
-            self._commit(draft, {"columns": columns, "whole": True, "emptied": []})
+            has_rows = not self._read_draft(draft.path, columns).isEmpty()
+        if has_rows:
+            self._commit(draft, {"columns": columns, "whole": True, "emptied": sorted(emptied)})
         draft.remove()
-        return filled
+        return has_rows
 
     def replace_partitions(
         self, rows: DataFrame, scope: Iterable[Partition] = ()
@@ -101,43 +111,49 @@ class Table:
         draft.remove()
         return filled | emptied
 
+    def _scan(self) -> DataFrame:
+        if not self.exists():
+            return self._snapshot() if self._snapshot else no_rows(self._spark, self.spec)
+        rows = self._spark.read.schema(self.spec.ddl).parquet(self.path)
+        if self._snapshot and self.spec.partition_by:
+            written = within(self._partitions_in(self.path), self.spec.partition_by)
+            return self._snapshot().where(f"NOT {written}").unionByName(rows)
+        return conform(rows, self.spec)
+
     def _write_draft(self, rows: DataFrame) -> tuple[OwnFolder, list[str]]:
         self._finish_interrupted_write()
-        present = set(rows.columns)
-        columns = [name for name in self.spec.columns if name in present]
-        rows = self._typed(rows, columns)
-        if self.spec.summary:
-            # The cost lies in opening files, so Spark must not merge the few rows into one task.
-            rows = rows.repartition(_SUMMARY_WRITERS, *self.spec.partition_by)
-        elif self.spec.partition_by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.spec.partition_by)
+        present, by = set(rows.columns), self.spec.partition_by
+        types = {name: sql_type for name, sql_type in self.spec.types.items() if name in present}
+        typed = rows.selectExpr(*(f"CAST({quoted(c)} AS {types[c]}) AS {quoted(c)}" for c in types))
         draft = self._files.new_folder(self._drafts)
-        rows.write.partitionBy(*self.spec.partition_by).parquet(f"{draft.path}/rows")
-        return draft, columns
-
-    def _typed(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        casts = (f"CAST({quoted(c)} AS {self.spec.types[c]}) AS {quoted(c)}" for c in columns)
-        return rows.selectExpr(*casts)
+        if by:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            with default_settings(self._spark, _SPREAD_SMALL_WRITES):
+                typed.hint("rebalance", *by).write.partitionBy(*by).parquet(f"{draft.path}/rows")
+        else:
+            typed.write.parquet(f"{draft.path}/rows")
+        return draft, list(types)
 
     def _read_draft(self, draft: str, columns: list[str]) -> DataFrame:
         schema = ddl({name: self.spec.types[name] for name in columns})
         return self._spark.read.schema(schema).parquet(f"{draft}/rows")
 
     def _commit(self, draft: OwnFolder, change: dict) -> None:
-        self._may_be_interrupted = True
-        self._files.write_text(f"{draft.path}/complete", json.dumps(change))
-        self._publish(draft.path, **change)
-        self._may_be_interrupted = False
+        with self._publishing:
+            self._may_be_interrupted, self._current = True, None
+            self._files.write_text(f"{draft.path}/complete", json.dumps(change))
+            self._publish(draft.path, **change)
+            self._may_be_interrupted = False
 
     def _finish_interrupted_write(self) -> None:
-        if not self._may_be_interrupted:
-            return
-        for mark in self._files.glob(self._drafts, "*/complete"):
-            draft = f"{self._drafts}/{mark.removesuffix('/complete')}"
-            if not self._files.exists(f"{draft}/published"):
-                self._publish(draft, **json.loads(self._files.read_text(f"{draft}/complete")))
-        self._may_be_interrupted = False
+        with self._publishing:
+            if not self._may_be_interrupted:
+                return
+            for mark in self._files.glob(self._drafts, "*/complete"):
+                draft = f"{self._drafts}/{mark.removesuffix('/complete')}"
+                if not self._files.exists(f"{draft}/published"):
+                    self._publish(draft, **json.loads(self._files.read_text(f"{draft}/complete")))
+            self._may_be_interrupted = False
 
     def _publish(self, draft: str, columns: list[str], whole: bool, emptied: list) -> None:
         """Bring a complete draft into the table. Doing so again, or in part, is harmless."""
@@ -176,4 +192,4 @@ class Table:
             _ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", value)
             for value in partition
         )
-        return "/".join(map("=".join, zip(self.spec.partition_by, escaped)))
+        return "/".join(map("=".join, zip(self.spec.partition_by, escaped, strict=True)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources.files import Files
 from marquee.sources.inputs import STORED_TABLES, Inputs
+from marquee.sources.parts import PARTS, full_name
 from marquee.sources.schemas import TableSpec
 from marquee.sources.tables import Table, conform, no_rows
 
@@ -26,15 +27,24 @@ class Warehouse:
         self._tables: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
+        """The one handle through which all jobs and threads of a run write this table."""
         if spec not in self._tables:
             inherits = self._snapshot is not None and spec in STORED_TABLES
             snapshot = partial(self._snapshot.stored, spec) if inherits else None
-            self._tables[spec] = Table(self.spark, self.root, spec, snapshot)
+            self._tables.setdefault(spec, Table(self.spark, self.root, spec, snapshot))
         return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The current rows of a table."""
         return self.table(spec).read()
 
+    def register_views(self, environment: str = "prod") -> list[str]:
+        """Make every table readable in Spark SQL as it is now, and return the views' names."""
+        views = {full_name(name, environment): part for name, part in PARTS.items()}
+        for view, part in views.items():
+            self.read(part.table).where(part.predicate).createOrReplaceTempView(view)
+        return list(views)
+
     def write_json(self, spec: TableSpec, rows: DataFrame, append: bool = False) -> None:
         """Write JSON lines, replacing the partitions they fall into. No rows write no file."""
         writer = conform(rows, spec).write.partitionBy(*spec.partition_by)
@@ -42,6 +52,7 @@ class Warehouse:
         writer.option("partitionOverwriteMode", "dynamic").json(f"{self.root}/{spec.name}")
 
     def read_json(self, spec: TableSpec) -> DataFrame:
+        """What ``write_json`` has written: no rows, if it never ran."""
         path = f"{self.root}/{spec.name}"
         if not self._files.exists(path):
             return no_rows(self.spark, spec)
@@ -60,4 +71,5 @@ class Warehouse:
         self._files.write_text(f"{self.root}/{name}/{version}.json", json.dumps(value))
 
     def _state_versions(self, name: str) -> list[int]:
-        return [int(file.removesuffix(".json")) for file in self._files.glob(f"{self.root}/{name}", "[0-9]*.json")]
+        files = self._files.glob(f"{self.root}/{name}", "[0-9]*.json")
+        return [int(file.removesuffix(".json")) for file in files]

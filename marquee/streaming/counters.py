@@ -4,6 +4,9 @@ Both jobs count distinct keys exactly, and therefore keep every key seen in Spar
 spread over the executors by that key. Each result row is its own partition of a stored table.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marquee.functions.sql import columns, derived, named, one_of
@@ -11,7 +14,7 @@ from marquee.plans.catalog.titles import listed_titles
 from marquee.plans.details.flatten import OFFER, OFFER_TYPES
 from marquee.plans.enrichment.repair import REPAIR_KEYS
 from marquee.plans.ingest.pages import reported_edits
-from marquee.sources.schemas import LISTING, OFFERS, PARTITION, TITLE, declare
+from marquee.sources.schemas import BY_TITLE, LISTING, OFFERS, PARTITION, TITLE, declare
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming.runner import catch_up
 
@@ -19,31 +22,43 @@ WEEKLY_CHANGES = declare(
     "live/weekly_changes",
     "media_type, week_start DATE, week_end DATE, changed BIGINT, matched BIGINT, discarded BIGINT",
     ["media_type", "week_start"],
-    summary=True,
 )
 OFFER_METRICS = declare(
     "live/offer_metrics",
     """media_type, year, row_count BIGINT, incomplete_rows BIGINT, invalid_types BIGINT,
     surplus_rows BIGINT, outcome""",
     PARTITION,
-    summary=True,
 )
 
 
+def _first_seen(keys: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives.
+
+    Spark shuffles every copy before it drops duplicates from a stream, so a very common row would
+    flood one task. Repeats within an Arrow batch are therefore dropped beforehand.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return keys.mapInArrow(thinned, keys.schema).dropDuplicates()
+
+
 def follow_weekly_changes(warehouse: Warehouse, pages: DataFrame) -> None:
     """Count the distinct titles edited in each week from Sunday to Saturday, listed or not."""
     sunday = "date_sub(change_date, dayofweek(change_date) - 1) AS week_start"
     listed = listed_titles(warehouse.read(LISTING)).selectExpr("*", "true AS listed")
     counts = (
-        reported_edits(pages)
-        .selectExpr(*TITLE, sunday)
-        .dropDuplicates()
-        .join(listed, TITLE, "left")
+        _first_seen(reported_edits(pages).selectExpr(*TITLE, sunday))
+        .join(listed, BY_TITLE, "left")
         .groupBy("media_type", "week_start")
         .agg(*columns(changed="count(*)", matched="count(listed)"))
         .withColumns(derived(week_end="date_add(week_start, 6)", discarded="changed - matched"))
     )
-    catch_up(warehouse, "weekly_changes", counts, warehouse.table(WEEKLY_CHANGES).replace_partitions)
+    table = warehouse.table(WEEKLY_CHANGES)
+    catch_up(warehouse, "weekly_changes", counts, table.replace_partitions)
 
 
 def follow_offer_metrics(warehouse: Warehouse, offers: DataFrame) -> None:
@@ -56,7 +71,8 @@ def follow_offer_metrics(warehouse: Warehouse, offers: DataFrame) -> None:
             invalid=f"NOT {one_of('provider_type', OFFER_TYPES)}",
         ),
     )
-    first_seen = offers.selectExpr(*REPAIR_KEYS[OFFERS]).dropDuplicates()
+    first_seen = _first_seen(offers.selectExpr(*REPAIR_KEYS[OFFERS]))
+    new_offers = first_seen.selectExpr(*PARTITION, "true AS is_new")
     counts = columns(
         row_count="count(arrived)",
         incomplete_rows="count_if(incomplete)",
@@ -65,9 +81,10 @@ def follow_offer_metrics(warehouse: Warehouse, offers: DataFrame) -> None:
     )
     outcome = "if(incomplete_rows + invalid_types + surplus_rows = 0, 'Passed', 'Failed')"
     metrics = (
-        rows.unionByName(first_seen.selectExpr(*PARTITION, "true AS is_new"), allowMissingColumns=True)
+        rows.unionByName(new_offers, allowMissingColumns=True)
         .groupBy(*PARTITION)
         .agg(*counts)
         .withColumns(derived(outcome=outcome))
     )
-    catch_up(warehouse, "offer_metrics", metrics, warehouse.table(OFFER_METRICS).replace_partitions)
+    table = warehouse.table(OFFER_METRICS)
+    catch_up(warehouse, "offer_metrics", metrics, table.replace_partitions)

@@ -11,7 +11,15 @@ from marquee.plans.details.flatten import flatten_details, flatten_offers
 from marquee.plans.ingest.pages import IS_LISTING_PAGE, PAGE, listing_records
 from marquee.sources.partitions import partitions_of, within
 from marquee.sources.responses import good, latest
-from marquee.sources.schemas import DETAILS, LISTING, OFFERS, PARTITION, TITLE, TableSpec, declare
+from marquee.sources.schemas import (
+    BY_TITLE,
+    DETAILS,
+    LISTING,
+    OFFERS,
+    PARTITION,
+    TableSpec,
+    declare,
+)
 from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming.runner import catch_up
@@ -25,7 +33,9 @@ LATEST_PAGES = declare(
     "media_type, year, page INT, fetched_at TIMESTAMP_NTZ, page_id BIGINT, body",
     PARTITION,
 )
-LIVE_LISTING = TableSpec("live/discover_titles", {**LISTING.types, "page": "INT"}, LISTING.partition_by)
+LIVE_LISTING = TableSpec(
+    "live/discover_titles", {**LISTING.types, "page": "INT"}, LISTING.partition_by
+)
 LIVE_DETAILS = TableSpec("live/title_details", {**DETAILS.types, **_ORIGIN}, DETAILS.partition_by)
 LIVE_OFFERS = TableSpec(
     "live/watch_offers", {**OFFERS.types, **_ORIGIN, "bucket": "INT"}, ("media_type", "bucket")
@@ -67,11 +77,12 @@ def follow_details(warehouse: Warehouse, responses: DataFrame) -> None:
             table.overwrite(merged(current_details(warehouse.read(DETAILS)), batch))
             return
         stored = table.read()
-        touched = partitions_of(batch) | partitions_of(stored.join(batch, TITLE, "left_semi"))
+        touched = partitions_of(batch) | partitions_of(stored.join(batch, BY_TITLE, "left_semi"))
         table.replace_partitions(merged(stored.where(within(touched)), batch), scope=touched)
 
-    flat = flatten_details(good(responses), dated_only=True)
-    catch_up(warehouse, "details", flat.withColumns(derived(processed_date="date(fetched_at)")), apply)
+    flat = flatten_details(responses, dated_only=True)
+    dated = flat.withColumns(derived(processed_date="date(fetched_at)"))
+    catch_up(warehouse, "details", dated, apply)
 
 
 def follow_offers(warehouse: Warehouse, responses: DataFrame, buckets: int = OFFER_BUCKETS) -> None:
@@ -86,20 +97,29 @@ def follow_offers(warehouse: Warehouse, responses: DataFrame, buckets: int = OFF
 
     def merged(stored: DataFrame, newer: DataFrame) -> DataFrame:
         new = newer.selectExpr("*", "date(fetched_at) AS updated_date", "inline_outer(offers)")
-        return stored.join(newer, TITLE, "left_anti").unionByName(new, allowMissingColumns=True)
+        return stored.join(newer, BY_TITLE, "left_anti").unionByName(new, allowMissingColumns=True)
+
+    def stored_beside(titles: DataFrame) -> DataFrame:
+        return table.read().where(within(partitions_of(titles, by), by))
 
     def apply(batch: DataFrame) -> None:
-        if not table.exists():
-            table.overwrite(merged(warehouse.read(OFFERS).withColumns(bucket), materialize(latest(batch))))
-            return
-        stored = table.read().where(within(partitions_of(batch, by), by))
-        version = "struct(fetched_at, response_id)"
-        applied = stored.where("response_id IS NOT NULL").groupBy(*TITLE).agg(*columns(applied=f"max({version})"))
-        compared = latest(batch).join(applied, TITLE, "left")
-        newer = materialize(compared.where(f"applied IS NULL OR {version} > applied"))
-        table.replace_partitions(merged(stored.where(within(partitions_of(newer, by), by)), newer))
-
-    catch_up(warehouse, "offers", flatten_offers(good(responses)).withColumns(bucket), apply)
+        if table.exists():
+            newer = materialize(_newer_than(stored_beside(batch), latest(batch)))
+            table.replace_partitions(merged(stored_beside(newer), newer))
+        else:
+            inherited = warehouse.read(OFFERS).withColumns(bucket)
+            table.overwrite(merged(inherited, materialize(latest(batch))))
+
+    catch_up(warehouse, "offers", flatten_offers(responses).withColumns(bucket), apply)
+
+
+def _newer_than(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """The responses that are more recent than the one their title's stored rows came from."""
+    version = "struct(fetched_at, response_id)"
+    answered = stored.where("response_id IS NOT NULL")
+    applied = answered.groupBy(*BY_TITLE).agg(*columns(applied=f"max({version})"))
+    compared = responses.join(applied, BY_TITLE, "left")
+    return compared.where(f"applied IS NULL OR {version} > applied")
 
 
 def live_offers(warehouse: Warehouse) -> DataFrame:

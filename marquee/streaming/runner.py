@@ -1,11 +1,11 @@
 """Running a stream into the warehouse until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from marquee.sources.scratch import materialize
+from marquee.session import default_settings
+from marquee.sources.scratch import materialize, scratch_scope
 from marquee.sources.warehouse import Warehouse
 
 # State that grows with the number of keys belongs on the executors' disks, not in their heaps.
@@ -23,29 +23,22 @@ def catch_up(
     """Apply what has arrived since the last call, batch by batch, and return when that is done.
 
     Of an aggregated stream, a batch holds the groups that changed. After a stop, Spark repeats the
-    last batch from its checkpoint, so applying a batch twice must be harmless.
+    last batch from its checkpoint, so applying a batch twice must be harmless. A batch's
+    intermediate results are removed once it is applied.
     """
     spark = warehouse.spark
+
+    def apply_batch(batch: DataFrame, _number: int) -> None:
+        with scratch_scope(spark):
+            apply(materialize(batch, spark))
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, _: apply(materialize(batch, spark)))
+        .foreachBatch(apply_batch)
     )
-    with _settings(spark, _STATE_ON_DISK):
+    # A stream copies the session's settings when it starts.
+    with default_settings(spark, _STATE_ON_DISK):
         query = writer.start()
     query.awaitTermination()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Settings for a moment only: a stream copies the session's when it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, before[name] or value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
