@@ -5,7 +5,7 @@ trailing junk would pass for a good one. Here the text is read inside a larger v
 a marker, which is reached only if the text is exactly one well-formed value.
 """
 
-from marquee.functions.sql import literal
+from marquee.functions.sql import bind, literal
 
 _MARKER = "__end_of_text__"
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
@@ -42,4 +42,4 @@ def json_value(text: str) -> str:
     """The whole text as a variant, which keeps each value's JSON type; null if it is not JSON."""
     items = f"try_cast(try_parse_json({_followed_by_marker(text)}) AS ARRAY<VARIANT>)"
     whole = f"size(items) = 2 AND try_variant_get(get(items, 1), '$.{_MARKER}', 'BOOLEAN')"
-    return f"transform(array({items}), items -> CASE WHEN {whole} THEN items[0] END)[0]"
+    return bind("items", items, f"CASE WHEN {whole} THEN items[0] END")

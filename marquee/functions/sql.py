@@ -1,5 +1,6 @@
 """Quoting, naming and combining of SQL expressions."""
 
+import json
 from collections.abc import Iterable, Mapping
 from datetime import date
 
@@ -22,6 +23,11 @@ def literal(value: Scalar) -> str:
     return str(value)
 
 
+def constant(value: object, sql_type: str) -> str:
+    """Nested Python lists and dicts as one typed value, which Spark builds once, when it plans."""
+    return f"from_json({literal(json.dumps(value))}, {literal(sql_type)})"
+
+
 def quoted(name: str) -> str:
     """Write a column name as a quoted identifier."""
     return "`" + name.replace("`", "``") + "`"
@@ -50,6 +56,11 @@ def record(**fields: str) -> str:
     return f"struct({', '.join(named(**fields))})"
 
 
+def bind(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for a value that is computed once for all its uses."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def once(costly: str) -> str:
     """A value for ``selectExpr`` that is computed once per row, at the place where it stands.
 

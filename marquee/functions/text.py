@@ -1,6 +1,6 @@
 """Expressions on free text."""
 
-from marquee.functions.sql import literal
+from marquee.functions.sql import bind, literal
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -56,7 +56,7 @@ def phrases(text: str, max_words: int, with_numbers: bool = False) -> str:
         for length in range(2, max_words + 1)
     )
     longer = ", ".join(f"transform(found, (word, place) -> concat({run}))" for run in runs)
-    return f"transform(array({single}), found -> array_compact(concat(found, {longer})))[0]"
+    return bind("found", single, f"array_compact(concat(found, {longer}))")
 
 
 def has_letter(text: str) -> str:

@@ -9,6 +9,7 @@ run, however many items the run has.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, derived, named
 from marquee.session import shuffle_partitions
@@ -39,14 +40,20 @@ def budget_ledger(items: DataFrame, runs: Sequence[str], budget: int) -> DataFra
 
 
 def spend_budget(items: DataFrame, runs: Sequence[str], budget: int) -> DataFrame:
-    """Add to every item whether it is ``admitted`` and the budget ``remaining`` after its turn."""
-    ledgers = materialize(budget_ledger(items, runs, budget))
-    last_entry = "try_element_at(filter(ledger, entry -> entry.turn <= turn), -1)"
-    decision = named(
-        admitted="_last.turn <=> turn", remaining=f"coalesce(_last.remaining, {budget})"
-    )
-    return (
-        items.join(ledgers, list(runs), "left")
-        .withColumns(derived(_last=last_entry))
-        .selectExpr(*items.columns, *decision)
+    """Add to every item whether it is ``admitted`` and the budget ``remaining`` after its turn.
+
+    Each item looks up the balance in force at its turn. A run has at most ``budget`` balances.
+    """
+    ledgers = budget_ledger(items, runs, budget)
+    entries = ledgers.selectExpr("*", "posexplode(ledger) AS (place, entry)")
+    balances = materialize(
+        entries.selectExpr(
+            *(f"{name} AS _run_{name}" for name in runs),
+            *named(_since="entry.turn", _until="get(ledger, place + 1).turn"),
+            "entry.remaining AS _balance",
+        )
     )
+    same_run = [f"{name} <=> _run_{name}" for name in runs]
+    in_force = " AND ".join([*same_run, "turn >= _since", "(_until IS NULL OR turn < _until)"])
+    decision = named(admitted="turn <=> _since", remaining=f"coalesce(_balance, {budget})")
+    return items.join(balances, F.expr(in_force), "left").selectExpr(*items.columns, *decision)

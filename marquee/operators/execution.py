@@ -34,7 +34,7 @@ def side_by_side[Item, Result](
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run steps that write different tables at the same time, and return their results."""
+    """Run steps that do not depend on each other at the same time, and return their results."""
     return side_by_side(spark, lambda step: step(), steps)
 
 

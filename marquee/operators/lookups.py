@@ -1,13 +1,12 @@
 """Looking values up by key, for keys that are very hot and for lists of codes."""
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.sql import columns, derived, literal
+from marquee.functions.sql import columns, constant, derived, literal
 from marquee.session import shuffle_partitions
 
 MAX_HOT_KEYS = 1000
@@ -16,6 +15,10 @@ MAX_INLINED_NAMES = 5000
 
 _PROBE_ONE_IN = 64
 
+# Spark searches a map from its start, so inlined names are divided among many short maps.
+_BUCKETS = 64
+_BUCKET_OF_CODE = f"pmod(hash(code), {_BUCKETS})"
+
 
 def salted_join(
     rows: DataFrame,
@@ -56,12 +59,12 @@ class CodeNames:
 
     def __init__(self, entries: DataFrame, max_inlined: int = MAX_INLINED_NAMES):
         self._entries = entries
-        self._maps: dict[str, dict[str, str]] | None = None
-        head = entries.take(max_inlined + 1)
+        self._maps: dict[str, list[dict[str, str]]] | None = None
+        head = entries.selectExpr("*", f"{_BUCKET_OF_CODE} AS bucket").take(max_inlined + 1)
         if len(head) <= max_inlined:
-            self._maps = defaultdict(dict)
+            self._maps = defaultdict(lambda: [{} for _ in range(_BUCKETS)])
             for entry in head:
-                self._maps[entry.kind][entry.code] = entry.name
+                self._maps[entry.kind][entry.bucket][entry.code] = entry.name
 
     def resolve(self, rows: DataFrame, **wanted: tuple[str, str]) -> DataFrame:
         """Add, for each ``column=(kind, SQL array of codes)``, the names in the same order.
@@ -77,8 +80,8 @@ class CodeNames:
         return resolved.drop("_codes")
 
     def _inlined(self, kind: str, codes: str) -> str:
-        names = f"from_json({literal(json.dumps(self._maps[kind]))}, 'MAP<STRING, STRING>')"
-        looked_up = f"transform({codes}, code -> try_element_at({names}, code))"
+        buckets = constant(self._maps[kind], "ARRAY<MAP<STRING, STRING>>")
+        looked_up = f"transform({codes}, code -> {buckets}[{_BUCKET_OF_CODE}][code])"
         return f"CASE WHEN size({codes}) > 0 THEN {looked_up} END"
 
     def _joined(self, rows: DataFrame, kind: str, codes: str) -> DataFrame:

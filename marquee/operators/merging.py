@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, derived
 from marquee.operators.ranking import first_per_key
@@ -50,16 +51,28 @@ def replace_groups(table: Table, new: DataFrame, requested: DataFrame) -> set[Pa
     return table.replace_partitions(kept.unionByName(new, allowMissingColumns=True))
 
 
+def join_on_equal_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join on keys in which null equals null, keeping the key columns of ``rows``."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    equal = " AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items())
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(equal), how)
+    return joined.drop(*renamed.values())
+
+
 def remove_repeats(table: Table, keys: Sequence[str], order: str, where: str = "true") -> DataFrame:
     """Keep each key's first row by ``order``, rewriting only partitions that lose a row.
 
-    ``keys`` include the partition columns, and ``where`` selects partitions. Returns the keys that
-    were repeated with the number of rows ``removed``.
+    ``keys`` include the partition columns, and ``where`` selects partitions. Few keys repeat, so
+    only their rows are ranked. Returns those keys with the number of rows ``removed``.
     """
     by = table.spec.partition_by
-    stored = table.read().where(where)
-    counts = stored.groupBy(*keys).agg(*columns(removed="count(*) - 1"))
+    counts = table.read().where(where).groupBy(*keys).agg(*columns(removed="count(*) - 1"))
     repeated = materialize(counts.where("removed > 0"))
     if affected := partitions_of(repeated, by):
-        table.replace_partitions(first_per_key(stored.where(within(affected, by)), keys, order))
+        stored = table.read().where(within(affected, by))
+        single = join_on_equal_keys(stored, repeated, keys, "left_anti")
+        copies = join_on_equal_keys(stored, repeated, keys, "left_semi")
+        table.replace_partitions(single.unionByName(first_per_key(copies, keys, order)))
     return repeated

@@ -1,18 +1,26 @@
 """Where each title can be watched, as aligned lists of provider names and logos."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import batched
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from marquee.functions.lists import aligned_list
-from marquee.functions.sql import columns, literal, named
+from marquee.functions.sql import columns, constant, literal, named
 from marquee.functions.text import prefixed
 from marquee.operators.execution import union_all
 from marquee.operators.ranking import first_per_key
 from marquee.plans.catalog.titles import IMAGE_HOST
 from marquee.sources.inputs import Tables
-from marquee.sources.schemas import BY_TITLE, PROVIDERS, TITLE
+from marquee.sources.schemas import BY_LISTED_TITLE, BY_TITLE, PROVIDERS
+from marquee.sources.scratch import small_frame
 
 UNRANKED_PRIORITY = 999
+MAX_PROVIDERS_AS_BITS = 1024
 
+_WORD_BITS = 64
+_DISPLAY_ORDER = ("priority", "name", "logo_url")
 _OFFER_GROUPS = {
     "streaming": "provider_type = 'flatrate'",
     "rent_buy": "provider_type IN ('rent', 'buy')",
@@ -20,47 +28,93 @@ _OFFER_GROUPS = {
 
 
 def provider_directory(tables: Tables) -> DataFrame:
-    """One row per provider id: the one with the best display priority in either media type."""
+    """Per provider id, the display ``name`` and ``logo_url`` of its row with the best priority."""
+    priority = f"coalesce(display_priority_br, {UNRANKED_PRIORITY}) AS priority"
     providers = union_all(
-        tables.read(table).selectExpr(
-            "*",
-            *named(
-                media_type=literal(media_type),
-                priority=f"coalesce(display_priority_br, {UNRANKED_PRIORITY})",
-            ),
-        )
+        tables.read(table).selectExpr("*", priority, f"{literal(media_type)} AS media_type")
         for media_type, table in PROVIDERS.items()
     )
     order = "priority, media_type, provider_name, logo_path NULLS LAST"
-    best = first_per_key(providers, ["provider_id"], order)
-    return best.selectExpr("provider_name", "priority", "canonical_name", "logo_path")
+    logo_url = prefixed(f"{IMAGE_HOST}/w45", "logo_path")
+    return first_per_key(providers, ["provider_id"], order).selectExpr(
+        "provider_name", "priority", "canonical_name AS name", f"coalesce({logo_url}, '') logo_url"
+    )
 
 
-def provider_lists(offers: DataFrame, directory: DataFrame) -> DataFrame:
+def provider_lists(
+    offers: DataFrame, directory: DataFrame, max_as_bits: int = MAX_PROVIDERS_AS_BITS
+) -> DataFrame:
     """Per title with offers, its subscription and its rent-or-buy providers in display order.
 
     In each group only the offers of the group's newest year count, whether or not the directory
-    knows their provider. Offers are the largest table, so both groups share one scan and one
-    shuffle. A title collects a set of directory rows and years, however many offers it has.
+    knows their provider. Offers are the largest table, so both groups share one scan, and a title's
+    offers collapse into a set of providers before they are shuffled. For a directory of up to
+    ``max_as_bits`` rows that set is a few integers; a larger one is joined and collected.
     """
-    entry = "struct(priority, canonical_name, logo_path, year)"
-    logo_url = prefixed(f"{IMAGE_HOST}/w45", "path")
-    gathered, shown, lists = {}, {}, {}
-    for group, belongs in _OFFER_GROUPS.items():
-        gathered[f"{group}_year"] = f"max(if({belongs}, year, NULL))"
-        gathered[group] = f"collect_set(if({belongs} AND priority IS NOT NULL, {entry}, NULL))"
-        shown[group] = f"""array_distinct(transform(
-            sort_array(filter({group}, entry -> entry.year = {group}_year)),
-            entry -> struct(entry.canonical_name AS name, entry.logo_path AS logo_path)))"""
+    flagged = offers.where(" OR ".join(_OFFER_GROUPS.values())).selectExpr(
+        *BY_LISTED_TITLE, "provider_name", *named(**_OFFER_GROUPS)
+    )
+    head = directory.orderBy(*_DISPLAY_ORDER).take(max_as_bits + 1)
+    if len(head) <= max_as_bits:
+        providers = _gather_as_bits(flagged, head)
+    else:
+        providers = _gather_as_sets(flagged, directory)
+
+    lists = {}
+    for group in _OFFER_GROUPS:
         lists[f"{group}_providers"] = aligned_list(f"{group}.name")
-        lists[f"{group}_provider_logos"] = aligned_list(
-            f"transform({group}.logo_path, path -> {logo_url})"
+        lists[f"{group}_provider_logos"] = aligned_list(f"{group}.logo_url")
+    distinct = {group: f"array_distinct({group})" for group in _OFFER_GROUPS}
+    shown = providers.selectExpr(*BY_TITLE, *named(**distinct))
+    return shown.selectExpr(*BY_TITLE, *named(**lists))
+
+
+def _gather_as_bits(offers: DataFrame, directory: Sequence[Row]) -> DataFrame:
+    """Each group's providers, from one bit per directory row. Offers are hashed, never sorted."""
+    places = small_frame(
+        offers.sparkSession,
+        [(row.provider_name, *divmod(place, _WORD_BITS)) for place, row in enumerate(directory)],
+        "provider_name STRING, word INT, bit INT",
+    )
+    entries = [{"name": row.name, "logo_url": row.logo_url} for row in directory]
+    words = list(batched(entries, _WORD_BITS)) or [()]
+    legend = constant(words, "ARRAY<ARRAY<STRUCT<name STRING, logo_url STRING>>>")
+
+    def offered(group: str) -> str:
+        bits = ", ".join(
+            f"bit_or(if({group} AND word = {word}, shiftleft(1L, bit), 0L))"
+            for word in range(len(words))
         )
+        return f"if(bool_or({group}), struct(year, array({bits}) AS bits), NULL)"
+
+    def spelled_out(group: str) -> str:
+        chosen = "filter(entries, (entry, bit) -> getbit(word, bit) = 1)"
+        return f"""flatten(zip_with({group}.bits, {legend},
+            (word, entries) -> if(word = 0, array(), {chosen})))"""
+
+    return (
+        offers.join(F.broadcast(places), "provider_name", "left")
+        .groupBy(*BY_LISTED_TITLE)
+        .agg(*columns(**{group: offered(group) for group in _OFFER_GROUPS}))
+        .groupBy(*BY_TITLE)
+        .agg(*columns(**{group: f"max({group})" for group in _OFFER_GROUPS}))
+        .selectExpr(*BY_TITLE, *named(**{group: spelled_out(group) for group in _OFFER_GROUPS}))
+    )
+
+
+def _gather_as_sets(offers: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each group's providers, from the set of directory rows and years that a title has."""
+    entry = f"struct({', '.join(_DISPLAY_ORDER)}, year)"
+    gathered, newest = {}, {}
+    for group in _OFFER_GROUPS:
+        gathered[f"{group}_year"] = f"max(if({group}, year, NULL))"
+        gathered[group] = f"collect_set(if({group} AND priority IS NOT NULL, {entry}, NULL))"
+        newest[group] = f"""transform(
+            sort_array(filter({group}, entry -> entry.year = {group}_year)),
+            entry -> struct(entry.name AS name, entry.logo_url AS logo_url))"""
     return (
-        offers.where(" OR ".join(_OFFER_GROUPS.values()))
-        .join(directory, "provider_name", "left")
+        offers.join(directory, "provider_name", "left")
         .groupBy(*BY_TITLE)
         .agg(*columns(**gathered))
-        .selectExpr(*TITLE, *named(**shown))
-        .selectExpr(*TITLE, *named(**lists))
+        .selectExpr(*BY_TITLE, *named(**newest))
     )

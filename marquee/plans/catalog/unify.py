@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from marquee.operators.execution import together
 from marquee.operators.lookups import CodeNames
 from marquee.plans.catalog.names import (
     genre_entries,
@@ -33,8 +34,11 @@ def unify(tables: Tables) -> DataFrame:
     provider, related-title and cinema parts when a query uses none of their columns.
     """
     listing, details = tables.read(LISTING), tables.read(DETAILS)
-    providers = provider_lists(tables.read(OFFERS), provider_directory(tables))
-    names = CodeNames(genre_entries(tables).unionByName(place_entries(tables)))
+    providers, names = together(
+        tables.spark,
+        lambda: provider_lists(tables.read(OFFERS), provider_directory(tables)),
+        lambda: CodeNames(genre_entries(tables).unionByName(place_entries(tables))),
+    )
 
     titles = titles_with_details(listing, details).join(providers, BY_TITLE, "left")
     titles = with_related_names(titles, linked_names(listing, details))

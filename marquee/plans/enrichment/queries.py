@@ -3,10 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, literal, named
 from marquee.operators.execution import union_all
+from marquee.operators.merging import join_on_equal_keys
 from marquee.plans.details.flatten import OFFER
 from marquee.plans.enrichment import cycles, due, merge
 from marquee.plans.enrichment.repair import REPAIR_KEYS, repair
@@ -143,10 +143,8 @@ def rotation_refresh(
 def _repaired(spark: SparkSession, data_dir: str, table: TableSpec, *shown: str) -> DataFrame:
     """Repair a whole table, and read it back with the number of rows removed for each kept."""
     warehouse = Run.isolated(spark, data_dir).warehouse
-    renamed = {key: f"repeated_{key}" for key in REPAIR_KEYS[table]}
-    removed = repair(warehouse, table).withColumnsRenamed(renamed)
-    same_key = " AND ".join(f"{key} <=> {repeated}" for key, repeated in renamed.items())
-    kept = warehouse.read(table).join(removed, F.expr(same_key), "left")
+    removed = repair(warehouse, table)
+    kept = join_on_equal_keys(warehouse.read(table), removed, REPAIR_KEYS[table], "left")
     return kept.selectExpr(*shown, "coalesce(removed, 0) AS removed")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marquee.functions.json import json_value
-from marquee.functions.sql import columns, derived, literal, named, one_of, record
+from marquee.functions.sql import bind, columns, derived, literal, named, one_of, record
 from marquee.functions.text import digits_to_number, strip
 from marquee.language.services import TextService
 from marquee.plans.search.pools import MAX_RESULTS
@@ -47,11 +47,10 @@ def payload(position: str) -> str:
 
 def _unfenced(reply: str) -> str:
     """The reply without the code fence that models like to put around JSON."""
-    text = strip(reply)
-    after_first_line = f"substring({text}, instr({text}, '\\n') + 1)"
+    after_first_line = "substring(bare, instr(bare, '\\n') + 1)"
     up_to_last_fence = literal(r"(?s)\A(.*)```.*")
     inside = f"regexp_replace({after_first_line}, {up_to_last_fence}, '$1')"
-    return f"if(startswith({text}, '```'), {inside}, {text})"
+    return bind("bare", strip(reply), f"if(startswith(bare, '```'), {inside}, bare)")
 
 
 def reply_reasons(reply: str) -> str:
@@ -60,9 +59,9 @@ def reply_reasons(reply: str) -> str:
     The reply is a list of items, or an object with such a list under ``titles``. An item counts if
     its ``id`` is a result position, as an integer or in digits. A reason that is no text is ''.
     """
-    items = f"""transform(array({json_value(_unfenced(reply))}), value -> coalesce(
-        try_cast(value AS ARRAY<VARIANT>),
-        try_variant_get(value, '$.titles', 'ARRAY<VARIANT>')))[0]"""
+    listed = """coalesce(
+        try_cast(value AS ARRAY<VARIANT>), try_variant_get(value, '$.titles', 'ARRAY<VARIANT>'))"""
+    items = bind("value", json_value(_unfenced(reply)), listed)
 
     def member(name: str, *types: str) -> str:
         has_type = one_of(f"schema_of_variant(variant_get(item, '$.{name}'))", types)

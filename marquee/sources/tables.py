@@ -17,8 +17,12 @@ from marquee.sources.schemas import TableSpec, ddl
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
-# Writing many small partitions is bound by opening files, so they must not be merged into one task.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_PARTITIONED_WRITE = {
+    # Writing many small partitions is bound by opening files, so they must not share one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A task gets only a few partitions; with a file open for each, it need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -128,7 +132,7 @@ class Table:
         draft = self._files.new_folder(self._drafts)
         if by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            with default_settings(self._spark, _SPREAD_SMALL_WRITES):
+            with default_settings(self._spark, _PARTITIONED_WRITE):
                 typed.hint("rebalance", *by).write.partitionBy(*by).parquet(f"{draft.path}/rows")
         else:
             typed.write.parquet(f"{draft.path}/rows")
