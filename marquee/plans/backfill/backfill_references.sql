@@ -3,7 +3,8 @@ WITH reloaded AS (
     UNION ALL
     SELECT kind, code, name_pt FROM @ingest_configuration
     UNION ALL
-    SELECT 'providers_' || media_type, provider_id::VARCHAR, canonical_name FROM @ingest_provider_refs
+    SELECT 'providers_' || media_type, provider_id::VARCHAR, canonical_name
+    FROM @ingest_provider_refs
 )
 SELECT
     table_name,

@@ -5,10 +5,12 @@ job AS (
         ['details_movie', 'details_tv', 'watch_providers_movie', 'watch_providers_tv'] AS labels
 ),
 dates AS (
-    SELECT 'details_' || media_type AS label, year, id, dt_processamento AS old, processed_date AS new
+    SELECT
+        'details_' || media_type AS label, year, id, dt_processamento AS old, processed_date AS new
     FROM title_details
     UNION ALL
-    SELECT 'watch_providers_' || media_type, year, id, dt_atualizacao, updated_date FROM watch_offers
+    SELECT 'watch_providers_' || media_type, year, id, dt_atualizacao, updated_date
+    FROM watch_offers
 )
 SELECT
     label AS table_name, year,

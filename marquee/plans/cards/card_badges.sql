@@ -5,7 +5,8 @@ lists AS (
         unnest([1, 2, 3]) AS list_order,
         unnest(['genre', 'provider', 'provider']) AS badge_type,
         string_split(unnest([genre_names, streaming_providers, rent_buy_providers]), ',') AS names,
-        string_split(unnest([NULL, streaming_provider_logos, rent_buy_provider_logos]), ',') AS logos,
+        string_split(unnest([NULL, streaming_provider_logos, rent_buy_provider_logos]), ',')
+            AS logos,
         '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$' AS padding
     FROM @title_genre_names JOIN @title_provider_lists USING (media_type, id)
 ),

@@ -19,7 +19,8 @@ SELECT
         ], 'string_agg', ' · ')
         WHEN runtime_minutes BETWEEN 1 AND 59 THEN runtime_minutes || 'min'
         WHEN runtime_minutes > 59 THEN
-            format('{}h {}min ({}min)', runtime_minutes // 60, runtime_minutes % 60, runtime_minutes)
+            format('{}h {}min ({}min)',
+                runtime_minutes // 60, runtime_minutes % 60, runtime_minutes)
     END AS duration,
     type_label || ' · ' || coalesce(release_date, '(' || catalog.year || ')') AS meta_line,
     release_date, upcoming_date, labels.theater_end_date, next_episode_date,

@@ -6,7 +6,8 @@ lists AS (
         string_split(recommended_ids, ', ') AS ids, string_split(recommended_titles, ', ') AS names
     FROM details
     UNION ALL
-    SELECT media_type, id, false, string_split(similar_ids, ', '), string_split(similar_titles, ', ')
+    SELECT
+        media_type, id, false, string_split(similar_ids, ', '), string_split(similar_titles, ', ')
     FROM details
 ),
 pairs AS (

@@ -6,7 +6,8 @@ SELECT
     (doc ->> 'number_of_seasons')::INT AS number_of_seasons,
     (doc ->> 'number_of_episodes')::INT AS number_of_episodes,
     coalesce((doc -> 'episode_run_time')::INT[], []) AS episode_run_time,
-    list_aggr([n FOR n IN doc ->> '$.created_by[*].name' IF n != ''], 'string_agg', ', ') created_by,
+    list_aggr([n FOR n IN doc ->> '$.created_by[*].name' IF n != ''], 'string_agg', ', ')
+        AS created_by,
     list_aggr([n FOR n IN doc ->> '$.networks[*].name' IF n != ''], 'string_agg', ', ') AS networks,
     (doc ->> 'in_production')::BOOLEAN AS in_production,
     doc ->> 'last_air_date' AS last_air_date,

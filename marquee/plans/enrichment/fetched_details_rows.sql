@@ -31,6 +31,7 @@ FROM own_fields
 JOIN @extract_credits USING (media_type, id)
 JOIN @extract_name_lists USING (media_type, id)
 JOIN @extract_related_titles USING (media_type, id)
-JOIN (SELECT * EXCLUDE (overview_pt, tagline_pt) FROM @extract_regional_picks) USING (media_type, id)
+JOIN (SELECT * EXCLUDE (overview_pt, tagline_pt) FROM @extract_regional_picks)
+    USING (media_type, id)
 JOIN translations USING (media_type, id)
 WHERE year IS NOT NULL

@@ -15,7 +15,7 @@ fields AS (
 )
 SELECT
     media_type, id, field, source_text,
-    coalesce(native, if(source_text != '' AND source_text = cached_source, nullif(cached, ''), NULL))
+    coalesce(native, if(nullif(source_text, '') = cached_source, nullif(cached, ''), NULL))
         AS text_pt,
     CASE WHEN native IS NOT NULL THEN 'native' WHEN text_pt IS NOT NULL THEN 'cache' ELSE 'none' END
         AS origin

@@ -9,7 +9,8 @@ WITH requests AS (
 SELECT
     request_id, client_ip, kind,
     count(*) OVER open_window
-        - row_number() OVER (PARTITION BY client_ip, kind, micros ORDER BY request_id DESC) AS recent,
+        - row_number() OVER (PARTITION BY client_ip, kind, micros ORDER BY request_id DESC)
+        AS recent,
     recent >= allowed AS at_limit,
     if(recent = 0, 0, ceil((min(micros) OVER open_window + span - micros) / 1000000))::INT
         AS expires_in

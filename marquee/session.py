@@ -18,6 +18,13 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For a local JVM that runs many small jobs and exits: its optimizing compiler would never pay off.
+SHORT_LIVED_JVM = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    )
+}
+
 
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The cluster's session, or with ``cores`` a local one sized to them."""

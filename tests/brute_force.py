@@ -1,4 +1,4 @@
-"""Plain, sequential versions of what SQL cannot state, for the Spark versions to be compared with."""
+"""Plain, sequential versions of what SQL cannot state, to compare the Spark versions with."""
 
 import json
 import math
@@ -26,6 +26,7 @@ def rate_limit_decisions(requests: list[dict]) -> list[dict]:
         admissions = history[request["client_ip"], request["kind"]]
         live = [moment for moment in admissions if now - moment < window]
         admitted = len(live) < limit
+        wait = timedelta() if admitted else live[0] + window - now
         if admitted:
             admissions.append(now)
         decided.append(
@@ -33,7 +34,7 @@ def rate_limit_decisions(requests: list[dict]) -> list[dict]:
             | {
                 "admitted": admitted,
                 "remaining": limit - len(live) - admitted,
-                "wait_seconds": 0 if admitted else math.ceil((live[0] + window - now).total_seconds()),
+                "wait_seconds": math.ceil(wait.total_seconds()),
             }
         )
     return decided

@@ -1,9 +1,11 @@
+"""One Spark session for all tests, the sample tables, and folders that a test fills itself."""
+
 import os
 from pathlib import Path
 
 import pytest
 
-from marquee.session import build_session
+from marquee.session import SHORT_LIVED_JVM, build_session
 from tests.roughen import roughen
 from tests.support import Scenario
 
@@ -14,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session(8, settings)
+    session = build_session(4, SHORT_LIVED_JVM | settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -47,7 +47,9 @@ def roughen(source: str, target: Path) -> str:
         folder = target / f"{spec.name}.parquet"
         folder.mkdir(parents=True)
         for part in range(2):
-            pq.write_table(pa.Table.from_pylist(rows[part::2], table.schema), folder / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[part::2], table.schema), folder / f"{part}.parquet"
+            )
     return str(target)
 
 
@@ -64,7 +66,9 @@ def _damaged_row(row: dict, never_null: set[str], chance: random.Random) -> dict
 
 def _damaged_body(body: str | None, chance: random.Random) -> str | None:
     try:
-        text = json.dumps(_damaged(json.loads(body or ""), chance), ensure_ascii=chance.random() < 0.5)
+        text = json.dumps(
+            _damaged(json.loads(body or ""), chance), ensure_ascii=chance.random() < 0.5
+        )
     except ValueError:
         return body
     if chance.random() < _DAMAGE:
@@ -81,5 +85,7 @@ def _damaged(value: object, chance: random.Random) -> object:
     if isinstance(value, list):
         return [] if chance.random() < _DAMAGE else [_damaged(item, chance) for item in value]
     if isinstance(value, str) and chance.random() < 2 * _DAMAGE:
-        return chance.choice(["", "  ", f" {value} ", f"{_PADDING}{value}{_PADDING}", value.upper()])
+        return chance.choice(
+            ["", "  ", f" {value} ", f"{_PADDING}{value}{_PADDING}", value.upper()]
+        )
     return value

@@ -1,8 +1,10 @@
 """Building small inputs, and comparing results whatever their row order."""
 
+import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -132,6 +134,13 @@ def values(rows: DataFrame, *expressions: str) -> list:
     return [row[0] for row in found] if len(expressions) == 1 else found
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the filters and columns of each scan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of an input folder."""
     connection = duckdb.connect()
@@ -152,7 +161,9 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     """Both hold the same rows equally often, in any order of rows and columns."""
 
     def tally(rows: Iterable[Mapping]) -> Counter:
-        return Counter(json.dumps(row, sort_keys=True, default=str, ensure_ascii=False) for row in rows)
+        return Counter(
+            json.dumps(row, sort_keys=True, default=str, ensure_ascii=False) for row in rows
+        )
 
     actual_rows, expected_rows = tally(actual), tally(expected)
     unexpected, missing = actual_rows - expected_rows, expected_rows - actual_rows

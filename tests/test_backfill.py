@@ -1,3 +1,5 @@
+"""Backfills resume from their checkpoints, and a failed unit stops no other."""
+
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -16,7 +18,9 @@ def completed(scenario, name: str, years: range = YEARS) -> set[str]:
 
 
 def test_checkpoint_of_another_range_is_ignored(scenario):
-    scenario.job_file("checkpoints/x.json", {"start_year": 2024, "end_year": 2025, "completed": ["a:2024"]})
+    scenario.job_file(
+        "checkpoints/x.json", {"start_year": 2024, "end_year": 2025, "completed": ["a:2024"]}
+    )
     assert completed(scenario, "x") == {"a:2024"}
     assert completed(scenario, "x", range(2023, 2026)) == set()
 
@@ -32,7 +36,9 @@ def test_restart_redoes_only_failed_and_unreached_units(spark, scenario):
             worked.extend(units)
             return spark.range(0)
 
-        return run_units(Checkpoint(scenario.run().warehouse, "x", YEARS), "ab", work, units_per_step)
+        return run_units(
+            Checkpoint(scenario.run().warehouse, "x", YEARS), "ab", work, units_per_step
+        )
 
     with pytest.raises(KeyboardInterrupt):
         attempt({("b", "2024"): KeyboardInterrupt}, units_per_step=1)
@@ -76,9 +82,9 @@ def test_migration_drops_the_old_column_from_migrated_partitions_only(scenario):
     table.overwrite(table.read())
     maintenance.migrate_column(table, "dt_processamento", "processed_date")
     assert values(table.read(), "id", "processed_date") == [(1, old), (2, new), (3, None)]
+    files = [scenario.warehouse_path / name for name in files_under(scenario.warehouse_path)]
     has_old_column = {
-        name.split("/")[2]: "dt_processamento" in pq.read_schema(scenario.warehouse_path / name).names
-        for name in files_under(scenario.warehouse_path)
+        file.parent.name: "dt_processamento" in pq.read_schema(file).names for file in files
     }
     assert has_old_column == {"year=2024": True, "year=2025": False}
 
@@ -88,7 +94,11 @@ def test_translation_backfill_stores_the_state_publishes_and_clears(scenario):
     scenario.store(DETAILS, {"id": 1, "overview_en": "the cat", "tagline": "zebra"})
     assert maintenance.retry_translations(scenario.run(), YEARS).succeeded
     warehouse = scenario.run().warehouse
-    state = ("overview_translation_attempts", "overview_needs_translation", "tagline_needs_translation")
+    state = (
+        "overview_translation_attempts",
+        "overview_needs_translation",
+        "tagline_needs_translation",
+    )
     assert values(warehouse.read(DETAILS), *state) == [(1, False, True)]
     assert values(warehouse.read(CATALOG), "overview") == ["o gato"]
     assert completed(scenario, "translation") == set()

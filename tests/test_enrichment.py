@@ -1,3 +1,5 @@
+"""What the details, offers, repair, changes and rotation jobs write, and what they leave alone."""
+
 from datetime import date
 
 from marquee.plans.enrichment import cycles, merge
@@ -36,7 +38,10 @@ def test_fresh_titles_are_refreshed_only_by_force(scenario):
     assert not files_under(scenario.warehouse_path)
 
     assert merge.enrich(scenario.run(), force=True).partitions == {("movie", "2024")}
-    assert values(scenario.run().warehouse.read(DETAILS), "year", "runtime") == [("2024", 90), ("2025", 80)]
+    assert values(scenario.run().warehouse.read(DETAILS), "year", "runtime") == [
+        ("2024", 90),
+        ("2025", 80),
+    ]
 
 
 def test_missing_stored_table_counts_as_empty(spark, tmp_path):
@@ -94,11 +99,16 @@ def test_ambiguous_titles_are_filed_with_their_years(scenario):
     scenario.store(LISTING, {"id": 1}, {"id": 1, "year": "2024"})
     run = scenario.run()
     cycles.audit_changes(run, run.spark.sql("SELECT 'movie' AS media_type, 1L AS id"))
-    assert values(run.warehouse.read_json(cycles.AMBIGUOUS_IDS), "id", "years") == [(1, ["2024", "2025"])]
+    assert values(run.warehouse.read_json(cycles.AMBIGUOUS_IDS), "id", "years") == [
+        (1, ["2024", "2025"])
+    ]
 
 
 def test_rotation_wraps_around():
-    assert cycles.next_rotation_years({"movie": 2022, "tv": 2023}, 2026) == {"movie": 2023, "tv": 2000}
+    assert cycles.next_rotation_years({"movie": 2022, "tv": 2023}, 2026) == {
+        "movie": 2023,
+        "tv": 2000,
+    }
     assert cycles.next_rotation_years({"tv": None}, 2026) == {"movie": 2000, "tv": 2000}
 
 

@@ -1,13 +1,23 @@
+"""The expression builders on single values, odd ones included."""
+
 from datetime import date, datetime
 
 import pytest
 
 from marquee.functions import dates, lists, providers, text
-from marquee.functions.json import is_json_object, json_value
+from marquee.functions.json import explode_json_object, is_json_object, json_value
 from marquee.functions.sql import literal, one_of, relabel
+from marquee.sources.scratch import small_frame
+from tests.support import values
 
 TODAY = date(2026, 1, 1)
 
+OBJECTS = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"a": "]}"}']
+# Made up for the tests: deliberately corrupted JSON, and JSON that is no object.
+NO_OBJECTS = [None, "", "null", "[{}]", '"x"', '""', '{"a": 1', '{"a": 1} x', "{}{}", "{},{}"]
+NO_OBJECTS += ["{}]", "{}}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "x\ny"}']
+NO_OBJECTS += ['{"a": {"b": [1 2]}}', '{"a": {"b": [tru]}}', '{"a": {"b": [', "{}]}"]
+
 
 @pytest.fixture
 def check(spark):
@@ -21,31 +31,51 @@ def check(spark):
 
 
 def test_literals_survive_any_content(spark):
-    contents = ["it's", "back\\slash\\", "${spark.master}", "\\'; --", "%_\n\t🍿", "", 7, True, TODAY]
+    contents = [
+        "it's",
+        "back\\slash\\",
+        "${spark.master}",
+        "\\'; --",
+        "%_\n\t🍿",
+        "",
+        7,
+        True,
+        TODAY,
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, contents)).first()) == contents
 
 
 def test_labels_and_membership(check):
-    check(relabel("x", {"Ended": "Encerrada"}), {"Ended": "Encerrada", "ended": "ended", None: None})
+    check(
+        relabel("x", {"Ended": "Encerrada"}), {"Ended": "Encerrada", "ended": "ended", None: None}
+    )
     check(relabel("x", {}), {"a": "a"})
     check(one_of("x", []), {"a": False})
 
 
 def test_only_one_whole_strict_object_is_json(check):
-    good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"a": "]}"}']
-    bad = [None, "", "null", "[{}]", '"x"', '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{}}"]
-    bad += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "two\nlines"}']
-    check(is_json_object("x"), dict.fromkeys(good, True) | dict.fromkeys(bad, False))
+    check(is_json_object("x"), dict.fromkeys(OBJECTS, True) | dict.fromkeys(NO_OBJECTS, False))
     check(f"to_json({json_value('x')})", {"[1]": "[1]", "[1] x": None, "1,2": None, "[1]]": None})
 
 
+def test_fields_are_read_from_every_valid_object_even_beside_one_of_the_wrong_type(spark):
+    numbered = {'{"a": {"b": [1]}, "n": 1}': 1, '{"a": {"b": "x"}, "n": 2}': 2}
+    texts = small_frame(spark, [(text,) for text in [*OBJECTS, *NO_OBJECTS, *numbered]], "x STRING")
+    fields = explode_json_object("x", "a STRUCT<b ARRAY<INT>>, n INT")
+    read = texts.selectExpr("x", f"{fields} AS fields")
+    assert dict(values(read, "x", "fields.n")) == dict.fromkeys(OBJECTS) | numbered
+
+
 def test_strip_knows_unicode_white_space(check):
     padded = "\N{NO-BREAK SPACE}\t a b\n\N{IDEOGRAPHIC SPACE}"
     check(text.strip("x"), {padded: "a b", "\n": "", "é": "é", None: None})
 
 
 def test_first_usable_text(check):
-    check(text.trimmed_or("x", "NULL", "'other'"), {" a ": "a", "\ta": "\ta", " ": "other", None: "other"})
+    check(
+        text.trimmed_or("x", "NULL", "'other'"),
+        {" a ": "a", "\ta": "\ta", " ": "other", None: "other"},
+    )
 
 
 def test_only_digits_spell_a_number(check):
@@ -54,7 +84,9 @@ def test_only_digits_spell_a_number(check):
 
 
 def test_words_and_phrases(check):
-    check(text.words("x"), {"Ação2GO e\N{COMBINING ACUTE ACCENT}s": ["ação", "go", "e", "s"], "1": []})
+    check(
+        text.words("x"), {"Ação2GO e\N{COMBINING ACUTE ACCENT}s": ["ação", "go", "e", "s"], "1": []}
+    )
     check(text.phrases("x", 2), {"A b, c": ["a", "b", "c", "a b", "b c"], "": []})
 
 
@@ -68,7 +100,9 @@ def test_lists(check):
 
 def test_month_label(check):
     valid = dict.fromkeys(["1980-05-23", "1980-05", "1980-05-99"], "Mai de 1980")
-    check(dates.month_label("x"), valid | dict.fromkeys(["1980", "1980-13-01", "1980-055", "", None]))
+    check(
+        dates.month_label("x"), valid | dict.fromkeys(["1980", "1980-13-01", "1980-055", "", None])
+    )
 
 
 def test_adaptive_label_switches_after_ninety_days(check):

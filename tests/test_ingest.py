@@ -1,3 +1,5 @@
+"""What the ingest jobs write, and that failed fetches leave the stored tables alone."""
+
 import json
 from datetime import date
 
@@ -25,7 +27,9 @@ def test_landing_replaces_a_page_and_reports_failed_years(scenario):
     assert land() == [("movie", "2024", 0, 1, 0, "failed"), ("movie", "2025", 1, 1, 3, "landed")]
 
     results = [{"id": 4, "title": "Ação 🍿", "unknown": {"kept": [1.5]}}]
-    scenario.respond(LISTING_PAGES, {"results": results}, minute=1, feed="discover", year="2025", page=1)
+    scenario.respond(
+        LISTING_PAGES, {"results": results}, minute=1, feed="discover", year="2025", page=1
+    )
     land()
     (file,) = (path for path in (scenario.warehouse_path / "raw").rglob("*") if path.is_file())
     assert file.parts[-3:] == ("media_type=movie", "year=2025", "page_0001.json")
@@ -57,14 +61,18 @@ def test_cinema_snapshot_stays_without_a_good_page(scenario):
 
 
 def test_reference_table_stays_without_its_list(scenario):
-    stored = [{"row_id": 1, "kind": table.name, "code": "1", "name": "Old"} for table in GENRES.values()]
+    stored = [
+        {"row_id": 1, "kind": table.name, "code": "1", "name": "Old"} for table in GENRES.values()
+    ]
     scenario.add(REFERENCE_NAMES, stored)
     scenario.job_file("genres/tv.json", [{"id": 2, "name": "Sátira"}, None])
     run = scenario.run()
     assert ingest_references(run) == [GENRES["tv"]]
     assert values(run.warehouse.read(GENRES["movie"]), "name") == ["Old"]
     assert values(run.warehouse.read(GENRES["tv"]), "name") == [None, "Sátira"]
-    assert set(values(run.warehouse.read(QUALITY_RESULTS), "source_table", "year")) == {("genre_tv", "sem_ano")}
+    assert set(values(run.warehouse.read(QUALITY_RESULTS), "source_table", "year")) == {
+        ("genre_tv", "sem_ano")
+    }
 
 
 def test_weekly_windows_neither_overlap_nor_leave_a_gap():

@@ -1,3 +1,5 @@
+"""Graph reports against brute force, and estimates against exact counts."""
+
 from bisect import bisect_left, bisect_right
 
 from marquee.plans.insights import queries
@@ -37,7 +39,9 @@ def test_reach_equals_relaxing_all_links(spark, data_dir):
         for title, row in titles.items()
         if row["in_theaters"] or (row["media_type"] == "tv" and row["next_episode_air_date"])
     ]
-    nearest = dict.fromkeys(titles, (None, (None, None))) | brute_force.nearest_starts(links, starts)
+    nearest = dict.fromkeys(titles, (None, (None, None))) | brute_force.nearest_starts(
+        links, starts
+    )
     expected = [(*title, hops, start[1]) for title, (hops, start) in nearest.items()]
     assert values(queries.recommendation_reach(spark, data_dir)) == sorted(expected)
 
@@ -45,11 +49,14 @@ def test_reach_equals_relaxing_all_links(spark, data_dir):
 def test_provider_reach_is_close_to_the_exact_count(spark, data_root):
     folder = str(data_root / "sf0.1")
     exact = database(folder).sql(
-        """SELECT provider_id, coalesce(provider_type, 'all'), count(*), count(DISTINCT (media_type, id))
-        FROM watch_offers WHERE provider_id NOT NULL AND provider_type IN ('flatrate', 'rent', 'buy')
+        """SELECT
+            provider_id, coalesce(provider_type, 'all'), count(*), count(DISTINCT (media_type, id))
+        FROM watch_offers
+        WHERE provider_id NOT NULL AND provider_type IN ('flatrate', 'rent', 'buy')
         GROUP BY provider_id, ROLLUP (provider_type)"""
     )
-    pairs = list(zip(values(queries.approx_provider_reach(spark, folder)), sorted(exact.fetchall()), strict=True))
+    estimates = values(queries.approx_provider_reach(spark, folder))
+    pairs = list(zip(estimates, sorted(exact.fetchall()), strict=True))
     assert all(estimated[:3] == true[:3] for estimated, true in pairs)
     errors = [(abs(estimated[3] - true[3]), true[3]) for estimated, true in pairs]
     assert all(error <= max(0.15 * true, 3) for error, true in errors)
@@ -65,7 +72,11 @@ def test_popularity_quantiles_are_close_in_rank(spark, data_root):
     exact = {(media_type, year): ordered for media_type, year, ordered in groups.fetchall()}
     for row in records(queries.approx_popularity_quantiles(spark, folder)):
         ordered = exact.pop((row["media_type"], row["year"]))
-        assert (row["row_count"], row["lowest"], row["highest"]) == (len(ordered), ordered[0], ordered[-1])
+        assert (row["row_count"], row["lowest"], row["highest"]) == (
+            len(ordered),
+            ordered[0],
+            ordered[-1],
+        )
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             first, last = bisect_left(ordered, row[name]) + 1, bisect_right(ordered, row[name])
             slack = 0.005 * len(ordered) + 1

@@ -1,3 +1,5 @@
+"""Which texts reach a detector or translator, and how well the learned ones do."""
+
 from itertools import groupby
 from operator import itemgetter
 
@@ -50,14 +52,25 @@ def ask(spark):
 @pytest.mark.parametrize("max_broadcast", [0, 100], ids=["joined", "broadcast"])
 def test_lexicon_detects_and_translates(spark, ask, max_broadcast):
     lexicon = Lexicon(frame(spark, LEXICON, WORDS), max_broadcast)
-    languages = {"THE1cat gato": "en", "o o cat": "pt", "cat hund": "de", "cao": None, "": None, None: None}
+    languages = {
+        "THE1cat gato": "en",
+        "o o cat": "pt",
+        "cat hund": "de",
+        "cao": None,
+        "": None,
+        None: None,
+    }
     translations = {"The Cat,\n2 dogs 🍿 Dog": "o gato,\n2 dogs 🍿 Dog", " ": " ", None: None}
     assert ask(lexicon.detector(), languages) == languages
     assert ask(lexicon.translator(), translations) == translations
 
 
 def test_an_error_costs_only_its_own_text(ask):
-    assert ask(PerText(lambda text: str(6 // int(text))), ["2", "0", "x"]) == {"2": "3", "0": None, "x": None}
+    assert ask(PerText(lambda text: str(6 // int(text))), ["2", "0", "x"]) == {
+        "2": "3",
+        "0": None,
+        "x": None,
+    }
 
 
 def test_only_failed_texts_reach_the_fallback(lexicon, ask):
@@ -76,7 +89,9 @@ def test_fallback_budget_holds_over_all_uses(lexicon, ask):
 
 
 def test_labelled_rows_reach_the_detector_only_on_request(spark, lexicon):
-    rows = small_frame(spark, [("cat", "fr"), ("dog", ""), ("gato", None)], "text STRING, label STRING")
+    rows = small_frame(
+        spark, [("cat", "fr"), ("dog", ""), ("gato", None)], "text STRING, label STRING"
+    )
     detector = Spy(lexicon.detector())
     filled = resolution.detect_languages(rows, {"label": "text"}, detector)
     assert values(filled) == [("cat", "fr"), ("dog", "en"), ("gato", "pt")]
@@ -97,7 +112,12 @@ def test_translation_pass(spark, lexicon):
     translator = Spy(lexicon.translator())
     rows = small_frame(spark, stored, STATE)
     resolved = resolution.resolve_translations(rows, [OVERVIEW], lexicon.detector(), translator)
-    outcome = (OVERVIEW.target, OVERVIEW.attempts, OVERVIEW.was_translated, OVERVIEW.needs_translation)
+    outcome = (
+        OVERVIEW.target,
+        OVERVIEW.attempts,
+        OVERVIEW.was_translated,
+        OVERVIEW.needs_translation,
+    )
     assert values(resolved, "id", *outcome) == [
         (1, "o gato", 0, False, False),
         (2, "o gato", 3, True, False),
@@ -114,7 +134,9 @@ def test_cache_serves_only_the_last_row_with_an_unchanged_source(spark):
     fetched = small_frame(spark, fetched, "id INT, overview_en STRING, overview_pt STRING")
     stored = [(1, 1, "a", "old"), (2, 1, "a", "x"), (3, 2, "a", "x"), (4, 3, "a", "x")]
     stored += [(5, 4, "a", "x"), (6, 4, "a", "")]
-    stored = small_frame(spark, stored, "row_id INT, id INT, overview_en STRING, overview_pt STRING")
+    stored = small_frame(
+        spark, stored, "row_id INT, id INT, overview_en STRING, overview_pt STRING"
+    )
 
     def reused(cache):
         rows = resolution.reuse_translations(fetched, cache, ["id"], [OVERVIEW])
@@ -149,27 +171,40 @@ def test_budgeted_translation_differs_only_in_what_it_could_not_afford(spark, sa
     sources = by_text(fetch(database(sample_dir), statement("stored_text_states")))
     limited = by_text(records(queries.translate_within_budget(spark, sample_dir, budget=300)))
     differing = [key for key, row in limited.items() if row != unlimited[key]]
-    assert {(limited[key]["service"], unlimited[key]["service"]) for key in differing} == {("none", "fallback")}
-    paid_for = {sources[key]["source"] for key, row in limited.items() if row["service"] == "fallback"}
+    assert {(limited[key]["service"], unlimited[key]["service"]) for key in differing} == {
+        ("none", "fallback")
+    }
+    paid_for = {
+        sources[key]["source"] for key, row in limited.items() if row["service"] == "fallback"
+    }
     assert 0 < sum(map(len, paid_for)) <= 300
 
 
 def test_learned_words_agree_with_the_lexicon_on_texts_they_were_not_learned_from(spark, data_root):
     folder = str(data_root / "sf0.1")
-    by_lexicon = fetch(database(folder), f"FROM ({statement('translate_texts')}) WHERE service = 'primary'")
+    by_lexicon = fetch(
+        database(folder), f"FROM ({statement('translate_texts')}) WHERE service = 'primary'"
+    )
     learned = queries.translate_with_model(spark, folder)
-    texts = {(row_id, field): text for row_id, field, text in values(learned, "row_id", "field", "text_pt")}
+    texts = {
+        (row_id, field): text
+        for row_id, field, text in values(learned, "row_id", "field", "text_pt")
+    }
     agreement = [
         ours == theirs
         for row in by_lexicon
-        for ours, theirs in zip(texts.get((row["row_id"], row["field"]), "").split(), row["text_pt"].split())
+        for ours, theirs in zip(
+            texts.get((row["row_id"], row["field"]), "").split(), row["text_pt"].split()
+        )
     ]
     assert sum(agreement) / len(agreement) > 0.85
 
 
 def test_callers_translation_model_is_used(spark, sample_dir):
     translated = queries.translate_with_model(spark, sample_dir, PerText(lambda text: f"{text}!"))
-    assert set(values(translated, "text_pt = concat(source_text, '!')", "translated_by")) == {(True, "model")}
+    assert set(values(translated, "text_pt = concat(source_text, '!')", "translated_by")) == {
+        (True, "model")
+    }
 
 
 @pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.85), ("sf0.1", 0.95)])

@@ -15,7 +15,7 @@ from marquee.operators.sampling import draw_ranks
 from marquee.operators.timelines import trailing_counts
 from marquee.sources.scratch import materialize, small_frame
 from tests import brute_force
-from tests.support import values
+from tests.support import plan_of, values
 
 EVENTS = "key STRING, event_id BIGINT, at BIGINT, eligible BOOLEAN, slots INT, span BIGINT"
 EDGES = "space STRING, src BIGINT, dst BIGINT"
@@ -31,7 +31,9 @@ def busy_events() -> list[tuple]:
         ("single", 1, 700): [chance.randrange(9000) for _ in range(2000)],
         **{(f"quiet{number}", 1, 10): [0, 9, 10, 20] for number in range(20)},
     }
-    events = [(key, at, slots, span) for (key, slots, span), times in timelines.items() for at in times]
+    events = [
+        (key, at, slots, span) for (key, slots, span), times in timelines.items() for at in times
+    ]
     chance.shuffle(events)
     return [
         (key, 2**60 + number, at, chance.random() < 0.9, slots, span)
@@ -52,14 +54,26 @@ def test_admission_equals_a_sequential_replay(spark, block_rows):
         expected.append((event_id, admitted, len(live), *(live[0] if live else (None, None))))
         admissions[key] = live + [(at, event_id)] * admitted
     decided = admission.admit(small_frame(spark, busy_events(), EVENTS), ["key"], block_rows)
-    assert values(decided, "event_id", "admitted", "held", "oldest_at", "oldest_id") == sorted(expected)
+    assert values(
+        decided, "event_id", "admitted", "held", "oldest_at", "oldest_id"
+    ) == sorted(expected)
 
 
 def test_admission_leaves_most_of_a_flood_unopened(spark, monkeypatch):
     written = []
-    monkeypatch.setattr(admission, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+
+    def noting(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(admission, "materialize", noting)
     flood = spark.range(200_000).selectExpr(
-        "'k' key", "id event_id", "pmod(xxhash64(id), 10000000) at", "true eligible", "3 slots", "1000000L span"
+        "'k' key",
+        "id event_id",
+        "pmod(xxhash64(id), 10000000) at",
+        "true eligible",
+        "3 slots",
+        "1000000L span",
     )
     assert admission.admit(flood, ["key"], block_rows=128).where("admitted").count() == 30
     opened = values(written[-1], "wanted")
@@ -114,24 +128,30 @@ def test_distances_take_the_least_of_the_nearest_starts(spark, finish_below):
     edges = [("movie", chance.randrange(80), chance.randrange(80)) for _ in range(200)]
     edges += [("tv", 1, 2), ("tv", 2, 1)]
     starts = [("movie", node) for node in (3, 1, 40, 41, 500)]
-    nearest = brute_force.nearest_starts([((space, a), (space, b)) for space, a, b in edges], starts)
+    nearest = brute_force.nearest_starts(
+        [((space, a), (space, b)) for space, a, b in edges], starts
+    )
     found = distances(
-        small_frame(spark, edges, EDGES), small_frame(spark, starts, "space STRING, node BIGINT"), finish_below
+        small_frame(spark, edges, EDGES),
+        small_frame(spark, starts, "space STRING, node BIGINT"),
+        finish_below,
     )
     expected = [(*node, hops, start[1]) for node, (hops, start) in nearest.items()]
     assert values(found, "space", "node", "hops", "start") == sorted(expected)
 
 
-def test_rank_limit_is_applied_before_the_shuffle(spark, capsys):
-    first_per_key(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], "id DESC").explain()
-    assert "Partial" in capsys.readouterr().out.split("Exchange")[1]
+def test_rank_limit_is_applied_before_the_shuffle(spark):
+    best = first_per_key(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], "id DESC")
+    assert "Partial" in plan_of(best).split("Exchange")[1]
 
 
 def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(9000).selectExpr("id", "CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 5 END key")
+    rows = session.range(9000).selectExpr(
+        "id", "CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 5 END key"
+    )
     table = session.range(5000).selectExpr("id AS key", "-id AS found")
     joined = salted_join(rows, table, ["key"], ["id"], hot_key_rows=100)
     assert values(joined, "id", "found") == values(rows.join(table, "key", "left"), "id", "found")
@@ -141,10 +161,19 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
 
 @pytest.mark.parametrize("max_inlined", [0, 10])
 def test_code_names_are_the_same_inlined_and_joined(spark, max_inlined):
-    entries = [("land", "BR", "Brasil"), ("land", "O'", 'a"\\'), ("land", "XX", None), ("other", "ZZ", "z")]
-    names = CodeNames(small_frame(spark, entries, "kind STRING, code STRING, name STRING"), max_inlined)
+    entries = [
+        ("land", "BR", "Brasil"),
+        ("land", "O'", 'a"\\'),
+        ("land", "XX", None),
+        ("other", "ZZ", "z"),
+    ]
+    names = CodeNames(
+        small_frame(spark, entries, "kind STRING, code STRING, name STRING"), max_inlined
+    )
     lists = [(1, ["ZZ", "BR", None, "O'", "XX", "BR"]), (2, []), (3, None)]
-    resolved = names.resolve(small_frame(spark, lists, "id INT, codes ARRAY<STRING>"), found=("land", "codes"))
+    resolved = names.resolve(
+        small_frame(spark, lists, "id INT, codes ARRAY<STRING>"), found=("land", "codes")
+    )
     expected = [(1, [None, "Brasil", None, 'a"\\', None, "Brasil"]), (2, None), (3, None)]
     assert values(resolved, "id", "found") == expected
 
@@ -156,7 +185,9 @@ def test_draws_are_uniform_ordered_and_repeatable(spark):
     assert all(first < second for first, second in pairs)
     assert len(set(pairs)) == 15
     assert all(140 < pairs.count(pair) < 260 for pair in set(pairs))
-    assert drawn == values(draw_ranks(pools.repartition(5), ["id"], "2", 1), "id", "position", "pool_rank")
+    assert drawn == values(
+        draw_ranks(pools.repartition(5), ["id"], "2", 1), "id", "position", "pool_rank"
+    )
     assert drawn != values(draw_ranks(pools, ["id"], "2", seed=2), "id", "position", "pool_rank")
 
 

@@ -1,3 +1,5 @@
+"""Every rule form, and what the quality job stores and reports."""
+
 import json
 from datetime import datetime
 
@@ -10,8 +12,8 @@ from marquee.sources.schemas import DETAILS, LISTING, QUALITY_RESULTS
 from marquee.sources.scratch import small_frame
 from tests.support import database, fetch, records, values
 
-ROWS = [(1, "a", [1]), (1, "a", None), (1, None, []), (1, None, []), (-2, "7", []), (None, None, [])]
-ROWS += [(None, None, [])]
+ROWS = [(1, "a", [1]), (1, "a", None), (1, None, []), (1, None, []), (-2, "7", [])]
+ROWS += [(None, None, [])] * 2
 
 
 def outcomes(spark, rules, rows=ROWS, **options) -> dict:
@@ -32,7 +34,14 @@ def test_every_rule_form(spark):
         "RowCount > 6": ("Passed", 0),
         "RowCount > 7": ("Failed", 0),
     }
-    faulty = ['IsFresh "n"', 'IsComplete "N"', 'ColumnValues "items" >= 0', 'Uniqueness "n" = 0.5', "", None]
+    faulty = [
+        'IsFresh "n"',
+        'IsComplete "N"',
+        'ColumnValues "items" >= 0',
+        'Uniqueness "n" = 0.5',
+        "",
+        None,
+    ]
     expected |= dict.fromkeys(faulty, ("Error", None))
     assert outcomes(spark, expected) == expected
 
@@ -48,22 +57,40 @@ def test_empty_table_fails_only_its_row_count(spark):
 
 
 def test_job_replaces_results_per_year_and_raises_notices(scenario):
-    scenario.store(DETAILS, {"id": 1, "runtime": -1}, {"id": 2, "year": "2024"}, {"id": 3, "media_type": "tv"})
+    scenario.store(
+        DETAILS, {"id": 1, "runtime": -1}, {"id": 2, "year": "2024"}, {"id": 3, "media_type": "tv"}
+    )
     run = scenario.run(environment="dev")
     checks.check_table(run, "tb_catalog_details_movie_dev", years=[2025, 1999])
-    assert set(values(run.warehouse.read(QUALITY_RESULTS), "source_table", "year")) == {("details_movie", "2025")}
+    assert set(values(run.warehouse.read(QUALITY_RESULTS), "source_table", "year")) == {
+        ("details_movie", "2025")
+    }
     (notice,) = records(run.warehouse.read_json(checks.NOTICES))
     assert notice["subject"] == "[DEV] DQ Métrica Falha"
     assert notice["failed_rules"] == ['[Validade] ColumnValues "runtime" >= 0']
-    mentioned = ["dev", "details_movie", "2025", "15/03/2026 08:00:00", '"runtime" >= 0', "1 of 1 rows"]
+    mentioned = [
+        "dev",
+        "details_movie",
+        "2025",
+        "15/03/2026 08:00:00",
+        '"runtime" >= 0',
+        "1 of 1 rows",
+    ]
     assert all(part in notice["message"] for part in mentioned)
 
     checks.check_table(run, "details_movie")
     stored = run.warehouse.read(QUALITY_RESULTS)
     assert values(stored, "year") == ["2024"] * 4 + ["2025"] * 4
     (failed,) = records(stored.where("outcome = 'Failed'"))
-    assert (failed["datetime_process"], failed["source_database"]) == (datetime(2026, 3, 15, 8), "catalog")
-    assert json.loads(failed["evaluated_metrics"]) == {"row_count": 1, "violations": 1, "compliance": 0}
+    assert (failed["datetime_process"], failed["source_database"]) == (
+        datetime(2026, 3, 15, 8),
+        "catalog",
+    )
+    assert json.loads(failed["evaluated_metrics"]) == {
+        "row_count": 1,
+        "violations": 1,
+        "compliance": 0,
+    }
 
 
 def test_unknown_table_is_an_error(scenario):
@@ -73,8 +100,13 @@ def test_unknown_table_is_an_error(scenario):
 
 def test_rule_file_reports_faulty_rules_beside_the_others(spark, scenario):
     scenario.store(LISTING, {"id": 1}, {"id": 1, "year": "2024"})
-    rules = {"discover_titles": ['IsUnique "id"', 'IsUnique "id"', "IsUnique id"], "shelf": ["RowCount > 0"]}
-    scenario.job_file("quality/rules.json", rules | {"watch_offers": None, "title_details": ["Odd"]})
+    rules = {
+        "discover_titles": ['IsUnique "id"', 'IsUnique "id"', "IsUnique id"],
+        "shelf": ["RowCount > 0"],
+    }
+    scenario.job_file(
+        "quality/rules.json", rules | {"watch_offers": None, "title_details": ["Odd"]}
+    )
     assert values(queries.quality_rule_file(spark, scenario.folder)) == [
         ("discover_titles", 'IsUnique "id"', "Unicidade", "Failed", 2),
         ("discover_titles", "IsUnique id", "Unicidade", "Error", None),
@@ -102,4 +134,6 @@ def test_failure_report_lists_each_partitions_failed_rules(spark, rough_dir):
         FROM ({statement("yearly_rule_results")}) WHERE outcome = 'Failed' GROUP BY ALL"""
     )
     report = queries.quality_failure_report(spark, rough_dir)
-    assert values(report, "source_table", "year", "failed_count", "failed_rules") == sorted(expected.fetchall())
+    assert values(report, "source_table", "year", "failed_count", "failed_rules") == sorted(
+        expected.fetchall()
+    )

@@ -1,3 +1,5 @@
+"""The scheduled runs from end to end, through the library and through the command line."""
+
 import json
 
 import pytest
@@ -11,7 +13,9 @@ from marquee.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, database, fetch, records, values
 
 
-def test_stopped_weekly_run_publishes_nothing_and_a_restart_completes_it(spark, rough_dir, monkeypatch):
+def test_stopped_weekly_run_publishes_nothing_and_a_restart_completes_it(
+    spark, rough_dir, monkeypatch
+):
     def lose_connection(*_):
         raise ConnectionError
 
@@ -26,11 +30,17 @@ def test_stopped_weekly_run_publishes_nothing_and_a_restart_completes_it(spark,
     expected = fetch(database(rough_dir), statement("weekly_catalog"))
     assert_same_rows(records(restarted.warehouse.read(CATALOG)), expected)
     checked = set(values(restarted.warehouse.read(QUALITY_RESULTS), "source_table"))
-    yearly = {f"{table}_{media}" for table in ("discover", "details", "watch_providers") for media in ("movie", "tv")}
+    yearly = {
+        f"{table}_{media}"
+        for table in ("discover", "details", "watch_providers")
+        for media in ("movie", "tv")
+    }
     assert checked == yearly | {"now_playing", "discover_unified"}
 
 
-@pytest.mark.parametrize(("mode", "years"), [("daily", None), ("year_range", None), ("next_year", [2020])])
+@pytest.mark.parametrize(
+    ("mode", "years"), [("daily", None), ("year_range", None), ("next_year", [2020])]
+)
 def test_mode_and_years_must_fit(scenario, mode, years):
     with pytest.raises(ValueError, match="mode"):
         schedule.run_weekly(scenario.run(), mode, years)
@@ -40,7 +50,14 @@ def test_command_line_from_next_years_pages_to_a_search(scenario, capsys):
     scenario.store(LISTING, {"id": 1, "title": "Old", "popularity": 1.0})
     scenario.list_page(2, year="2026")
     scenario.list_page(3, year="2027")
-    common = ["--inputs", scenario.folder, "--warehouse", str(scenario.warehouse_path), "--run-date", "2026-03-15"]
+    common = [
+        "--inputs",
+        scenario.folder,
+        "--warehouse",
+        str(scenario.warehouse_path),
+        "--run-date",
+        "2026-03-15",
+    ]
     assert main([*common, "weekly", "--mode", "next_year"]) == 0
     assert main([*common, "search", "media_type = 'movie'"]) == 0
     cards = [json.loads(line) for line in capsys.readouterr().out.splitlines()]

@@ -1,3 +1,5 @@
+"""Screening filters, pooling and drawing titles, and reading and writing reasons."""
+
 import json
 from collections import defaultdict
 
@@ -34,7 +36,9 @@ def expected_pools(rough_dir) -> dict[str, list[dict]]:
     connection = database(rough_dir)
     connection.execute(f"CREATE TABLE served AS {statement('unified_catalog')}")
     found = {}
-    for row in fetch(connection, f"SELECT DISTINCT filter_text FROM ({statement('validate_filters')})"):
+    for row in fetch(
+        connection, f"SELECT DISTINCT filter_text FROM ({statement('validate_filters')})"
+    ):
         if text := row["filter_text"]:
             order = "ORDER BY popularity DESC NULLS LAST, media_type, id"
             try:
@@ -46,7 +50,9 @@ def expected_pools(rough_dir) -> dict[str, list[dict]]:
 
 def log_searches(scenario, column: str, texts: list, **fields) -> None:
     request = {"client_ip": "local", "kind": "search", "ts": NOON, **fields}
-    scenario.add(APP_REQUESTS, [request | {"request_id": id, column: text} for id, text in enumerate(texts)])
+    scenario.add(
+        APP_REQUESTS, [request | {"request_id": id, column: text} for id, text in enumerate(texts)]
+    )
 
 
 def test_verdicts(spark, scenario):
@@ -65,9 +71,13 @@ def test_verdicts(spark, scenario):
 
 def test_highlighted_terms(spark, scenario):
     text = """LOWER (genre_names)like'%% Ação %' OR lower(genre_names) NOT  LIKE '%drama%'
-        OR lower(genre_names) LIKE '%' OR lower(genre_names) LIKE 'a%b' OR lower(genre_names) LIKE 'AÇÃO'"""
+        OR lower(genre_names) LIKE '%' OR lower(genre_names) LIKE 'a%b'
+        OR lower(genre_names) LIKE 'AÇÃO'"""
     log_searches(scenario, "where_clause", [text, None])
-    assert values(queries.highlighted_terms(spark, scenario.folder)) == [(0, ["ação", "a%b"], []), (1, [], [])]
+    assert values(queries.highlighted_terms(spark, scenario.folder)) == [
+        (0, ["ação", "a%b"], []),
+        (1, [], []),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -97,6 +107,7 @@ def test_filters_follow_standard_sql(catalog, text, ids):
         "\"reflect\"('java.lang.System', 'getenv', 'HOME') != ''",
         "/* ' */ reflect('java.lang.System', 'getenv', 'HOME') != '' /* ' */",
         "id IN (FROM range(3))",
+        "_lower_title = 'a'",
         "id < ${spark.sql.shuffle.partitions}",
     ],
 )
@@ -113,13 +124,19 @@ def test_a_filter_that_fails_on_a_value_stops_no_other(spark, catalog):
     texts = ["id > 1", "title > 5", "id = 1", "mood", "id < 0"]
     filters = small_frame(spark, [(text,) for text in texts], "filter_text STRING")
     found = pools.candidate_pools(catalog, filters, filters_per_pass=3)
-    assert values(found.titles, "filter_text", "id") == [("id = 1", 1), ("id > 1", 2), ("id > 1", 3)]
+    assert values(found.titles, "filter_text", "id") == [
+        ("id = 1", 1),
+        ("id > 1", 2),
+        ("id > 1", 3),
+    ]
     assert values(found.invalid, "filter_text") == ["mood", "title > 5"]
 
 
 def test_one_search_gives_cards_with_the_asked_genre_first(catalog):
     cards = recommend.recommend(catalog, "lower(genre_names) LIKE '%terror%'", DEFAULT_RUN_DATE)
-    assert values(cards, "genre_badges.name", "genre_badges.highlighted") == [(["Terror", "Drama"], [True, False])]
+    assert values(cards, "genre_badges.name", "genre_badges.highlighted") == [
+        (["Terror", "Drama"], [True, False])
+    ]
 
 
 def test_logged_filters_equal_running_each_alone(spark, rough_dir, expected_pools):
@@ -148,7 +165,8 @@ def test_payloads_give_back_the_catalogue_values(spark, rough_dir, expected_pool
     members = """title overview genre_names year vote_average director actor_names
         streaming_providers certification keywords_pt""".split()
     expected = {
-        (text, position): {"id": position} | {name: "" if title[name] is None else title[name] for name in members}
+        (text, position): {"id": position}
+        | {name: "" if title[name] is None else title[name] for name in members}
         for text, matches in expected_pools.items()
         for position, title in enumerate(matches[:15])
     }
@@ -162,27 +180,37 @@ def test_untidy_replies(spark, scenario, sample_dir):
         '\n```json\n[{"id": "03", "reason": "a ``` b"}]\n``` done',
         '```[{"id": 1}]```',
         '```\n{"titles": [{"id": 1, "reason": 5}]}',
-        '[{"id": 1, "reason": "x"}, {"id": "1", "reason": "y"}, 7, null, "{\\"id\\": 2}", [{"id": 2}]]',
-        '[{"id": 1.0}, {"id": true}, {"id": -1}, {"id": 15}, {"id": " 2"}, {"id": 14, "reason": ["x"]}]',
+        '[{"id": 1, "reason": "x"}, {"id": "1", "reason": "y"},'
+        ' 7, null, "{\\"id\\": 2}", [{"id": 2}]]',
+        '[{"id": 1.0}, {"id": true}, {"id": -1}, {"id": 15},'
+        ' {"id": " 2"}, {"id": 14, "reason": ["x"]}]',
         '[{"id": 1}] trailing',
         '{"titles": {"id": 1}}',
         '{"titles": "[{\\"id\\": 1}]"}',
         "[{'id': 1}]",
         None,
     ]
-    replies += [row["reply"] for row in fetch(database(sample_dir), "SELECT reply FROM app_requests")]
+    replies += [
+        row["reply"] for row in fetch(database(sample_dir), "SELECT reply FROM app_requests")
+    ]
     log_searches(scenario, "reply", replies)
     expected = [
-        (id, *given) for id, reply in enumerate(replies) for given in brute_force.reply_reasons(reply).items()
+        (id, *given)
+        for id, reply in enumerate(replies)
+        for given in brute_force.reply_reasons(reply).items()
     ]
     assert values(queries.parse_reason_replies(spark, scenario.folder)) == sorted(expected)
 
 
 def test_recommendations_are_ordered_draws_from_each_pool(spark, rough_dir, expected_pools):
     drawn = defaultdict(list)
-    for row in sorted(records(queries.recommend_titles(spark, rough_dir)), key=lambda row: row["position"]):
+    for row in sorted(
+        records(queries.recommend_titles(spark, rough_dir)), key=lambda row: row["position"]
+    ):
         drawn[row["request_id"]].append(row)
-    for request in fetch(database(rough_dir), "SELECT DISTINCT * FROM app_requests WHERE kind = 'search'"):
+    for request in fetch(
+        database(rough_dir), "SELECT DISTINCT * FROM app_requests WHERE kind = 'search'"
+    ):
         limit = 15 if request["max_results"] is None else max(1, min(request["max_results"], 15))
         pool = expected_pools.get((request["where_clause"] or "").strip(), [])[: min(3 * limit, 30)]
         reasons = brute_force.reply_reasons(request["reply"])
@@ -192,7 +220,11 @@ def test_recommendations_are_ordered_draws_from_each_pool(spark, rough_dir, expe
         assert [row["position"] for row in rows] == list(range(min(limit, len(pool))))
         for row in rows:
             title = pool[row["pool_rank"] - 1]
-            assert (row["pool_size"], row["id"], row["title"]) == (len(pool), title["id"], title["title"])
+            assert (row["pool_size"], row["id"], row["title"]) == (
+                len(pool),
+                title["id"],
+                title["title"],
+            )
             assert row["reason"] == reasons.get(row["position"], "")
     assert not drawn
 
@@ -218,7 +250,9 @@ def test_sampled_pools(spark, data_root):
     for media_type, year, pool in ranked.fetchall():
         ranks = sorted({rank for _, _, rank, _ in drawn[media_type, year]})
         assert len(ranks) == min(15, len(pool))
-        expected = [(position, len(pool), rank, pool[rank - 1]) for position, rank in enumerate(ranks)]
+        expected = [
+            (position, len(pool), rank, pool[rank - 1]) for position, rank in enumerate(ranks)
+        ]
         assert drawn[media_type, year] == expected
         full_pool_ranks += ranks if len(pool) == 30 else []
     assert abs(sum(full_pool_ranks) / len(full_pool_ranks) - 15.5) < 1.5
@@ -244,14 +278,20 @@ def test_model_written_filters_are_screened(spark, scenario):
     model = PerText(lambda prompt: prompt.split("Wish: ")[1])
     log_searches(scenario, "preference", [" ID > 1", "id > 1", "drop it", " "])
     written = queries.filters_from_preferences(spark, scenario.folder, model)
-    assert values(written, "verdict", "filter_text") == [("accepted", "id > 1")] * 2 + [("keyword", None)]
+    assert values(written, "verdict", "filter_text") == [("accepted", "id > 1")] * 2 + [
+        ("keyword", None)
+    ]
 
 
 def test_learned_filters_agree_with_the_logged_ones_on_held_out_searches(spark, data_root):
     requests = Inputs(spark, str(data_root / "sf0.1")).read(APP_REQUESTS)
     writer = wishes.learned_filter_writer(requests.where("request_id % 5 != 0"))
-    held_out = screened(searches(requests.where("request_id % 5 = 0"), "preference", "where_clause"))
-    written = writer(held_out.where("filter_text IS NOT NULL AND preference != ''"), {"ours": "preference"})
+    held_out = screened(
+        searches(requests.where("request_id % 5 = 0"), "preference", "where_clause")
+    )
+    written = writer(
+        held_out.where("filter_text IS NOT NULL AND preference != ''"), {"ours": "preference"}
+    )
     pairs = [
         [{part for part in parts if not part.startswith("vote_average")} for parts in pair]
         for pair in values(written, wishes.conjuncts("ours"), wishes.conjuncts("filter_text"))
@@ -273,4 +313,6 @@ def test_genre_is_learned_from_wishes(spark, data_root, scale, accuracy):
         FROM ({statement("highlighted_terms")}) JOIN app_requests USING (request_id)
         WHERE label NOT NULL AND regexp_matches(preference, '\pL')""",
     )
-    assert_same_rows([{"request_id": row["request_id"], "label": row["label"]} for row in rows], expected)
+    assert_same_rows(
+        [{"request_id": row["request_id"], "label": row["label"]} for row in rows], expected
+    )

@@ -23,11 +23,14 @@ STATED = {
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries, started together: each mostly waits on small Spark jobs."""
-    selected = dict.fromkeys(
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
-    )
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str) -> list[dict]:
+        return records(STATED[name](spark, data_dir))
+
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(lambda query: records(query(spark, data_dir)), STATED[name]) for name in selected}
+    yield {name: pool.submit(run, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 

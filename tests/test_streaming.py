@@ -1,6 +1,7 @@
 """Each stream ends in the same table however its rows are split, ordered and interrupted."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from marquee.plans.statements import statement
 from marquee.sources import schemas
+from marquee.sources.scratch import scratch_folder
 from marquee.sources.tables import Table
 from marquee.streaming import counters, queries, requests, responses
 from tests import brute_force
@@ -88,7 +90,9 @@ def test_shuffled_batches_with_a_crash_after_a_write(scenario, rough_dir, monkey
         raise ConnectionError
 
     scenario.add(source, rows.take(order[1::2]))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ConnectionError"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="ConnectionError"
+    ):
         patch.setattr(Table, "replace_partitions", write_and_crash)
         catch_up(scenario, follow, source)
 
@@ -120,3 +124,11 @@ def test_late_response_does_not_revive_deleted_offers(scenario):
     scenario.offer(1, 11, minute=4)
     warehouse = catch_up(scenario, responses.follow_offers, schemas.OFFER_RESPONSES)
     assert values(responses.live_offers(warehouse), "id") == [2]
+
+
+def test_a_stream_leaves_no_intermediate_rows_behind(spark, scenario):
+    scenario.offer(1, 10)
+    before = files_under(Path(scratch_folder(spark)))
+    warehouse = catch_up(scenario, responses.follow_offers, schemas.OFFER_RESPONSES)
+    assert files_under(Path(scratch_folder(spark))) == before
+    assert values(responses.live_offers(warehouse), "provider_id") == [10]

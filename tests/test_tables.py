@@ -1,12 +1,18 @@
+"""Tables survive a stop at any point of a write, and scratch rows stay in the shared folder."""
+
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from marquee.operators.execution import together
+from marquee.session import default_settings
 from marquee.sources.files import Files
 from marquee.sources.partitions import within
-from marquee.sources.schemas import PARTITION, declare
-from marquee.sources.scratch import materialize, shared_folder
+from marquee.sources.schemas import LISTING, PARTITION, declare
+from marquee.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from marquee.sources.tables import Table
-from tests.support import files_under, frame, values
+from tests.support import files_under, frame, plan_of, values
 
 SPEC = declare("things", "media_type, year, id BIGINT, note", PARTITION)
 FLAT = declare("flat", "media_type, year, id BIGINT, note")
@@ -15,7 +21,9 @@ FLAT = declare("flat", "media_type, year, id BIGINT, note")
 @pytest.fixture
 def rows(spark):
     def rows(*pairs):
-        return frame(spark, SPEC, [{"media_type": "tv", "year": year, "id": id} for year, id in pairs])
+        return frame(
+            spark, SPEC, [{"media_type": "tv", "year": year, "id": id} for year, id in pairs]
+        )
 
     return rows
 
@@ -41,11 +49,11 @@ def test_only_touched_partitions_are_replaced(open_table, rows, tmp_path):
     assert not files_under(tmp_path / "_drafts")
 
 
-def test_partition_predicate_reaches_the_scan(open_table, rows, capsys):
+def test_partition_predicate_reaches_the_scan(open_table, rows):
     table = open_table()
     table.overwrite(rows(("2024", 1), ("2025", 2)))
-    table.read().where(within([("tv", "2025")])).explain("formatted")
-    assert "2025" in capsys.readouterr().out.split("PartitionFilters:")[1].splitlines()[0]
+    plan = plan_of(table.read().where(within([("tv", "2025")])))
+    assert "2025" in plan.split("PartitionFilters:")[1].splitlines()[0]
 
 
 @pytest.mark.parametrize("spec", [SPEC, FLAT], ids=["partitioned", "flat"])
@@ -66,6 +74,12 @@ def test_snapshot_serves_unwritten_partitions_only(open_table, rows):
     assert values(table.read(), "id") == [1]
 
 
+def test_overwrite_hides_the_whole_snapshot(open_table, rows):
+    table = open_table(snapshot=lambda: rows(("2024", 1), ("2025", 2)))
+    table.overwrite(rows(("2025", 3)))
+    assert values(table.read(), "id") == [3]
+
+
 def test_failure_while_computing_leaves_the_table_as_it_was(open_table, rows):
     table = open_table()
     table.overwrite(rows(("2025", 1)))
@@ -118,3 +132,29 @@ def test_state_starts_from_the_inputs_and_keeps_the_last_value(scenario):
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_removes_its_own_intermediate_rows_and_no_others(spark):
+    outside = materialize(spark.range(1))
+    with pytest.raises(ConnectionError), scratch_scope(spark):
+        folder = Path(scratch_folder(spark))
+        together(spark, lambda: materialize(spark.range(1)))
+        assert files_under(folder)
+        raise ConnectionError
+    assert not folder.exists()
+    assert values(outside, "id") == [0]
+
+
+def test_default_settings_yield_to_the_session_and_do_not_outlast_their_block(spark):
+    own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(own)
+    with default_settings(spark, {own: "77", unset: "77"}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == (before, "77")
+    assert (spark.conf.get(own), spark.conf.get(unset, None)) == (before, None)
+
+
+def test_tables_can_be_queried_by_name(spark, scenario):
+    scenario.store(LISTING, {"id": 1}, {"id": 2, "media_type": "tv"})
+    views = scenario.run().warehouse.register_views("dev")
+    assert "tb_catalog_data_quality_dev" in views
+    assert values(spark.sql("SELECT * FROM tb_catalog_discover_tv_dev"), "id") == [2]

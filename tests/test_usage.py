@@ -1,3 +1,5 @@
+"""Rate limits and the filter cache against a sequential replay, and at their exact boundaries."""
+
 import hashlib
 from datetime import timedelta
 
@@ -23,12 +25,16 @@ def test_decisions_equal_a_sequential_replay(spark, data_dir):
 
 
 def test_cache_hits_equal_a_sequential_replay(spark, data_dir):
-    searches = fetch(database(data_dir), "FROM app_requests WHERE kind = 'search' AND preference NOT NULL")
+    searches = fetch(
+        database(data_dir), "FROM app_requests WHERE kind = 'search' AND preference NOT NULL"
+    )
     entries, expected = {}, []
     for search in brute_force.in_time_order(searches):
         key = hashlib.md5(search["preference"][:150].strip().lower().encode()).hexdigest()
         hit = key in entries and search["ts"] - entries[key]["ts"] <= timedelta(hours=1)
-        expected.append((search["request_id"], key, hit, entries[key]["request_id"] if hit else None))
+        expected.append(
+            (search["request_id"], key, hit, entries[key]["request_id"] if hit else None)
+        )
         if not hit and search["where_clause"] is not None:
             entries[key] = search
     assert values(queries.preference_cache_hits(spark, data_dir)) == sorted(expected)
@@ -37,7 +43,11 @@ def test_cache_hits_equal_a_sequential_replay(spark, data_dir):
 
 def test_a_request_expires_exactly_one_window_later(spark):
     requests = log_of(spark, "reset_code", 0, 59.999999, 60)
-    assert values(limits.decisions(requests), "request_id", "wait_seconds") == [(0, 0), (1, 1), (2, 0)]
+    assert values(limits.decisions(requests), "request_id", "wait_seconds") == [
+        (0, 0),
+        (1, 1),
+        (2, 0),
+    ]
     counted = values(limits.window_counts(requests), "request_id", "recent", "expires_in")
     assert counted == [(0, 0, 0), (1, 1, 1), (2, 1, 60)]
 
