@@ -1,7 +1,9 @@
 """Text services, such as detectors and translators, and the ways of combining them."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marquee.functions.sql import derived
+from marquee.functions.sql import columns, derived, literal
 from marquee.operators.budget import budget_ledger
 from marquee.sources.scratch import materialize
 
@@ -17,6 +19,13 @@ log = logging.getLogger(__name__)
 
 # Characters that a paid fallback service may be sent in one run.
 FALLBACK_BUDGET = 6000
+TEXTS_PER_CALL = 32
+PASSAGE_CHARS = 1000
+
+# Where a passage may end, best first: with the text, with a sentence, with a word, anywhere.
+_PASSAGE_ENDS = (r"\z", r"(?<=[.!?])(?=\s)", r"(?=\s)", "")
+
+Model = Callable[[Sequence[str]], Iterable[str | None]]
 
 
 class TextService(Protocol):
@@ -26,25 +35,26 @@ class TextService(Protocol):
         """Add, for each ``column: SQL text``, the answer; null for a null text or a failure."""
 
 
-class PerText:
-    """A service made of a Python function from text to answer, such as a remote client.
+class PerBatch:
+    """A service made of a model that answers several texts in one call.
 
-    It runs inside tasks on Arrow batches and needs no shuffle. The function never sees a null or
-    empty text, sees a text that repeats within a batch once, and an exception costs only that
-    text's answer.
+    ``load`` runs inside each task that has a text to answer, and returns the function from texts to
+    their answers, so a model's weights are read where they are used. No shuffle is needed. The
+    model never sees a null or empty text, and sees a text that repeats within an Arrow batch once.
+    If a call fails, its texts are asked again one by one, so that a bad text costs only its answer.
     """
 
-    def __init__(self, function: Callable[[str], str | None]):
-        def answer(text: str) -> str | None:
-            try:
-                return function(text)
-            except Exception:
-                log.warning("a text service failed on one text", exc_info=True)
-                return None
+    def __init__(self, load: Callable[[], Model], texts_per_call: int = TEXTS_PER_CALL):
+        loaded: list[Model] = []
 
         def answer_batch(batch: pa.Array) -> pa.Array:
-            texts = batch.to_pylist()
-            answers = {text: answer(text) for text in set(texts) if text}
+            texts, answers = batch.to_pylist(), {}
+            # Texts of similar length share a call, because a model pads them to the longest.
+            distinct = sorted(filter(None, set(texts)), key=len)
+            if distinct and not loaded:
+                loaded.append(load())
+            for some_texts in batched(distinct, texts_per_call):
+                answers |= _ask(loaded[0], some_texts)
             return pa.array(map(answers.get, texts), pa.string())
 
         # Declared nondeterministic, so that Spark never repeats a call that may cost money.
@@ -54,6 +64,23 @@ class PerText:
         return rows.withColumns({name: self._answer(F.expr(text)) for name, text in texts.items()})
 
 
+def _ask(model: Model, texts: Sequence[str]) -> dict[str, str | None]:
+    try:
+        return dict(zip(texts, model(texts), strict=True))
+    except Exception:
+        if len(texts) == 1:
+            log.warning("a text service failed on one text", exc_info=True)
+            return {}
+    return {text: _ask(model, [text]).get(text) for text in texts}
+
+
+class PerText(PerBatch):
+    """A service made of a Python function from one text to its answer, such as a remote client."""
+
+    def __init__(self, function: Callable[[str], str | None]):
+        super().__init__(lambda: partial(map, function), texts_per_call=1)
+
+
 class PerDistinctText:
     """A service made of a Spark job that sees each distinct text once.
 
@@ -79,6 +106,32 @@ def _digest(text: str) -> str:
     return f"unhex(sha2({text}, 256))"
 
 
+class InPassages(PerDistinctText):
+    """A translator that takes at most ``max_chars`` at a time, applied to texts of any length.
+
+    A longer text is cut after a sentence, or failing that after a word, and put together again from
+    its translated passages. If one of them fails, the text has failed.
+    """
+
+    def __init__(self, translator: TextService, max_chars: int = PASSAGE_CHARS):
+        super().__init__(self._translate)
+        self._translator = translator
+        fitting = f".{{1,{max_chars}}}"
+        passage = "|".join(fitting + end for end in _PASSAGE_ENDS)
+        self._passage_and_gap = rf"(?s)({passage})(\s*)"
+
+    def _translate(self, texts: DataFrame) -> DataFrame:
+        pattern = literal(self._passage_and_gap)
+        parts = ", ".join(f"regexp_extract_all(text, {pattern}, {group})" for group in (1, 2))
+        cut = f"zip_with({parts}, (passage, gap) -> struct(passage, gap))"
+        passages = texts.selectExpr("digest", f"posexplode({cut}) AS (place, part)")
+        placed = "collect_list(struct(place, concat(translation, part.gap) AS piece))"
+        joined = f"array_join(sort_array({placed}).piece, '')"
+        whole = f"if(count(translation) = count(*), {joined}, NULL)"
+        translated = self._translator(passages, {"translation": "part.passage"})
+        return translated.groupBy("digest").agg(*columns(answer=whole))
+
+
 class Budgeted(PerDistinctText):
     """A paid service that is sent at most ``max_chars`` characters over all its uses.
 

@@ -14,6 +14,8 @@ HOT_KEY_ROWS = 10_000
 MAX_INLINED_NAMES = 5000
 
 _PROBE_ONE_IN = 64
+# Salts are hashed to tasks, so a handful of them could still meet in one.
+_MIN_SALTS = 64
 
 # Spark searches a map from its start, so inlined names are divided among many short maps.
 _BUCKETS = 64
@@ -35,7 +37,7 @@ def salted_join(
     estimate decides where a row is joined, never whether. At most ``MAX_HOT_KEYS`` keys are
     broadcast as hot, so any other key holds no more than about a thousandth of the rows.
     """
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
     probed = rows.where(f"xxhash64({', '.join(spread_by)}) BETWEEN 0 AND {2**64 // _PROBE_ONE_IN}")
     counts = probed.groupBy(*keys).count().where(f"count * {_PROBE_ONE_IN} >= {hot_key_rows}")
     hottest = counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)

@@ -98,9 +98,9 @@ def with_theater_status(titles: DataFrame, now_playing: DataFrame) -> DataFrame:
     """Flag the films now in cinemas, with the screening dates that end last."""
     showing = (
         now_playing.where("id IS NOT NULL")
-        .selectExpr("'movie' AS media_type", "*")
-        .groupBy(*BY_TITLE)
+        .groupBy("id")
         .agg(*columns(screening="max(struct(theater_end_date, theater_start_date))"))
+        .selectExpr("*", "'movie' AS media_type")
     )
     status = derived(
         in_theaters="screening IS NOT NULL",

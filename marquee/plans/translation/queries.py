@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.functions.sql import derived, named, record
 from marquee.functions.text import empty_to_null, has_letter, has_text
 from marquee.language import resolution
-from marquee.language.lexicon import Lexicon
 from marquee.language.resolution import DETAIL_TEXTS
 from marquee.language.services import (
     FALLBACK_BUDGET,
     Fallback,
+    InPassages,
     TextService,
     translator_with_fallback,
 )
@@ -22,10 +22,8 @@ from marquee.plans.details import sections
 from marquee.plans.details.flatten import fetched_details
 from marquee.plans.run import Run
 from marquee.plans.translation.fields import per_field, translation_state
-from marquee.plans.translation.word_model import learn_word_translations
 from marquee.sources.inputs import Inputs
 from marquee.sources.schemas import BY_TITLE, DETAIL_RESPONSES, DETAILS, LISTING, PARTITION, TITLE
-from marquee.sources.scratch import materialize
 
 
 def detect_missing_languages(
@@ -163,12 +161,12 @@ def translate_with_model(
 ) -> DataFrame:
     """Translate the pending texts with the caller's translation model or service.
 
-    Without one, a word model is learned from the stored translations. It keeps the source's word
-    order, so its Portuguese is rough; ``translated_by`` tells the two apart.
+    The model gets each distinct text once, in passages that it can take. Without a model, the
+    lexicon stands in, word by word and far from fluent; ``translated_by`` tells the two apart.
     """
-    details = Inputs(spark, data_dir).read(DETAILS)
-    translator = model or Lexicon(materialize(learn_word_translations(details))).translator()
-    translated_by = "'model'" if model else "'learned_words'"
+    run = Run.isolated(spark, data_dir, translator=model)
+    translator, details = InPassages(run.translator), run.inputs.read(DETAILS)
+    translated_by = "'model'" if model else "'lexicon'"
     return translator(_pending_texts(details), {"answer": "source"}).selectExpr(
         "row_id",
         "field",

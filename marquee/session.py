@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A writing task gets only a few partitions; with a file open for each, it need not sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a Python call site for every column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run generates several hundred classes, and its stages share many of them.
@@ -36,7 +38,10 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, for the length of the block only."""
+    """Fill in the settings that the session leaves unset, for the length of the block only.
+
+    Other threads see them come and go, so use this only for settings that are read in one place.
+    """
     added = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in added:

@@ -8,7 +8,13 @@ import pytest
 from marquee.language import resolution
 from marquee.language.lexicon import Lexicon
 from marquee.language.resolution import OVERVIEW
-from marquee.language.services import PerText, detector_with_fallback, translator_with_fallback
+from marquee.language.services import (
+    InPassages,
+    PerBatch,
+    PerText,
+    detector_with_fallback,
+    translator_with_fallback,
+)
 from marquee.operators.classifier import TextClassifier
 from marquee.plans.statements import statement
 from marquee.plans.translation import queries
@@ -180,24 +186,41 @@ def test_budgeted_translation_differs_only_in_what_it_could_not_afford(spark, sa
     assert 0 < sum(map(len, paid_for)) <= 300
 
 
-def test_learned_words_agree_with_the_lexicon_on_texts_they_were_not_learned_from(spark, data_root):
-    folder = str(data_root / "sf0.1")
-    by_lexicon = fetch(
-        database(folder), f"FROM ({statement('translate_texts')}) WHERE service = 'primary'"
+def test_without_a_model_every_pending_text_gets_the_lexicons_translation(spark, rough_dir):
+    expected = database(rough_dir).sql(
+        f"""SELECT row_id, field,
+            if(service = 'primary', translated.text_pt, source),
+            if(service = 'primary', 'lexicon', 'none')
+        FROM ({statement("translate_texts")}) translated
+        JOIN ({statement("stored_text_states")}) USING (row_id, field)
+        WHERE target_language IS DISTINCT FROM 'pt'"""
     )
-    learned = queries.translate_with_model(spark, folder)
-    texts = {
-        (row_id, field): text
-        for row_id, field, text in values(learned, "row_id", "field", "text_pt")
+    translated = queries.translate_with_model(spark, rough_dir).drop("source_text")
+    assert values(translated) == sorted(expected.fetchall())
+
+
+def test_a_long_text_is_translated_whole_in_passages(ask):
+    bracket = PerText(lambda passage: None if "?" in passage else f"[{passage}]")
+    translations = {
+        "Short. Text.": "[Short. Text.]",
+        "One. Two and three\nfour.": "[One.] [Two and] [three\nfour.]",
+        "🍿" * 13: f"[{'🍿' * 12}][🍿]",
+        "This part. But this?": None,
     }
-    agreement = [
-        ours == theirs
-        for row in by_lexicon
-        for ours, theirs in zip(
-            texts.get((row["row_id"], row["field"]), "").split(), row["text_pt"].split()
-        )
-    ]
-    assert sum(agreement) / len(agreement) > 0.85
+    assert ask(InPassages(bracket, max_chars=12), translations) == translations
+
+
+def test_a_batch_model_is_asked_again_text_by_text_after_a_failure(spark):
+    # A made-up model that answers with the number of texts in its call.
+    def model(texts):
+        if "broken" in texts:
+            raise ValueError
+        return [str(len(texts))] * len(texts)
+
+    texts = small_frame(spark, zip(["a", "bb", "a", "ccc", "broken", ""]), "text STRING")
+    service = PerBatch(lambda: model, texts_per_call=2)
+    answers = dict(values(service(texts.coalesce(1), {"answer": "text"})))
+    assert answers == {"a": "2", "bb": "2", "ccc": "1", "broken": None, "": None}
 
 
 def test_callers_translation_model_is_used(spark, sample_dir):
