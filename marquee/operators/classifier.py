@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marquee.functions.sql import derived, text_array
+from marquee.functions.sql import derived, one_of, text_array
 from marquee.functions.text import phrases
 
 MAX_LABELS = 1000
@@ -24,19 +25,18 @@ class TextClassifier:
 
     It learns from rows of ``text`` and ``label``. Training only sums counts, so it is exact for
     any partitioning, and a few wrong labels hardly move it. The model has at most ``MAX_WEIGHTS``
-    weights, spent on the commonest phrases. A trained classifier is a text service, and answers
-    null for a text without letters or when it had no examples.
+    weights, spent on the commonest phrases and the ``max_labels`` commonest labels. A trained
+    classifier is a text service, and answers null for a text without letters or when it had no
+    examples.
     """
 
-    def __init__(self, examples: DataFrame, phrase_words: int = 1):
+    def __init__(self, examples: DataFrame, phrase_words: int = 1, max_labels: int = MAX_LABELS):
         self._phrase_words = phrase_words
-        distinct_labels = examples.selectExpr("label").distinct().take(MAX_LABELS + 1)
-        self.labels = sorted(row.label for row in distinct_labels)
-        if len(self.labels) > MAX_LABELS:
-            raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
+        by_frequency = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
+        self.labels = sorted(row.label for row in by_frequency.take(max_labels))
         if not self.labels:
             return
-        examples = examples.selectExpr(
+        examples = examples.where(one_of("label", self.labels)).selectExpr(
             f"{phrases('text', phrase_words)} AS _phrases",
             f"double(array_position({text_array(self.labels)}, label) - 1) AS label",
         )

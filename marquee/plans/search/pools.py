@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.sql import columns, literal, text_array
+from marquee.functions.sql import columns, constant, literal
 from marquee.operators.execution import isolating_failures, union_all
 from marquee.operators.ranking import top_per_key
 from marquee.plans.search.conditions import Conditions, InvalidFilter
@@ -30,6 +30,7 @@ FILTERS_PER_PASS = 500
 BY_POPULARITY = "popularity DESC NULLS LAST, media_type, id"
 
 POOLS = declare("pools", "filter_text, rank INT, media_type, id BIGINT, title, matches BIGINT")
+INVALID_FILTERS = declare("invalid_filters", "filter_text, error")
 
 # The SQL states of an expression that fails on a value, such as a text compared with a number.
 _DATA_ERROR = re.compile(r"SQLSTATE: (22\w{3}|P0001)")
@@ -71,26 +72,28 @@ def candidate_pools(
 ) -> Pools:
     """The largest pool of each distinct, screened ``filter_text``, and its number of ``matches``.
 
-    A filter has to become part of a plan, so the texts are fetched a batch at a time, and each
-    batch is tested in a single scan of the catalogue. A filter that does not compile, or that
-    fails on some value, is reported and stops no other.
+    A filter has to become part of a plan, so the texts are fetched a batch at a time. Each batch is
+    tested in a single scan of the catalogue and its results are written out, so that only one batch
+    is ever held. A filter that does not compile, or that fails on some value, is reported and stops
+    no other.
     """
     spark, conditions = catalog.sparkSession, Conditions(catalog)
-    pools, invalid = [no_rows(spark, POOLS)], {}
-    for batch in batched(filters.toLocalIterator(prefetchPartitions=True), filters_per_pass):
-        compiled, errors = conditions.of_all([row.filter_text for row in batch])
-        invalid |= errors
+    texts = (row.filter_text for row in filters.toLocalIterator(prefetchPartitions=True))
+    titles, invalid = [no_rows(spark, POOLS)], [no_rows(spark, INVALID_FILTERS)]
+    for batch in batched(texts, filters_per_pass):
+        compiled, errors = conditions.of_all(batch)
         found, failures = isolating_failures(
             partial(_pools_in_one_scan, conditions.rows, compiled),
             sorted(compiled),
             blames_items=lambda error: bool(_DATA_ERROR.search(str(error))),
         )
-        pools += found
-        invalid |= dict.fromkeys(failures, "the filter fails on a value in the catalogue")
-    if invalid:
-        log.warning("%d filters are invalid and give no titles", len(invalid))
-    reported = small_frame(spark, invalid.items(), "filter_text STRING, error STRING")
-    return Pools(union_all(pools), reported)
+        titles += found
+        errors |= dict.fromkeys(failures, "the filter fails on a value in the catalogue")
+        for text, error in errors.items():
+            log.warning("the filter %r is invalid and gives no titles: %s", text, error)
+        if errors:
+            invalid.append(materialize(small_frame(spark, errors.items(), INVALID_FILTERS.ddl)))
+    return Pools(union_all(titles), union_all(invalid))
 
 
 def _pools_in_one_scan(
@@ -104,6 +107,5 @@ def _pools_in_one_scan(
     hits = tested.selectExpr(*TITLE, "title", "popularity", "explode(hits) AS number")
     counts = hits.groupBy("number").agg(*columns(matches="count(*)"))
     best = top_per_key(hits, ["number"], BY_POPULARITY, MAX_POOL).join(counts, "number")
-    return best.selectExpr(
-        f"{text_array(texts)}[number] AS filter_text", "rank", *TITLE, "title", "matches"
-    )
+    text = f"{constant(texts, 'ARRAY<STRING>')}[number] AS filter_text"
+    return materialize(best.selectExpr(text, "rank", *TITLE, "title", "matches"))

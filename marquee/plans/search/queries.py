@@ -1,5 +1,7 @@
 """Searches and recommendations over the catalogue and request log of an input folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.sql import columns, derived, named
@@ -9,12 +11,13 @@ from marquee.operators.ranking import top_per_key
 from marquee.operators.sampling import draw_ranks
 from marquee.plans.catalog.titles import current_rows
 from marquee.plans.catalog.unify import unify
-from marquee.plans.run import Run
+from marquee.plans.run import DEFAULT_RUN_DATE, Run
 from marquee.plans.search import pools, reasons, wishes
 from marquee.plans.search.pools import BY_POPULARITY, MAX_RESULTS
 from marquee.plans.search.recommend import (
     DEFAULT_SEED,
     draw_titles,
+    recommend,
     run_recommendations,
     searches_to_answer,
 )
@@ -60,6 +63,18 @@ def search_top_titles(
     )
 
 
+def search_cards(
+    spark: SparkSession,
+    data_dir: str,
+    filter_text: str = HORROR_OF_THE_2010S,
+    limit: int = MAX_RESULTS,
+    today: date = DEFAULT_RUN_DATE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """What the app shows for one filter: cards drawn from its pool, with labels and badges."""
+    return recommend(unify(Inputs(spark, data_dir)), filter_text, today, limit, seed)
+
+
 def search_logged_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate pool of every distinct valid filter in the log, with its number of matches."""
     inputs = Inputs(spark, data_dir)
@@ -103,7 +118,7 @@ def reason_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     catalog = materialize(unify(inputs))
     pooled = pools.candidate_pools(catalog, accepted_filters(inputs.read(APP_REQUESTS))).titles
-    shown = materialize(pooled.where(f"rank <= {MAX_RESULTS}").drop("title", "matches"))
+    shown = pooled.where(f"rank <= {MAX_RESULTS}").drop("title", "matches")
     return catalog.join(shown, BY_TITLE).selectExpr(
         "filter_text", "rank - 1 AS position", *TITLE, *named(payload=reasons.payload("rank - 1"))
     )

@@ -68,11 +68,11 @@ def draw_titles(
 ) -> DataFrame:
     """Draw each search's titles from its filter's pool, with their columns from ``described``.
 
-    Work on the catalogue is done once per pooled title, not once per search. The two tables that
-    the log is joined to are written first, so Spark broadcasts them if they are small, and
+    Work on the catalogue is done once per pooled title, not once per search. The pooled titles are
+    written before the log is joined to them, so Spark broadcasts them if they are few, and
     otherwise splits the partition of a very common filter.
     """
-    pooled = materialize(described.join(materialize(pools.drop("title")), BY_TITLE))
+    pooled = materialize(described.join(pools.drop("title"), BY_TITLE))
     wanted = f"least(greatest(coalesce(max_results, {MAX_RESULTS}), 1), {MAX_RESULTS})"
     pool_size = f"int(least({POOL_FACTOR} * {wanted}, {MAX_POOL}, matches))"
     sized = (

@@ -14,6 +14,7 @@ from marquee.language.services import (
     Fallback,
     InPassages,
     TextService,
+    detector_with_fallback,
     translator_with_fallback,
 )
 from marquee.operators.budget import spend_budget
@@ -27,16 +28,25 @@ from marquee.sources.schemas import BY_TITLE, DETAIL_RESPONSES, DETAILS, LISTING
 
 
 def detect_missing_languages(
-    spark: SparkSession, data_dir: str, detector: TextService | None = None, redetect: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    detector: TextService | None = None,
+    redetect: bool = False,
+    fallback: TextService | None = None,
+    budget: int = FALLBACK_BUDGET,
 ) -> DataFrame:
-    """The language of each listing overview: its stored label, or else a detected one."""
+    """The language of each listing overview: its stored label, or else a detected one.
+
+    A ``fallback`` detector takes the texts that stay undetected, up to ``budget`` characters.
+    """
     run = Run.isolated(spark, data_dir, detector=detector)
+    detector = detector_with_fallback(run.detector, fallback, budget) if fallback else run.detector
     detected = "true" if redetect else f"NOT {has_text('overview_detected_language')}"
     overviews = run.inputs.read(LISTING).selectExpr(
         "row_id", *named(language="overview_detected_language", detected=detected), "overview"
     )
     labels = {"language": "overview"}
-    return resolution.detect_languages(overviews, labels, run.detector, redetect).drop("overview")
+    return resolution.detect_languages(overviews, labels, detector, redetect).drop("overview")
 
 
 def translate_texts(

@@ -20,11 +20,15 @@ BY_LISTED_TITLE = ["id", "media_type", "year"]
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name, its columns with their SQL types, and its partition columns."""
+    """A table's name, its columns with their SQL types, and its partition columns.
+
+    Within a partition's files, rows with the greatest value in ``greatest_first`` come first.
+    """
 
     name: str
     types: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
+    greatest_first: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -40,11 +44,13 @@ def ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in types.items())
 
 
-def declare(name: str, columns: str, partition_by: Sequence[str] = ()) -> TableSpec:
+def declare(
+    name: str, columns: str, partition_by: Sequence[str] = (), greatest_first: str | None = None
+) -> TableSpec:
     """Declare a table from comma-separated columns, each a name and, unless it is text, a type."""
     pairs = (column.strip().partition(" ") for column in columns.split(","))
     types = {column: sql_type or "STRING" for column, _, sql_type in pairs}
-    return TableSpec(name, types, tuple(partition_by))
+    return TableSpec(name, types, tuple(partition_by), greatest_first)
 
 
 # What the collector and the app hand over.
@@ -140,6 +146,7 @@ CATALOG = declare(
     streaming_providers, streaming_provider_logos, rent_buy_providers, rent_buy_provider_logos,
     in_theaters BOOLEAN, theater_start_date, theater_end_date""",
     PARTITION,
+    greatest_first="popularity",
 )
 QUALITY_RESULTS = declare(
     "data_quality",

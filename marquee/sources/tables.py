@@ -7,6 +7,7 @@ from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.functions.sql import quoted
 from marquee.session import default_settings
@@ -127,13 +128,18 @@ class Table:
         typed = rows.selectExpr(*(f"CAST({quoted(c)} AS {types[c]}) AS {quoted(c)}" for c in types))
         draft = self._files.new_folder(self._drafts)
         if by:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
             with default_settings(self._spark, _SPREAD_SMALL_WRITES):
-                typed.hint("rebalance", *by).write.partitionBy(*by).parquet(f"{draft.path}/rows")
+                self._laid_out(typed).write.partitionBy(*by).parquet(f"{draft.path}/rows")
         else:
             typed.write.parquet(f"{draft.path}/rows")
         return draft, list(types)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, split a large one over many tasks, and sort."""
+        by, column = self.spec.partition_by, self.spec.greatest_first
+        balanced = rows.hint("rebalance", *by)
+        return balanced.sortWithinPartitions(*by, F.desc_nulls_last(column)) if column else balanced
+
     def _read_draft(self, draft: str, columns: list[str]) -> DataFrame:
         schema = ddl({name: self.spec.types[name] for name in columns})
         return self._spark.read.schema(schema).parquet(f"{draft}/rows")

@@ -14,9 +14,10 @@ from tests.support import Scenario
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session(4, SHORT_LIVED_JVM | settings)
+    session = build_session(8, SHORT_LIVED_JVM | settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

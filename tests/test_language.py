@@ -248,3 +248,16 @@ def test_learned_detector_serves_the_jobs(spark, rough_dir):
 def test_classifier_with_no_label_or_one(spark, ask, examples, answer):
     classifier = TextClassifier(small_frame(spark, examples, "text STRING, label STRING"))
     assert ask(classifier, ["unseen", "12"]) == {"unseen": answer, "12": None}
+
+
+def test_classifier_keeps_to_its_commonest_labels(spark, ask):
+    examples = [("a", "x"), ("a", "x"), ("b", "y"), ("b", "y"), ("a c", "rare")]
+    rows = small_frame(spark, examples, "text STRING, label STRING")
+    assert ask(TextClassifier(rows, max_labels=2), ["a c", "b"]) == {"a c": "x", "b": "y"}
+
+
+def test_undetected_overviews_reach_the_fallback_within_its_budget(spark, scenario):
+    scenario.store(LISTING, *({"overview": text} for text in ("cat", "xyz", "far too long")))
+    fallback = PerText(lambda text: "xx")
+    detected = queries.detect_missing_languages(spark, scenario.folder, fallback=fallback, budget=5)
+    assert [row[1] for row in values(detected)] == ["en", "xx", None]

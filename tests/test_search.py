@@ -139,6 +139,16 @@ def test_one_search_gives_cards_with_the_asked_genre_first(catalog):
     ]
 
 
+def test_cards_for_one_filter_are_an_ordered_draw_from_its_pool(spark, rough_dir, expected_pools):
+    text = max(expected_pools, key=lambda text: len(expected_pools[text]))
+    pool = [(title["media_type"], title["id"]) for title in expected_pools[text][:15]]
+    cards = records(queries.search_cards(spark, rough_dir, text, limit=5))
+    ranks = [card["pool_rank"] for card in cards]
+    assert len(ranks) == 5
+    assert ranks == sorted(set(ranks))
+    assert [(card["media_type"], card["id"]) for card in cards] == [pool[r - 1] for r in ranks]
+
+
 def test_logged_filters_equal_running_each_alone(spark, rough_dir, expected_pools):
     expected = [
         (text, rank, title["media_type"], title["id"], title["title"], len(matches))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -74,6 +75,13 @@ def test_snapshot_serves_unwritten_partitions_only(open_table, rows):
     assert values(table.read(), "id") == [1]
 
 
+def test_files_keep_the_declared_order(open_table, rows, tmp_path):
+    ranked = declare("ranked", "media_type, year, id BIGINT", PARTITION, greatest_first="id")
+    open_table(ranked).overwrite(rows(*(("2025", id) for id in (2, None, 3, 1))))
+    (file,) = files_under(tmp_path)
+    assert pq.ParquetFile(tmp_path / file).read()["id"].to_pylist() == [3, 2, 1, None]
+
+
 def test_overwrite_hides_the_whole_snapshot(open_table, rows):
     table = open_table(snapshot=lambda: rows(("2024", 1), ("2025", 2)))
     table.overwrite(rows(("2025", 3)))
