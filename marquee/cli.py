@@ -201,6 +201,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the process's exit code."""
     given = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("marquee").setLevel(logging.INFO)
     spark = build_session(given.cores)
     inputs = Inputs(spark, given.inputs)
     warehouse = Warehouse(spark, given.warehouse, snapshot=inputs)

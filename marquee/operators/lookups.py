@@ -1,4 +1,4 @@
-"""Looking values up by key, for keys that are very hot and for lists of codes."""
+"""Looking rows up by key: for very hot keys, for a few wanted keys and for lists of codes."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, constant, derived, literal
 from marquee.session import shuffle_partitions
+from marquee.sources.scratch import materialize
 
 MAX_HOT_KEYS = 1000
 HOT_KEY_ROWS = 10_000
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_INLINED_NAMES = 5000
 
 _PROBE_ONE_IN = 64
@@ -52,6 +54,31 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+class Wanted:
+    """The ``rows`` that name the keys which a job is to work on, computed once.
+
+    An incremental run wants few keys of large tables. Up to ``max_broadcast`` of them are sent to
+    the scans, so that other keys' rows are neither parsed nor shuffled.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
+    ):
+        self.rows = materialize(rows)
+        self._keys = list(keys)
+        self._are_few = self.rows.count() <= max_broadcast
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """At least the table's rows of the wanted keys: only those if they are few, else all.
+
+        Reduce the result to one row per key, and then join it to ``rows``. Joining the table itself
+        to many keys would shuffle every copy of a hot key to one task.
+        """
+        if not self._are_few:
+            return table
+        return table.join(F.broadcast(self.rows.selectExpr(*self._keys)), self._keys, "left_semi")
+
+
 class CodeNames:
     """Names of codes, from rows of (kind, code, name) that are unique in kind and code.
 

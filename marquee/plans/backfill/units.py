@@ -97,6 +97,7 @@ def run_units(
         states.update(dict.fromkeys(units, "done"))
 
     pending = [unit for unit, state in states.items() if state != "skipped" and available(unit)]
+    log.info("%d of %d units are to be done", len(pending), len(states))
     for units in batched(pending, units_per_step or len(states)):
         _, failures = isolating_failures(step, units)
         for unit, error in failures.items():

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from marquee.functions.sql import derived, literal
 from marquee.language.resolution import DETAIL_TEXTS, resolve_translations, reuse_translations
 from marquee.operators.execution import together
+from marquee.operators.lookups import Wanted
 from marquee.operators.merging import replace_groups, upsert
-from marquee.plans.details.flatten import fetched_offers, flatten_details, with_collection_names
+from marquee.plans.details.flatten import fetched_details, fetched_offers, with_collection_names
 from marquee.plans.enrichment.due import due_for_details, stale_offers
 from marquee.plans.run import Run
 from marquee.sources import schemas
 from marquee.sources.partitions import Partition, selection
-from marquee.sources.responses import good, latest
 from marquee.sources.schemas import BY_LISTED_TITLE, BY_TITLE, DETAILS, LISTING, MEDIA_TYPES, OFFERS
 from marquee.sources.scratch import materialize
 
@@ -33,10 +33,10 @@ def upsert_details(run: Run, titles: DataFrame) -> Merged:
     One without a good response or without a date is left as it is.
     """
     table = run.warehouse.table(DETAILS)
-    responses = latest(good(run.inputs.read(schemas.DETAIL_RESPONSES)))
-    wanted = responses.join(titles.selectExpr(*BY_TITLE).distinct(), BY_TITLE)
-    batch = flatten_details(wanted, dated_only=True)
-    batch = reuse_translations(batch, table.read(), BY_TITLE, DETAIL_TEXTS)
+    due = Wanted(titles.selectExpr(*BY_TITLE).distinct(), BY_TITLE)
+    fetched = fetched_details(due.narrow(run.inputs.read(schemas.DETAIL_RESPONSES)))
+    batch = fetched.where("year IS NOT NULL").join(due.rows, BY_TITLE)
+    batch = reuse_translations(batch, due.narrow(table.read()), BY_TITLE, DETAIL_TEXTS)
     batch = resolve_translations(batch, DETAIL_TEXTS, run.detector, run.translator)
     batch = with_collection_names(batch, run.inputs.read(schemas.REFERENCE_NAMES))
     batch = materialize(batch.withColumns(derived(processed_date=literal(run.date))))
@@ -48,8 +48,9 @@ def replace_offers(run: Run, stale: DataFrame) -> Merged:
 
     The batch has one row per stale title and year with its array of ``offers``.
     """
-    fetched = fetched_offers(run.inputs.read(schemas.OFFER_RESPONSES))
-    answered = stale.join(fetched, BY_TITLE, "left")
+    due = Wanted(stale.selectExpr(*BY_LISTED_TITLE), BY_TITLE)
+    fetched = fetched_offers(due.narrow(run.inputs.read(schemas.OFFER_RESPONSES)))
+    answered = due.rows.join(fetched, BY_TITLE, "left")
     batch = materialize(answered.selectExpr(*BY_LISTED_TITLE, "offers"))
     today = f"{literal(run.date)} AS updated_date"
     new = batch.selectExpr(*BY_LISTED_TITLE, "inline(offers)", today)

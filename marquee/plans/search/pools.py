@@ -15,7 +15,7 @@ from marquee.operators.execution import isolating_failures, union_all
 from marquee.operators.ranking import top_per_key
 from marquee.plans.search.conditions import Conditions, InvalidFilter
 from marquee.plans.search.screening import verdict
-from marquee.sources.schemas import TITLE, declare
+from marquee.sources.schemas import BY_TITLE, TITLE, declare
 from marquee.sources.scratch import materialize, small_frame
 from marquee.sources.tables import no_rows
 
@@ -29,6 +29,7 @@ FILTERS_PER_PASS = 500
 
 BY_POPULARITY = "popularity DESC NULLS LAST, media_type, id"
 
+POOL_COLUMNS = ("filter_text", "rank", "matches")
 POOLS = declare("pools", "filter_text, rank INT, media_type, id BIGINT, title, matches BIGINT")
 INVALID_FILTERS = declare("invalid_filters", "filter_text, error")
 
@@ -96,6 +97,14 @@ def candidate_pools(
     return Pools(union_all(titles), union_all(invalid))
 
 
+def pooled_titles(catalog: DataFrame, filters: DataFrame) -> DataFrame:
+    """The catalogue row of each title in each filter's pool, with the ``POOL_COLUMNS``.
+
+    The catalogue is read twice, so it should be a stored table.
+    """
+    return catalog.join(candidate_pools(catalog, filters).titles.drop("title"), BY_TITLE)
+
+
 def _pools_in_one_scan(
     rows: DataFrame, conditions: Mapping[str, str], texts: Sequence[str]
 ) -> DataFrame:

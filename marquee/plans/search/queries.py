@@ -23,7 +23,7 @@ from marquee.plans.search.recommend import (
 )
 from marquee.plans.search.screening import HIGHLIGHTED_TERMS, accepted_filters, screened, searches
 from marquee.sources.inputs import Inputs
-from marquee.sources.schemas import APP_REQUESTS, BY_TITLE, LISTING, PARTITION, TITLE
+from marquee.sources.schemas import APP_REQUESTS, LISTING, PARTITION, TITLE
 from marquee.sources.scratch import materialize
 
 HORROR_OF_THE_2010S = (
@@ -117,9 +117,8 @@ def reason_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact JSON from which a model would explain each logged filter's first results."""
     inputs = Inputs(spark, data_dir)
     catalog = materialize(unify(inputs))
-    pooled = pools.candidate_pools(catalog, accepted_filters(inputs.read(APP_REQUESTS))).titles
-    shown = pooled.where(f"rank <= {MAX_RESULTS}").drop("title", "matches")
-    return catalog.join(shown, BY_TITLE).selectExpr(
+    pooled = pools.pooled_titles(catalog, accepted_filters(inputs.read(APP_REQUESTS)))
+    return pooled.where(f"rank <= {MAX_RESULTS}").selectExpr(
         "filter_text", "rank - 1 AS position", *TITLE, *named(payload=reasons.payload("rank - 1"))
     )
 
@@ -153,10 +152,10 @@ def write_recommendation_reasons(
     """
     inputs = Inputs(spark, data_dir)
     requests, catalog = inputs.read(APP_REQUESTS), materialize(unify(inputs))
-    pooled = pools.candidate_pools(catalog, accepted_filters(requests)).titles
-    asked = searches_to_answer(requests, "preference")
-    described = catalog.selectExpr(*TITLE, *reasons.PAYLOAD_COLUMNS)
-    return reasons.write_reasons(draw_titles(asked, pooled, described, seed), model)
+    pooled = pools.pooled_titles(catalog, accepted_filters(requests))
+    described = pooled.selectExpr(*pools.POOL_COLUMNS, *TITLE, *reasons.PAYLOAD_COLUMNS)
+    drawn = draw_titles(searches_to_answer(requests, "preference"), described, seed)
+    return reasons.write_reasons(drawn, model)
 
 
 def filters_from_preferences(

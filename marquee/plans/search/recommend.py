@@ -14,9 +14,10 @@ from marquee.plans.run import Run
 from marquee.plans.search.pools import (
     MAX_POOL,
     MAX_RESULTS,
+    POOL_COLUMNS,
     POOL_FACTOR,
-    candidate_pools,
     clamp_limit,
+    pooled_titles,
     search,
 )
 from marquee.plans.search.reasons import reason_at, reply_reasons
@@ -27,7 +28,7 @@ from marquee.plans.search.screening import (
     searches,
 )
 from marquee.session import shuffle_partitions
-from marquee.sources.schemas import APP_REQUESTS, BY_TITLE, TableSpec
+from marquee.sources.schemas import APP_REQUESTS, TableSpec
 from marquee.sources.scratch import materialize
 
 DEFAULT_SEED = 42
@@ -63,16 +64,14 @@ def searches_to_answer(requests: DataFrame, *further: str) -> DataFrame:
     return spread.withColumns(derived(**HIGHLIGHTED_TERMS))
 
 
-def draw_titles(
-    requests: DataFrame, pools: DataFrame, described: DataFrame, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Draw each search's titles from its filter's pool, with their columns from ``described``.
+def draw_titles(requests: DataFrame, pooled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw each search's titles from the ``pooled`` titles of its filter, with all their columns.
 
-    Work on the catalogue is done once per pooled title, not once per search. The pooled titles are
-    written before the log is joined to them, so Spark broadcasts them if they are few, and
-    otherwise splits the partition of a very common filter.
+    The pooled titles are written before the log is joined to them, so they are computed once and
+    not once per search. Spark broadcasts them if they are few, and otherwise splits the partition
+    of a very common filter.
     """
-    pooled = materialize(described.join(pools.drop("title"), BY_TITLE))
+    pooled = materialize(pooled)
     wanted = f"least(greatest(coalesce(max_results, {MAX_RESULTS}), 1), {MAX_RESULTS})"
     pool_size = f"int(least({POOL_FACTOR} * {wanted}, {MAX_POOL}, matches))"
     sized = (
@@ -92,16 +91,15 @@ def recommendations(
 
     A search whose filter is rejected or invalid has no pool, and so no rows.
     """
-    pools = candidate_pools(catalog, accepted_filters(requests)).titles
-    shaped = cards(catalog, today)
+    shaped = cards(pooled_titles(catalog, accepted_filters(requests)), today, *POOL_COLUMNS)
     asked = searches_to_answer(requests, "reply")
     asked = asked.withColumns(derived(reasons=reply_reasons("reply")))
-    return draw_titles(asked, pools, shaped, seed).selectExpr(
+    return draw_titles(asked, shaped, seed).selectExpr(
         "request_id",
         "position",
         "pool_size",
         "pool_rank",
-        *shaped.columns,
+        *(name for name in shaped.columns if name not in POOL_COLUMNS),
         *named(
             highlighted_genres="genre_terms",
             highlighted_providers="provider_terms",

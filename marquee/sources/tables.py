@@ -1,12 +1,13 @@
 """Parquet tables that can be rewritten from their own rows and stopped at any moment."""
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterable
 from threading import Lock
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.sql import quoted
@@ -15,6 +16,8 @@ from marquee.sources.files import Files, OwnFolder
 from marquee.sources.partitions import Partition, partitions_of, within
 from marquee.sources.schemas import TableSpec, ddl
 
+log = logging.getLogger(__name__)
+
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -82,18 +85,19 @@ class Table:
         return self._current
 
     def overwrite(self, rows: DataFrame) -> bool:
-        """Replace the whole table, and say whether that happened: no rows keep the old ones."""
+        """Replace the whole table, and say whether that happened: no rows keep the old ones.
+
+        A partitioned table keeps its old files until the new ones are complete.
+        """
         draft, columns = self._write_draft(rows)
-        emptied = set()
         if self.spec.partition_by:
             filled = self._partitions_in(f"{draft.path}/rows")
-            has_rows = bool(filled)
-            if self._snapshot:
-                emptied = partitions_of(self._snapshot(), self.spec.partition_by) - filled
+            has_rows, emptied = bool(filled), self._all_partitions() - filled
         else:
-            has_rows = not self._read_draft(draft.path, columns).isEmpty()
+            has_rows, emptied = not self._read_draft(draft.path, columns).isEmpty(), set()
         if has_rows:
-            self._commit(draft, {"columns": columns, "whole": True, "emptied": sorted(emptied)})
+            self._commit(draft, columns, emptied)
+            log.info("%s: replaced all rows", self.spec.name)
         draft.remove()
         return has_rows
 
@@ -108,7 +112,8 @@ class Table:
         filled = self._partitions_in(f"{draft.path}/rows")
         emptied = set(scope) - filled
         if filled or emptied:
-            self._commit(draft, {"columns": columns, "whole": False, "emptied": sorted(emptied)})
+            self._commit(draft, columns, emptied)
+            log.info("%s: replaced %d partitions", self.spec.name, len(filled | emptied))
         draft.remove()
         return filled | emptied
 
@@ -128,23 +133,24 @@ class Table:
         typed = rows.selectExpr(*(f"CAST({quoted(c)} AS {types[c]}) AS {quoted(c)}" for c in types))
         draft = self._files.new_folder(self._drafts)
         if by:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
             with default_settings(self._spark, _SPREAD_SMALL_WRITES):
-                self._laid_out(typed).write.partitionBy(*by).parquet(f"{draft.path}/rows")
+                self._writer(typed.hint("rebalance", *by)).parquet(f"{draft.path}/rows")
         else:
-            typed.write.parquet(f"{draft.path}/rows")
+            self._writer(typed).parquet(f"{draft.path}/rows")
         return draft, list(types)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Give a small partition one file, split a large one over many tasks, and sort."""
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         by, column = self.spec.partition_by, self.spec.greatest_first
-        balanced = rows.hint("rebalance", *by)
-        return balanced.sortWithinPartitions(*by, F.desc_nulls_last(column)) if column else balanced
+        ordered = rows.sortWithinPartitions(*by, F.desc_nulls_last(column)) if column else rows
+        return ordered.write.partitionBy(*by)
 
     def _read_draft(self, draft: str, columns: list[str]) -> DataFrame:
         schema = ddl({name: self.spec.types[name] for name in columns})
         return self._spark.read.schema(schema).parquet(f"{draft}/rows")
 
-    def _commit(self, draft: OwnFolder, change: dict) -> None:
+    def _commit(self, draft: OwnFolder, columns: list[str], emptied: set[Partition]) -> None:
+        change = {"columns": columns, "emptied": sorted(emptied)}
         with self._publishing:
             self._may_be_interrupted, self._current = True, None
             self._files.write_text(f"{draft.path}/complete", json.dumps(change))
@@ -161,31 +167,35 @@ class Table:
                     self._publish(draft, **json.loads(self._files.read_text(f"{draft}/complete")))
             self._may_be_interrupted = False
 
-    def _publish(self, draft: str, columns: list[str], whole: bool, emptied: list) -> None:
+    def _publish(self, draft: str, columns: list[str], emptied: list) -> None:
         """Bring a complete draft into the table. Doing so again, or in part, is harmless."""
-        if self._move_what_is_new(f"{draft}/rows", whole):
-            writer = self._read_draft(draft, columns).write.mode("overwrite")
-            writer = writer.option("partitionOverwriteMode", "static" if whole else "dynamic")
-            writer.partitionBy(*self.spec.partition_by).parquet(self.path)
+        if self._move_what_is_new(f"{draft}/rows"):
+            writer = self._writer(self._read_draft(draft, columns)).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for partition in emptied:
             nothing = no_rows(self._spark, self.spec).drop(*self.spec.partition_by)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self._folder_of(partition)}")
         self._files.write_text(f"{draft}/published", "")
 
-    def _move_what_is_new(self, drafted: str, whole: bool) -> bool:
+    def _move_what_is_new(self, drafted: str) -> bool:
         """Move the drafted folders that replace no files, and say whether any others remain."""
         if not self._files.exists(drafted):
             return False
         if not self._files.exists(self.path):
             self._files.move(drafted, self.path)
             return False
-        if whole:
+        if not self.spec.partition_by:
             return True
         partitions, taken = self._partitions_in(drafted), self._partitions_in(self.path)
         for folder in map(self._folder_of, partitions - taken):
             self._files.move(f"{drafted}/{folder}", f"{self.path}/{folder}")
         return bool(partitions & taken)
 
+    def _all_partitions(self) -> set[Partition]:
+        by = self.spec.partition_by
+        inherited = partitions_of(self._snapshot(), by) if self._snapshot else set()
+        return inherited | self._partitions_in(self.path)
+
     def _partitions_in(self, root: str) -> set[Partition]:
         pattern = "/".join(f"{column}=*" for column in self.spec.partition_by)
         return {

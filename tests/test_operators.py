@@ -9,7 +9,7 @@ from marquee.operators import admission
 from marquee.operators.budget import spend_budget
 from marquee.operators.execution import isolating_failures
 from marquee.operators.graphs import connected_components, distances
-from marquee.operators.lookups import CodeNames, salted_join
+from marquee.operators.lookups import CodeNames, Wanted, salted_join
 from marquee.operators.ranking import first_per_key
 from marquee.operators.sampling import draw_ranks
 from marquee.operators.timelines import trailing_counts
@@ -159,6 +159,12 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
     assert max(values(tasks, "count")) < 9000 / 2
 
 
+@pytest.mark.parametrize(("max_broadcast", "kept"), [(3, [1, 3]), (2, [0, 1, 2, 3])])
+def test_only_a_few_wanted_keys_are_sent_to_the_scan(spark, max_broadcast, kept):
+    wanted = Wanted(small_frame(spark, zip([1, 3, 3]), "id BIGINT"), ["id"], max_broadcast)
+    assert values(wanted.narrow(spark.range(4)), "id") == kept
+
+
 @pytest.mark.parametrize("max_inlined", [0, 10])
 def test_code_names_are_the_same_inlined_and_joined(spark, max_inlined):
     entries = [
