@@ -20,7 +20,6 @@ log = logging.getLogger(__name__)
 # Characters that a paid fallback service may be sent in one run.
 FALLBACK_BUDGET = 6000
 TEXTS_PER_CALL = 32
-PASSAGE_CHARS = 1000
 
 # Where a passage may end, best first: with the text, with a sentence, with a word, anywhere.
 _PASSAGE_ENDS = (r"\z", r"(?<=[.!?])(?=\s)", r"(?=\s)", "")
@@ -113,7 +112,7 @@ class InPassages(PerDistinctText):
     its translated passages. If one of them fails, the text has failed.
     """
 
-    def __init__(self, translator: TextService, max_chars: int = PASSAGE_CHARS):
+    def __init__(self, translator: TextService, max_chars: int):
         super().__init__(self._translate)
         self._translator = translator
         fitting = f".{{1,{max_chars}}}"

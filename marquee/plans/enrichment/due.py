@@ -34,8 +34,8 @@ def stale_offers(listing: DataFrame, offers: DataFrame, run_date: date) -> DataF
     )
     reason = f"""CASE WHEN undated IS NULL THEN 'missing' WHEN undated THEN 'undated'
         WHEN oldest < {literal(run_date.replace(day=1))} THEN 'old' END"""
-    judged = listed_ids(listing).join(ages, BY_LISTED_TITLE, "left")
-    return judged.selectExpr(*LISTED_TITLE, *named(reason=reason)).where("reason IS NOT NULL")
+    aged = listed_ids(listing).join(ages, BY_LISTED_TITLE, "left")
+    return aged.selectExpr(*LISTED_TITLE, *named(reason=reason)).where("reason IS NOT NULL")
 
 
 def resolve_changes(changed: DataFrame, listing: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def catalog_coverage(
 
 
 def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of popularity in each listing partition, to judge range rules and cut-offs."""
+    """The spread of popularity in each listing partition, to choose range rules and cut-offs."""
     return profiles.popularity_quantiles(Inputs(spark, data_dir).read(LISTING))
 
 

@@ -58,9 +58,9 @@ def search(catalog: DataFrame, filter_text: str, limit: int = MAX_RESULTS) -> Da
     On the published table the filter reaches the scan and prunes media types and years, and each
     task passes on only its own best rows.
     """
-    judged = catalog.sparkSession.sql(f"VALUES (({verdict(literal(filter_text))}))").first()[0]
-    if judged != "accepted":
-        raise InvalidFilter(f"the filter is rejected: {judged}")
+    outcome = catalog.sparkSession.sql(f"VALUES (({verdict(literal(filter_text))}))").first()[0]
+    if outcome != "accepted":
+        raise InvalidFilter(f"the filter is rejected: {outcome}")
     conditions = Conditions(catalog)
     matches = conditions.rows.where(conditions.of(filter_text.strip()))
     pool = matches.orderBy(F.desc_nulls_last("popularity"), *TITLE).limit(pool_size(limit))

@@ -25,8 +25,10 @@ _WISH = f"lower({strip('preference')})"
 # A phrase calls for a condition if it came with it this often, after two unseen misses are added.
 _MIN_CONFIDENCE = 0.7
 _UNSEEN_MISSES = 2
+_PHRASE_WORDS = 3
 
 _LIKE = r"(?i)lower\s*\(\s*(\w+)\s*\)\s*(NOT\s+)?LIKE\s*"
+# Up to the next AND that stands neither in quotes, nor in parentheses, nor in a BETWEEN.
 _CONJUNCT = (
     r"(?is)(?:\sAND\s)?"
     r"((?:'[^']*'|\((?:[^()]|\([^()]*\))*+\)|BETWEEN\s+\S+\s+AND|(?!\sAND\s).)++)"
@@ -57,33 +59,38 @@ def conjuncts(filter_text: str) -> str:
     return f"array_distinct(transform({found}, part -> {strip('part')}))"
 
 
+def _wish_phrases(wish: str) -> str:
+    return f"array_distinct({phrases(wish, _PHRASE_WORDS, with_numbers=True)})"
+
+
 def learned_filter_writer(requests: DataFrame) -> TextService:
     """A service from wish to filter that imitates the model whose filters are in the log.
 
     It learns which phrases of a wish call for which conditions, and joins the conditions that a
     new wish calls for. Of rival conditions on one column, the surest is taken.
     """
-    logged = screened(searches(requests, "preference", "where_clause"))
+    pair = ["preference", "where_clause"]
+    logged = searches(requests, *pair).groupBy(*pair).agg(*columns(times="count(*)"))
     examples = materialize(
-        logged.where("filter_text IS NOT NULL").selectExpr(
-            *named(
-                phrases=f"array_distinct({phrases('preference', 3, with_numbers=True)})",
-                conditions=conjuncts("filter_text"),
-            )
+        screened(logged)
+        .where("filter_text IS NOT NULL")
+        .selectExpr(
+            "times",
+            *named(phrases=_wish_phrases("preference"), conditions=conjuncts("filter_text")),
         )
-    ).selectExpr("explode(phrases) AS phrase", "conditions")
-    uses = examples.groupBy("phrase").agg(*columns(uses="count(*)"))
+    ).selectExpr("explode(phrases) AS phrase", "conditions", "times")
+    uses = examples.groupBy("phrase").agg(*columns(uses="sum(times)"))
     rules = materialize(
-        examples.selectExpr("phrase", "explode(conditions) AS condition")
+        examples.selectExpr("phrase", "explode(conditions) AS condition", "times")
         .groupBy("phrase", "condition")
-        .count()
+        .agg(*columns(hits="sum(times)"))
         .join(uses, "phrase")
-        .selectExpr("phrase", "condition", f"count / (uses + {_UNSEEN_MISSES}) AS confidence")
+        .selectExpr("phrase", "condition", f"hits / (uses + {_UNSEEN_MISSES}) AS confidence")
         .where(f"confidence >= {_MIN_CONFIDENCE}")
     )
 
     def write(wishes: DataFrame) -> DataFrame:
-        used = f"explode(array_distinct({phrases('text', 3, with_numbers=True)})) AS phrase"
+        used = f"explode({_wish_phrases('text')}) AS phrase"
         default = named(condition=literal(DEFAULT_CONDITION), confidence="0D")
         called_for = wishes.selectExpr("digest", used).join(rules, "phrase").drop("phrase")
         candidates = called_for.unionByName(wishes.selectExpr("digest", *default))

@@ -13,6 +13,7 @@ from marquee.language.services import (
     FALLBACK_BUDGET,
     Fallback,
     InPassages,
+    PerDistinctText,
     TextService,
     detector_with_fallback,
     translator_with_fallback,
@@ -167,17 +168,24 @@ def translate_within_budget(
 
 
 def translate_with_model(
-    spark: SparkSession, data_dir: str, model: TextService | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: TextService | None = None,
+    max_chars: int | None = None,
 ) -> DataFrame:
     """Translate the pending texts with the caller's translation model or service.
 
-    The model gets each distinct text once, in passages that it can take. Without a model, the
-    lexicon stands in, word by word and far from fluent; ``translated_by`` tells the two apart.
+    The model gets each distinct text once: whole or, if it takes only ``max_chars``, in passages.
+    Without a model, the lexicon stands in, word by word and far from fluent; ``translated_by``
+    tells the two apart.
     """
     run = Run.isolated(spark, data_dir, translator=model)
-    translator, details = InPassages(run.translator), run.inputs.read(DETAILS)
+    if max_chars:
+        translator = InPassages(run.translator, max_chars)
+    else:
+        translator = PerDistinctText(lambda texts: run.translator(texts, {"answer": "text"}))
     translated_by = "'model'" if model else "'lexicon'"
-    return translator(_pending_texts(details), {"answer": "source"}).selectExpr(
+    return translator(_pending_texts(run.inputs.read(DETAILS)), {"answer": "source"}).selectExpr(
         "row_id",
         "field",
         *named(

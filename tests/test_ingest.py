@@ -51,6 +51,7 @@ def test_listing_load_touches_and_checks_only_the_years_asked_for(scenario):
 
 def test_cinema_snapshot_stays_without_a_good_page(scenario):
     scenario.add(NOW_PLAYING, [{"id": 1}])
+    # A cut-off body, made up for the test.
     scenario.respond(LISTING_PAGES, '{"results": [{"id": 2}]', feed="now_playing", page=1)
     assert not listing.ingest_cinema_snapshot(scenario.run())
     assert values(scenario.run().warehouse.read(NOW_PLAYING), "id") == [1]

@@ -19,7 +19,7 @@ from marquee.operators.classifier import TextClassifier
 from marquee.plans.statements import statement
 from marquee.plans.translation import queries
 from marquee.sources.inputs import Inputs
-from marquee.sources.schemas import LEXICON, LISTING
+from marquee.sources.schemas import DETAILS, LEXICON, LISTING
 from marquee.sources.scratch import small_frame
 from tests import brute_force
 from tests.support import WORDS, database, fetch, frame, records, values
@@ -210,6 +210,13 @@ def test_a_long_text_is_translated_whole_in_passages(ask):
     assert ask(InPassages(bracket, max_chars=12), translations) == translations
 
 
+def test_a_model_with_a_length_limit_gets_passages(spark, scenario):
+    scenario.store(DETAILS, {"id": 1, "overview_en": "First one. Then two."})
+    model = PerText(lambda passage: f"[{passage}]")
+    translated = queries.translate_with_model(spark, scenario.folder, model, max_chars=12)
+    assert values(translated, "text_pt") == ["[First one.] [Then two.]"]
+
+
 def test_a_batch_model_is_asked_again_text_by_text_after_a_failure(spark):
     # A made-up model that answers with the number of texts in its call.
     def model(texts):

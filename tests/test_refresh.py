@@ -65,5 +65,6 @@ def test_command_line_from_next_years_pages_to_a_search(scenario, capsys):
         ("Old", "Filme · (2025)"),
         ("Film 3", "Filme · (2027)"),
     ]
+    # A hostile filter, made up for the test.
     assert main([*common, "search", "1 = 1; DROP TABLE shelf"]) == 1
     assert main([*common, "cinemas"]) == 1

@@ -56,6 +56,7 @@ def log_searches(scenario, column: str, texts: list, **fields) -> None:
 
 
 def test_verdicts(spark, scenario):
+    # Hostile filters, made up for the test.
     verdicts = {
         None: "empty",
         "\N{EM SPACE}\n": "empty",
@@ -95,6 +96,7 @@ def test_filters_follow_standard_sql(catalog, text, ids):
 
 @pytest.mark.parametrize(
     "text",
+    # Broken and hostile filters, made up for the test.
     [
         "id = 1; id = 2",
         "mood = 'calm'",
