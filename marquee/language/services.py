@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from marquee.functions.sql import columns, derived, literal
 from marquee.operators.budget import budget_ledger
+from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -94,7 +95,9 @@ class PerDistinctText:
         rows = materialize(rows)
         asked = rows.selectExpr(f"explode(array({', '.join(texts.values())})) AS text")
         distinct = asked.where("text != ''").distinct().withColumns(derived(digest=_digest("text")))
-        answers = materialize(self._job(distinct).selectExpr("digest AS _digest", "answer"))
+        # Answering costs far more than the texts' size suggests, so the number of tasks is fixed.
+        spread = distinct.repartition(shuffle_partitions(rows.sparkSession), "digest")
+        answers = materialize(self._job(spread).selectExpr("digest AS _digest", "answer"))
         for name, text in texts.items():
             rows = rows.withColumns(derived(_digest=_digest(text)))
             rows = rows.join(answers.withColumnRenamed("answer", name), "_digest", "left")
