@@ -1,133 +1,87 @@
-"""Connected components and distances in graphs of titles.
+"""Connected components and distances in graphs.
 
 Nodes are (``space``, ``node``) and edges (``space``, ``src``, ``dst``); no edge leaves its space.
-Both algorithms shrink the graph step by step with joins, writing each step to the shared folder.
-Once at most ``finish_below`` edges are left, tasks finish that bounded rest in memory, which spares
-the long tail of nearly empty steps. Every join is between written tables, so Spark broadcasts a
-small side and otherwise splits the partition of a hub at run time.
+Both algorithms go step by step with joins, and write each step to the shared folder, so no plan
+grows with the graph. Every join is between written tables, so Spark broadcasts a small side and
+otherwise splits the partition of a hub at run time.
 """
 
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from marquee.functions.sql import columns, named
+from marquee.operators.execution import union_all
 from marquee.sources.scratch import materialize
 
-FINISH_BELOW_EDGES = 1_000_000
+# The ends that an edge offers as labels, in turn. A single end folds a whole star at once.
+_OFFERED_ENDS = (("src",), ("dst",), ("src", "dst"))
+_MAX_SEPARATE_LEVELS = 8
 
 
-def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node on an edge a ``component``: one node of its undirected component.
 
-    In each step a node takes the label of the neighbour with the least hash, itself included, and
-    edges within a label vanish. That removes a constant share of the nodes even from a long chain
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    In each step a node takes, of the labels that its edges offer, that with the least hash, and
+    edges within a label vanish. Offering both ends removes a constant share of the nodes from any
+    graph, even a long chain (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     edges = materialize(edges.selectExpr("space", "src", "dst"))
     steps = []
     for step in count():
-        labels = materialize(_least_neighbour(edges, step))
-        steps.append(labels)
-        edges = materialize(_contracted(edges, labels))
-        if edges.count() <= finish_below:
+        steps.append(materialize(_least_offer(edges, step)))
+        edges = materialize(_contracted(edges, steps[-1]))
+        if edges.count() == 0:
             break
 
-    result = edges.groupBy("space").applyInPandas(
-        _components_in_memory, "space STRING, node BIGINT, component BIGINT"
-    )
+    result = steps.pop().withColumnRenamed("label", "component")
     for labels in reversed(steps):
         later = result.selectExpr("space", "node AS label", "component")
-        result = labels.join(later, ["label", "space"], "left").selectExpr(
-            "space", "node", "coalesce(component, label) AS component"
+        merged = labels.join(later, ["label", "space"], "left")
+        result = materialize(
+            merged.selectExpr("space", "node", "coalesce(component, label) AS component")
         )
     return result
 
 
-def _least_neighbour(edges: DataFrame, step: int) -> DataFrame:
-    hashed = ", ".join(f"struct(xxhash64({end}, {step}), {end} AS end)" for end in ("src", "dst"))
-    ends = edges.selectExpr(
-        "space", "explode(array(src, dst)) AS node", f"least({hashed}) AS candidate"
-    )
-    return ends.groupBy("node", "space").agg(*columns(label="min(candidate).end"))
+def _least_offer(edges: DataFrame, step: int) -> DataFrame:
+    offered = _OFFERED_ENDS[step % len(_OFFERED_ENDS)]
+    first, last = offered[0], offered[-1]
+    offer = f"if(xxhash64({first}, {step}) < xxhash64({last}, {step}), {first}, {last})"
+    ends = edges.selectExpr("space", "explode(array(src, dst)) AS node", f"{offer} AS offer")
+    least = f"min_by(offer, xxhash64(offer, {step}))"
+    return ends.groupBy("node", "space").agg(*columns(label=least))
 
 
 def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         label_of_end = labels.selectExpr("space", f"node AS {end}", f"label AS {end}_label")
         edges = edges.join(label_of_end, [end, "space"])
-    ends = named(src="least(src_label, dst_label)", dst="greatest(src_label, dst_label)")
+    ends = named(src="src_label", dst="dst_label")
     return edges.where("src_label != dst_label").selectExpr("space", *ends).distinct()
 
 
-def _components_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook each edge's greater root onto the lesser, then shorten paths, until none differ."""
-    nodes, ends = np.unique(edges[["src", "dst"]].to_numpy(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    return pd.DataFrame({"space": edges["space"].iloc[0], "node": nodes, "component": nodes[root]})
-
-
-def distances(
-    edges: DataFrame, starts: DataFrame, finish_below: int = FINISH_BELOW_EDGES
-) -> DataFrame:
+def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """For each node that one-way edges lead to from the ``starts``, the fewest ``hops``.
 
-    ``start`` is the least start node at that distance. There is no depth limit. Each step of the
-    search drops the edges that can no longer matter: those into reached nodes, and those out of
-    nodes that no remaining edge leads to.
+    ``start`` is the least start node at that distance. There is no depth limit: the search takes
+    one step per hop. Every few steps it merges its levels and drops the edges that lead into them.
     """
-    frontier = materialize(starts.selectExpr("space", "node", "node AS start").distinct())
-    edges = materialize(_not_into(edges.selectExpr("space", "src", "dst"), frontier))
-    reached = frontier.selectExpr("*", "0 AS hops")
+    edges = materialize(edges.selectExpr("space", "src", "dst"))
+    first = starts.selectExpr("space", "node", "node AS start", "0 AS hops").distinct()
+    frontier = materialize(first)
+    levels = [frontier]
     for hops in count(1):
         leaving = edges.join(frontier.withColumnRenamed("node", "src"), ["src", "space"])
-        nearest = leaving.groupBy("space", *columns(node="dst")).agg(*columns(start="min(start)"))
-        frontier = materialize(nearest)
-        reached = reached.unionByName(frontier.selectExpr("*", f"{hops} AS hops"))
+        entering = _not_into(leaving, union_all(levels)).groupBy("space", *columns(node="dst"))
+        frontier = materialize(entering.agg(*columns(start="min(start)", hops=str(hops))))
         if frontier.isEmpty():
-            return reached
-        enterable = edges.selectExpr("space", "dst AS src").distinct()
-        useful = _not_into(edges, frontier).join(enterable, ["src", "space"], "left_semi")
-        edges = materialize(useful)
-        if edges.count() <= finish_below:
-            break
-
-    seeds = frontier.join(edges.withColumnRenamed("src", "node"), ["node", "space"], "left_semi")
-    rest = (
-        edges.groupBy("space")
-        .cogroup(seeds.groupBy("space"))
-        .applyInPandas(_distances_in_memory, "space STRING, node BIGINT, start BIGINT, hops INT")
-    )
-    return reached.unionByName(rest.selectExpr("space", "node", "start", f"hops + {hops} AS hops"))
+            return union_all(levels)
+        levels.append(frontier)
+        if len(levels) > _MAX_SEPARATE_LEVELS:
+            levels = [materialize(union_all(levels))]
+            edges = materialize(_not_into(edges, levels[0]))
 
 
 def _not_into(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges.join(nodes.selectExpr("space", "node AS dst"), ["dst", "space"], "left_anti")
-
-
-def _distances_in_memory(key: tuple, edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    targets: dict[int, list[int]] = {}
-    for src, dst in zip(edges["src"].tolist(), edges["dst"].tolist()):
-        targets.setdefault(src, []).append(dst)
-    frontier = dict(zip(seeds["node"].tolist(), seeds["start"].tolist()))
-    seen, rows = set(frontier), []
-    for hops in count(1):
-        entered: dict[int, int] = {}
-        for src, start in frontier.items():
-            for dst in targets.get(src, ()):
-                if dst not in seen:
-                    entered[dst] = min(start, entered.get(dst, start))
-        if not entered:
-            return pd.DataFrame(rows, columns=["space", "node", "start", "hops"])
-        rows.extend((*key, node, start, hops) for node, start in entered.items())
-        seen.update(entered)
-        frontier = entered

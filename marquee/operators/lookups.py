@@ -58,7 +58,7 @@ class Wanted:
     """The ``rows`` that name the keys which a job is to work on, computed once.
 
     An incremental run wants few keys of large tables. Up to ``max_broadcast`` of them are sent to
-    the scans, so that other keys' rows are neither parsed nor shuffled.
+    the scans, and more are joined. Either way, no later step sees the rows of other keys.
     """
 
     def __init__(
@@ -68,15 +68,12 @@ class Wanted:
         self._keys = list(keys)
         self._are_few = self.rows.count() <= max_broadcast
 
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """At least the table's rows of the wanted keys: only those if they are few, else all.
-
-        Reduce the result to one row per key, and then join it to ``rows``. Joining the table itself
-        to many keys would shuffle every copy of a hot key to one task.
-        """
-        if not self._are_few:
-            return table
-        return table.join(F.broadcast(self.rows.selectExpr(*self._keys)), self._keys, "left_semi")
+    def narrow(self, table: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The table's rows of the wanted keys; ``spread_by`` tells the rows of a hot key apart."""
+        keys = self.rows.selectExpr(*self._keys)
+        if self._are_few:
+            return table.join(F.broadcast(keys), self._keys, "left_semi")
+        return salted_join(table, keys, self._keys, spread_by, "left_semi").select(table.columns)
 
 
 class CodeNames:

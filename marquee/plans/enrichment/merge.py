@@ -18,6 +18,8 @@ from marquee.sources.partitions import Partition, selection
 from marquee.sources.schemas import BY_LISTED_TITLE, BY_TITLE, DETAILS, LISTING, MEDIA_TYPES, OFFERS
 from marquee.sources.scratch import materialize
 
+_BY_RESPONSE = ["response_id"]
+
 
 class Merged(NamedTuple):
     """The materialized ``batch`` of a merge, and the ``partitions`` that it rewrote."""
@@ -34,9 +36,9 @@ def upsert_details(run: Run, titles: DataFrame) -> Merged:
     """
     table = run.warehouse.table(DETAILS)
     due = Wanted(titles.selectExpr(*BY_TITLE).distinct(), BY_TITLE)
-    fetched = fetched_details(due.narrow(run.inputs.read(schemas.DETAIL_RESPONSES)))
+    fetched = fetched_details(due.narrow(run.inputs.read(schemas.DETAIL_RESPONSES), _BY_RESPONSE))
     batch = fetched.where("year IS NOT NULL").join(due.rows, BY_TITLE)
-    batch = reuse_translations(batch, due.narrow(table.read()), BY_TITLE, DETAIL_TEXTS)
+    batch = reuse_translations(batch, due.narrow(table.read(), ["row_id"]), BY_TITLE, DETAIL_TEXTS)
     batch = resolve_translations(batch, DETAIL_TEXTS, run.detector, run.translator)
     batch = with_collection_names(batch, run.inputs.read(schemas.REFERENCE_NAMES))
     batch = materialize(batch.withColumns(derived(processed_date=literal(run.date))))
@@ -49,7 +51,7 @@ def replace_offers(run: Run, stale: DataFrame) -> Merged:
     The batch has one row per stale title and year with its array of ``offers``.
     """
     due = Wanted(stale.selectExpr(*BY_LISTED_TITLE), BY_TITLE)
-    fetched = fetched_offers(due.narrow(run.inputs.read(schemas.OFFER_RESPONSES)))
+    fetched = fetched_offers(due.narrow(run.inputs.read(schemas.OFFER_RESPONSES), _BY_RESPONSE))
     answered = due.rows.join(fetched, BY_TITLE, "left")
     batch = materialize(answered.selectExpr(*BY_LISTED_TITLE, "offers"))
     today = f"{literal(run.date)} AS updated_date"

@@ -109,32 +109,31 @@ def test_budget_equals_greedy_spending(spark):
     assert values(spent, "run", "turn", "admitted", "remaining") == sorted(expected)
 
 
-@pytest.mark.parametrize("finish_below", [0, 10_000])
-def test_components_of_a_chain_a_hub_and_loops(spark, finish_below):
+def test_components_of_a_chain_a_hub_and_loops(spark):
     edges = [("tv", node, node + 1) for node in range(100)]
     edges += [("movie", 0, node) for node in range(40)] + [("movie", 90, 91), ("movie", 91, 90)]
     edges += [("movie", 95, 95)]
     expected = brute_force.components([((space, a), (space, b)) for space, a, b in edges])
     groups = defaultdict(set)
-    found = connected_components(small_frame(spark, edges, EDGES), finish_below)
+    found = connected_components(small_frame(spark, edges, EDGES))
     for space, node, component in values(found, "space", "node", "component"):
         groups[space, component].add((space, node))
     assert set(map(frozenset, groups.values())) == set(expected.values())
 
 
-@pytest.mark.parametrize("finish_below", [0, 10_000])
-def test_distances_take_the_least_of_the_nearest_starts(spark, finish_below):
+def test_distances_take_the_least_of_the_nearest_starts(spark):
     chance = random.Random(11)
     edges = [("movie", chance.randrange(80), chance.randrange(80)) for _ in range(200)]
     edges += [("tv", 1, 2), ("tv", 2, 1)]
-    starts = [("movie", node) for node in (3, 1, 40, 41, 500)]
+    edges += [("tv", node, node + 1) for node in range(100, 120)]
+    edges += [("tv", end, other) for n in range(200, 500) for end, other in ((105, n), (n, 105))]
+    starts = [("movie", node) for node in (3, 1, 40, 41, 500)] + [("tv", 100)]
     nearest = brute_force.nearest_starts(
         [((space, a), (space, b)) for space, a, b in edges], starts
     )
     found = distances(
         small_frame(spark, edges, EDGES),
         small_frame(spark, starts, "space STRING, node BIGINT"),
-        finish_below,
     )
     expected = [(*node, hops, start[1]) for node, (hops, start) in nearest.items()]
     assert values(found, "space", "node", "hops", "start") == sorted(expected)
@@ -159,10 +158,11 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
     assert max(values(tasks, "count")) < 9000 / 2
 
 
-@pytest.mark.parametrize(("max_broadcast", "kept"), [(3, [1, 3]), (2, [0, 1, 2, 3])])
-def test_only_a_few_wanted_keys_are_sent_to_the_scan(spark, max_broadcast, kept):
+@pytest.mark.parametrize("max_broadcast", [3, 2])
+def test_only_wanted_keys_pass_however_many_they_are(spark, max_broadcast):
     wanted = Wanted(small_frame(spark, zip([1, 3, 3]), "id BIGINT"), ["id"], max_broadcast)
-    assert values(wanted.narrow(spark.range(4)), "id") == kept
+    table = spark.range(8).selectExpr("id AS row", "id % 4 AS id")
+    assert values(wanted.narrow(table, ["row"])) == [(1, 1), (3, 3), (5, 1), (7, 3)]
 
 
 @pytest.mark.parametrize("max_inlined", [0, 10])

@@ -7,13 +7,14 @@ from importlib import import_module
 
 import pytest
 
-import marquee
+from marquee import plans, streaming
 from marquee.plans.statements import has_statement, statement
 from tests.support import assert_same_rows, database, fetch, records
 
 STATED = {
     name: function
-    for module in pkgutil.walk_packages(marquee.__path__, "marquee.")
+    for package in (plans, streaming)
+    for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     if module.name.endswith(".queries")
     for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
     if function.__module__ == module.name and has_statement(name)
