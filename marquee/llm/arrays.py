@@ -1,6 +1,6 @@
 """Words and shingles of many texts at once, as flat NumPy arrays.
 
-A flat array comes with ``bounds``: the values of text ``i`` are ``values[bounds[i]:bounds[i + 1]]``.
+A flat array comes with ``bounds``: text ``i`` has ``values[bounds[i]:bounds[i + 1]]``.
 """
 
 import numpy as np
@@ -83,7 +83,7 @@ class Words:
         self.counts = np.diff(self.bounds)
 
     def joined(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all words with one space before each and after the last, and those spaces."""
+        """The bytes of all words with single spaces around them, and where those spaces are."""
         spaces = bounds_of(self.ends - self.starts + 1)
         joined = np.full(spaces[-1] + 1, SPACE, np.uint8)
         in_word = np.ones(len(joined), bool)

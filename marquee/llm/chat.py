@@ -24,10 +24,10 @@ _BLOCK = 1024
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages (conv_id, position, role, text) of a log of events.
 
-    An event has ``conv_id``, its ``seq`` there, ``message_id``, ``kind``, ``role`` and ``text``. A
-    ``message``, ``edit`` or ``regenerate`` event replaces the message's text by its own, a ``delta``
-    appends to it, and after a ``delete`` the message is gone until it is replaced. A message has the
-    position of its first event, and the last role that an event names.
+    An event has ``conv_id``, its ``seq`` there, ``message_id``, ``kind``, ``role`` and ``text``.
+    A ``message``, ``edit`` or ``regenerate`` event replaces the message's text by its own, a
+    ``delta`` appends to it, and after a ``delete`` the message is gone until it is replaced. A
+    message has the position of its first event, and the last role that an event names.
 
     An event that was delivered twice counts once, and different events with one ``seq`` apply in
     order of kind, deltas last, and text. A null text is empty, a null id is an id like any other,
@@ -94,7 +94,8 @@ def render_conversations(
             turn=record(position="position", role=role, text=text),
         ),
     )
-    head = f"concat({literal(_OPEN)}, {_replaced('turn.role', _ROLE_ESCAPES)}, {literal(_AFTER_ROLE)})"
+    escaped_role = _replaced("turn.role", _ROLE_ESCAPES)
+    head = f"concat({literal(_OPEN)}, {escaped_role}, {literal(_AFTER_ROLE)})"
     span = record(start="starts[n] + length(heads[n])", end=f"starts[n + 1] - {len(_CLOSE)}")
     spans = f"transform(turns, (turn, n) -> if({one_of('turn.role', trained_roles)}, {span}, NULL))"
     body = f"concat(heads[n], {_replaced('turn.text', _TEXT_ESCAPES)}, {literal(_CLOSE)})"

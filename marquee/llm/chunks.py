@@ -1,4 +1,4 @@
-"""Cutting texts where a tokenizer would cut them anyway, so that each distinct chunk is done once."""
+"""Cutting texts where a tokenizer cuts them anyway, so that each distinct chunk is done once."""
 
 import json
 import os
@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from marquee.llm.arrays import binaries, flat_bytes
 
-MAX_REMEMBERED_CHUNKS = 750_000
+MAX_REMEMBERED_CHUNKS = 500_000
 
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Normalisers and splitters that never look across the cuts made here, by the settings that matter.

@@ -32,9 +32,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that has fewer partitions than the cluster has cores."""
+    """Deal out a stored table whose few row groups would leave most of the cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if 2 * busy < cores else rows
 
 
 def per_worker[Source, Built](
@@ -91,8 +94,10 @@ def with_text_fields(
     return extended.withColumns({field: F.col(name)[field] for field in returns.names}).drop(name)
 
 
-def map_texts(docs: DataFrame, task: Callable[[Portions], Iterable[dict]], fields: str) -> DataFrame:
-    """The rows that ``task`` yields, as columns by name, for a partition's (ids, texts) portions."""
+def map_texts(
+    docs: DataFrame, task: Callable[[Portions], Iterable[dict]], fields: str
+) -> DataFrame:
+    """The rows that ``task`` yields, as columns by name, for a partition's (ids, texts)."""
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -213,7 +213,7 @@ def _is_wrapper(node: _Node, body: _Node) -> bool:
 def composite_density(
     chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float
 ) -> float:
-    """Characters per tag, weighted by how few of both belong to links; a zero divisor counts as 1."""
+    """Characters per tag, weighted by how few of both are in links; a divisor of 0 counts as 1."""
     if not chars:
         return 0.0
     noise = chars / (chars - link_chars or 1) * link_chars + page_link_share * chars

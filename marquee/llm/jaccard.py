@@ -55,7 +55,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 class JaccardJoin:
     """Documents are linked if their sets of shingles have at least the Jaccard ``similarity``.
 
-    ``membership`` gives each document its ``n_shingles`` and ``set_id``, the least id with that set.
+    ``membership`` gives each document ``n_shingles`` and ``set_id``, the least id with its set.
     """
 
     def __init__(self, docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8):
@@ -78,7 +78,7 @@ class JaccardJoin:
         self._members = checkpoint(self._grouped(sets, shared))
 
     def links(self) -> DataFrame:
-        """Every linked pair of different sets, ``set_id`` < ``other_id``, and its ``similarity``."""
+        """Each linked pair of different sets, ``set_id`` < ``other_id``, with ``similarity``."""
         entries = self._entries(self._members.withColumn("family", F.lit(0)))
         groups = _group_pairs(entries, entries, "group_id <= other_group")
         pairs = groups.join(self._members.select("group_id", "set_id"), "group_id").join(
@@ -128,7 +128,7 @@ class JaccardJoin:
         )
 
     def _tokens(self, groups: DataFrame) -> DataFrame:
-        """A row per prefix shingle, with the size of the largest set that can first meet it there."""
+        """A row per prefix shingle, with the largest size of set that can first meet it there."""
         remaining = "(n_shingles - n_own - position)"
         largest = f"{remaining} * {self._common + self._whole} DIV {self._common} - n_shingles"
         tokens = groups.selectExpr("*", "posexplode(prefix) AS (position, token)")
@@ -147,7 +147,8 @@ class JaccardJoin:
         fits = "n_shingles <= leader.largest_partner AND leader.n_shingles <= largest_partner"
         led = entries.join(leaders, "token").where(fits).select("group_id", "leader.set_id")
         followers = self._members.selectExpr("group_id", "set_id AS other_id")
-        return led.distinct().join(followers, "group_id").where("set_id != other_id").drop("group_id")
+        pairs = led.distinct().join(followers, "group_id").drop("group_id")
+        return pairs.where("set_id != other_id")
 
     def _pairs_across_families(self, members: DataFrame) -> DataFrame:
         """All candidates in different families. One of the two is outside a shingle's main one."""
@@ -159,12 +160,12 @@ class JaccardJoin:
             .agg(*columns(main="max(struct(count, family)).family", families="count(*)"))
         )
         contested = checkpoint(entries.join(main.where("families > 1"), "token"))
-        groups = _group_pairs(contested.where("family != main"), contested, "family != other_family")
+        outsiders = contested.where("family != main")
+        groups = _group_pairs(outsiders, contested, "family != other_family")
         own = members.select("group_id", "family", "set_id")
         other = own.toDF("other_group", "other_family", "other_id")
-        pairs = groups.join(own, ["group_id", "family"]).join(other, ["other_group", "other_family"])
-        families = named(family="least(family, other_family)", other_family="greatest(family, other_family)")
-        return _unordered(pairs, *families)
+        pairs = groups.join(own, own.columns[:2]).join(other, other.columns[:2])
+        return _unordered(pairs, *_in_order("family", "other_family"))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose whole sets are similar enough. Only their texts are shingled again."""
@@ -203,8 +204,12 @@ def _group_pairs(entries: DataFrame, others: DataFrame, condition: str) -> DataF
     )
 
 
+def _in_order(first: str, second: str) -> list[str]:
+    return [f"least({first}, {second}) AS {first}", f"greatest({first}, {second}) AS {second}"]
+
+
 def _unordered(pairs: DataFrame, *carried: str) -> DataFrame:
-    ends = named(set_id="least(set_id, other_id)", other_id="greatest(set_id, other_id)")
+    ends = _in_order("set_id", "other_id")
     return pairs.where("set_id != other_id").selectExpr(*ends, *carried).distinct()
 
 

@@ -147,7 +147,10 @@ def _most_frequent(counts: DataFrame, size: int) -> tuple[pa.Table, int]:
     return frequent.sort_by([("count", "descending"), ("word", "ascending")]), int(count @ words)
 
 
-def _trained(docs: DataFrame, vocabulary: _Vocabulary, start: np.ndarray, rate: float) -> np.ndarray:
+def _trained(
+    docs: DataFrame, vocabulary: _Vocabulary, start: np.ndarray, rate: float
+) -> np.ndarray:
+    """The mean of the tasks' weights after one pass; many copies are added up in a tree."""
     shared = per_worker(docs.sparkSession, tuple, (vocabulary, start))
 
     def train(portions: Portions) -> Iterator[dict]:

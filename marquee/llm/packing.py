@@ -129,7 +129,7 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 class _Ranked(NamedTuple):
-    """Rows with a ``size`` and a ``rank`` from 0; of each size, the first ``counts`` are in play."""
+    """Rows with a ``size`` and a ``rank`` from 0; the first ``counts`` of a size are in play."""
 
     rows: DataFrame
     counts: Counter

@@ -46,7 +46,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         "n_words",
         "n_hit",
-        *named(n_items="bigint(size(item_ids))", items_sha256="sha2(concat_ws(',', item_ids), 256)"),
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(concat_ws(',', item_ids), 256) AS items_sha256",
         "contaminated",
         "matches",
     )
@@ -75,7 +76,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's credentials as kind:start:end, with counts and a digest of the known kinds."""
+    """Each document's credentials as kind:start:end, with counts and a digest of known kinds."""
     docs = read_table(spark, folder, "documents")
     scanned = find_secrets(docs, train_randomness_model(labelled_samples(docs)))
 

@@ -50,7 +50,8 @@ class _Form:
 _KNOWN_FORMS = (
     _Form(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        "([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=8,
     ),
@@ -104,7 +105,9 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(round(ratio, 2) for ratio in log_ratios))
 
 
-def labelled_samples(docs: DataFrame, max_documents: int = 2000, per_document: int = 8) -> DataFrame:
+def labelled_samples(
+    docs: DataFrame, max_documents: int = 2000, per_document: int = 8
+) -> DataFrame:
     """Training rows for a corpus that has no hand-labelled ones.
 
     Ordinary identifiers join the corpus's words, words of program code and numbers in the usual
@@ -167,7 +170,7 @@ def find_secrets(
     least ``min_log_ratio``. Spans of different kinds may overlap, and tie in that order; a random
     token is left out if a known form has the very same span.
 
-    Rows are independent, so null ids and repeated rows stay as they are. A null text has no secrets.
+    Rows are independent, so null ids and repeated rows stay as they are. A null text has none.
     """
     token = _Form("random", f"(?<!{_CANDIDATE}){_CANDIDATE}{{{min_length},}}")
     known = [_spans(form, order, "true") for order, form in enumerate(_KNOWN_FORMS)]

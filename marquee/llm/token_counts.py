@@ -9,6 +9,7 @@ the last token before it. Counts are not monotonic: one more letter can complete
 """
 
 import re
+import sys
 import unicodedata
 from array import array
 from itertools import pairwise
@@ -68,6 +69,8 @@ class _State:
     token and the relative count of each prefix that ends within it.
     """
 
+    __slots__ = ("tail", "cells", "steps")
+
     def __init__(self, tail: str, cells: tuple[tuple[str, int], ...]):
         self.tail, self.cells = tail, cells
         self.steps: dict[str, tuple[_State, int]] = {}
@@ -113,7 +116,7 @@ class _Recurrence:
         for start, (before, count) in enumerate(cells):
             token = tail[start:]
             if token in self._made_by and (not before or self._stay_apart(before, token)):
-                return token, count + 1
+                return sys.intern(token), count + 1
         raise ValueError(f"the vocabulary cannot spell {tail!r}")
 
     def _step(self, state: _State, symbol: str) -> tuple[_State, int]:

@@ -91,7 +91,8 @@ class WindowNetwork:
             input_error[:, at : at + size] += part
         gradient = np.zeros_like(self.weights)
         layers = self.shape.unpack(gradient)
-        np.add.at(gradient, (inputs * width + np.arange(width)[:, None]).ravel(), input_error.ravel())
+        embedded_at = inputs * width + np.arange(width)[:, None]
+        np.add.at(gradient, embedded_at.ravel(), input_error.ravel())
         layers[1][:], layers[2][:, 0] = hidden_error @ context.T, hidden_error.sum(axis=1)
         layers[3][:], layers[4][:, 0] = error @ hidden.T, error.sum(axis=1)
         return gradient

@@ -68,7 +68,7 @@ def test_long_shuffled_logs_fold_like_a_replay(spark):
 
 def test_control_strings_survive_the_round_trip(spark):
     chance = random.Random(9)
-    parts = ["\\", "\\b", "\\l", "\\g", "turn", "<turn ", "</turn>", "</turn>\n", ">\n", "<", "😀", "/"]
+    parts = ["\\", "\\b", "\\l", "\\g", "turn", "<turn ", "</turn>", *">\n<😀/"]
 
     def tricky() -> str:
         return "".join(chance.choices(parts, k=chance.randrange(7)))
@@ -76,8 +76,8 @@ def test_control_strings_survive_the_round_trip(spark):
     messages = [(n % 3, n, chance.choice(["assistant", tricky()]), tricky()) for n in range(900)]
     messages.append((0, 900, "assistant", "long " * 200_000))
     rendered = render_conversations(small_frame(spark, messages, MESSAGE))
-    found = by_id(rendered.withColumns({"turns": parsed_turns(), "loss": text_under_loss()}), "conv_id")
-    for conv_id, row in found.items():
+    read_back = rendered.withColumns({"turns": parsed_turns(), "loss": text_under_loss()})
+    for conv_id, row in by_id(read_back, "conv_id").items():
         turns = [message[2:] for message in messages if message[0] == conv_id]
         assert [(turn["role"], turn["text"]) for turn in row["turns"]] == turns
         assert row["loss"] == "".join(text for role, text in turns if role == "assistant")
@@ -88,7 +88,8 @@ def test_parts_make_up_the_whole_conversation(spark):
     messages = small_frame(spark, [(1, n, "assistant", str(n)) for n in range(25)], MESSAGE)
     parts = values(render_conversations(messages, part_size=10), "part", "n_turns", "formatted")
     assert [part[:2] for part in parts] == [(0, 10), (1, 10), (2, 5)]
-    assert ["".join(part[2] for part in parts)] == values(render_conversations(messages), "formatted")
+    (whole,) = values(render_conversations(messages), "formatted")
+    assert "".join(part[2] for part in parts) == whole
 
 
 def test_odd_rows_and_empty_tables(spark):
@@ -104,7 +105,7 @@ def test_odd_rows_and_empty_tables(spark):
     log = small_frame(spark, events, EVENT).selectExpr(*clashing)
     assert values(fold_events(log)) == [(None, 1, None, "zab")]
 
-    messages = [(None, 0, "b", "x"), (None, 0, "b", "x"), (None, 0, "a", None), (None, None, None, "y")]
+    messages = [(None, 0, "b", "x")] * 2 + [(None, 0, "a", None), (None, None, None, "y")]
     rendered = render_conversations(small_frame(spark, messages, MESSAGE).selectExpr(*clashing))
     turns = rendered.select(parsed_turns().alias("turns"))
     assert values(turns, "turns.role", "turns.text") == [(["", "a", "b", "b"], ["y", "", "x", "x"])]

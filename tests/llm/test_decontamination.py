@@ -39,7 +39,7 @@ def test_sample_equals_looking_up_every_window(spark, sample_dir, sample_texts):
 @pytest.mark.parametrize("max_automaton_bytes", [10_000, 40])
 def test_questions_and_answers_are_located_in_the_original(spark, max_automaton_bytes):
     items = [(9, "Who wrote the café song?", "Zoë"), (10, "the café song was long", None)]
-    benchmark = small_frame(spark, [*items, items[0]], "item_id INT, question STRING, answer STRING")
+    benchmark = small_frame(spark, items * 2, "item_id INT, question STRING, answer STRING")
     texts = [
         "😀 -- WHO  wrote,\nthe café song... was it? (Zoë)",
         "who wrote the cafés; Zoëy, the CAFÉ song was",

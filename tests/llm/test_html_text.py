@@ -20,15 +20,16 @@ LAYOUTS = {
     "nameless containers": f"""<div>{LINKS}</div><div><div><h1>Title</h1>{PARAGRAPHS}</div>
         <div><h3>More</h3>{LINKS}</div></div><div>Imprint <a href=/>Home</a></div>""",
     "long comments": f"""<header>{OTHER}</header><main><article><header><h1>Title</h1></header>
-        {PARAGRAPHS}</article><section id="readerComments">{f"<p>{OTHER}</p>" * 9}</section></main>""",
+        {PARAGRAPHS}</article><section id="readerComments">{f"<p>{OTHER}</p>" * 9}</main>""",
     "sections": f"""<nav>{LINKS}</nav><article class="post has-sidebar"><h1>Title</h1><section>
-        <p>{ONE}</section><section><p>Short.</section><section><p>{TWO}<p>{THREE}</section></article>""",
-    "furniture inside": f"""<div class=content><h1>Title</h1><p>{ONE}</p><div class="ad-slot">{OTHER}
-        </div><p>Short.</p><form><p>Sign up<input></form><p hidden>{OTHER}<p>{TWO}<aside>{OTHER}</aside>
-        <script>a = "<p>{OTHER}</p>"</script><style>p {{}}</style><!-- <p>no --><p>{THREE}</div>""",
+        <p>{ONE}</section><section><p>Short.</section><section><p>{TWO}<p>{THREE}</article>""",
+    "furniture inside": f"""<div class=content><h1>Title</h1><p>{ONE}</p>
+        <div class="ad-slot">{OTHER}</div><p>Short.</p><form><p>Sign up<input></form>
+        <p hidden>{OTHER}<p>{TWO}<aside>{OTHER}</aside><script>a = "<p>{OTHER}</p>"</script>
+        <style>p {{}}</style><!-- <p>no --><p>{THREE}</div>""",
     "split by an advert": f"""<div>{LINKS}</div><div><div><h1>Title</h1><p>{ONE}<p>Short.</div>
         <div class=promo>Buy</div><div><p>{TWO}<p>{THREE}</div></div>""",
-    "table in a form": f"""<form><table><tr><td>{LINKS}<td><h1>Title</h1>{PARAGRAPHS}</table></form>""",
+    "table in a form": f"<form><table><tr><td>{LINKS}<td><h1>Title</h1>{PARAGRAPHS}</table></form>",
     "headline outside": f"<div>{LINKS}</div><div><h1>Title</h1><div>{PARAGRAPHS}</div></div>",
     "named wrapper": f"""<div class="layout sidebar-left"><div class=sidebar>{OTHER}</div>
         <div><h1>Title</h1>{PARAGRAPHS}</div></div>""",

@@ -22,7 +22,8 @@ from tests.support import values
 
 def shingles(text: str | None, size: int) -> frozenset:
     words = split_words(text)
-    return frozenset(" ".join(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words))))
+    starts = range(max(len(words) - size + 1, bool(words)))
+    return frozenset(" ".join(words[start : start + size]) for start in starts)
 
 
 def all_links(sets: dict[int, frozenset], similarity: Fraction) -> list[tuple[int, int]]:

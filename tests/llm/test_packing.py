@@ -66,7 +66,7 @@ def test_documents_can_be_read_back_from_the_sequences(spark, path, encode):
     texts += [None, "ab" * 20_000]
     restored = {id: {} for id in range(len(texts))}
     packed = pack_documents(documents(spark, texts), path, 32, 2, with_ids=True)
-    sequences = {row["sequence_id"]: row["input_ids"] for row in records(assemble_sequences(packed))}
+    sequences = dict(values(assemble_sequences(packed), "sequence_id", "input_ids"))
     for piece in records(packed):
         ids = sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
         restored[piece["doc_id"]].update(enumerate(ids, piece["start"]))

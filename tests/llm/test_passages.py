@@ -34,7 +34,8 @@ def recursive_nodes(numbers: list[int], left: int, right: int, width: int) -> li
 @given(st.lists(st.lists(st.integers(0, 9), max_size=40), max_size=4), st.integers(1, 6))
 def test_nodes_are_those_of_the_recursive_tree(runs, width):
     numbers, bounds = sum(runs, []), bounds_of([len(run) for run in runs])
-    expected = [n for span in zip(bounds, bounds[1:]) for n in recursive_nodes(numbers, *span, width)]
+    spans = zip(bounds, bounds[1:])
+    expected = [node for span in spans for node in recursive_nodes(numbers, *span, width)]
     assert list(zip(*cartesian_nodes(np.array(numbers, np.uint64), bounds, width))) == expected
 
 
@@ -81,7 +82,8 @@ def test_sample_against_all_exact_windows(spark, sample_dir, sample_texts):
             for start in range(len(words) - size + 1):
                 if first_holder.setdefault(hash(tuple(words[start : start + size])), id) != id:
                     marked.update((id, place) for place in range(start, start + size))
-        removed.update((id, n) for cut in found[id]["removed"] for n in range(cut["first"], cut["end"]))
+        for cut in found[id]["removed"]:
+            removed.update((id, place) for place in range(cut["first"], cut["end"]))
     assert len(repeated & removed) > 0.995 * len(repeated) > 0
     assert len(shared & removed) > 0.98 * len(removed)
 

@@ -21,13 +21,18 @@ from marquee.sources.scratch import small_frame
 from tests.llm.support import by_id, documents, keeps_clashing_columns, odd_documents, runs_python
 from tests.support import plan_of, values
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FORMS = (("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32))
+NAME = "(?ai)(password|passwd|secret|token|api_?key)"
+FORMS = (
+    ("assign", NAME + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+)
 NAMES = """
     calculateMonthlyInterestRate MAXIMUM_RETRY_ATTEMPTS_ALLOWED internationalization_support
-    AbstractSingletonProxyFactoryBean docs/guides/getting-started-2024 Donaudampfschifffahrtskapitaen
+    AbstractSingletonProxyFactoryBean docs/guides/getting-started-2024 usr/share/doc/python3
     onBeforeUnloadListenerRemoved quarterly-report-2023-11-05-final 12345678901234567890123
-    ------------------------------ pneumonoultramicroscopicsilicovolcanoconiosis usr/share/doc/python3
+    Donaudampfschifffahrtskapitaen pneumonoultramicroscopicsilicovolcanoconiosis
+    ------------------------------
 """.split()
 
 
@@ -49,7 +54,8 @@ def known_spans(text: str) -> list[str]:
 
 def test_known_forms_of_awkward_texts(spark, model):
     chance = random.Random(2)
-    parts = ["Token", "API_KEY", "paſſword", "secret", "=", ": ", "'", "😀 ", "AKIA", "X1" * 6, "ab12" * 4]
+    parts = ["Token", "API_KEY", "paſſword", "secret", "=", ": ", "'", "😀 "]
+    parts += ["AKIA", "X1" * 6, "ab12" * 4]
     texts = ["".join(chance.choices(parts, k=25)) for _ in range(400)]
     texts.append(f"é {'0f' * 16} " * 5000)
     result = find_secrets(documents(spark, texts), model)

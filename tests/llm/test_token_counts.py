@@ -45,7 +45,7 @@ def test_sample_counts_and_cuts(spark, sample_dir, sample_texts):
     rows, texts = [found[id] for id in sample_texts], list(sample_texts.values())
     assert [row["n_tokens"] for row in rows] == counts(COUNTING_TOKENIZER, texts)
     assert [row["n_bytes"] for row in rows] == [len(text.encode()) for text in texts]
-    cuts = [(text, row["chars_within_limit"]) for text, row in zip(texts, rows) if row["over_limit"]]
+    cuts = [(t, row["chars_within_limit"]) for t, row in zip(texts, rows) if row["over_limit"]]
     assert max(counts(COUNTING_TOKENIZER, [text[:end] for text, end in cuts])) == 2048
     assert min(counts(COUNTING_TOKENIZER, [text[: end + 1] for text, end in cuts])) > 2048
 
