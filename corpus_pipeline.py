@@ -39,7 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = _set_aside(docs)
     if has_repeated_ids(docs):
         greatest = F.max_by(F.struct("text", "others"), F.struct("text", F.to_json("others")))
-        rows = checkpoint(rows.groupBy("doc_id").agg(greatest.alias("row")).select("doc_id", "row.*"))
+        chosen = rows.groupBy("doc_id").agg(greatest.alias("row"))
+        rows = checkpoint(chosen.select("doc_id", "row.*"))
     return _restored(JaccardJoin(rows).components().where("doc_id = component_id"), docs)
 
 
