@@ -1,14 +1,19 @@
 """Strict reading of JSON text.
 
 Spark's JSON functions stop after the first value and accept single quotes, so a body with
-trailing junk would pass for a good one. Here the text is read inside a larger value that ends with
-a marker, which is reached only if the text is exactly one well-formed value.
+trailing junk would pass for a good one. Here the text is read inside a list that ends with a
+marker, which is its second item only if the text is exactly one well-formed value. The marker is
+drawn anew by each process, so no stored text can hold it.
 """
 
+import uuid
+
 from marquee.functions.sql import bind, literal
 
-_MARKER = "__end_of_text__"
+_MARKER = f"end_{uuid.uuid4().hex}"
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_TEXT_TAG = "s"
 
 
 def _followed_by_marker(text: str) -> str:
@@ -29,17 +34,38 @@ def explode_json_object(text: str, fields: str) -> str:
     One pass both checks and reads the text. Only a text that Spark finds fault with is looked at
     again, because a member of the wrong type is such a fault and yet valid JSON.
     """
-    wrapped = f"""concat('{{"items":[', {text}, '],"{_MARKER}":true}}')"""
-    schema = literal(f"items ARRAY<STRUCT<{fields}>>, {_MARKER} BOOLEAN, fault STRING")
+    wrapped = f"""concat('{{"{_MARKER}":', {_followed_by_marker(text)}, '}}')"""
+    schema = literal(f"{_MARKER} ARRAY<STRUCT<{fields}, {_MARKER} BOOLEAN>>, fault STRING")
     read = f"from_json({wrapped}, {schema}, map({_STRICT}, 'columnNameOfCorruptRecord', 'fault'))"
-    flawless = f"""read.fault IS NULL AND read.{_MARKER}
-        AND size(read.items) = 1 AND get(read.items, 0) IS NOT NULL"""
+    first, second = (f"get(read.{_MARKER}, {place})" for place in (0, 1))
+    flawless = f"read.fault IS NULL AND {first} IS NOT NULL AND {second}.{_MARKER}"
     valid = f"filter(array({read}), read -> {flawless} OR {is_json_object(text)})"
-    return f"explode(transform({valid}, read -> get(read.items, 0)))"
+    return f"explode(transform({valid}, read -> {first}))"
 
 
 def json_value(text: str) -> str:
-    """The whole text as a variant, which keeps each value's JSON type; null if it is not JSON."""
-    items = f"try_cast(try_parse_json({_followed_by_marker(text)}) AS ARRAY<VARIANT>)"
-    whole = f"size(items) = 2 AND try_variant_get(get(items, 1), '$.{_MARKER}', 'BOOLEAN')"
+    """The whole text as a value for the three functions below; null if it is not JSON.
+
+    Spark reads any JSON value as text. A tag is put before every string first, so that strings can
+    still be told from other values then.
+    """
+    tagged = f"""regexp_replace({text}, {literal(_STRING_LITERAL)}, '"{_TEXT_TAG}$1"')"""
+    items = f"from_json({_followed_by_marker(tagged)}, 'ARRAY<STRING>', map({_STRICT}))"
+    whole = f"""get(items, 1) = '{{"{_MARKER}":true}}'"""
     return bind("items", items, f"CASE WHEN {whole} THEN items[0] END")
+
+
+def json_items(value: str) -> str:
+    """The values in a list; null for any other value."""
+    return f"from_json({value}, 'ARRAY<STRING>')"
+
+
+def json_member(value: str, name: str) -> str:
+    """The last member of that name in an object; null if there is none."""
+    member = f"from_json({value}, '{_TEXT_TAG}{name} STRING').{_TEXT_TAG}{name}"
+    return f"if(startswith({value}, '{{'), {member}, NULL)"
+
+
+def json_text(value: str) -> str:
+    """The content of a string; null for any other value, which reads as it is written."""
+    return f"if(startswith({value}, '{_TEXT_TAG}'), substring({value}, 2), NULL)"

@@ -17,6 +17,8 @@ OBJECTS = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"a": "]}"}'
 NO_OBJECTS = [None, "", "null", "[{}]", '"x"', '""', '{"a": 1', '{"a": 1} x', "{}{}", "{},{}"]
 NO_OBJECTS += ["{}]", "{}}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "x\ny"}']
 NO_OBJECTS += ['{"a": {"b": [1 2]}}', '{"a": {"b": [tru]}}', '{"a": {"b": [', "{}]}"]
+NO_OBJECTS += ['{"n":1}],"x":[1', '{}],"items":[{}', '{},{"__end_of_text__":true}]']
+OBJECTS += ['{"__end_of_text__": true}']
 
 
 @pytest.fixture
@@ -55,7 +57,7 @@ def test_labels_and_membership(check):
 
 def test_only_one_whole_strict_object_is_json(check):
     check(is_json_object("x"), dict.fromkeys(OBJECTS, True) | dict.fromkeys(NO_OBJECTS, False))
-    check(f"to_json({json_value('x')})", {"[1]": "[1]", "[1] x": None, "1,2": None, "[1]]": None})
+    check(json_value("x"), {"[1]": "[1]", "[1] x": None, "1,2": None, "[1]]": None})
 
 
 def test_fields_are_read_from_every_valid_object_even_beside_one_of_the_wrong_type(spark):
