@@ -17,10 +17,11 @@ WITH tallies AS (
             'providers_' || media_type AS source_table, count(*) AS row_count,
             count(*) - count(provider_id) AS 'IsComplete "provider_id"',
             count(*) FILTER (copies > 1) AS 'IsUnique "provider_id"',
-            count(*) - count(provider_name) AS 'IsComplete "provider_name"'
+            count(*) - count(provider_name) AS 'IsComplete "provider_name"',
+            count(*) - count(canonical_name) AS 'IsComplete "canonical_name"'
         FROM (
             SELECT *, count(provider_id) OVER (PARTITION BY media_type, provider_id) AS copies
-            FROM provider_refs
+            FROM @ingest_provider_refs
         )
         GROUP BY media_type
         UNION ALL BY NAME

@@ -30,7 +30,7 @@ _OFFERS = (
 _GENRES = (*_keyed_by("code"), *_complete("name"))
 _LANGUAGES = (*_keyed_by("code"), *_complete("english_name", "name_pt"))
 _COUNTRIES = (*_LANGUAGES, *_complete("name"))
-_PROVIDERS = (*_keyed_by("provider_id"), *_complete("provider_name"))
+_PROVIDERS = (*_keyed_by("provider_id"), *_complete("provider_name", "canonical_name"))
 _NOW_PLAYING = (*_keyed_by("id"), *_complete("theater_start_date", "theater_end_date"))
 _CATALOG = (
     *_complete("id", "media_type", "title", "year"),

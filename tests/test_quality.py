@@ -137,3 +137,19 @@ def test_failure_report_lists_each_partitions_failed_rules(spark, rough_dir):
     assert values(report, "source_table", "year", "failed_count", "failed_rules") == sorted(
         expected.fetchall()
     )
+
+
+def test_violating_rows_name_each_rule_that_a_row_breaks(spark, scenario):
+    scenario.store(
+        LISTING,
+        {"row_id": 1, "id": 1, "title": "", "vote_average": 10.0},
+        {"row_id": 2, "id": 1, "title": "a", "vote_average": 10.5},
+        {"row_id": 3, "id": 1, "title": "a", "year": "2024"},
+        {"row_id": 4, "title": "a"},
+    )
+    assert values(queries.quality_violating_rows(spark, scenario.folder), "row_id", "rule") == [
+        (1, 'IsUnique "id"'),
+        (2, 'ColumnValues "vote_average" <= 10'),
+        (2, 'IsUnique "id"'),
+        (4, 'IsComplete "id"'),
+    ]
