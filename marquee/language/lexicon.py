@@ -3,30 +3,30 @@
 A word is a maximal run of Unicode letters, looked up in lower case and without normalization.
 """
 
-from collections import Counter
+from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
-import pyarrow as pa
-import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from marquee.functions.sql import columns, literal
-from marquee.functions.text import WORD, words
-from marquee.language.services import PerDistinctText, PerText, TextService
+from marquee.functions.sql import bind, columns, derived, literal, once, record
+from marquee.functions.text import WORD, empty_to_null, words
+from marquee.language.services import PerDistinctText, TextService
 from marquee.operators.lookups import salted_join
+from marquee.sources.scratch import small_frame
 
-MAX_BROADCAST_WORDS = 500_000
+MAX_BROADCAST_WORDS = 200_000
 
-_WORD = regex.compile(WORD)
 _WORD_OR_GAP = rf"{WORD}|\P{{L}}+"
+# Spark searches a map from its start, so the words are divided among many short maps.
+_WORDS_PER_MAP = 4
 
 
 class Lexicon:
     """Rows of a unique ``word``, its ``lang``, and one column per translator.
 
     A lexicon of up to ``max_broadcast`` words is sent to the executors, and texts are handled where
-    they lie. A larger one is joined to the texts' words, which gives the same answers.
+    they lie. A larger one is joined to the texts' words, which gives the same answers. Neither way
+    runs Python in a task.
     """
 
     def __init__(self, entries: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS):
@@ -37,23 +37,41 @@ class Lexicon:
         """Names the language with the most known words, the alphabetically first on a tie."""
         if self._small_table is None:
             return PerDistinctText(self._detect_by_join)
-        return PerText(partial(_detect, self._broadcast("lang")))
+        return self._in_place("lang", _detected)
 
     def translator(self, column: str = "primary_pt") -> TextService:
         """Replaces each word that has a value in ``column`` and keeps everything else."""
         if self._small_table is None:
             return PerDistinctText(partial(self._translate_by_join, column))
-        return PerText(partial(_translate, self._broadcast(column)))
+        return self._in_place(column, _translated)
 
     @cached_property
-    def _small_table(self) -> pa.Table | None:
-        head = self._entries.limit(self._max_broadcast + 1).toArrow()
-        return head if head.num_rows <= self._max_broadcast else None
-
-    def _broadcast(self, column: str) -> Broadcast:
-        known = self._small_table.select(["word", column]).drop_null().to_pydict()
-        context = self._entries.sparkSession.sparkContext
-        return context.broadcast(dict(zip(known["word"], known[column])))
+    def _small_table(self) -> dict[str, list] | None:
+        hashed = self._entries.where("word IS NOT NULL").selectExpr("*", "hash(word) AS hash")
+        head = hashed.limit(self._max_broadcast + 1).toArrow()
+        return head.to_pydict() if head.num_rows <= self._max_broadcast else None
+
+    def _in_place(self, column: str, answer: Callable[[str, str], str]) -> TextService:
+        """A service of expressions. The words reach them as a scalar subquery, once per task."""
+        entries = self._small_table
+        maps = [{} for _ in range(len(entries["word"]) // _WORDS_PER_MAP + 1)]
+        for word, hashed, value in zip(entries["word"], entries["hash"], entries[column]):
+            if value is not None:
+                maps[hashed % len(maps)][word] = value
+        spark = self._entries.sparkSession
+        table = small_frame(spark, [(maps,)], "maps ARRAY<MAP<STRING, STRING>>")
+
+        def service(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+            # Right above a generator, a column that is used once is merged into that use. So the
+            # words are never copied into the rows.
+            asked = rows.selectExpr("*", f"{once(record(**texts))} AS _asked")
+            known = {name: f"_known_{name}" for name in texts}
+            look_up = f"[pmod(hash(word), {len(maps)})][word]"
+            answers = {name: answer(f"_asked.{name}", known[name] + look_up) for name in texts}
+            equipped = asked.withColumns(dict.fromkeys(known.values(), table.scalar()))
+            return equipped.withColumns(derived(**answers)).drop("_asked", *known.values())
+
+        return service
 
     def _detect_by_join(self, texts: DataFrame) -> DataFrame:
         used = texts.selectExpr("digest", f"explode({words('text')}) AS word")
@@ -73,12 +91,14 @@ class Lexicon:
         )
 
 
-def _detect(languages: Broadcast, text: str) -> str | None:
-    votes = Counter(map(languages.value.get, map(str.lower, _WORD.findall(text))))
-    del votes[None]
-    return min(votes, key=lambda language: (-votes[language], language), default=None)
+def _detected(text: str, language_of_word: str) -> str:
+    against = "struct(size(array_remove(votes, language)), language)"
+    commonest = f"array_min(transform(array_distinct(votes), language -> {against})).language"
+    votes = f"array_compact(transform({words(text)}, word -> {language_of_word}))"
+    return bind("votes", votes, commonest)
 
 
-def _translate(translations: Broadcast, text: str) -> str:
-    look_up = translations.value.get
-    return _WORD.sub(lambda word: look_up(word[0].lower(), word[0]), text)
+def _translated(text: str, translation_of_word: str) -> str:
+    pieces = f"regexp_extract_all({empty_to_null(text)}, {literal(_WORD_OR_GAP)}, 0)"
+    replaced = f"coalesce({bind('word', 'lower(piece)', translation_of_word)}, piece)"
+    return f"array_join(transform({pieces}, piece -> {replaced}), '')"

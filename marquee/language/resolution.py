@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from marquee.functions.sql import derived, named
 from marquee.functions.text import empty_to_null, has_text
-from marquee.language.services import TextService
+from marquee.language.services import Fallback, TextService, translator_with_fallback
 from marquee.operators.ranking import first_per_key
 
 # Names and very short texts never come back as Portuguese, and must not be sent forever.
@@ -46,6 +46,16 @@ class TextField:
         """Where the Portuguese text came from: native, cache, copy, translator or none."""
         return f"{self.name}_origin"
 
+    def trace(self, part: str) -> str:
+        """The column with the 'service', 'error' or 'remaining' budget of the last attempt."""
+        return f"_{self.name}_answer_{part}"
+
+    @property
+    def outcome(self) -> str:
+        """SQL: the origin, but for 'translator': primary, fallback, over_budget or failed."""
+        service = f"replace({self.trace('service')}, 'none', 'failed')"
+        return f"if({self.origin} = 'translator', {service}, {self.origin})"
+
     @property
     def is_pending(self) -> str:
         """SQL: there is a source, and no text that is known to be Portuguese."""
@@ -116,8 +126,8 @@ def resolve_translations(
 
     Unknown languages are detected, and a source that is Portuguese already is copied. Only then
     do the texts that are still pending, and under the cap of attempts, reach the translator. A
-    text that it fails on is kept as it is and counts as an attempt. A field needs translation as
-    long as it is pending, whatever its attempts.
+    text that it fails on is kept as it is. That counts as an attempt unless a service raised an
+    error, so an outage uses up none. A field needs translation as long as it is pending.
     """
     state, labels = {}, {}
     for field in fields:
@@ -131,7 +141,9 @@ def resolve_translations(
         return {f"_{field.name}_sent": f"if({due}, {field.source}, NULL)"}
 
     rows = _update(rows, fields, to_send)
-    rows = translator(rows, {f"_{field.name}_answer": f"_{field.name}_sent" for field in fields})
+    if not isinstance(translator, Fallback):
+        translator = translator_with_fallback(translator, None)
+    rows = translator.traced(rows, {f"_{f.name}_answer": f"_{f.name}_sent" for f in fields})
     rows = detector(rows, {f"_{field.name}_language": _received(field) for field in fields})
     rows = _update(rows, fields, _record_attempt)
     rows = _update(rows, fields, lambda field: {field.needs_translation: field.is_pending})
@@ -155,11 +167,12 @@ def _received(field: TextField) -> str:
 
 def _record_attempt(field: TextField) -> dict[str, str]:
     sent = f"_{field.name}_sent IS NOT NULL"
+    answered = f"(_{field.name}_answer IS NOT NULL OR {field.trace('error')} IS NULL)"
     return {
         field.target: f"if({sent}, {_received(field)}, {field.target})",
         field.target_language: f"if({sent}, _{field.name}_language, {field.target_language})",
         field.origin: f"if({sent}, 'translator', {field.origin})",
-        field.attempts: f"{field.attempts} + if({sent}, 1, 0)",
+        field.attempts: f"{field.attempts} + if({sent} AND {answered}, 1, 0)",
     }
 
 

@@ -1,7 +1,7 @@
 """Text services, such as detectors and translators, and the ways of combining them."""
 
-import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import batched
 from typing import Protocol
@@ -9,15 +9,14 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import from_arrow_type
 
-from marquee.functions.sql import columns, derived, literal
-from marquee.operators.budget import budget_ledger
+from marquee.functions.sql import columns, derived, literal, record
+from marquee.operators.budget import spend_budget
+from marquee.operators.merging import join_on_equal_keys
 from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Characters that a paid fallback service may be sent in one run.
 FALLBACK_BUDGET = 6000
 TEXTS_PER_CALL = 32
@@ -25,6 +24,8 @@ TEXTS_PER_CALL = 32
 # Where a passage may end, best first: with the text, with a sentence, with a word, anywhere.
 _PASSAGE_ENDS = (r"\z", r"(?<=[.!?])(?=\s)", r"(?=\s)", "")
 
+_REPLY = pa.struct([("answer", pa.string()), ("error", pa.string())])
+
 Model = Callable[[Sequence[str]], Iterable[str | None]]
 
 
@@ -42,43 +43,62 @@ class PerBatch:
     their answers, so a model's weights are read where they are used. No shuffle is needed. The
     model never sees a null or empty text, and sees a text that repeats within an Arrow batch once.
     If a call fails, its texts are asked again one by one, so that a bad text costs only its answer.
+    Each task has up to ``calls_at_once`` calls under way, which suits a remote service.
     """
 
-    def __init__(self, load: Callable[[], Model], texts_per_call: int = TEXTS_PER_CALL):
+    def __init__(
+        self,
+        load: Callable[[], Model],
+        texts_per_call: int = TEXTS_PER_CALL,
+        calls_at_once: int = 1,
+    ):
         loaded: list[Model] = []
 
         def answer_batch(batch: pa.Array) -> pa.Array:
-            texts, answers = batch.to_pylist(), {}
+            texts, replies = batch.to_pylist(), {}
             # Texts of similar length share a call, because a model pads them to the longest.
             distinct = sorted(filter(None, set(texts)), key=len)
             if distinct and not loaded:
                 loaded.append(load())
-            for some_texts in batched(distinct, texts_per_call):
-                answers |= _ask(loaded[0], some_texts)
-            return pa.array(map(answers.get, texts), pa.string())
+            with ThreadPoolExecutor(calls_at_once) as pool:
+                for some in pool.map(partial(_ask, *loaded), batched(distinct, texts_per_call)):
+                    replies |= some
+            return pa.array([replies.get(text, (None, None)) for text in texts], _REPLY)
 
         # Declared nondeterministic, so that Spark never repeats a call that may cost money.
-        self._answer = F.arrow_udf(answer_batch, StringType()).asNondeterministic()
+        self._reply = F.arrow_udf(answer_batch, from_arrow_type(_REPLY)).asNondeterministic()
 
     def __call__(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
-        return rows.withColumns({name: self._answer(F.expr(text)) for name, text in texts.items()})
+        return self.with_errors(rows, texts).drop(*(f"{name}_error" for name in texts))
+
+    def with_errors(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+        """Also add ``<column>_error``: what the call for a text raised, if it did."""
+        replied = rows.withColumns({name: self._reply(F.expr(texts[name])) for name in texts})
+        errors = {f"{name}_error": F.col(name)["error"] for name in texts}
+        return replied.withColumns({name: F.col(name)["answer"] for name in texts} | errors)
 
 
-def _ask(model: Model, texts: Sequence[str]) -> dict[str, str | None]:
+def _ask(model: Model, texts: Sequence[str]) -> dict[str, tuple[str | None, str | None]]:
     try:
-        return dict(zip(texts, model(texts), strict=True))
-    except Exception:
+        return {text: (answer, None) for text, answer in zip(texts, model(texts), strict=True)}
+    except Exception as error:
         if len(texts) == 1:
-            log.warning("a text service failed on one text", exc_info=True)
-            return {}
-    return {text: _ask(model, [text]).get(text) for text in texts}
+            return {texts[0]: (None, f"{type(error).__name__}: {error}")}
+    return {text: _ask(model, [text])[text] for text in texts}
 
 
 class PerText(PerBatch):
     """A service made of a Python function from one text to its answer, such as a remote client."""
 
-    def __init__(self, function: Callable[[str], str | None]):
-        super().__init__(lambda: partial(map, function), texts_per_call=1)
+    def __init__(self, function: Callable[[str], str | None], calls_at_once: int = 1):
+        super().__init__(lambda: partial(map, function), 1, calls_at_once)
+
+
+def _with_errors(service: TextService, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+    if isinstance(service, PerBatch):
+        return service.with_errors(rows, texts)
+    no_errors = {f"{name}_error": "string(NULL)" for name in texts}
+    return service(rows, texts).withColumns(derived(**no_errors))
 
 
 class PerDistinctText:
@@ -134,73 +154,112 @@ class InPassages(PerDistinctText):
         return translated.groupBy("digest").agg(*columns(answer=whole))
 
 
-class Budgeted(PerDistinctText):
-    """A paid service that is sent at most ``max_chars`` characters over all its uses.
+class Budget:
+    """At most ``max_chars`` characters for each group of the ``runs`` columns, over all its uses.
 
-    Distinct texts are offered in the order of their hashes. One that does not fit stays
-    unanswered and costs nothing, so a shorter one may still follow.
+    Texts are offered column by column, and within a column by the column ``order``, which tells a
+    run's rows apart. One that does not fit costs nothing, so a shorter one may still follow.
     """
 
-    def __init__(self, service: TextService, max_chars: int = FALLBACK_BUDGET):
-        super().__init__(self._answer_affordable)
-        self._service = service
-        self.remaining = max_chars
-
-    def _answer_affordable(self, texts: DataFrame) -> DataFrame:
-        items = texts.selectExpr("*", "digest AS turn", "length(text) AS cost")
-        admitted = budget_ledger(items, [], self.remaining).selectExpr("inline(ledger)")
-        affordable = items.join(admitted, "turn", "left_semi")
-        answers = materialize(self._service(affordable, {"answer": "text"}))
-        self.remaining -= answers.selectExpr("coalesce(sum(cost), 0)").first()[0]
-        return answers
+    def __init__(self, max_chars: int, runs: Sequence[str], order: str):
+        self._max_chars, self._runs, self._order = max_chars, list(runs), order
+        self._spent: DataFrame | None = None
+        self._columns_offered = 0
+
+    def decide(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+        """Add, for each ``column: SQL text``, (admitted, remaining); null if there is no text."""
+        rows, keys = materialize(rows), [*self._runs, self._order]
+        places = {name: place for place, name in enumerate(texts, self._columns_offered)}
+        offers = (
+            record(turn=record(place=str(place), row=self._order), cost=f"length({texts[name]})")
+            for name, place in places.items()
+        )
+        items = rows.selectExpr(*keys, f"inline(array({', '.join(offers)}))").where("cost > 0")
+        if self._spent is not None:
+            items = items.unionByName(self._spent)
+        decided = materialize(spend_budget(items, self._runs, self._max_chars))
+        self._spent = decided.where("admitted").select(items.columns)
+        self._columns_offered += len(texts)
+
+        decisions = {
+            name: f"max(struct(admitted, remaining)) FILTER (WHERE turn.place = {place})"
+            for name, place in places.items()
+        }
+        per_row = decided.groupBy(*keys).agg(*columns(**decisions))
+        return join_on_equal_keys(rows, per_row, keys, "left")
 
 
 class Fallback:
-    """Asks a second service only about the texts that the first one failed on.
+    """Asks a second service, within a budget if there is one, about the texts the first failed on.
 
     A missing answer is a failure. For translators, so is an answer equal to the text.
     """
 
-    def __init__(self, primary: TextService, fallback: TextService, echo_fails: bool):
-        self._primary = primary
-        self._fallback = fallback
-        self._echo_fails = echo_fails
+    TRACES = ("service", "error", "remaining")
+
+    def __init__(
+        self,
+        primary: TextService,
+        fallback: TextService | None,
+        echo_fails: bool,
+        budget: Budget | None = None,
+    ):
+        self._primary, self._fallback = primary, fallback or _no_answers
+        self._echo_fails, self._budget = echo_fails, budget if fallback else None
 
     def __call__(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
-        return self.traced(rows, texts).drop(*(f"{name}_service" for name in texts))
+        traces = (f"{name}_{trace}" for name in texts for trace in self.TRACES)
+        return self.traced(rows, texts).drop(*traces)
 
     def traced(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
-        """Also add ``<column>_service``: 'primary', 'fallback' or 'none'."""
-
-        def success(answer: str, text: str) -> str:
-            return f"nullif({answer}, {text})" if self._echo_fails else answer
-
-        first = {name: success(f"{name}_first", text) for name, text in texts.items()}
-        second = {name: success(f"{name}_second", text) for name, text in texts.items()}
-        failed = {name: f"if({first[name]} IS NULL, {text}, NULL)" for name, text in texts.items()}
-        rows = self._primary(rows, {f"{name}_first": text for name, text in texts.items()})
-        rows = self._fallback(rows, {f"{name}_second": text for name, text in failed.items()})
+        """Also add ``<column>_service``, any ``_error`` raised, and the budget ``_remaining``.
+
+        The service is 'primary' or 'fallback' or, without an answer, 'over_budget' or 'none'.
+        """
+
+        def success(name: str, attempt: str) -> str:
+            answer = f"{name}_{attempt}"
+            return f"nullif({answer}, {texts[name]})" if self._echo_fails else answer
+
+        rows = _with_errors(self._primary, rows, {f"{name}_first": texts[name] for name in texts})
+        failed = {name: f"nvl2({success(name, 'first')}, NULL, {texts[name]})" for name in texts}
+        if self._budget:
+            rows = self._budget.decide(rows, {f"{name}_offer": failed[name] for name in texts})
+        else:
+            unlimited = record(admitted="true", remaining="int(NULL)")
+            rows = rows.withColumns(derived(**{f"{name}_offer": unlimited for name in texts}))
+        sent = {name: f"if({name}_offer.admitted, {failed[name]}, NULL)" for name in texts}
+        rows = _with_errors(self._fallback, rows, {f"{name}_second": sent[name] for name in texts})
+
+        outcomes = {}
         for name in texts:
-            outcome = {
-                name: f"coalesce({first[name]}, {second[name]})",
-                f"{name}_service": f"""CASE WHEN {first[name]} IS NOT NULL THEN 'primary'
-                    WHEN {second[name]} IS NOT NULL THEN 'fallback' ELSE 'none' END""",
+            first, second = success(name, "first"), success(name, "second")
+            outcomes |= {
+                name: f"coalesce({first}, {second})",
+                f"{name}_service": f"""CASE WHEN {first} IS NOT NULL THEN 'primary'
+                    WHEN {second} IS NOT NULL THEN 'fallback'
+                    WHEN NOT {name}_offer.admitted THEN 'over_budget' ELSE 'none' END""",
+                f"{name}_error": f"coalesce({name}_second_error, {name}_first_error)",
+                f"{name}_remaining": f"{name}_offer.remaining",
             }
-            rows = rows.withColumns(derived(**outcome)).drop(f"{name}_first", f"{name}_second")
-        return rows
+        steps = ("first", "first_error", "offer", "second", "second_error")
+        working = (f"{name}_{step}" for name in texts for step in steps)
+        return rows.withColumns(derived(**outcomes)).drop(*working)
+
+
+def _no_answers(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns(derived(**dict.fromkeys(texts, "string(NULL)")))
 
 
 def detector_with_fallback(
-    primary: TextService, fallback: TextService, max_chars: int | None = FALLBACK_BUDGET
-) -> Fallback:
-    """A detector whose undetected texts go to a fallback, within a budget unless that is None."""
-    second = fallback if max_chars is None else Budgeted(fallback, max_chars)
-    return Fallback(primary, second, echo_fails=False)
+    primary: TextService, fallback: TextService | None, budget: Budget | None = None
+) -> TextService:
+    """A detector whose undetected texts go to the fallback, if there is one."""
+    return Fallback(primary, fallback, echo_fails=False, budget=budget) if fallback else primary
 
 
 def translator_with_fallback(
-    primary: TextService, fallback: TextService, max_chars: int | None = FALLBACK_BUDGET
+    primary: TextService, fallback: TextService | None, budget: Budget | None = None
 ) -> Fallback:
-    """A translator whose failed texts go to a fallback, within a budget unless that is None."""
-    second = fallback if max_chars is None else Budgeted(fallback, max_chars)
-    return Fallback(primary, second, echo_fails=True)
+    """A translator whose failed texts go to the fallback, if there is one."""
+    return Fallback(primary, fallback, echo_fails=True, budget=budget)

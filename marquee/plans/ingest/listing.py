@@ -12,7 +12,14 @@ from marquee.plans.ingest import pages as feeds
 from marquee.plans.quality.checks import WHOLE_TABLE, check_tables
 from marquee.plans.run import Run
 from marquee.sources.partitions import Partition, selection, within
-from marquee.sources.schemas import LISTING, LISTING_PAGES, MEDIA_TYPES, NOW_PLAYING, declare
+from marquee.sources.schemas import (
+    LISTING,
+    LISTING_PAGES,
+    MEDIA_TYPES,
+    NOW_PLAYING,
+    PARTITION,
+    declare,
+)
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +38,8 @@ def load_listing(run: Run, where: str, pages: DataFrame | None = None) -> set[Pa
     if pages is None:
         pages = feeds.latest_listing_pages(run.inputs.read(LISTING_PAGES))
     records = feeds.listing_records(pages.where(where))
-    tagged = detect_languages(records, {"overview_detected_language": "overview"}, run.detector)
+    detector, _ = run.services(PARTITION, "id")
+    tagged = detect_languages(records, {"overview_detected_language": "overview"}, detector)
     in_portuguese = derived(overview_translated_pt_br="overview_detected_language <=> 'pt'")
     table = run.warehouse.table(LISTING)
     return table.replace_partitions(numbered_after(tagged.withColumns(in_portuguese), table.read()))

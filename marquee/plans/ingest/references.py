@@ -31,7 +31,7 @@ def _translated(run: Run, table: TableSpec, path: str, code: str, native_name: s
     fetched = _elements(run, path, f"{code} STRING, english_name STRING, {native_name} STRING")
     fetched = fetched.selectExpr("row_id", "english_name", *named(code=code, name=native_name))
     cached = reuse_translations(fetched, run.warehouse.read(table), ["code"], [_NAME])
-    return resolve_translations(cached, [_NAME], run.detector, run.translator)
+    return resolve_translations(cached, [_NAME], *run.services([], "row_id"))
 
 
 _FETCHED_ROWS: dict[TableSpec, Callable[[Run], DataFrame]] = {

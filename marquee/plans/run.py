@@ -1,12 +1,20 @@
 """What every job needs to know: its inputs, its warehouse, its date and its language services."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import SparkSession
 
 from marquee.language.lexicon import Lexicon
-from marquee.language.services import TextService
+from marquee.language.services import (
+    FALLBACK_BUDGET,
+    Budget,
+    TextService,
+    detector_with_fallback,
+    translator_with_fallback,
+)
 from marquee.sources.inputs import Inputs
 from marquee.sources.schemas import LEXICON
 from marquee.sources.scratch import scratch_path
@@ -18,6 +26,15 @@ SCHEDULED_TIME = time(11, tzinfo=UTC)
 FIRST_YEAR = 2000
 
 
+@dataclass(frozen=True)
+class Fallbacks:
+    """Paid services for the texts that a run's own fail on, each with its own ``budget``."""
+
+    detector: TextService | None = None
+    translator: TextService | None = None
+    budget: int = FALLBACK_BUDGET
+
+
 class Run:
     """One run of one or more jobs.
 
@@ -36,6 +53,7 @@ class Run:
         database: str = "catalog",
         detector: TextService | None = None,
         translator: TextService | None = None,
+        fallbacks: Fallbacks = Fallbacks(),
     ):
         self.spark = inputs.spark
         self.inputs = inputs
@@ -44,6 +62,7 @@ class Run:
         self.date = run_date or self.started_at.date()
         self.environment = environment
         self.database = database
+        self.fallbacks = fallbacks
         self._detector = detector
         self._translator = translator
 
@@ -76,3 +95,19 @@ class Run:
     @cached_property
     def translator(self) -> TextService:
         return self._translator or self.lexicon.translator()
+
+    def use_lexicon_fallback(self, budget: int = FALLBACK_BUDGET, paid_first: bool = False) -> None:
+        """Let the lexicon's second translator be the paid one; as the primary, it has no budget."""
+        paid = self.lexicon.translator("fallback_pt")
+        if paid_first:
+            self.translator = translator_with_fallback(paid, self.translator)
+        else:
+            self.fallbacks = Fallbacks(self.fallbacks.detector, paid, budget)
+
+    def services(self, runs: Sequence[str], order: str) -> tuple[TextService, TextService]:
+        """The detector and translator for one pass, with fresh budgets for each of the ``runs``."""
+        paid, translator = self.fallbacks, self.translator
+        budget = partial(Budget, paid.budget, runs, order)
+        if paid.translator:
+            translator = translator_with_fallback(translator, paid.translator, budget())
+        return detector_with_fallback(self.detector, paid.detector, budget()), translator

@@ -4,8 +4,16 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.sql import literal, record
+from marquee.functions.sql import derived, literal, record
 from marquee.language.resolution import DETAIL_TEXTS, TextField
+from marquee.plans.run import Run
+from marquee.sources.schemas import LISTED_TITLE, declare
+
+UNTRANSLATED = declare(
+    "audit/untranslated_texts",
+    "media_type, year, id BIGINT, field, outcome, error, run_date DATE",
+    ["run_date"],
+)
 
 
 def per_field(
@@ -23,3 +31,15 @@ def translation_state(field: TextField) -> dict[str, str]:
         "target_language": field.target_language,
         "attempts": field.attempts,
     }
+
+
+def report_untranslated(run: Run, details: DataFrame) -> None:
+    """File the texts that were sent in vain: 'failed', 'over_budget' or, with a cause, 'error'."""
+    texts = per_field(
+        details,
+        LISTED_TITLE,
+        lambda field: {"outcome": field.outcome, "error": field.trace("error")},
+    )
+    labelled = derived(outcome="if(error IS NULL, outcome, 'error')", run_date=literal(run.date))
+    in_vain = texts.where("outcome IN ('failed', 'over_budget')").withColumns(labelled)
+    run.warehouse.write_json(UNTRANSLATED, in_vain, append=True)

@@ -11,7 +11,7 @@ from marquee.language import resolution
 from marquee.language.resolution import DETAIL_TEXTS
 from marquee.language.services import (
     FALLBACK_BUDGET,
-    Fallback,
+    Budget,
     InPassages,
     PerDistinctText,
     TextService,
@@ -19,7 +19,7 @@ from marquee.language.services import (
     translator_with_fallback,
 )
 from marquee.operators.budget import spend_budget
-from marquee.operators.classifier import TextClassifier, held_out
+from marquee.language.classifier import TextClassifier, held_out
 from marquee.plans.details import sections
 from marquee.plans.details.flatten import fetched_details
 from marquee.plans.run import Run
@@ -41,7 +41,7 @@ def detect_missing_languages(
     A ``fallback`` detector takes the texts that stay undetected, up to ``budget`` characters.
     """
     run = Run.isolated(spark, data_dir, detector=detector)
-    detector = detector_with_fallback(run.detector, fallback, budget) if fallback else run.detector
+    detector = detector_with_fallback(run.detector, fallback, Budget(budget, [], "row_id"))
     detected = "true" if redetect else f"NOT {has_text('overview_detected_language')}"
     overviews = run.inputs.read(LISTING).selectExpr(
         "row_id", *named(language="overview_detected_language", detected=detected), "overview"
@@ -59,14 +59,10 @@ def translate_texts(
     """Translate every stored source text, asking the fallback where the primary changes nothing."""
     run = Run.isolated(spark, data_dir, translator=primary)
     fallback = fallback or run.lexicon.translator("fallback_pt")
-    translator = translator_with_fallback(run.translator, fallback, max_chars=None)
+    translator = translator_with_fallback(run.translator, fallback)
     details = run.inputs.read(DETAILS)
     sources = per_field(details, ["row_id"], lambda field: {"source": field.source})
-    return _traced(translator, sources.where("source != ''"))
-
-
-def _traced(translator: Fallback, sources: DataFrame) -> DataFrame:
-    return translator.traced(sources, {"answer": "source"}).selectExpr(
+    return translator.traced(sources.where("source != ''"), {"answer": "source"}).selectExpr(
         "row_id", "field", *named(text_pt="coalesce(answer, source)", service="answer_service")
     )
 
@@ -160,38 +156,45 @@ def _pending_texts(details: DataFrame) -> DataFrame:
 def translate_within_budget(
     spark: SparkSession, data_dir: str, budget: int = FALLBACK_BUDGET
 ) -> DataFrame:
-    """Translate the pending texts as a scheduled run does, with a budget on the paid fallback."""
+    """One translation pass over the stored texts as a backfill with a paid fallback does it.
+
+    Each media type and year has its own budget. There is a row for every text that was copied or
+    sent, with its ``outcome``: copy, primary, fallback, over_budget or failed.
+    """
     run = Run.isolated(spark, data_dir)
-    fallback = run.lexicon.translator("fallback_pt")
-    translator = translator_with_fallback(run.translator, fallback, budget)
-    return _traced(translator, _pending_texts(run.inputs.read(DETAILS)))
+    run.use_lexicon_fallback(budget)
+    services = run.services(PARTITION, "row_id")
+    return per_field(
+        resolution.resolve_translations(run.inputs.read(DETAILS), DETAIL_TEXTS, *services),
+        ["row_id", *PARTITION],
+        lambda field: {
+            "text_pt": field.target,
+            "outcome": field.outcome,
+            "attempts": field.attempts,
+            "remaining": field.trace("remaining"),
+        },
+    ).where("outcome IS NOT NULL")
 
 
 def translate_with_model(
-    spark: SparkSession,
-    data_dir: str,
-    model: TextService | None = None,
-    max_chars: int | None = None,
+    spark: SparkSession, data_dir: str, model: TextService, max_chars: int | None = None
 ) -> DataFrame:
     """Translate the pending texts with the caller's translation model or service.
 
     The model gets each distinct text once: whole or, if it takes only ``max_chars``, in passages.
-    Without a model, the lexicon stands in, word by word and far from fluent; ``translated_by``
-    tells the two apart.
     """
-    run = Run.isolated(spark, data_dir, translator=model)
     if max_chars:
-        translator = InPassages(run.translator, max_chars)
+        translator = InPassages(model, max_chars)
     else:
-        translator = PerDistinctText(lambda texts: run.translator(texts, {"answer": "text"}))
-    translated_by = "'model'" if model else "'lexicon'"
-    return translator(_pending_texts(run.inputs.read(DETAILS)), {"answer": "source"}).selectExpr(
+        translator = PerDistinctText(lambda texts: model(texts, {"answer": "text"}))
+    pending = _pending_texts(Inputs(spark, data_dir).read(DETAILS))
+    return translator(pending, {"answer": "source"}).selectExpr(
         "row_id",
         "field",
         *named(
             source_text="source",
             text_pt="coalesce(answer, source)",
-            translated_by=f"if(answer != source, {translated_by}, 'none')",
+            translated_by="if(answer != source, 'model', 'none')",
         ),
     )
 

@@ -3,7 +3,7 @@
 import json
 from datetime import date
 
-from marquee.plans.ingest import landing, listing, pages
+from marquee.plans.ingest import landing, listing, pages, queries
 from marquee.plans.ingest.references import ingest_references
 from marquee.sources.schemas import (
     GENRES,
@@ -79,3 +79,11 @@ def test_reference_table_stays_without_its_list(scenario):
 def test_weekly_windows_neither_overlap_nor_leave_a_gap():
     assert pages.closed_week(date(2026, 3, 15)) == (date(2026, 3, 8), date(2026, 3, 14))
     assert pages.closed_week(date(2026, 3, 22)) == (date(2026, 3, 15), date(2026, 3, 21))
+
+
+def test_replay_gives_the_titles_of_each_pages_latest_good_fetch(spark, scenario):
+    scenario.list_page(1, 2)
+    scenario.list_page(2, 3, None, minute=1)
+    scenario.list_page(4, minute=2, status=500)
+    scenario.list_page(3, 5, page=2)
+    assert values(queries.replay_landed_pages(spark, scenario.folder), "id") == [2, 3, 5]

@@ -1,28 +1,30 @@
 """Which texts reach a detector or translator, and how well the learned ones do."""
 
+import threading
 from itertools import groupby
 from operator import itemgetter
 
 import pytest
 
 from marquee.language import resolution
+from marquee.language.classifier import TextClassifier
 from marquee.language.lexicon import Lexicon
 from marquee.language.resolution import OVERVIEW
 from marquee.language.services import (
+    Budget,
     InPassages,
     PerBatch,
     PerText,
     detector_with_fallback,
     translator_with_fallback,
 )
-from marquee.operators.classifier import TextClassifier
 from marquee.plans.statements import statement
 from marquee.plans.translation import queries
 from marquee.sources.inputs import Inputs
 from marquee.sources.schemas import DETAILS, LEXICON, LISTING
 from marquee.sources.scratch import small_frame
 from tests import brute_force
-from tests.support import WORDS, database, fetch, frame, records, values
+from tests.support import WORDS, database, fetch, frame, plan_of, records, values
 
 STATE = """id INT, overview_en STRING, overview_pt STRING, overview_detected_language_pt STRING,
     overview_translation_attempts INT"""
@@ -79,15 +81,36 @@ def test_an_error_costs_only_its_own_text(ask):
     }
 
 
+def test_calls_to_a_remote_service_overlap(spark):
+    def load():
+        all_under_way = threading.Barrier(3, timeout=30)
+        return lambda texts: [str(all_under_way.wait())]
+
+    texts = small_frame(spark, zip("abc"), "text STRING").coalesce(1)
+    service = PerBatch(load, texts_per_call=1, calls_at_once=3)
+    assert values(service(texts, {"answer": "text"}), "answer") == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.retry_stored_translations, queries.translate_texts, queries.detect_missing_languages],
+)
+def test_the_lexicon_needs_neither_python_nor_a_shuffle(spark, sample_dir, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert "Python" not in plan and "Exchange" not in plan
+    assert "_known_" not in plan
+
+
 def test_only_failed_texts_reach_the_fallback(lexicon, ask):
     fallback = Spy(lexicon.translator("fallback_pt"))
-    translator = translator_with_fallback(lexicon.translator(), fallback, max_chars=None)
+    translator = translator_with_fallback(lexicon.translator(), fallback)
     assert ask(translator, ["cat", "dog", "zebra"]) == {"cat": "gato", "dog": "cão", "zebra": None}
     assert fallback.asked == ["dog", "zebra"]
 
 
 def test_fallback_budget_holds_over_all_uses(lexicon, ask):
-    detector = detector_with_fallback(lexicon.detector(), PerText(lambda text: "xx"), max_chars=10)
+    budget = Budget(10, [], "text")
+    detector = detector_with_fallback(lexicon.detector(), PerText(lambda text: "xx"), budget)
     first = ask(detector, ["cat", "far too long a text", "aaaa", "bbbb", "cccc"])
     assert (first["cat"], first["far too long a text"]) == ("en", None)
     assert list(first.values()).count("xx") == 2
@@ -169,34 +192,24 @@ def test_fallback_budget_equals_greedy_spending(spark, data_dir):
     assert not all(admitted for _, _, _, admitted, _ in expected)
 
 
-def test_budgeted_translation_differs_only_in_what_it_could_not_afford(spark, sample_dir):
-    def by_text(rows):
-        return {(row["row_id"], row["field"]): row for row in rows}
-
-    unlimited = by_text(fetch(database(sample_dir), statement("translate_texts")))
-    sources = by_text(fetch(database(sample_dir), statement("stored_text_states")))
-    limited = by_text(records(queries.translate_within_budget(spark, sample_dir, budget=300)))
-    differing = [key for key, row in limited.items() if row != unlimited[key]]
-    assert {(limited[key]["service"], unlimited[key]["service"]) for key in differing} == {
-        ("none", "fallback")
-    }
-    paid_for = {
-        sources[key]["source"] for key, row in limited.items() if row["service"] == "fallback"
-    }
-    assert 0 < sum(map(len, paid_for)) <= 300
-
-
-def test_without_a_model_every_pending_text_gets_the_lexicons_translation(spark, rough_dir):
-    expected = database(rough_dir).sql(
-        f"""SELECT row_id, field,
-            if(service = 'primary', translated.text_pt, source),
-            if(service = 'primary', 'lexicon', 'none')
-        FROM ({statement("translate_texts")}) translated
-        JOIN ({statement("stored_text_states")}) USING (row_id, field)
-        WHERE target_language IS DISTINCT FROM 'pt'"""
+def test_each_partition_has_its_own_budget_and_exhausted_texts_are_not_sent(spark, scenario):
+    scenario.store(
+        DETAILS,
+        {"row_id": 1, "overview_en": "dog dog", "overview_translation_attempts": 3},
+        {"row_id": 2, "overview_en": "the cat", "tagline": "dog"},
+        {"row_id": 3, "overview_en": "zebra", "keywords": "o gato"},
+        {"row_id": 4, "overview_en": "dog dog"},
+        {"row_id": 5, "overview_en": "dog dog", "year": "2024"},
     )
-    translated = queries.translate_with_model(spark, rough_dir).drop("source_text")
-    assert values(translated) == sorted(expected.fetchall())
+    translated = queries.translate_within_budget(spark, scenario.folder, budget=8)
+    assert values(translated, "row_id", "field", "text_pt", "outcome", "remaining") == [
+        (2, "overview", "o gato", "primary", None),
+        (2, "tagline", "cão", "fallback", 0),
+        (3, "keywords", "o gato", "copy", None),
+        (3, "overview", "zebra", "failed", 3),
+        (4, "overview", "dog dog", "over_budget", 3),
+        (5, "overview", "cão cão", "fallback", 1),
+    ]
 
 
 def test_a_long_text_is_translated_whole_in_passages(ask):
@@ -248,7 +261,7 @@ def test_learned_detector_is_accurate_on_held_out_titles(spark, data_root, scale
 def test_learned_detector_serves_the_jobs(spark, rough_dir):
     detector = queries.train_language_detector(Inputs(spark, rough_dir).read(LISTING))
     detected = queries.detect_missing_languages(spark, rough_dir, detector).where("detected")
-    assert {"pt"} <= set(values(detected, "language")) <= {None, *detector.labels}
+    assert {"pt"} <= set(values(detected, "language")) <= {None, *values(detector.labels, "label")}
 
 
 @pytest.mark.parametrize(("examples", "answer"), [([], None), ([("a b", "x")], "x")])
@@ -257,10 +270,12 @@ def test_classifier_with_no_label_or_one(spark, ask, examples, answer):
     assert ask(classifier, ["unseen", "12"]) == {"unseen": answer, "12": None}
 
 
-def test_classifier_keeps_to_its_commonest_labels(spark, ask):
-    examples = [("a", "x"), ("a", "x"), ("b", "y"), ("b", "y"), ("a c", "rare")]
-    rows = small_frame(spark, examples, "text STRING, label STRING")
-    assert ask(TextClassifier(rows, max_labels=2), ["a c", "b"]) == {"a c": "x", "b": "y"}
+def test_classifier_keeps_every_label_and_phrase(spark, ask):
+    as_letters = str.maketrans("0123456789", "abcdefghij")
+    rare = {str(n).translate(as_letters): str(n) for n in range(1500)}
+    examples = [*rare.items(), *[("common", "x")] * 5]
+    classifier = TextClassifier(small_frame(spark, examples, "text STRING, label STRING"))
+    assert ask(classifier, [*rare, "unseen"]) == rare | {"unseen": "x"}
 
 
 def test_undetected_overviews_reach_the_fallback_within_its_budget(spark, scenario):
