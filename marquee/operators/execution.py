@@ -1,15 +1,26 @@
 """Running independent Spark jobs side by side, and keeping one bad item from failing the rest."""
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
+from py4j.protocol import Py4JNetworkError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _MAX_THREADS = 8
+_JVM_OUTAGES = {
+    "java.io.IOException",
+    "java.lang.InterruptedException",
+    "java.lang.OutOfMemoryError",
+}
+# The scheduler gives up on a job with no cause but these words.
+_CLUSTER_FAILURE = re.compile(
+    r"(?s)Job (\d+ cancelled|aborted due to stage failure: .*(ExecutorLostFailure|FetchFailed))"
+)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,10 +49,43 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return side_by_side(spark, lambda step: step(), steps)
 
 
+def _jvm_causes(error: Exception) -> Iterator[Any]:
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        yield cause
+        cause = cause.getCause()
+
+
+def _class_names(instance: Any) -> Iterator[str]:
+    kind = instance.getClass()
+    while kind is not None:
+        yield kind.getName()
+        kind = kind.getSuperclass()
+
+
+def is_outage(error: Exception) -> bool:
+    """Whether storage or the cluster failed, as opposed to the data or an expression on it."""
+    if isinstance(error, ConnectionError | PermissionError | TimeoutError | Py4JNetworkError):
+        return True
+    causes = list(_jvm_causes(error))
+    if any(not _JVM_OUTAGES.isdisjoint(_class_names(cause)) for cause in causes):
+        return True
+    return bool(causes and _CLUSTER_FAILURE.match(causes[-1].getMessage() or ""))
+
+
+def is_unreadable_file(error: Exception) -> bool:
+    """Whether a scan failed on one of its files."""
+    return any(
+        "org.apache.spark.SparkException" in _class_names(cause)
+        and (cause.getCondition() or "").startswith("FAILED_READ_FILE")
+        for cause in _jvm_causes(error)
+    )
+
+
 def isolating_failures[Item, Result](
     work: Callable[[Sequence[Item]], Result],
     items: Sequence[Item],
-    blames_items: Callable[[Exception], bool] = lambda error: True,
+    blames_items: Callable[[Exception], bool] = lambda error: not is_outage(error),
 ) -> tuple[list[Result], dict[Item, Exception]]:
     """Do the work for all items at once, and on failure for halves of them, down to the culprits.
 

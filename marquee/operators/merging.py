@@ -38,17 +38,15 @@ def upsert(table: Table, batch: DataFrame, keys: Sequence[str]) -> set[Partition
     return table.replace_partitions(kept.unionByName(new, allowMissingColumns=True))
 
 
-def replace_groups(table: Table, new: DataFrame, requested: DataFrame) -> set[Partition]:
-    """Replace all rows of the ``requested`` keys in the partitions that receive ``new`` rows.
+def with_groups_replaced(table: Table, new: DataFrame, requested: DataFrame) -> DataFrame:
+    """The partitions that receive ``new`` rows, with those for all rows of ``requested`` keys.
 
-    A requested key without new rows loses its stored ones there. Returns those partitions.
+    A requested key without new rows loses its stored ones there.
     """
     by = table.spec.partition_by
-    touched = partitions_of(new, by)
-    if not touched:
-        return touched
-    kept = table.read().where(within(touched, by)).join(requested, requested.columns, "left_anti")
-    return table.replace_partitions(kept.unionByName(new, allowMissingColumns=True))
+    stored = table.read().where(within(partitions_of(new, by), by))
+    kept = stored.join(requested, requested.columns, "left_anti")
+    return kept.unionByName(new, allowMissingColumns=True)
 
 
 def join_on_equal_keys(

@@ -14,6 +14,7 @@ from marquee.plans.catalog.unify import publish_catalog
 from marquee.plans.ingest.references import ingest_references
 from marquee.plans.quality.checks import check_tables
 from marquee.plans.run import Run
+from marquee.plans.translation.fields import report_untranslated
 from marquee.sources.partitions import partitions_of, within
 from marquee.sources.parts import PARTS, part_name, parts_of
 from marquee.sources.schemas import DETAILS, LISTING, MEDIA_TYPES, OFFERS, PARTITION, TableSpec
@@ -46,8 +47,10 @@ def retry_translations(run: Run, years: range, units_per_step: int | None = None
 
     def translate(units: Sequence[Unit]) -> DataFrame:
         stored = table.read().where(within(units))
-        rows = materialize(resolve_translations(stored, DETAIL_TEXTS, run.detector, run.translator))
+        services = run.services(PARTITION, "row_id")
+        rows = materialize(resolve_translations(stored, DETAIL_TEXTS, *services))
         table.replace_partitions(rows)
+        report_untranslated(run, rows)
         return rows.groupBy(*PARTITION).agg(*counts)
 
     checkpoint = Checkpoint(run.warehouse, "translation", years)
@@ -80,7 +83,8 @@ def rename_columns(run: Run, years: range, units_per_step: int | None = None) ->
         return found.withColumns(derived(table_name=part_name(table)))
 
     def migrate(units: Sequence[Unit]) -> DataFrame:
-        return union_all(side_by_side(run.spark, migrate_table, _selections(units).items()))
+        selections = dict.fromkeys(RENAMED_COLUMNS, "false") | _selections(units)
+        return union_all(side_by_side(run.spark, migrate_table, selections.items()))
 
     checkpoint = Checkpoint(run.warehouse, "rename", years)
     return finish(run_units(checkpoint, parts_of(*RENAMED_COLUMNS), migrate, units_per_step))

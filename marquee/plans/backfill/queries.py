@@ -1,14 +1,27 @@
 """Backfills, each run from an input folder into a warehouse of its own, with a row per unit."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.sql import columns, literal, named
 from marquee.functions.text import empty_to_null, has_text
 from marquee.operators.execution import union_all
-from marquee.plans.backfill import history, maintenance
+from marquee.plans.backfill import changes, history, maintenance
+from marquee.plans.catalog.unify import REFRESHED_COLUMNS
 from marquee.plans.run import DEFAULT_RUN_DATE, FIRST_YEAR, Run
 from marquee.sources.parts import part_name
-from marquee.sources.schemas import COUNTRIES, GENRES, LANGUAGES, LISTING, PARTITION, PROVIDERS
+from marquee.sources.schemas import (
+    BY_TITLE,
+    CATALOG,
+    COUNTRIES,
+    GENRES,
+    LANGUAGES,
+    LISTING,
+    PARTITION,
+    PROVIDERS,
+    TITLE,
+)
 from marquee.sources.tables import no_rows
 
 ALL_YEARS = range(FIRST_YEAR, DEFAULT_RUN_DATE.year + 1)
@@ -116,3 +129,19 @@ def backfill_references(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for table, (key, name) in _KEY_AND_NAME.items()
     )
+
+
+def backfill_changes(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Catch up on last week's edits, and list the rebuilt catalogue with each title's outcome."""
+    run = Run.isolated(spark, data_dir, run_date)
+    titles, failures = changes.catch_up_changes(run)
+    if failures:
+        raise ExceptionGroup("the catalogue was not rebuilt", list(failures.values()))
+    outcomes = titles.selectExpr(*TITLE, "if(year IS NULL, 'missing', 'refreshed') AS outcome")
+    return (
+        run.warehouse.read(CATALOG)
+        .join(outcomes, BY_TITLE, "left")
+        .selectExpr(*TITLE, "coalesce(outcome, 'unreported') AS outcome", *REFRESHED_COLUMNS)
+    )

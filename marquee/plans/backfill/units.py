@@ -8,14 +8,18 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from marquee.functions.sql import derived
-from marquee.operators.execution import isolating_failures, union_all
+from marquee.operators.execution import is_outage, isolating_failures, union_all
 from marquee.sources.scratch import materialize, small_frame
+from marquee.sources.tables import Transaction
 from marquee.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 Unit = tuple[str, str]
 
+YEARS_PER_STEP = 10
+_COMMIT_ATTEMPTS = 3
+
 
 class Checkpoint:
     """What a backfill over a range of years has finished. One made for another range is ignored."""
@@ -30,17 +34,28 @@ class Checkpoint:
         saved = warehouse.load_state(self._name) or {}
         same_range = all(saved.get(bound) == year for bound, year in self._range.items())
         self.completed = set(filter(None, saved.get("completed") or ())) if same_range else set()
+        staged = saved.get("staged")
+        if same_range and staged and warehouse.has_committed(staged["mark"]):
+            self.completed.update(staged["units"])
 
     def record(self, finished: Iterable[str]) -> None:
         """Save that these units or stages need not be done again."""
         self._save(self.completed | set(finished))
 
+    def commit(self, transaction: Transaction, finished: Sequence[str]) -> None:
+        """Commit a step. Its units count as finished exactly if its writes have happened."""
+        staged = {"staged": {"mark": transaction.mark, "units": finished}}
+        self._save(self.completed, staged)
+        transaction.commit()
+        self.record(finished)
+
     def clear(self) -> None:
         """Make the next run start from the beginning."""
         self._save(set())
 
-    def _save(self, completed: set[str]) -> None:
-        self.warehouse.save_state(self._name, self._range | {"completed": sorted(completed)})
+    def _save(self, completed: set[str], more: dict | None = None) -> None:
+        state = self._range | {"completed": sorted(completed)} | (more or {})
+        self.warehouse.save_state(self._name, state)
         self.completed = completed
 
 
@@ -81,9 +96,11 @@ def run_units(
 ) -> Progress:
     """Do the work for all units that are not recorded as finished, and record them.
 
-    ``work`` handles many units in one set of Spark jobs and returns their counts. By default that
-    is all pending units; ``units_per_step`` trades repeated scans for less work lost in a stop. A
-    unit that is not ``available``, or on which the work fails, stays pending and stops no other.
+    ``work`` handles a step of ``units_per_step`` units, by default those of ten years, and returns
+    their counts. Its writes are staged and then committed with the checkpoint, so a step that fails
+    has changed nothing, and its halves are tried on the same tables. A unit that is not
+    ``available``, or that fails alone, stays pending and stops no other. An outage, or an error
+    that the work also has without any unit, ends the run.
     """
     states = {
         unit: "skipped" if ":".join(unit) in checkpoint.completed else "failed"
@@ -92,14 +109,34 @@ def run_units(
     progress = Progress(checkpoint, states)
 
     def step(units: Sequence[Unit]) -> None:
-        progress.counts.append(materialize(work(units)))
-        checkpoint.record(map(":".join, units))
+        transaction = checkpoint.warehouse.transaction()
+        with transaction.staging():
+            counts = materialize(work(units))
+        _insist(lambda: checkpoint.commit(transaction, list(map(":".join, units))))
+        progress.counts.append(counts)
         states.update(dict.fromkeys(units, "done"))
 
+    def blames_units(error: Exception) -> bool:
+        if is_outage(error):
+            return False
+        work(())
+        return True
+
     pending = [unit for unit, state in states.items() if state != "skipped" and available(unit)]
     log.info("%d of %d units are to be done", len(pending), len(states))
-    for units in batched(pending, units_per_step or len(states)):
-        _, failures = isolating_failures(step, units)
+    default_step = YEARS_PER_STEP * len(states) // len(checkpoint.years)
+    for units in batched(pending, units_per_step or default_step):
+        _, failures = isolating_failures(step, units, blames_units)
         for unit, error in failures.items():
             log.error("unit %s failed and stays pending", ":".join(unit), exc_info=error)
     return progress
+
+
+def _insist(commit: Callable[[], None]) -> None:
+    """Replay a commit after a passing error; the staged rows are not computed again."""
+    for _ in range(_COMMIT_ATTEMPTS - 1):
+        try:
+            return commit()
+        except Exception:
+            log.warning("a commit failed and is tried again", exc_info=True)
+    return commit()

@@ -11,7 +11,7 @@ from marquee.plans.enrichment.repair import repair_tables
 from marquee.plans.ingest.listing import handed_over_changes
 from marquee.plans.quality.checks import check_tables
 from marquee.plans.run import FIRST_YEAR, Run
-from marquee.sources.partitions import selection, within
+from marquee.sources.partitions import Partition, selection, within
 from marquee.sources.schemas import BY_TITLE, DETAILS, LISTING, MEDIA_TYPES, OFFERS, TITLE, declare
 from marquee.sources.scratch import materialize
 
@@ -55,24 +55,34 @@ def audit_changes(run: Run, changed: DataFrame) -> DataFrame:
     return resolved
 
 
-def run_changes_cycle(run: Run) -> DataFrame:
-    """Refresh the listed titles among those handed over as edited, however fresh they are.
+def refresh_changed(run: Run, changed: DataFrame) -> merge.Merged:
+    """Audit the changed titles, and refresh and repair the listed ones, however fresh they are.
 
     Offers follow the year of the new details, not the listing's. Returns the listed titles with
-    that ``year``, which is null if no details could be stored.
+    that ``year``, which is null if no details could be stored, and the partitions affected.
     """
-    resolved = audit_changes(run, handed_over_changes(run))
-    matched = resolved.where("outcome != 'discarded'").selectExpr(*TITLE)
+    matched = audit_changes(run, changed).where("outcome != 'discarded'").selectExpr(*TITLE)
     if matched.isEmpty():
-        return matched.withColumns(derived(year="string(NULL)"))
+        return merge.Merged(matched.withColumns(derived(year="string(NULL)")), set())
     details = merge.upsert_details(run, matched)
     refreshed = details.batch.selectExpr(*TITLE, "year")
     if details.partitions:
-        affected = within(details.partitions)
-        merge.replace_offers(run, refreshed)
-        repair_tables(run.warehouse, affected, [DETAILS, OFFERS])
-        check_tables(run, {DETAILS: affected, OFFERS: affected})
-    return matched.join(refreshed, BY_TITLE, "left")
+        merge.replace_offers(run, refreshed, repaired=True)
+        repair_tables(run.warehouse, within(details.partitions), [DETAILS, OFFERS])
+    return merge.Merged(matched.join(refreshed, BY_TITLE, "left"), details.partitions)
+
+
+def check_refreshed(run: Run, partitions: set[Partition]) -> None:
+    """Check details and offers in the partitions, if there are any."""
+    if partitions:
+        check_tables(run, dict.fromkeys([DETAILS, OFFERS], within(partitions)))
+
+
+def run_changes_cycle(run: Run) -> DataFrame:
+    """Refresh and check the titles that were handed over as edited, and return the listed ones."""
+    titles, affected = refresh_changed(run, handed_over_changes(run))
+    check_refreshed(run, affected)
+    return titles
 
 
 def next_rotation_years(pointers: Mapping[str, int | None], run_year: int) -> dict[str, int]:

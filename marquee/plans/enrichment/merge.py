@@ -5,20 +5,30 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.sql import derived, literal
-from marquee.language.resolution import DETAIL_TEXTS, resolve_translations, reuse_translations
+from marquee.functions.sql import columns, derived, literal
+from marquee.language.resolution import (
+    KEYWORDS,
+    OVERVIEW,
+    TAGLINE,
+    resolve_translations,
+    reuse_translations,
+)
 from marquee.operators.execution import together
 from marquee.operators.lookups import Wanted
-from marquee.operators.merging import replace_groups, upsert
+from marquee.operators.merging import upsert, with_groups_replaced
 from marquee.plans.details.flatten import fetched_details, fetched_offers, with_collection_names
 from marquee.plans.enrichment.due import due_for_details, stale_offers
+from marquee.plans.enrichment.repair import without_repeats
 from marquee.plans.run import Run
+from marquee.plans.translation.fields import report_untranslated
 from marquee.sources import schemas
 from marquee.sources.partitions import Partition, selection
 from marquee.sources.schemas import BY_LISTED_TITLE, BY_TITLE, DETAILS, LISTING, MEDIA_TYPES, OFFERS
 from marquee.sources.scratch import materialize
 
 _BY_RESPONSE = ["response_id"]
+# The order in which new texts are offered to a paid service.
+_BY_WORTH = (OVERVIEW, KEYWORDS, TAGLINE)
 
 
 class Merged(NamedTuple):
@@ -32,23 +42,29 @@ def upsert_details(run: Run, titles: DataFrame) -> Merged:
     """Flatten and translate the fetched details of these titles, and store them.
 
     A title goes into the year of its own date, which need not be the year it is listed under.
-    One without a good response or without a date is left as it is.
+    One without a good response or without a date is left as it is. Fallback services have a budget
+    for each media type and ``run_year``: a title's least ``year`` here, if the titles have one.
     """
     table = run.warehouse.table(DETAILS)
-    due = Wanted(titles.selectExpr(*BY_TITLE).distinct(), BY_TITLE)
+    run_year = "min(year)" if "year" in titles.columns else "min(string(NULL))"
+    due = Wanted(titles.groupBy(*BY_TITLE).agg(*columns(run_year=run_year)), BY_TITLE)
     fetched = fetched_details(due.narrow(run.inputs.read(schemas.DETAIL_RESPONSES), _BY_RESPONSE))
     batch = fetched.where("year IS NOT NULL").join(due.rows, BY_TITLE)
-    batch = reuse_translations(batch, due.narrow(table.read(), ["row_id"]), BY_TITLE, DETAIL_TEXTS)
-    batch = resolve_translations(batch, DETAIL_TEXTS, run.detector, run.translator)
+    batch = reuse_translations(batch, due.narrow(table.read(), ["row_id"]), BY_TITLE, _BY_WORTH)
+    batch = resolve_translations(batch, _BY_WORTH, *run.services(["media_type", "run_year"], "id"))
     batch = with_collection_names(batch, run.inputs.read(schemas.REFERENCE_NAMES))
     batch = materialize(batch.withColumns(derived(processed_date=literal(run.date))))
-    return Merged(batch, upsert(table, batch, BY_TITLE))
+    written, _ = together(
+        run.spark, lambda: upsert(table, batch, BY_TITLE), lambda: report_untranslated(run, batch)
+    )
+    return Merged(batch, written)
 
 
-def replace_offers(run: Run, stale: DataFrame) -> Merged:
+def replace_offers(run: Run, stale: DataFrame, repaired: bool = False) -> Merged:
     """Replace the offers of these titles, each in the given year, by those last fetched.
 
-    The batch has one row per stale title and year with its array of ``offers``.
+    The batch has one row per stale title and year with its array of ``offers``. A job that goes on
+    to repair the same partitions asks for them ``repaired``, so that they are written only once.
     """
     due = Wanted(stale.selectExpr(*BY_LISTED_TITLE), BY_TITLE)
     fetched = fetched_offers(due.narrow(run.inputs.read(schemas.OFFER_RESPONSES), _BY_RESPONSE))
@@ -57,7 +73,9 @@ def replace_offers(run: Run, stale: DataFrame) -> Merged:
     today = f"{literal(run.date)} AS updated_date"
     new = batch.selectExpr(*BY_LISTED_TITLE, "inline(offers)", today)
     table = run.warehouse.table(OFFERS)
-    return Merged(batch, replace_groups(table, new, batch.selectExpr(*BY_LISTED_TITLE)))
+    merged = with_groups_replaced(table, new, batch.selectExpr(*BY_LISTED_TITLE))
+    rows = without_repeats(merged, OFFERS) if repaired else merged
+    return Merged(batch, table.replace_partitions(rows))
 
 
 def enrich_listed(run: Run, where: str, force: bool = False) -> Merged:
@@ -66,18 +84,20 @@ def enrich_listed(run: Run, where: str, force: bool = False) -> Merged:
     return upsert_details(run, due_for_details(listing, details, run.date, force))
 
 
-def refresh_listed_offers(run: Run, where: str) -> Merged:
+def refresh_listed_offers(run: Run, where: str, repaired: bool = False) -> Merged:
     """Replace the offers that are stale in the listing partitions that ``where`` selects."""
     listing, offers = (run.warehouse.read(table).where(where) for table in (LISTING, OFFERS))
-    return replace_offers(run, stale_offers(listing, offers, run.date))
+    return replace_offers(run, stale_offers(listing, offers, run.date), repaired)
 
 
-def refresh_listed(run: Run, where: str, force: bool = False) -> tuple[Merged, Merged]:
+def refresh_listed(
+    run: Run, where: str, force: bool = False, repaired: bool = False
+) -> tuple[Merged, Merged]:
     """Merge due details and stale offers side by side: neither reads what the other writes."""
     details, offers = together(
         run.spark,
         lambda: enrich_listed(run, where, force),
-        lambda: refresh_listed_offers(run, where),
+        lambda: refresh_listed_offers(run, where, repaired),
     )
     return details, offers
 

@@ -1,10 +1,12 @@
 """Enrichment jobs, each run from an input folder into a warehouse of its own and read back."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.sql import columns, literal, named
+from marquee.language.services import FALLBACK_BUDGET
 from marquee.operators.execution import union_all
 from marquee.operators.merging import join_on_equal_keys
 from marquee.plans.details.flatten import OFFER
@@ -13,6 +15,7 @@ from marquee.plans.enrichment.repair import REPAIR_KEYS, repair
 from marquee.plans.ingest.listing import hand_over_changes
 from marquee.plans.ingest.pages import changed_titles
 from marquee.plans.run import DEFAULT_RUN_DATE, Run
+from marquee.plans.translation.fields import per_field
 from marquee.sources.inputs import Inputs
 from marquee.sources.partitions import within
 from marquee.sources.schemas import (
@@ -22,6 +25,7 @@ from marquee.sources.schemas import (
     LISTED_TITLE,
     LISTING,
     LISTING_PAGES,
+    MEDIA_TYPES,
     OFFERS,
     PARTITION,
     TITLE,
@@ -74,6 +78,33 @@ def enrich_details(
     )
 
 
+def enrich_with_fallbacks(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    media_types: Iterable[str] = MEDIA_TYPES,
+    years: Iterable[int] | None = None,
+    budget: int = FALLBACK_BUDGET,
+    paid_first: bool = False,
+) -> DataFrame:
+    """Upsert the due details with a paid fallback translator, and say where each text came from."""
+    run = Run.isolated(spark, data_dir, run_date)
+    run.use_lexicon_fallback(budget, paid_first)
+    return per_field(
+        merge.enrich(run, media_types, years).batch,
+        TITLE,
+        lambda field: {
+            "run_year": "run_year",
+            "text_pt": field.target,
+            "origin": field.outcome,
+            "attempts": field.attempts,
+            "remaining": field.trace("remaining"),
+            "target_language": field.target_language,
+            "needs_translation": field.needs_translation,
+        },
+    )
+
+
 def refresh_watch_offers(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from marquee.operators.execution import side_by_side
 from marquee.operators.merging import remove_repeats
+from marquee.operators.ranking import first_per_key
 from marquee.sources.schemas import BY_LISTED_TITLE, DETAILS, LISTING, OFFERS, TableSpec
 from marquee.sources.warehouse import Warehouse
 
@@ -24,6 +25,11 @@ _KEPT_FIRST = {
 }
 
 
+def without_repeats(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """The rows that a repair of the table would keep."""
+    return first_per_key(rows, REPAIR_KEYS[table], _KEPT_FIRST[table])
+
+
 def repair(warehouse: Warehouse, table: TableSpec, where: str = "true") -> DataFrame:
     """Repair the selected partitions, and return each repeated key with its rows ``removed``."""
     return remove_repeats(warehouse.table(table), REPAIR_KEYS[table], _KEPT_FIRST[table], where)

@@ -48,7 +48,7 @@ def run_monthly(run: Run) -> None:
 
 
 def _enrich_and_publish(run: Run, where: str, overwritten: Iterable[TableSpec]) -> None:
-    details, _ = refresh_listed(run, where)
+    details, _ = refresh_listed(run, where, repaired=True)
     repair_tables(run.warehouse, where)
     publish_catalog(run.warehouse)
     by_year = {LISTING: where, DETAILS: f"{where} OR {within(details.partitions)}", OFFERS: where}

@@ -3,7 +3,10 @@
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from urllib.parse import unquote
 
@@ -41,6 +44,44 @@ def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return conform(spark.range(0).where("false").drop("id"), spec)
 
 
+class Transaction:
+    """Replacements of partitions, at most one per table, that happen together or not at all.
+
+    They have happened once the file ``mark`` exists: opening a table then finishes its part.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._files = Files(spark, root)
+        self.mark = f"{root}/_commits/{uuid.uuid4().hex}"
+        self.drafts: dict[Table, OwnFolder] = {}
+
+    @contextmanager
+    def staging(self) -> Iterator[None]:
+        """Hold back the block's replacements, which it can read already. An error discards them."""
+        token = _TRANSACTION.set(self)
+        try:
+            yield
+        except BaseException:
+            self._release()
+            raise
+        finally:
+            _TRANSACTION.reset(token)
+
+    def commit(self) -> None:
+        """Bring the staged rows into their tables. After an error, this can be called again."""
+        if not self._files.exists(self.mark):
+            self._files.write_text(self.mark, "")
+        self._release()
+
+    def _release(self) -> None:
+        for table, draft in self.drafts.items():
+            table.reopen()
+            draft.remove()
+
+
+_TRANSACTION: ContextVar[Transaction | None] = ContextVar("transaction", default=None)
+
+
 class Table:
     """A folder of plain, Hive-partitioned Parquet with one writer at a time.
 
@@ -84,6 +125,17 @@ class Table:
             self._current = self._scan()
         return self._current
 
+    def reopen(self) -> None:
+        """Forget the listed files, and finish any write that is complete but not in the table."""
+        self._may_be_interrupted, self._current = True, None
+        self._finish_interrupted_write()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows and touch no stored file. A stop may leave some, so they must bear repeating."""
+        self._finish_interrupted_write()
+        self._current = None
+        self._write(conform(rows, self.spec), self.path, "append")
+
     def overwrite(self, rows: DataFrame) -> bool:
         """Replace the whole table, and say whether that happened: no rows keep the old ones.
 
@@ -111,6 +163,9 @@ class Table:
         draft, columns = self._write_draft(rows)
         filled = self._partitions_in(f"{draft.path}/rows")
         emptied = set(scope) - filled
+        if (filled or emptied) and (transaction := _TRANSACTION.get()):
+            self._stage(transaction, draft, columns, filled, emptied)
+            return filled | emptied
         if filled or emptied:
             self._commit(draft, columns, emptied)
             log.info("%s: replaced %d partitions", self.spec.name, len(filled | emptied))
@@ -128,17 +183,20 @@ class Table:
 
     def _write_draft(self, rows: DataFrame) -> tuple[OwnFolder, list[str]]:
         self._finish_interrupted_write()
+        draft = self._files.new_folder(self._drafts)
+        return draft, self._write(rows, f"{draft.path}/rows", "error")
+
+    def _write(self, rows: DataFrame, path: str, mode: str) -> list[str]:
         present, by = set(rows.columns), self.spec.partition_by
         types = {name: sql_type for name, sql_type in self.spec.types.items() if name in present}
         typed = rows.selectExpr(*(f"CAST({quoted(c)} AS {types[c]}) AS {quoted(c)}" for c in types))
-        draft = self._files.new_folder(self._drafts)
         if by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             with default_settings(self._spark, _SPREAD_SMALL_WRITES):
-                self._writer(typed.hint("rebalance", *by)).parquet(f"{draft.path}/rows")
+                self._writer(typed.hint("rebalance", *by)).parquet(path, mode)
         else:
-            self._writer(typed).parquet(f"{draft.path}/rows")
-        return draft, list(types)
+            self._writer(typed).parquet(path, mode)
+        return list(types)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         by, column = self.spec.partition_by, self.spec.greatest_first
@@ -149,6 +207,22 @@ class Table:
         schema = ddl({name: self.spec.types[name] for name in columns})
         return self._spark.read.schema(schema).parquet(f"{draft}/rows")
 
+    def _stage(
+        self,
+        transaction: Transaction,
+        draft: OwnFolder,
+        columns: list[str],
+        filled: set[Partition],
+        emptied: set[Partition],
+    ) -> None:
+        if transaction.drafts.setdefault(self, draft) is not draft:
+            raise RuntimeError(f"{self.spec.name} is replaced twice in one transaction")
+        change = {"columns": columns, "emptied": sorted(emptied), "transaction": transaction.mark}
+        self._files.write_text(f"{draft.path}/complete", json.dumps(change))
+        others = self.read().where(f"NOT {within(filled | emptied, self.spec.partition_by)}")
+        staged = conform(self._read_draft(draft.path, columns), self.spec)
+        self._current = others.unionByName(staged)
+
     def _commit(self, draft: OwnFolder, columns: list[str], emptied: set[Partition]) -> None:
         change = {"columns": columns, "emptied": sorted(emptied)}
         with self._publishing:
@@ -163,8 +237,10 @@ class Table:
                 return
             for mark in self._files.glob(self._drafts, "*/complete"):
                 draft = f"{self._drafts}/{mark.removesuffix('/complete')}"
-                if not self._files.exists(f"{draft}/published"):
-                    self._publish(draft, **json.loads(self._files.read_text(f"{draft}/complete")))
+                change = json.loads(self._files.read_text(f"{draft}/complete"))
+                decided = self._files.exists(change.pop("transaction", draft))
+                if decided and not self._files.exists(f"{draft}/published"):
+                    self._publish(draft, **change)
             self._may_be_interrupted = False
 
     def _publish(self, draft: str, columns: list[str], emptied: list) -> None:

@@ -10,7 +10,7 @@ from marquee.sources.files import Files
 from marquee.sources.inputs import STORED_TABLES, Inputs
 from marquee.sources.parts import PARTS, full_name
 from marquee.sources.schemas import TableSpec
-from marquee.sources.tables import Table, conform, no_rows
+from marquee.sources.tables import Table, Transaction, conform, no_rows
 
 
 class Warehouse:
@@ -38,6 +38,14 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(spec).read()
 
+    def transaction(self) -> Transaction:
+        """A new group of writes to this warehouse's tables."""
+        return Transaction(self.spark, self.root)
+
+    def has_committed(self, mark: str) -> bool:
+        """Whether the transaction with this mark has happened."""
+        return self._files.exists(mark)
+
     def register_views(self, environment: str = "prod") -> list[str]:
         """Make every table readable in Spark SQL as it is now, and return the views' names."""
         views = {full_name(name, environment): part for name, part in PARTS.items()}

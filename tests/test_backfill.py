@@ -5,9 +5,18 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from marquee.plans.backfill import history, maintenance
+from marquee.plans.backfill import changes, history, maintenance
 from marquee.plans.backfill.units import Checkpoint, run_units
-from marquee.sources.schemas import CATALOG, DETAIL_RESPONSES, DETAILS, LISTING, QUALITY_RESULTS
+from marquee.sources.schemas import (
+    CATALOG,
+    DETAIL_RESPONSES,
+    DETAILS,
+    LISTING,
+    LISTING_PAGES,
+    OFFERS,
+    QUALITY_RESULTS,
+)
+from marquee.sources.tables import Table
 from tests.support import files_under, values
 
 YEARS = range(2024, 2026)
@@ -113,3 +122,106 @@ def test_quality_backfill_stores_only_pending_units(scenario):
     assert set(values(warehouse.read(QUALITY_RESULTS), "year")) == {"2025"}
     assert not warehouse.table(LISTING).exists()
     assert completed(scenario, "quality") == set()
+
+
+def test_a_stopped_run_keeps_its_finished_steps_by_default(spark, scenario):
+    def work(units):
+        if ("a", "2015") in units:
+            raise KeyboardInterrupt
+        return spark.range(0)
+
+    years = range(2000, 2027)
+    with pytest.raises(KeyboardInterrupt):
+        run_units(Checkpoint(scenario.run().warehouse, "x", years), "a", work)
+    assert completed(scenario, "x", years) == {f"a:{year}" for year in range(2000, 2010)}
+
+
+@pytest.mark.parametrize(("error", "calls"), [(PermissionError, 1), (RuntimeError, 2)])
+def test_an_error_that_no_unit_caused_ends_the_run_at_once(scenario, error, calls):
+    attempts = []
+
+    def work(units):
+        attempts.append(units)
+        raise error
+
+    with pytest.raises(error):
+        run_units(Checkpoint(scenario.run().warehouse, "x", YEARS), "ab", work)
+    assert len(attempts) == calls
+
+
+def fail_once(monkeypatch, method: str, after: bool, error: type[BaseException]) -> None:
+    """Make the first call of a method on the details table fail, before or after its work."""
+    original, pending = getattr(Table, method), [error]
+
+    def failing(table, *arguments, **options):
+        if table.spec is not DETAILS or not pending:
+            return original(table, *arguments, **options)
+        if after:
+            original(table, *arguments, **options)
+        raise pending.pop()
+
+    monkeypatch.setattr(Table, method, failing)
+
+
+@pytest.mark.parametrize(("method", "after"), [("replace_partitions", True), ("_publish", False)])
+def test_a_passing_error_changes_neither_tables_nor_counts(scenario, monkeypatch, method, after):
+    scenario.store(LISTING, {"id": 1})
+    scenario.respond(DETAIL_RESPONSES, {"release_date": "2025-01-01", "runtime": 90}, id=1)
+    scenario.offer(1, 10, 11)
+    fail_once(monkeypatch, method, after, RuntimeError)
+    progress = history.backfill_details(scenario.run(), range(2025, 2026))
+    report = progress.report("media_type", "details_written", "stale_titles", "offers_written")
+    assert values(report) == [("movie", "2025", "done", 1, 1, 2), ("tv", "2025", "done", 0, 0, 0)]
+    warehouse = scenario.run().warehouse
+    assert values(warehouse.read(OFFERS), "provider_id") == [10, 11]
+    assert values(warehouse.read(CATALOG), "runtime_minutes") == [90]
+    checked = set(values(warehouse.read(QUALITY_RESULTS), "source_table"))
+    assert checked == {"details_movie", "watch_providers_movie"}
+
+
+@pytest.mark.parametrize("method", ["replace_partitions", "_publish"])
+def test_a_stop_after_a_write_gives_no_second_translation_pass(scenario, monkeypatch, method):
+    scenario.store(DETAILS, {"id": 1, "tagline": "zebra"})
+    fail_once(monkeypatch, method, True, KeyboardInterrupt)
+    with pytest.raises(KeyboardInterrupt):
+        maintenance.retry_translations(scenario.run(), YEARS)
+    assert maintenance.retry_translations(scenario.run(), YEARS).succeeded
+    assert values(scenario.run().warehouse.read(DETAILS), "tagline_translation_attempts") == [1]
+
+
+def test_reloaded_references_are_checked_and_reach_the_catalogue(scenario):
+    scenario.store(LISTING, {"id": 1, "genre_ids": [7]})
+    scenario.job_file("genres/movie.json", [{"id": 7, "name": "Drama"}])
+    maintenance.reload_references(scenario.run())
+    warehouse = scenario.run().warehouse
+    assert values(warehouse.read(CATALOG), "genre_names") == ["Drama"]
+    assert set(values(warehouse.read(QUALITY_RESULTS), "source_table")) == {"genre_movie"}
+
+
+def test_changes_are_published_only_once_no_media_type_fails(scenario, monkeypatch):
+    for media_type in ("movie", "tv"):
+        scenario.store(LISTING, {"id": 1, "media_type": media_type})
+        page = {"feed": "changes", "page": 1, "change_date": date(2026, 3, 8)}
+        scenario.respond(LISTING_PAGES, {"results": [{"id": 1}]}, media_type=media_type, **page)
+    scenario.respond(DETAIL_RESPONSES, {"release_date": "2024-01-01", "runtime": 90}, id=1)
+    refresh = changes.refresh_changed
+
+    def refresh_only_films(run, changed):
+        if "tv" in values(changed, "media_type"):
+            raise ValueError("no series today")
+        return refresh(run, changed)
+
+    run = scenario.run()
+    with monkeypatch.context() as patch:
+        patch.setattr(changes, "refresh_changed", refresh_only_films)
+        assert list(changes.catch_up_changes(run).failures) == ["tv"]
+    assert values(run.warehouse.read(DETAILS), "runtime") == [90]
+    assert not any(run.warehouse.table(table).exists() for table in (CATALOG, QUALITY_RESULTS))
+    assert values(run.warehouse.read_json(changes.RUN_NOTICES), "error") == ["no series today"]
+
+    run = scenario.run()
+    assert not changes.catch_up_changes(run).failures
+    assert values(run.warehouse.read(CATALOG), "runtime_minutes") == [None, 90]
+    checked = set(values(run.warehouse.read(QUALITY_RESULTS), "source_table"))
+    assert checked == {"details_movie", "discover_unified"}
+    assert values(run.warehouse.read_json(changes.RUN_NOTICES), "outcome") == ["succeeded"]

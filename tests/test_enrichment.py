@@ -2,11 +2,13 @@
 
 from datetime import date
 
-from marquee.plans.enrichment import cycles, merge
+from marquee.language.services import PerText
+from marquee.plans.enrichment import cycles, merge, queries
 from marquee.plans.enrichment.repair import repair
 from marquee.plans.ingest.listing import hand_over_changes
-from marquee.plans.run import Run
+from marquee.plans.run import Fallbacks, Run
 from marquee.plans.statements import statement
+from marquee.plans.translation.fields import UNTRANSLATED
 from marquee.sources.inputs import Inputs
 from marquee.sources.schemas import (
     DETAIL_RESPONSES,
@@ -123,3 +125,74 @@ def test_rotation_refreshes_checks_and_saves_its_pointer(scenario):
     assert values(warehouse.read(LISTING), "id") == [1]
     assert set(values(warehouse.read(QUALITY_RESULTS), "year")) == {"2010"}
     assert warehouse.load_state(cycles.ROTATION_STATE) == {"movie": 2010, "tv": 2000}
+
+
+def test_changed_titles_get_details_offers_and_checks_in_their_new_year(scenario):
+    scenario.store(LISTING, {"id": 1}, {"id": 2})
+    scenario.store(DETAILS, {"id": 1, "processed_date": FRESH, "runtime": 80})
+    edits = {"results": [{"id": 1}, {"id": 2}]}
+    scenario.respond(LISTING_PAGES, edits, feed="changes", page=1, change_date=date(2026, 3, 8))
+    scenario.respond(DETAIL_RESPONSES, {"release_date": "2024-05-01", "runtime": 90}, id=1)
+    scenario.offer(1, 10, 10)
+    run = scenario.run()
+    hand_over_changes(run)
+    assert values(cycles.run_changes_cycle(run), "id", "year") == [(1, "2024"), (2, None)]
+    assert values(run.warehouse.read(DETAILS), "year", "runtime") == [("2024", 90), ("2025", 80)]
+    assert values(run.warehouse.read(OFFERS), "year", "provider_id") == [("2024", 10)]
+    checked = set(values(run.warehouse.read(QUALITY_RESULTS), "source_table", "year"))
+    assert checked == {("details_movie", "2024"), ("watch_providers_movie", "2024")}
+
+
+def test_the_cycle_refreshes_checks_and_repairs_only_its_last_year(scenario):
+    scenario.store(LISTING, *[{"id": 1}, {"id": 2, "year": "2026"}] * 2)
+    scenario.respond(DETAIL_RESPONSES, {"release_date": "2025", "runtime": -1}, id=1)
+    scenario.offer(2, 10, 10)
+    run = scenario.run()
+    cycles.run_enrichment_cycle(run)
+    assert values(run.warehouse.read(LISTING), "id") == [1, 1, 2]
+    assert values(run.warehouse.read(OFFERS), "id", "updated_date") == [(2, run.date)]
+    assert values(run.warehouse.read(QUALITY_RESULTS).where("outcome = 'Failed'"), "rule") == [
+        'ColumnValues "runtime" >= 0',
+        'Uniqueness "id" "provider_id" "provider_type" = 1',
+    ]
+
+
+def test_the_budget_of_a_listing_year_goes_to_overviews_then_keywords(spark, scenario):
+    scenario.store(LISTING, {"id": 1}, {"id": 2}, {"id": 3}, {"id": 3, "year": "2020"})
+    texts = {"tagline": "dog", "keywords": {"keywords": [{"name": "dog"}]}}
+    bodies = {1: texts, 2: {"overview": "dog dog"}, 3: texts | {"overview": "cat"}}
+    for id, body in bodies.items():
+        scenario.respond(DETAIL_RESPONSES, {"release_date": "1999", **body}, id=id)
+    stored = queries.enrich_with_fallbacks(spark, scenario.folder, budget=11).where("attempts > 0")
+    assert values(stored, "id", "field", "run_year", "text_pt", "origin", "remaining") == [
+        (1, "keywords", "2025", "cão", "fallback", 1),
+        (1, "tagline", "2025", "dog", "over_budget", 1),
+        (2, "overview", "2025", "cão cão", "fallback", 4),
+        (3, "keywords", "2020", "cão", "fallback", 8),
+        (3, "overview", "2020", "gato", "primary", None),
+        (3, "tagline", "2020", "cão", "fallback", 5),
+    ]
+
+
+def test_a_job_with_both_fallbacks_tells_errors_from_refusals(scenario):
+    overviews = {1: "xx", 2: "dog", 3: "zebra", 4: "dog dog dog"}
+    for id, overview in overviews.items():
+        scenario.store(LISTING, {"id": id})
+        scenario.respond(DETAIL_RESPONSES, {"release_date": "2025", "overview": overview}, id=id)
+    # Made-up services; the translator raises an error for any other text.
+    detector = PerText(lambda text: {"xx": "eo", "yy": "pt"}[text])
+    translator = PerText(lambda text: {"xx": "yy", "zebra": "zebra"}[text])
+    run = scenario.run(fallbacks=Fallbacks(detector, translator, budget=12))
+    merge.enrich(run)
+    state = ("overview_detected_language_en", "overview_translation_attempts")
+    assert values(run.warehouse.read(DETAILS), "id", *state, "overview_needs_translation") == [
+        (1, "eo", 1, False),
+        (2, "en", 0, True),
+        (3, "en", 1, True),
+        (4, "en", 1, True),
+    ]
+    assert values(run.warehouse.read_json(UNTRANSLATED), "id", "outcome", "error") == [
+        (2, "error", "KeyError: 'dog'"),
+        (3, "failed", None),
+        (4, "over_budget", None),
+    ]

@@ -8,7 +8,8 @@ from marquee.cli import main
 from marquee.plans.refresh import schedule
 from marquee.plans.run import Run
 from marquee.plans.statements import statement
-from marquee.sources.schemas import CATALOG, LISTING, QUALITY_RESULTS
+from marquee.sources.schemas import CATALOG, DETAIL_RESPONSES, LISTING, OFFERS, QUALITY_RESULTS
+from marquee.sources.tables import Table
 from marquee.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, database, fetch, records, values
 
@@ -68,3 +69,30 @@ def test_command_line_from_next_years_pages_to_a_search(scenario, capsys):
     # A hostile filter, made up for the test.
     assert main([*common, "search", "1 = 1; DROP TABLE shelf"]) == 1
     assert main([*common, "cinemas"]) == 1
+
+
+def test_monthly_run_renews_the_previous_year_and_writes_each_table_once(scenario, monkeypatch):
+    scenario.job_file("genres/tv.json", [{"id": 7, "name": "Drama"}])
+    scenario.list_page(1, year="2025")
+    scenario.list_page(2, year="2026")
+    scenario.respond(DETAIL_RESPONSES, {"release_date": "2025", "runtime": 90}, id=1)
+    scenario.offer(1, 10, 10)
+    replace, written = Table.replace_partitions, []
+
+    def noting(table, rows):
+        written.append(table.spec.name)
+        return replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace_partitions", noting)
+    run = scenario.run()
+    schedule.run_monthly(run)
+    assert sorted(written) == ["data_quality", "discover_titles", "title_details", "watch_offers"]
+    assert values(run.warehouse.read(OFFERS), "provider_id") == [10]
+    assert values(run.warehouse.read(CATALOG), "id", "runtime_minutes") == [(1, 90)]
+    assert set(values(run.warehouse.read(QUALITY_RESULTS), "source_table")) == {
+        "genre_tv",
+        "discover_movie",
+        "details_movie",
+        "watch_providers_movie",
+        "discover_unified",
+    }
