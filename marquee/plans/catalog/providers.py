@@ -37,7 +37,10 @@ def provider_directory(tables: Tables) -> DataFrame:
     order = "priority, media_type, provider_name, logo_path NULLS LAST"
     logo_url = prefixed(f"{IMAGE_HOST}/w45", "logo_path")
     return first_per_key(providers, ["provider_id"], order).selectExpr(
-        "provider_name", "priority", "canonical_name AS name", f"coalesce({logo_url}, '') logo_url"
+        "provider_id",
+        "provider_name",
+        "priority",
+        *named(name="canonical_name", logo_url=f"coalesce({logo_url}, '')"),
     )
 
 

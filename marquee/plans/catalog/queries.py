@@ -6,10 +6,11 @@ from marquee.operators.lookups import CodeNames
 from marquee.operators.ranking import greatest_per_key_counted
 from marquee.plans.catalog import names, titles
 from marquee.plans.catalog.providers import provider_directory, provider_lists
-from marquee.plans.catalog.related import linked_names, with_related_names
+from marquee.plans.catalog.related import RELATIONS, linked_names, with_related_names
 from marquee.plans.catalog.unify import unify
 from marquee.sources.inputs import Inputs
 from marquee.sources.schemas import BY_TITLE, DETAILS, LISTING, NOW_PLAYING, OFFERS, TITLE
+from marquee.sources.scratch import materialize
 
 
 def _title_first(rows: DataFrame) -> DataFrame:
@@ -98,9 +99,10 @@ def title_localized_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_related_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's recommended and similar titles, under their catalogue names where listed."""
     inputs = Inputs(spark, data_dir)
-    listing, details = inputs.read(LISTING), inputs.read(DETAILS)
-    described = titles.titles_with_details(listing, details)
-    related = with_related_names(described, linked_names(listing, details))
+    lists = (f"{relation}_{part}" for relation in RELATIONS for part in ("ids", "titles"))
+    described = titles.titles_with_details(inputs.read(LISTING), inputs.read(DETAILS))
+    current = materialize(described.selectExpr(*TITLE, "title", *lists))
+    related = with_related_names(current, linked_names(current, current))
     return related.selectExpr(*TITLE, "recommended_titles", "similar_titles")
 
 

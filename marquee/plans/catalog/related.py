@@ -6,25 +6,21 @@ from marquee.functions.lists import join_list, split_list
 from marquee.functions.sql import columns, derived, named, once
 from marquee.functions.text import digits_to_number
 from marquee.operators.lookups import salted_join
-from marquee.plans.catalog.titles import current_details, current_rows
 from marquee.sources.schemas import BY_TITLE, TITLE
 
 RELATIONS = ("recommended", "similar")
 
 
-def linked_names(listing: DataFrame, details: DataFrame) -> DataFrame:
+def linked_names(titles: DataFrame, listed: DataFrame) -> DataFrame:
     """Per title, the map ``linked_names`` from the ids that it links to, to their listed names.
 
-    Only ids travel to the lookup, and only the names found travel back. Nearly every title may
-    recommend the same hit, so the lookup is salted.
+    Both tables have one row per title. Only ids travel to the lookup, and only the names found
+    travel back. Nearly every title may recommend the same hit, so the lookup is salted.
     """
     all_ids = f"concat_ws(', ', {', '.join(f'{relation}_ids' for relation in RELATIONS)})"
-    links = (
-        current_details(details)
-        .selectExpr(*TITLE, f"explode(array_distinct({split_list(all_ids)})) AS item")
-        .selectExpr("*", *named(target=once(digits_to_number("item"))))
-    )
-    targets = current_rows(listing).selectExpr("media_type", "id AS target", "trim(title) AS name")
+    items = titles.selectExpr(*TITLE, f"explode(array_distinct({split_list(all_ids)})) AS item")
+    links = items.selectExpr("*", *named(target=once(digits_to_number("item"))))
+    targets = listed.selectExpr("media_type", "id AS target", "trim(title) AS name")
     return (
         salted_join(links, targets.where("name != ''"), ["target", "media_type"], ["id"], "inner")
         .groupBy(*BY_TITLE)

@@ -1,11 +1,12 @@
 """Joining listing, details, offers, cinemas and names into the served catalogue."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from marquee.operators.execution import together
-from marquee.operators.lookups import CodeNames
+from marquee.operators.lookups import CodeNames, Wanted
 from marquee.plans.catalog.names import (
     genre_entries,
     place_entries,
@@ -15,33 +16,56 @@ from marquee.plans.catalog.names import (
 from marquee.plans.catalog.providers import provider_directory, provider_lists
 from marquee.plans.catalog.related import linked_names, with_related_names
 from marquee.plans.catalog.titles import (
+    current_rows,
     titles_with_details,
     with_display_texts,
     with_theater_status,
 )
 from marquee.sources.inputs import Tables
 from marquee.sources.schemas import BY_TITLE, CATALOG, DETAILS, LISTING, NOW_PLAYING, OFFERS
+from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A cross-section of the columns that new details and offers change.
+REFRESHED_COLUMNS = """year title overview tagline keywords_pt title_status runtime_minutes
+    number_of_seasons director certification production_countries recommended_titles
+    streaming_providers rent_buy_providers""".split()
 
-def unify(tables: Tables) -> DataFrame:
-    """One row per listed title, with the 65 columns of the served catalogue.
+
+def unify(tables: Tables, only: Wanted | None = None) -> DataFrame:
+    """One row per listed title, or per wanted one, with the 65 columns of the served catalogue.
 
     Every part is cut to one row per title before it is joined, so no join multiplies rows, no
-    final deduplication is needed, and all joins share one partitioning by title. Spark drops the
-    provider, related-title and cinema parts when a query uses none of their columns.
+    final deduplication is needed, and all joins share one partitioning by title. Listing and
+    details are ranked once, and the links between titles are read from that result.
     """
     listing, details = tables.read(LISTING), tables.read(DETAILS)
-    providers, names = together(
+    chosen = only.narrow(listing, ["row_id"]) if only else listing
+    link_targets = current_rows(listing) if only else None
+    return _unified(tables, lambda: materialize(titles_with_details(chosen, details)), link_targets)
+
+
+def unify_lazily(tables: Tables) -> DataFrame:
+    """The rows of :func:`unify` with nothing written, for a query that reads few of the columns.
+
+    Spark drops the provider, related-title and cinema parts if none of their columns is used.
+    """
+    return _unified(tables, lambda: titles_with_details(tables.read(LISTING), tables.read(DETAILS)))
+
+
+def _unified(
+    tables: Tables, rank: Callable[[], DataFrame], link_targets: DataFrame | None = None
+) -> DataFrame:
+    current, providers, names = together(
         tables.spark,
+        rank,
         lambda: provider_lists(tables.read(OFFERS), provider_directory(tables)),
         lambda: CodeNames(genre_entries(tables).unionByName(place_entries(tables))),
     )
-
-    titles = titles_with_details(listing, details).join(providers, BY_TITLE, "left")
-    titles = with_related_names(titles, linked_names(listing, details))
+    linked = linked_names(current, current if link_targets is None else link_targets)
+    titles = with_related_names(current.join(providers, BY_TITLE, "left"), linked)
     titles = with_theater_status(titles, tables.read(NOW_PLAYING))
     titles = with_localized_names(with_genre_names(with_display_texts(titles), names), names)
     return titles.selectExpr(*CATALOG.columns)

@@ -23,6 +23,7 @@ def top_titles(offers: DataFrame, listing: DataFrame, limit: int = MAX_RESULTS)
     current = newest_cohort(streaming, BY_TITLE, ["provider_id"], "year")
     well_rated = current_rows(listing).where(f"vote_average >= {WELL_RATED}")
     offered = current.where("provider_id IS NOT NULL").join(well_rated, BY_TITLE)
+    offered = materialize(offered.selectExpr("provider_id", *TITLE, "title", "popularity"))
     counts = offered.groupBy("provider_id").agg(*columns(provider_titles="count(*)"))
     best = top_per_key(offered, ["provider_id"], BY_POPULARITY, limit).join(counts, "provider_id")
     return best.selectExpr("provider_id", "rank", *TITLE, "title", "popularity", "provider_titles")

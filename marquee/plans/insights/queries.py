@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans.insights import links, profiles, providers
+from marquee.plans.insights import links, profiles, providers, references
 from marquee.plans.run import DEFAULT_RUN_DATE
 from marquee.sources.inputs import Inputs
 from marquee.sources.schemas import DETAILS, LISTING, NOW_PLAYING, OFFER_RESPONSES, OFFERS
@@ -50,3 +50,8 @@ def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many recommendation steps lead from what is showing now to every other title."""
     read = Inputs(spark, data_dir).read
     return links.reach_from_now_showing(read(LISTING), read(DETAILS), read(NOW_PLAYING))
+
+
+def unresolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres, languages, countries and providers that titles use and no reference resolves."""
+    return references.unresolved(Inputs(spark, data_dir))

@@ -7,7 +7,7 @@ import pytest
 from marquee.plans.catalog import queries
 from marquee.plans.catalog.providers import provider_directory, provider_lists
 from marquee.plans.catalog.titles import IMAGE_HOST
-from marquee.plans.catalog.unify import publish_catalog
+from marquee.plans.catalog.unify import publish_catalog, unify_lazily
 from marquee.plans.run import Run
 from marquee.sources.inputs import Inputs
 from marquee.sources.schemas import (
@@ -146,7 +146,15 @@ def test_the_plan_has_no_product_no_python_and_no_single_task(catalog):
         assert operator not in plan
 
 
-def test_a_narrow_query_reads_only_what_it_needs(catalog):
+def test_listing_and_details_are_ranked_once_and_the_offers_scanned_once(catalog):
+    plan = plan_of(catalog)
+    scans = [plan.count(f"{table.name}.parquet") for table in (LISTING, DETAILS, OFFERS)]
+    assert scans == [0, 0, 1]
+    assert "Window" not in plan
+
+
+def test_a_narrow_query_reads_only_what_it_needs(spark, sample_dir):
+    catalog = unify_lazily(Inputs(spark, sample_dir))
     plan = plan_of(catalog.where("media_type = 'tv'").selectExpr("title", "director"))
     assert OFFERS.name not in plan
     assert "overview" not in plan

@@ -1,9 +1,11 @@
 """Graph reports against brute force, and estimates against exact counts."""
 
 from bisect import bisect_left, bisect_right
+from datetime import date
 
 from marquee.plans.insights import queries
 from marquee.plans.statements import statement
+from marquee.sources.schemas import DETAILS, LISTING, OFFERS, PROVIDER_REFS, REFERENCE_NAMES
 from tests import brute_force
 from tests.support import database, fetch, records, values
 
@@ -83,3 +85,47 @@ def test_popularity_quantiles_are_close_in_rank(spark, data_root):
             assert first <= last
             assert first - slack <= share * len(ordered) <= last + slack
     assert not exact
+
+
+def offer(id: int, provider_id: int, **fields) -> dict:
+    named = {"provider_type": "flatrate", "provider_name": f"P{provider_id}"}
+    return {"id": id, "provider_id": provider_id} | named | fields
+
+
+def test_coverage_counts_each_title_once(spark, scenario):
+    scenario.store(LISTING, {"id": 1}, {"id": 1}, {"id": 2, "overview_detected_language": "pt"})
+    scenario.store(DETAILS, {"id": 1, "year": "2024", "processed_date": date(2026, 3, 1)})
+    scenario.store(OFFERS, offer(1, 7), offer(1, 8), offer(2, 7, provider_type="rent"))
+    coverage = queries.catalog_coverage(spark, scenario.folder)
+    assert values(coverage) == [("movie", "2025", 2, 1, 1, 1, 1, 1)]
+
+
+def test_providers_rank_their_current_well_rated_titles(spark, scenario):
+    scores = {1: (6.0, 1.0), 2: (9.0, 5.0), 3: (5.99, 9.0)}
+    for id, (vote, popularity) in scores.items():
+        scenario.store(LISTING, {"id": id, "vote_average": vote, "popularity": popularity})
+    scenario.store(OFFERS, *(offer(id, 7) for id in (1, 1, 2, 3, 4)), offer(1, 8, year="2020"))
+    ranked = queries.provider_top_titles(spark, scenario.folder)
+    assert values(ranked, "provider_id", "rank", "id", "provider_titles") == [
+        (7, 1, 2, 2),
+        (7, 2, 1, 2),
+    ]
+
+
+def test_a_renamed_provider_is_no_change_of_offers(spark, scenario):
+    scenario.store(OFFERS, offer(1, 7, provider_name="Old"), offer(1, 8), offer(2, 8))
+    scenario.offer(1, 7, 9)
+    changes = queries.offer_changes(spark, scenario.folder)
+    assert values(changes, "id", "provider_id", "change") == [(1, 8, "removed"), (1, 9, "added")]
+
+
+def test_unknown_values_are_listed_with_the_providers_present_name(spark, scenario):
+    scenario.store(LISTING, {"id": 1, "genre_ids": [7, 9, 9], "original_language": ""})
+    scenario.store(OFFERS, offer(1, 7, provider_name="Old"), offer(1, 7), offer(2, 8))
+    scenario.add(PROVIDER_REFS, [{"provider_id": 7, "media_type": "tv", "provider_name": "P7"}])
+    scenario.add(REFERENCE_NAMES, [{"row_id": 1, "kind": "genre_tv", "code": "7", "name": "Drama"}])
+    assert values(queries.unresolved_references(spark, scenario.folder)) == [
+        ("genre", "9", 1, None),
+        ("language", "", 1, None),
+        ("provider", "Old", 1, "P7"),
+    ]
