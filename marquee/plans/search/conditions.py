@@ -8,13 +8,16 @@ import re
 from collections.abc import Callable, Sequence
 from itertools import accumulate, batched
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType
 
 from marquee.functions.sql import literal, named
 from marquee.operators.execution import side_by_side
 
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 _FILTERS_PER_THREAD = 32
 
 _TEXT_OR_COMMENT = re.compile(r"('(?:[^']|'')*')|--[^\r\n]*|/\*.*?\*/", re.DOTALL)
@@ -32,6 +35,11 @@ _OUT_OF_BOUNDS = re.compile(
 )
 
 
+def first_line(error: Exception) -> str:
+    """An error's message without the plan or stack that follows it."""
+    return str(error).strip().partition("\n")[0]
+
+
 class InvalidFilter(ValueError):
     """The text is not a permitted condition on the table."""
 
@@ -57,8 +65,8 @@ class Conditions:
         condition = f"({_in_spark_dialect(filter_text, self._rewritten)})"
         try:
             self._blank.where(condition)
-        except AnalysisException as error:
-            raise InvalidFilter(str(error).strip().splitlines()[0]) from None
+        except SPARK_ERRORS as error:
+            raise InvalidFilter(first_line(error)) from None
         return condition
 
     def of_all(self, filter_texts: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:

@@ -1,7 +1,6 @@
 """Candidate pools: the most popular titles that match a filter."""
 
 import logging
-import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import batched
@@ -10,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.sql import columns, constant, literal
-from marquee.operators.execution import isolating_failures, union_all
+from marquee.functions.sql import columns, constant, literal, once
+from marquee.operators.execution import is_outage, is_unreadable_file, isolating_failures, union_all
 from marquee.operators.ranking import top_per_key
-from marquee.plans.search.conditions import Conditions, InvalidFilter
+from marquee.plans.search.conditions import SPARK_ERRORS, Conditions, InvalidFilter, first_line
 from marquee.plans.search.screening import verdict
 from marquee.sources.schemas import BY_TITLE, TITLE, declare
 from marquee.sources.scratch import materialize, small_frame
@@ -33,9 +32,6 @@ POOL_COLUMNS = ("filter_text", "rank", "matches")
 POOLS = declare("pools", "filter_text, rank INT, media_type, id BIGINT, title, matches BIGINT")
 INVALID_FILTERS = declare("invalid_filters", "filter_text, error")
 
-# The SQL states of an expression that fails on a value, such as a text compared with a number.
-_DATA_ERROR = re.compile(r"SQLSTATE: (22\w{3}|P0001)")
-
 
 class Pools(NamedTuple):
     """The pooled ``titles`` of all valid filters, and the ``invalid`` filters with their error."""
@@ -52,11 +48,17 @@ def pool_size(limit: int) -> int:
     return min(POOL_FACTOR * clamp_limit(limit), MAX_POOL)
 
 
-def search(catalog: DataFrame, filter_text: str, limit: int = MAX_RESULTS) -> DataFrame:
+def _is_the_filters_fault(error: Exception) -> bool:
+    return isinstance(error, SPARK_ERRORS) and not (is_outage(error) or is_unreadable_file(error))
+
+
+def search(
+    catalog: DataFrame, filter_text: str, limit: int = MAX_RESULTS, shown: Sequence[str] = ()
+) -> DataFrame:
     """One filter's pool, numbered from 1 in ``rank``. Raises ``InvalidFilter`` for a bad filter.
 
     On the published table the filter reaches the scan and prunes media types and years, and each
-    task passes on only its own best rows.
+    task passes on only its own best rows: all their columns, or those ``shown``.
     """
     outcome = catalog.sparkSession.sql(f"VALUES (({verdict(literal(filter_text))}))").first()[0]
     if outcome != "accepted":
@@ -65,7 +67,13 @@ def search(catalog: DataFrame, filter_text: str, limit: int = MAX_RESULTS) -> Da
     matches = conditions.rows.where(conditions.of(filter_text.strip()))
     pool = matches.orderBy(F.desc_nulls_last("popularity"), *TITLE).limit(pool_size(limit))
     rank = f"row_number() OVER (ORDER BY {BY_POPULARITY}) AS rank"
-    return pool.selectExpr(rank, *catalog.columns)
+    ranked = pool.selectExpr(rank, *(shown or catalog.columns))
+    try:
+        return catalog.sparkSession.createDataFrame(ranked.toArrow(), ranked.schema)
+    except SPARK_ERRORS as error:
+        if not _is_the_filters_fault(error):
+            raise
+        raise InvalidFilter(first_line(error)) from None
 
 
 def candidate_pools(
@@ -75,8 +83,8 @@ def candidate_pools(
 
     A filter has to become part of a plan, so the texts are fetched a batch at a time. Each batch is
     tested in a single scan of the catalogue and its results are written out, so that only one batch
-    is ever held. A filter that does not compile, or that fails on some value, is reported and stops
-    no other.
+    is ever held, and the catalogue should be a stored table. A filter that does not compile, or
+    that fails when it runs, is reported and stops no other.
     """
     spark, conditions = catalog.sparkSession, Conditions(catalog)
     texts = (row.filter_text for row in filters.toLocalIterator(prefetchPartitions=True))
@@ -86,10 +94,10 @@ def candidate_pools(
         found, failures = isolating_failures(
             partial(_pools_in_one_scan, conditions.rows, compiled),
             sorted(compiled),
-            blames_items=lambda error: bool(_DATA_ERROR.search(str(error))),
+            blames_items=_is_the_filters_fault,
         )
         titles += found
-        errors |= dict.fromkeys(failures, "the filter fails on a value in the catalogue")
+        errors |= {text: first_line(error) for text, error in failures.items()}
         for text, error in errors.items():
             log.warning("the filter %r is invalid and gives no titles: %s", text, error)
         if errors:
@@ -111,9 +119,10 @@ def _pools_in_one_scan(
     tests = ", ".join(f"if({conditions[text]}, {number}, -1)" for number, text in enumerate(texts))
     # A lambda keeps the tests out of generated code, where they would form one method that is too
     # long for the JVM to compile.
-    matched = f"filter(array({tests}), number -> number >= 0) AS hits"
-    tested = materialize(rows.selectExpr(*TITLE, "title", "popularity", matched))
-    hits = tested.selectExpr(*TITLE, "title", "popularity", "explode(hits) AS number")
+    matched = f"filter(array({tests}), number -> number >= 0)"
+    tested = rows.selectExpr(*TITLE, "title", "popularity", f"{once(matched)} AS hits")
+    matching = materialize(tested.where("size(hits) > 0"))
+    hits = matching.selectExpr(*TITLE, "title", "popularity", "explode(hits) AS number")
     counts = hits.groupBy("number").agg(*columns(matches="count(*)"))
     best = top_per_key(hits, ["number"], BY_POPULARITY, MAX_POOL).join(counts, "number")
     text = f"{constant(texts, 'ARRAY<STRING>')}[number] AS filter_text"

@@ -3,16 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.functions.sql import columns, derived, named
+from marquee.functions.sql import columns, named
+from marquee.language.classifier import TextClassifier, held_out
 from marquee.language.services import TextService
-from marquee.operators.classifier import TextClassifier
 from marquee.operators.ranking import top_per_key
 from marquee.operators.sampling import draw_ranks
+from marquee.plans.catalog.providers import provider_directory, provider_lists
 from marquee.plans.catalog.titles import current_rows
-from marquee.plans.catalog.unify import unify
+from marquee.plans.catalog.unify import unify, unify_lazily
 from marquee.plans.run import DEFAULT_RUN_DATE, Run
 from marquee.plans.search import pools, reasons, wishes
+from marquee.plans.search.answers import answer_wishes
 from marquee.plans.search.pools import BY_POPULARITY, MAX_RESULTS
 from marquee.plans.search.recommend import (
     DEFAULT_SEED,
@@ -23,7 +26,7 @@ from marquee.plans.search.recommend import (
 )
 from marquee.plans.search.screening import HIGHLIGHTED_TERMS, accepted_filters, screened, searches
 from marquee.sources.inputs import Inputs
-from marquee.sources.schemas import APP_REQUESTS, LISTING, PARTITION, TITLE
+from marquee.sources.schemas import APP_REQUESTS, BY_TITLE, LISTING, OFFERS, PARTITION, TITLE
 from marquee.sources.scratch import materialize
 
 HORROR_OF_THE_2010S = (
@@ -50,17 +53,16 @@ def search_top_titles(
     filter_text: str = HORROR_OF_THE_2010S,
     limit: int = MAX_RESULTS,
 ) -> DataFrame:
-    """The pool of the most popular titles that match one filter."""
-    return pools.search(unify(Inputs(spark, data_dir)), filter_text, limit).selectExpr(
-        "rank",
-        *TITLE,
-        "title",
-        "year",
-        "genre_names",
-        "vote_average",
-        "popularity",
-        "streaming_providers",
-    )
+    """The pool of the most popular titles that match one filter.
+
+    Unless the filter is about providers, only the offers of the pooled titles are gathered.
+    """
+    inputs = Inputs(spark, data_dir)
+    shown = [*TITLE, "title", "year", "genre_names", "vote_average", "popularity"]
+    pool = pools.search(unify_lazily(inputs), filter_text, limit, shown)
+    offers = inputs.read(OFFERS).join(F.broadcast(pool), BY_TITLE, "left_semi")
+    providers = provider_lists(offers, provider_directory(inputs))
+    return pool.join(providers, BY_TITLE, "left").select("rank", *shown, "streaming_providers")
 
 
 def search_cards(
@@ -78,14 +80,15 @@ def search_cards(
 def search_logged_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate pool of every distinct valid filter in the log, with its number of matches."""
     inputs = Inputs(spark, data_dir)
-    return pools.candidate_pools(unify(inputs), accepted_filters(inputs.read(APP_REQUESTS))).titles
+    filters = accepted_filters(inputs.read(APP_REQUESTS))
+    return pools.candidate_pools(materialize(unify(inputs)), filters).titles
 
 
 def fruitless_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted filters that show users nothing: why, and for how many searches."""
     inputs = Inputs(spark, data_dir)
     requests = inputs.read(APP_REQUESTS)
-    found, invalid = pools.candidate_pools(unify(inputs), accepted_filters(requests))
+    found, invalid = pools.candidate_pools(materialize(unify(inputs)), accepted_filters(requests))
     written = searches(requests, "where_clause").groupBy("where_clause").count()
     used = screened(written).groupBy("filter_text").agg(*columns(searches="sum(count)"))
     cause = "if(error IS NULL, 'no_match', 'invalid') AS cause"
@@ -143,35 +146,52 @@ def recommend_titles(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     )
 
 
-def write_recommendation_reasons(
-    spark: SparkSession, data_dir: str, model: TextService | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """A Portuguese sentence for each title drawn for each search, by the caller's language model.
-
-    Without a model, the sentence only lists catalogue facts; ``written_by`` tells the two apart.
-    """
+def factual_reasons(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A Portuguese sentence of catalogue facts for each title drawn for each logged search."""
     inputs = Inputs(spark, data_dir)
     requests, catalog = inputs.read(APP_REQUESTS), materialize(unify(inputs))
     pooled = pools.pooled_titles(catalog, accepted_filters(requests))
     described = pooled.selectExpr(*pools.POOL_COLUMNS, *TITLE, *reasons.PAYLOAD_COLUMNS)
-    drawn = draw_titles(searches_to_answer(requests, "preference"), described, seed)
-    return reasons.write_reasons(drawn, model)
+    drawn = draw_titles(searches_to_answer(requests), described, seed)
+    explained = reasons.with_reasons(drawn, model=None)
+    return explained.select("request_id", "position", *TITLE, "title", "reason")
 
 
-def filters_from_preferences(
-    spark: SparkSession, data_dir: str, model: TextService | None = None
+def filters_from_learned_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A screened filter for each logged wish, from phrase rules learned from the log itself."""
+    requests = Inputs(spark, data_dir).read(APP_REQUESTS)
+    writer = wishes.learned_filter_writer(requests)
+    return wishes.write_filters(wishes.logged_wishes(requests), writer).drop("where_clause")
+
+
+def wish_to_cards(
+    spark: SparkSession,
+    data_dir: str,
+    filter_writer: TextService | None = None,
+    reason_writer: TextService | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """A screened search filter for each logged wish, written by the caller's language model.
+    """Answer every logged wish from its text alone, and list its filter, titles and reasons.
 
-    Without a model, filters come from phrase rules learned from the log's own wishes and filters;
-    ``written_by`` tells the two apart.
+    The default filter writer learns from four fifths of the log; the others are the 'test' split.
     """
-    requests = Inputs(spark, data_dir).read(APP_REQUESTS)
-    if model:
-        writer, written_by = wishes.prompted_filter_writer(model), "'model'"
-    else:
-        writer, written_by = wishes.learned_filter_writer(requests), "'learned_rules'"
-    return wishes.write_filters(requests, writer).withColumns(derived(written_by=written_by))
+    run = Run.isolated(spark, data_dir)
+    requests, is_test = run.inputs.read(APP_REQUESTS), held_out("request_id")
+    writer = filter_writer or wishes.learned_filter_writer(requests.where(f"NOT {is_test}"))
+    asked, catalog = wishes.logged_wishes(requests), materialize(unify(run.inputs))
+    answers = answer_wishes(run, asked, catalog, writer, reason_writer, seed)
+    card = "struct(position, media_type, id, title, reason)"
+    drawn = answers.cards.groupBy("request_id").agg(
+        *columns(pool_size="max(pool_size)", cards=f"sort_array(collect_list({card}))")
+    )
+    lists = {f"{name}s": f"coalesce(cards.{name}, array())" for name in (*TITLE, "title", "reason")}
+    return answers.wishes.join(drawn, "request_id", "left").selectExpr(
+        "request_id",
+        "wish",
+        f"if({is_test}, 'test', 'train') AS split",
+        "filter_text",
+        *named(pool_size="coalesce(pool_size, 0)", **lists),
+    )
 
 
 def learn_request_genre(spark: SparkSession, data_dir: str) -> DataFrame:

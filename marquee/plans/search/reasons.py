@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.json import json_value
-from marquee.functions.sql import bind, columns, derived, literal, named, one_of, record
+from marquee.functions.json import json_items, json_member, json_text, json_value
+from marquee.functions.sql import bind, columns, derived, literal, record
 from marquee.functions.text import digits_to_number, strip
 from marquee.language.services import TextService
 from marquee.plans.search.pools import MAX_RESULTS
-from marquee.sources.schemas import TITLE
 
 # The few catalogue columns that help to explain a result; the others would only cost tokens.
 PAYLOAD_COLUMNS = (
@@ -28,7 +27,9 @@ the wish. Mention only facts that bear on the wish. Answer with JSON alone, in t
 {"titles": [{"id": 0, "reason": "..."}]}
 Wish: """
 
-# A sentence of plain facts, for titles that no model has explained.
+MAX_REASON_CHARS = 150
+
+# A sentence of plain facts, for where no model explains the titles.
 _FACTUAL_REASON = """concat(concat_ws(', ',
     concat_ws(' de ', if(media_type = 'tv', 'Série', 'Filme'),
         coalesce(get(genre_terms, 0), nullif(lower(substring_index(genre_names, ', ', 1)), ''))),
@@ -59,17 +60,12 @@ def reply_reasons(reply: str) -> str:
     The reply is a list of items, or an object with such a list under ``titles``. An item counts if
     its ``id`` is a result position, as an integer or in digits. A reason that is no text is ''.
     """
-    listed = """coalesce(
-        try_cast(value AS ARRAY<VARIANT>), try_variant_get(value, '$.titles', 'ARRAY<VARIANT>'))"""
+    listed = json_items(f"coalesce({json_member('value', 'titles')}, value)")
     items = bind("value", json_value(_unfenced(reply)), listed)
-
-    def member(name: str, *types: str) -> str:
-        has_type = one_of(f"schema_of_variant(variant_get(item, '$.{name}'))", types)
-        return f"if({has_type}, variant_get(item, '$.{name}', 'STRING'), NULL)"
-
+    position = digits_to_number(f"coalesce({json_text('given_id')}, given_id)")
     item = record(
-        position=digits_to_number(member("id", "BIGINT", "STRING")),
-        reason=f"coalesce({member('reason', 'STRING')}, '')",
+        position=bind("given_id", json_member("item", "id"), position),
+        reason=bind("said", json_member("item", "reason"), f"coalesce({json_text('said')}, '')"),
     )
     return f"filter(transform({items}, item -> {item}), given -> given.position < {MAX_RESULTS})"
 
@@ -80,28 +76,19 @@ def reason_at(reasons: str, position: str) -> str:
     return f"coalesce({last}.reason, '')"
 
 
-def write_reasons(drawn: DataFrame, model: TextService | None) -> DataFrame:
-    """A Portuguese ``reason`` for each drawn title, and whether it was ``written_by`` the model.
+def with_reasons(drawn: DataFrame, model: TextService | None) -> DataFrame:
+    """Add a Portuguese ``reason`` to each drawn title: the model's, or else one of plain facts.
 
-    The model gets one prompt per search, with its at most fifteen titles. A title that it does not
-    explain, or every title if there is no model, gets a sentence of catalogue facts instead.
+    The model gets one prompt per search, with its at most fifteen titles. A title that its reply
+    does not explain has an empty reason.
     """
-    titles = drawn.withColumns(derived(facts=_FACTUAL_REASON, explained="''"))
-    if model is not None:
-        title = f"struct(position, media_type, id, title, facts, {payload('position')} AS payload)"
-        prompt = f"""concat({literal(REASON_INSTRUCTION)}, preference,
-            '\\nTitles: [', array_join(titles.payload, ', '), ']')"""
-        asked = titles.groupBy("request_id", "preference").agg(
-            *columns(titles=f"sort_array(collect_list({title}))")
-        )
-        titles = (
-            model(asked, {"reply": prompt})
-            .withColumns(derived(given=reply_reasons("reply")))
-            .selectExpr("request_id", "given", "inline(titles)")
-            .withColumns(derived(explained=reason_at("given", "position")))
-        )
-    outcome = named(
-        reason="if(explained != '', explained, facts)",
-        written_by="if(explained != '', 'model', 'template')",
-    )
-    return titles.selectExpr("request_id", "position", *TITLE, "title", *outcome)
+    if model is None:
+        return drawn.withColumns(derived(reason=f"left({_FACTUAL_REASON}, {MAX_REASON_CHARS})"))
+    titles = f"sort_array(collect_list(struct(position, {payload('position')} AS payload)))"
+    prompt = f"""concat({literal(REASON_INSTRUCTION)}, preference,
+        '\\nTitles: [', array_join(titles.payload, ', '), ']')"""
+    asked = drawn.groupBy("request_id", "preference").agg(*columns(titles=titles))
+    replies = model(asked, {"reply": prompt})
+    given = replies.selectExpr("request_id", f"{reply_reasons('reply')} AS given")
+    reason = f"left({reason_at('given', 'position')}, {MAX_REASON_CHARS})"
+    return drawn.join(given, "request_id").withColumns(derived(reason=reason)).drop("given")

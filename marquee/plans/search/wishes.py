@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.sql import columns, derived, literal, named
+from marquee.functions.sql import bind, columns, derived, literal, named
 from marquee.functions.text import has_letter, phrases, prefixed, strip
+from marquee.language.classifier import held_out
 from marquee.language.services import PerDistinctText, TextService
-from marquee.operators.classifier import held_out
-from marquee.operators.ranking import first_per_key
+from marquee.plans.search.pools import candidate_pools
 from marquee.plans.search.screening import HIGHLIGHTED_TERMS, screened, searches
+from marquee.plans.usage.cache import WISH
 from marquee.sources.schemas import CATALOG
 from marquee.sources.scratch import materialize
+from marquee.sources.tables import no_rows
 
 DEFAULT_CONDITION = "vote_average >= 6.0"
 
@@ -20,13 +22,18 @@ Portuguese. Seek genres, providers and people like this: lower(genre_names) LIKE
 Add {DEFAULT_CONDITION} unless the wish asks for another rating. Answer with the condition alone.
 Wish: """
 
-_WISH = f"lower({strip('preference')})"
-
 # A phrase calls for a condition if it came with it this often, after two unseen misses are added.
 _MIN_CONFIDENCE = 0.7
 _UNSEEN_MISSES = 2
 _PHRASE_WORDS = 3
 
+# A negation reaches to the next punctuation, conjunction or preposition.
+_NEGATION = (
+    r"(?U)\b(?:sem|nem|exceto|nada de|não quero)\s+"
+    r"((?:(?!\b(?:e|mas|com|de|dos|em|na|no|nem|para|sem|sobre)\b)[^,.;])*+)"
+)
+_OPPOSITE = "replace(condition, ') LIKE ', ') NOT LIKE ')"
+_BOUND = r"(?s)\A(\w+)\s*([<>])=?\s*'?([\d.]+)'?\z"
 _LIKE = r"(?i)lower\s*\(\s*(\w+)\s*\)\s*(NOT\s+)?LIKE\s*"
 # Up to the next AND that stands neither in quotes, nor in parentheses, nor in a BETWEEN.
 _CONJUNCT = (
@@ -55,6 +62,7 @@ def prompted_filter_writer(model: TextService) -> TextService:
 def conjuncts(filter_text: str) -> str:
     """The distinct conditions that a filter joins with AND, their LIKE tests spelled alike."""
     uniform = f"regexp_replace({filter_text}, {literal(_LIKE)}, 'lower($1) $2LIKE ')"
+    uniform = f"regexp_replace({uniform}, {literal(r'(?i)[)] NOT\s+LIKE')}, ') NOT LIKE')"
     found = f"regexp_extract_all({uniform}, {literal(_CONJUNCT)}, 1)"
     return f"array_distinct(transform({found}, part -> {strip('part')}))"
 
@@ -67,18 +75,45 @@ def learned_filter_writer(requests: DataFrame) -> TextService:
     """A service from wish to filter that imitates the model whose filters are in the log.
 
     It learns which phrases of a wish call for which conditions, and joins the conditions that a
-    new wish calls for. Of rival conditions on one column, the surest is taken.
+    new wish calls for. A negated phrase, as in "sem terror", calls for the opposite. Of rival
+    conditions the surest is taken, so a filter never both demands and excludes a term; a lower and
+    an upper bound on one column are no rivals if some value lies between them.
     """
+    rules = _phrase_rules(requests)
+    negated_words = f"array_join(regexp_extract_all(lower(text), {literal(_NEGATION)}, 1), ' . ')"
+
+    def write(wishes: DataFrame) -> DataFrame:
+        def called_for(text: str) -> DataFrame:
+            used = wishes.selectExpr("digest", f"explode({_wish_phrases(text)}) AS phrase")
+            return used.join(rules, "phrase").select("digest", "condition", "confidence")
+
+        excluded = called_for(negated_words).where("condition LIKE 'lower(%) LIKE %'")
+        opposite = derived(condition=_OPPOSITE, confidence="1D")
+        default = named(condition=literal(DEFAULT_CONDITION), confidence="0D")
+        candidates = (
+            called_for(_affirmed("text"))
+            .unionByName(excluded.withColumns(opposite))
+            .unionByName(wishes.selectExpr("digest", *default))
+        )
+        joined = "array_join(sort_array(collect_list(condition)), ' AND ')"
+        return _without_rivals(candidates).groupBy("digest").agg(*columns(answer=joined))
+
+    return PerDistinctText(write)
+
+
+def _affirmed(wish: str) -> str:
+    return f"regexp_replace(lower({wish}), {literal(_NEGATION)}, '')"
+
+
+def _phrase_rules(requests: DataFrame) -> DataFrame:
+    """(phrase, condition, confidence), for the valid conditions that usually go with a phrase."""
     pair = ["preference", "where_clause"]
     logged = searches(requests, *pair).groupBy(*pair).agg(*columns(times="count(*)"))
-    examples = materialize(
-        screened(logged)
-        .where("filter_text IS NOT NULL")
-        .selectExpr(
-            "times",
-            *named(phrases=_wish_phrases("preference"), conditions=conjuncts("filter_text")),
-        )
-    ).selectExpr("explode(phrases) AS phrase", "conditions", "times")
+    wanted = _affirmed("preference")
+    parts = named(phrases=_wish_phrases(wanted), conditions=conjuncts("filter_text"))
+    accepted = screened(logged).where("filter_text IS NOT NULL")
+    examples = materialize(accepted.selectExpr("times", *parts))
+    examples = examples.selectExpr("explode(phrases) AS phrase", "conditions", "times")
     uses = examples.groupBy("phrase").agg(*columns(uses="sum(times)"))
     rules = materialize(
         examples.selectExpr("phrase", "explode(conditions) AS condition", "times")
@@ -86,24 +121,36 @@ def learned_filter_writer(requests: DataFrame) -> TextService:
         .agg(*columns(hits="sum(times)"))
         .join(uses, "phrase")
         .selectExpr("phrase", "condition", f"hits / (uses + {_UNSEEN_MISSES}) AS confidence")
-        .where(f"confidence >= {_MIN_CONFIDENCE}")
+        .where(f"confidence >= {_MIN_CONFIDENCE} AND NOT contains(condition, 'NOT LIKE')")
+    )
+    conditions = rules.selectExpr("condition AS filter_text").distinct()
+    invalid = candidate_pools(no_rows(requests.sparkSession, CATALOG), conditions).invalid
+    return rules.join(invalid.selectExpr("filter_text AS condition"), "condition", "left_anti")
+
+
+def _without_rivals(candidates: DataFrame) -> DataFrame:
+    """Per wish and subject the surest condition, and beside a bound the surest that closes it."""
+    side, value = (f"regexp_extract(condition, {literal(_BOUND)}, {group})" for group in (2, 3))
+    subject = """if(contains(condition, 'LIKE'), replace(condition, 'NOT LIKE', 'LIKE'),
+        regexp_extract(condition, '[(]?[A-Za-z_]+', 0))"""
+    rival = f"struct(-confidence, condition, {side} AS side, try_cast({value} AS DOUBLE) AS value)"
+    closes = """CASE concat(best.side, other.side)
+        WHEN '><' THEN best.value < other.value WHEN '<>' THEN other.value < best.value END"""
+    chosen = f"array_prepend(slice(filter(rivals, other -> {closes}), 1, 1), best).condition"
+    return (
+        candidates.groupBy("digest", *columns(subject=subject))
+        .agg(*columns(rivals=f"sort_array(collect_set({rival}))"))
+        .selectExpr("digest", f"explode({bind('best', 'rivals[0]', chosen)}) AS condition")
     )
 
-    def write(wishes: DataFrame) -> DataFrame:
-        used = f"explode({_wish_phrases('text')}) AS phrase"
-        default = named(condition=literal(DEFAULT_CONDITION), confidence="0D")
-        called_for = wishes.selectExpr("digest", used).join(rules, "phrase").drop("phrase")
-        candidates = called_for.unionByName(wishes.selectExpr("digest", *default))
-        subject = "if(contains(condition, 'LIKE'), condition, substring_index(condition, ' ', 1))"
-        chosen = first_per_key(candidates, ["digest", subject], "confidence DESC, condition")
-        joined = "array_join(sort_array(collect_list(condition)), ' AND ')"
-        return chosen.groupBy("digest").agg(*columns(answer=joined))
 
-    return PerDistinctText(write)
+def logged_wishes(requests: DataFrame) -> DataFrame:
+    """(request_id, wish) for each search with a wish, as the app reads it."""
+    return searches(requests, f"{WISH} AS wish").where("wish != ''")
 
 
-def write_filters(requests: DataFrame, writer: TextService) -> DataFrame:
-    """Each search's wish with the screened filter written for it, whatever its case and padding."""
-    wishes = searches(requests, "preference").withColumns(derived(wish=_WISH)).where("wish != ''")
-    written = writer(wishes, {"where_clause": "wish"})
-    return screened(written).selectExpr("request_id", "preference", "verdict", "filter_text")
+def write_filters(wishes: DataFrame, writer: TextService) -> DataFrame:
+    """Each ``wish`` with its written and screened filter. Equal wishes are asked once."""
+    once_each = PerDistinctText(lambda distinct: writer(distinct, {"answer": "text"}))
+    ask = writer if isinstance(writer, PerDistinctText) else once_each
+    return screened(ask(wishes, {"where_clause": "wish"}))

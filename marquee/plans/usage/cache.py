@@ -11,7 +11,8 @@ from marquee.operators.admission import admit
 MAX_WISH_CHARS = 150
 LIFETIME_SECONDS = 3600
 
-CACHE_KEY = f"md5(lower({strip(f'left(preference, {MAX_WISH_CHARS})')}))"
+WISH = f"lower({strip(f'left(preference, {MAX_WISH_CHARS})')})"
+CACHE_KEY = f"md5({WISH})"
 
 
 def cache_hits(requests: DataFrame) -> DataFrame:

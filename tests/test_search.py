@@ -1,6 +1,7 @@
 """Screening filters, pooling and drawing titles, and reading and writing reasons."""
 
 import json
+import re
 from collections import defaultdict
 
 import duckdb
@@ -9,6 +10,7 @@ import pytest
 from marquee.language.services import PerText
 from marquee.plans.run import DEFAULT_RUN_DATE
 from marquee.plans.search import pools, queries, recommend, wishes
+from marquee.plans.search.answers import answer_wishes
 from marquee.plans.search.conditions import InvalidFilter
 from marquee.plans.search.screening import screened, searches
 from marquee.plans.statements import statement
@@ -18,6 +20,12 @@ from marquee.sources.scratch import materialize, small_frame
 from tests import brute_force
 from tests.support import NOON, assert_same_rows, database, fetch, frame, records, values
 
+FAILING_WHEN_RUN = [
+    "date_format(air_date, '%Y') = '2020'",
+    "title > 5",
+    "title LIKE '%a!b%' ESCAPE '!'",
+]
+
 
 @pytest.fixture(scope="module")
 def catalog(spark):
@@ -26,7 +34,7 @@ def catalog(spark):
         {"id": 2, "title": "AÇÃO\\", "popularity": 2.0, "genre_names": "Drama, Terror"},
         {"id": 3, "title": "table -- reflect"},
     ]
-    film = {"media_type": "movie", "year": "2020", "in_theaters": False}
+    film = {"media_type": "movie", "year": "2020", "air_date": "2020-01-02", "in_theaters": False}
     return materialize(frame(spark, CATALOG, [film | title for title in titles]))
 
 
@@ -111,6 +119,7 @@ def test_filters_follow_standard_sql(catalog, text, ids):
         "id IN (FROM range(3))",
         "_lower_title = 'a'",
         "id < ${spark.sql.shuffle.partitions}",
+        *FAILING_WHEN_RUN,
     ],
 )
 def test_anything_but_a_condition_on_the_catalogue_is_refused(catalog, text):
@@ -134,6 +143,22 @@ def test_a_filter_that_fails_on_a_value_stops_no_other(spark, catalog):
     assert values(found.invalid, "filter_text") == ["mood", "title > 5"]
 
 
+def test_filters_that_fail_when_they_run_stop_no_search(spark, scenario):
+    scenario.store(LISTING, {"id": 1, "title": "a", "air_date": "2020-01-02", "vote_average": 7.0})
+    log_searches(scenario, "where_clause", ["vote_average >= 6", *FAILING_WHEN_RUN])
+    assert values(queries.recommend_titles(spark, scenario.folder), "request_id", "id") == [(0, 1)]
+    fruitless = queries.fruitless_filters(spark, scenario.folder)
+    assert values(fruitless, "filter_text", "cause") == [(f, "invalid") for f in FAILING_WHEN_RUN]
+
+
+def test_an_unreadable_catalogue_is_not_blamed_on_the_filters(spark, tmp_path):
+    # A deliberately corrupted file, made up for the test.
+    (tmp_path / "part-0.parquet").write_text("not a Parquet file")
+    catalog = spark.read.schema(CATALOG.ddl).parquet(str(tmp_path))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        pools.candidate_pools(catalog, small_frame(spark, [("id = 1",)], "filter_text STRING"))
+
+
 def test_one_search_gives_cards_with_the_asked_genre_first(catalog):
     cards = recommend.recommend(catalog, "lower(genre_names) LIKE '%terror%'", DEFAULT_RUN_DATE)
     assert values(cards, "genre_badges.name", "genre_badges.highlighted") == [
@@ -197,6 +222,7 @@ def test_untidy_replies(spark, scenario, sample_dir):
         '[{"id": 1.0}, {"id": true}, {"id": -1}, {"id": 15},'
         ' {"id": " 2"}, {"id": 14, "reason": ["x"]}]',
         '[{"id": 1}] trailing',
+        '[{"id": 1, "id": 2, "reason": "say \\"s\\"", "x": {"a": 1, "a": 2}}, {"id": "s3"}]',
         '{"titles": {"id": 1}}',
         '{"titles": "[{\\"id\\": 1}]"}',
         "[{'id': 1}]",
@@ -270,29 +296,85 @@ def test_sampled_pools(spark, data_root):
     assert abs(sum(full_pool_ranks) / len(full_pool_ranks) - 15.5) < 1.5
 
 
-def test_model_reasons_are_attached_and_gaps_filled_with_facts(spark, scenario):
-    # A made-up model that explains only the last title, by echoing the wish.
-    def model(prompt: str) -> str:
+def test_supplied_writers_answer_wishes_and_their_faults_are_reported(spark, scenario, catalog):
+    # Made-up models: one answers with the wish itself, one explains only the last title.
+    def explain(prompt: str) -> str:
         wish, titles = prompt.split("Wish: ")[1].split("\nTitles: ")
         return json.dumps([{"id": json.loads(titles)[-1]["id"], "reason": wish}])
 
-    scenario.store(LISTING, {"id": 1, "vote_average": 7.25}, {"id": 2})
-    log_searches(scenario, "where_clause", ["true"], preference="algo leve")
-    written = queries.write_recommendation_reasons(spark, scenario.folder, PerText(model))
-    assert values(written, "id", "reason", "written_by") == [
-        (1, "Filme, de 2025, nota 7,3.", "template"),
-        (2, "algo leve", "model"),
+    echo = PerText(lambda prompt: prompt.split("Wish: ")[1].replace("silence", ""))
+    texts = ["id > 1", "drop it", "mood = 1", "silence"]
+    asked = small_frame(spark, enumerate(texts), "request_id BIGINT, wish STRING")
+    writer = wishes.prompted_filter_writer(echo)
+    answers = answer_wishes(scenario.run(), asked, catalog, writer, PerText(explain))
+    verdicts = values(answers.wishes, "request_id", "verdict")
+    assert verdicts == list(enumerate(["accepted", "keyword", "invalid", "empty"]))
+    assert values(answers.cards, "request_id", "id", "genres", "reason") == [
+        (0, 2, ["Drama", "Terror"], ""),
+        (0, 3, [], "id > 1"),
     ]
 
 
-def test_model_written_filters_are_screened(spark, scenario):
-    # A made-up model that answers with the wish itself.
-    model = PerText(lambda prompt: prompt.split("Wish: ")[1])
-    log_searches(scenario, "preference", [" ID > 1", "id > 1", "drop it", " "])
-    written = queries.filters_from_preferences(spark, scenario.folder, model)
-    assert values(written, "verdict", "filter_text") == [("accepted", "id > 1")] * 2 + [
-        ("keyword", None)
-    ]
+def test_factual_reasons_list_what_the_catalogue_knows(spark, scenario):
+    scenario.store(LISTING, {"id": 1, "vote_average": 7.25})
+    log_searches(scenario, "where_clause", ["true"])
+    written = queries.factual_reasons(spark, scenario.folder)
+    assert values(written, "reason") == ["Filme, de 2025, nota 7,3."]
+
+
+def test_learned_filters_follow_negations_and_keep_both_ends_of_a_range(spark, scenario):
+    horror, default = "lower(genre_names) LIKE '%terror%'", wishes.DEFAULT_CONDITION
+    no_horror = horror.replace("LIKE", "NOT LIKE")
+    logged = {
+        "terror": horror,
+        "anos noventa": "year >= '1990' AND year <= '1999'",
+        "antigos": "year < '1960'",
+        "calmo": "mood = 'calm'",
+    }
+    pairs = [*logged.items()] * 9 + [*logged.items()][:2]
+    request = {"client_ip": "local", "kind": "search", "ts": NOON}
+    scenario.add(
+        APP_REQUESTS,
+        [
+            request | {"request_id": id, "preference": wish, "where_clause": text}
+            for id, (wish, text) in enumerate(pairs)
+        ],
+    )
+    expected = {
+        "terror calmo": f"{horror} AND {default}",
+        "algo sem terror cósmico": f"{no_horror} AND {default}",
+        "terror, mas sem terror": f"{no_horror} AND {default}",
+        "antigos dos anos noventa": f"{default} AND year <= '1999' AND year >= '1990'",
+    }
+    writer = wishes.learned_filter_writer(scenario.run().inputs.read(APP_REQUESTS))
+    written = writer(small_frame(spark, zip(expected), "wish STRING"), {"filter": "wish"})
+    assert dict(values(written, "wish", "filter")) == expected
+
+
+@pytest.mark.parametrize(("scale", "share"), [("sf0.01", 0.5), ("sf0.1", 0.7)])
+def test_cards_for_held_out_wishes_satisfy_the_logged_filters(spark, data_root, scale, share):
+    folder = str(data_root / scale)
+    answers = {row["request_id"]: row for row in records(queries.wish_to_cards(spark, folder))}
+    connection = database(folder)
+    connection.execute(f"CREATE TABLE served AS {statement('unified_catalog')}")
+    logged = f"""SELECT filter_text, list(request_id) FROM ({statement("validate_filters")})
+        WHERE request_id % 5 = 0 AND filter_text NOT NULL GROUP BY ALL"""
+    shares = []
+    for text, request_ids in connection.sql(logged).fetchall():
+        try:
+            found = connection.sql(f"SELECT media_type, id FROM served WHERE {text}")
+            matching = set(found.fetchall())
+        except duckdb.Error:
+            continue
+        for answer in (answers[id] for id in request_ids if matching and id in answers):
+            drawn = set(zip(answer["media_types"], answer["ids"]))
+            shares.append(len(drawn & matching) / max(len(drawn), 1))
+    assert sum(shares) / len(shares) >= share
+    for answer in answers.values():
+        assert len(answer["ids"]) == len(answer["reasons"]) == min(answer["pool_size"], 15)
+        assert all(0 < len(reason) <= 150 for reason in answer["reasons"])
+        for column, term in re.findall(r"(\S+) NOT LIKE ('[^']*')", answer["filter_text"]):
+            assert f"{column} LIKE {term}" not in answer["filter_text"]
 
 
 def test_learned_filters_agree_with_the_logged_ones_on_held_out_searches(spark, data_root):
