@@ -5,8 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from marquee.language.services import translator_with_fallback
-from marquee.plans.backfill import history, maintenance
+from marquee.plans.backfill import changes, history, maintenance
 from marquee.plans.catalog.unify import publish_catalog
 from marquee.plans.enrichment import cycles, merge
 from marquee.plans.enrichment.repair import repair_tables
@@ -23,7 +22,7 @@ from marquee.sources.inputs import Inputs
 from marquee.sources.partitions import selection
 from marquee.sources.scratch import scratch_scope
 from marquee.sources.warehouse import Warehouse
-from marquee.streaming import counters, requests, responses
+from marquee.streaming import catalog, counters, requests, responses
 
 log = logging.getLogger(__name__)
 
@@ -40,10 +39,18 @@ _STREAMS = {
     "listing": (responses.follow_listing, schemas.LISTING_PAGES),
     "details": (responses.follow_details, schemas.DETAIL_RESPONSES),
     "offers": (responses.follow_offers, schemas.OFFER_RESPONSES),
+    "catalog": (catalog.follow_catalog, schemas.DETAIL_RESPONSES, schemas.OFFER_RESPONSES),
     "weekly-changes": (counters.follow_weekly_changes, schemas.LISTING_PAGES),
     "offer-metrics": (counters.follow_offer_metrics, schemas.OFFERS),
     "rate-limits": (requests.follow_rate_limits, schemas.APP_REQUESTS),
 }
+_VERSIONED_TABLES = (
+    responses.STREAMED_DETAILS,
+    responses.STREAMED_OFFERS,
+    requests.DECISIONS,
+    requests.DAILY_TOTALS,
+    requests.CLIENT_TOTALS,
+)
 
 
 def year_range(text: str) -> range:
@@ -65,10 +72,11 @@ _OPTIONS = {
     "--units-per-step": {"type": int, "help": "save the checkpoint after this many units"},
     "--limit": {"type": int, "default": MAX_RESULTS},
     "--seed": {"type": int, "default": DEFAULT_SEED},
+    "--live": {"action": "store_true", "help": "search the catalogue that the stream keeps"},
     "--files-per-batch": {"type": int},
     "table": {"help": "a name like details_tv or tb_catalog_details_tv_prod"},
     "filter": {"help": "an SQL condition on the catalogue's columns"},
-    "what": {"choices": [*_BACKFILLS, "history"]},
+    "what": {"choices": [*_BACKFILLS, "history", "changes"]},
     "stream": {"choices": list(_STREAMS)},
 }
 
@@ -96,6 +104,8 @@ def _enrichment(run: Run, given: Arguments) -> None:
 
 
 def _backfill(run: Run, given: Arguments) -> bool:
+    if given.what == "changes":
+        return not changes.catch_up_changes(run).failures
     years = given.years or range(FIRST_YEAR, run.date.year + 1)
     if given.what in _BACKFILLS:
         return _BACKFILLS[given.what](run, years, given.units_per_step).succeeded
@@ -104,9 +114,10 @@ def _backfill(run: Run, given: Arguments) -> bool:
 
 
 def _search(run: Run, given: Arguments) -> bool:
-    catalog = run.warehouse.read(schemas.CATALOG)
+    warehouse = run.warehouse
+    served = catalog.live_catalog(warehouse) if given.live else warehouse.read(schemas.CATALOG)
     try:
-        found = recommend(catalog, given.filter, run.date, given.limit, given.seed)
+        found = recommend(served, given.filter, run.date, given.limit, given.seed)
     except InvalidFilter as error:
         log.error("%s", error)
         return False
@@ -120,8 +131,15 @@ def _recommend(run: Run, given: Arguments) -> None:
 
 
 def _follow(run: Run, given: Arguments) -> None:
-    follow, table = _STREAMS[given.stream]
-    follow(run.warehouse, run.inputs.stream(table, given.files_per_batch))
+    follow, *tables = _STREAMS[given.stream]
+    follow(run, *(run.inputs.stream(table, given.files_per_batch) for table in tables))
+
+
+def _compact(run: Run, _: Arguments) -> None:
+    for table in _VERSIONED_TABLES:
+        table.compact(run.warehouse)
+    if run.warehouse.table(catalog.LIVE_CATALOG.spec).exists():
+        catalog.rebuild_live_catalog(run.warehouse)
 
 
 # Each command's summary, options and job. A job that returns False has failed.
@@ -173,9 +191,10 @@ _COMMANDS: dict[str, tuple[str, list[str], Callable[[Run, Arguments], object]]]
         lambda run, given: check_table(run, given.table, given.years),
     ),
     "backfill": ("work through past years", ["what", "--years", "--units-per-step"], _backfill),
-    "search": ("print the cards for one filter", ["filter", "--limit", "--seed"], _search),
+    "search": ("print one filter's cards", ["filter", "--limit", "--seed", "--live"], _search),
     "recommend": ("write the cards for all logged searches", ["--seed"], _recommend),
     "follow": ("catch a streaming job up", ["stream", "--files-per-batch"], _follow),
+    "compact": ("drop the superseded rows of the streamed tables", [], _compact),
 }
 
 
@@ -186,8 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--run-date", type=date.fromisoformat, help="by default today, in UTC")
     parser.add_argument("--environment", default="prod")
     parser.add_argument(
-        "--fallback-budget", type=int, help="characters that the fallback translator may be sent"
+        "--fallback-budget", type=int, help="paid translator's characters per media type and year"
     )
+    parser.add_argument("--paid-first", action="store_true", help="ask the paid translator first")
     parser.add_argument("--cores", type=int, help="run locally on this many cores")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (summary, options, job) in _COMMANDS.items():
@@ -207,8 +227,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     inputs = Inputs(spark, given.inputs)
     warehouse = Warehouse(spark, given.warehouse, snapshot=inputs)
     run = Run(inputs, warehouse, given.run_date, environment=given.environment)
-    if given.fallback_budget:
-        fallback = run.lexicon.translator("fallback_pt")
-        run.translator = translator_with_fallback(run.translator, fallback, given.fallback_budget)
+    if given.fallback_budget or given.paid_first:
+        run.use_lexicon_fallback(given.fallback_budget, given.paid_first)
     with scratch_scope(spark):
         return 1 if given.job(run, given) is False else 0

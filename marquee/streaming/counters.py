@@ -14,8 +14,9 @@ from marquee.plans.catalog.titles import listed_titles
 from marquee.plans.details.flatten import OFFER, OFFER_TYPES
 from marquee.plans.enrichment.repair import REPAIR_KEYS
 from marquee.plans.ingest.pages import reported_edits
-from marquee.sources.schemas import BY_TITLE, LISTING, OFFERS, PARTITION, TITLE, declare
-from marquee.sources.warehouse import Warehouse
+from marquee.plans.run import Run
+from marquee.sources.schemas import BY_TITLE, LISTING, OFFERS, PARTITION, TITLE, TableSpec, declare
+from marquee.sources.scratch import materialize
 from marquee.streaming.runner import catch_up
 
 WEEKLY_CHANGES = declare(
@@ -46,22 +47,26 @@ def _first_seen(keys: DataFrame) -> DataFrame:
     return keys.mapInArrow(thinned, keys.schema).dropDuplicates()
 
 
-def follow_weekly_changes(warehouse: Warehouse, pages: DataFrame) -> None:
+def _keep_stored(run: Run, name: str, groups: DataFrame, spec: TableSpec) -> None:
+    table = run.warehouse.table(spec)
+    catch_up(run.warehouse, name, groups, lambda changed, _: table.replace_partitions(changed))
+
+
+def follow_weekly_changes(run: Run, pages: DataFrame) -> None:
     """Count the distinct titles edited in each week from Sunday to Saturday, listed or not."""
     sunday = "date_sub(change_date, dayofweek(change_date) - 1) AS week_start"
-    listed = listed_titles(warehouse.read(LISTING)).selectExpr("*", "true AS listed")
+    listed = materialize(listed_titles(run.warehouse.read(LISTING)))
     counts = (
         _first_seen(reported_edits(pages).selectExpr(*TITLE, sunday))
-        .join(listed, BY_TITLE, "left")
+        .join(listed.selectExpr("*", "true AS listed"), BY_TITLE, "left")
         .groupBy("media_type", "week_start")
         .agg(*columns(changed="count(*)", matched="count(listed)"))
         .withColumns(derived(week_end="date_add(week_start, 6)", discarded="changed - matched"))
     )
-    table = warehouse.table(WEEKLY_CHANGES)
-    catch_up(warehouse, "weekly_changes", counts, table.replace_partitions)
+    _keep_stored(run, "weekly_changes", counts, WEEKLY_CHANGES)
 
 
-def follow_offer_metrics(warehouse: Warehouse, offers: DataFrame) -> None:
+def follow_offer_metrics(run: Run, offers: DataFrame) -> None:
     """Count each offers partition's rows, and those incomplete, of an unknown type or repeated."""
     rows = offers.selectExpr(
         *PARTITION,
@@ -86,5 +91,4 @@ def follow_offer_metrics(warehouse: Warehouse, offers: DataFrame) -> None:
         .agg(*counts)
         .withColumns(derived(outcome=outcome))
     )
-    table = warehouse.table(OFFER_METRICS)
-    catch_up(warehouse, "offer_metrics", metrics, table.replace_partitions)
+    _keep_stored(run, "offer_metrics", metrics, OFFER_METRICS)

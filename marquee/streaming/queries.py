@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans.catalog.unify import REFRESHED_COLUMNS
 from marquee.plans.details.flatten import OFFER
 from marquee.plans.run import Run
 from marquee.sources import schemas
-from marquee.sources.schemas import LISTED_TITLE, TITLE
-from marquee.streaming import counters, requests, responses
+from marquee.sources.schemas import BY_TITLE, LISTED_TITLE, TITLE
+from marquee.streaming import catalog, counters, requests, responses
 
 
 def stream_discover_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the typed listing current as pages land, a refetched page replacing its content."""
     run = Run.isolated(spark, data_dir)
-    responses.follow_listing(run.warehouse, run.inputs.stream(schemas.LISTING_PAGES))
+    responses.follow_listing(run, run.inputs.stream(schemas.LISTING_PAGES))
     listing = run.warehouse.read(responses.LIVE_LISTING)
     return listing.selectExpr(*LISTED_TITLE, "page", "title", "popularity", "vote_count")
 
@@ -20,8 +21,8 @@ def stream_discover_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert details as responses arrive, never letting an older one overwrite a newer one."""
     run = Run.isolated(spark, data_dir)
-    responses.follow_details(run.warehouse, run.inputs.stream(schemas.DETAIL_RESPONSES))
-    return run.warehouse.read(responses.LIVE_DETAILS).selectExpr(
+    responses.follow_details(run, run.inputs.stream(schemas.DETAIL_RESPONSES))
+    return responses.live_details(run.warehouse).selectExpr(
         *TITLE, "year", "processed_date", "status", "overview_en", "response_id"
     )
 
@@ -29,27 +30,43 @@ def stream_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_offers_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each title's whole set of offers as responses arrive, deletions included."""
     run = Run.isolated(spark, data_dir)
-    responses.follow_offers(run.warehouse, run.inputs.stream(schemas.OFFER_RESPONSES))
+    responses.follow_offers(run, run.inputs.stream(schemas.OFFER_RESPONSES))
     offers = responses.live_offers(run.warehouse)
     return offers.selectExpr(*TITLE, *OFFER, "updated_date", "response_id")
 
 
+def stream_served_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the served catalogue current as responses arrive, and name each title's winning ones."""
+    run = Run.isolated(spark, data_dir)
+    feeds = (schemas.DETAIL_RESPONSES, schemas.OFFER_RESPONSES)
+    catalog.follow_catalog(run, *map(run.inputs.stream, feeds))
+    titles = catalog.live_catalog(run.warehouse)
+    winners = {
+        "detail_response_id": responses.STREAMED_DETAILS,
+        "offer_response_id": responses.STREAMED_OFFERS,
+    }
+    for name, table in winners.items():
+        ids = table.current(run.warehouse).selectExpr(*TITLE, f"response_id AS {name}")
+        titles = titles.join(ids, BY_TITLE, "left")
+    return titles.select(*TITLE, *REFRESHED_COLUMNS, *winners)
+
+
 def stream_weekly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each week's distinct edited titles as pages arrive, by whether they are listed."""
     run = Run.isolated(spark, data_dir)
-    counters.follow_weekly_changes(run.warehouse, run.inputs.stream(schemas.LISTING_PAGES))
+    counters.follow_weekly_changes(run, run.inputs.stream(schemas.LISTING_PAGES))
     return run.warehouse.read(counters.WEEKLY_CHANGES)
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the quality metrics of each offers partition current as rows arrive."""
     run = Run.isolated(spark, data_dir)
-    counters.follow_offer_metrics(run.warehouse, run.inputs.stream(schemas.OFFERS))
+    counters.follow_offer_metrics(run, run.inputs.stream(schemas.OFFERS))
     return run.warehouse.read(counters.OFFER_METRICS)
 
 
 def stream_rate_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each client's admitted and refused requests current as the log streams in."""
     run = Run.isolated(spark, data_dir)
-    requests.follow_rate_limits(run.warehouse, run.inputs.stream(schemas.APP_REQUESTS))
-    return run.warehouse.read(requests.CLIENT_TOTALS)
+    requests.follow_rate_limits(run, run.inputs.stream(schemas.APP_REQUESTS))
+    return requests.CLIENT_TOTALS.current(run.warehouse).drop("batch")

@@ -3,33 +3,41 @@
 from pyspark.sql import DataFrame
 
 from marquee.functions.sql import columns, derived, literal
+from marquee.operators.lookups import Wanted
+from marquee.plans.run import Run
 from marquee.plans.usage.limits import CLIENT, LIMITS, decisions
 from marquee.sources.schemas import declare
-from marquee.sources.scratch import materialize
-from marquee.sources.warehouse import Warehouse
 from marquee.streaming.runner import catch_up
+from marquee.streaming.versions import Versioned
 
 _REQUEST = [*CLIENT, "request_id", "ts"]
+_DECISION = "client_ip, kind, request_id BIGINT, ts TIMESTAMP_NTZ, admitted BOOLEAN"
 _TOTALS = "client_ip, kind, admitted BIGINT, refused BIGINT, last_admitted_at TIMESTAMP_NTZ"
 _LONGEST_WINDOW = f"INTERVAL {max(limit.seconds for limit in LIMITS.values())} SECONDS"
 
-DECISIONS = declare(
-    "live/request_decisions",
-    "client_ip, kind, request_id BIGINT, ts TIMESTAMP_NTZ, admitted BOOLEAN, day DATE",
-    ["day"],
+DECISIONS = Versioned(
+    declare("live/request_decisions", f"{_DECISION}, batch BIGINT, day DATE", ["day"]),
+    ["request_id"],
+    ["batch"],
+)
+DAILY_TOTALS = Versioned(
+    declare("live/daily_client_totals", f"{_TOTALS}, batch BIGINT, day DATE"),
+    [*CLIENT, "day"],
+    ["batch"],
+)
+CLIENT_TOTALS = Versioned(
+    declare("live/client_totals", f"{_TOTALS}, batch BIGINT"), CLIENT, ["batch"]
 )
-DAILY_TOTALS = declare("live/daily_client_totals", f"{_TOTALS}, day DATE", ["day"])
-CLIENT_TOTALS = declare("live/client_totals", _TOTALS)
 
 
-def follow_rate_limits(warehouse: Warehouse, requests: DataFrame) -> None:
+def follow_rate_limits(run: Run, requests: DataFrame) -> None:
     """Keep every request's decision, and each client's admitted and refused totals.
 
     A late request takes its place by time and may change later decisions. So a batch replays each
     of its clients from that client's earliest new request on, starting from the admissions just
-    before it. Days before the earliest new request are neither read nor written.
+    before it. Nothing is written for other clients, and no decision of an earlier day is read.
     """
-    decided, daily = warehouse.table(DECISIONS), warehouse.table(DAILY_TOTALS)
+    warehouse = run.warehouse
     per_day = columns(
         admitted="count_if(admitted)",
         refused="count_if(NOT admitted)",
@@ -39,19 +47,25 @@ def follow_rate_limits(warehouse: Warehouse, requests: DataFrame) -> None:
         admitted="sum(admitted)", refused="sum(refused)", last_admitted_at="max(last_admitted_at)"
     )
 
-    def apply(batch: DataFrame) -> None:
-        starts = materialize(batch.groupBy(*CLIENT).agg(*columns(since="min(ts)")))
-        first_day = starts.selectExpr(f"date(min(since) - {_LONGEST_WINDOW})").first()[0]
+    def apply(batch: DataFrame, number: int) -> None:
+        clients = Wanted(batch.groupBy(*CLIENT).agg(*columns(since="min(ts)")), CLIENT)
+        first_day = clients.rows.selectExpr(f"date(min(since) - {_LONGEST_WINDOW})").first()[0]
         if first_day is None:
             return
-        recent = f"day >= {literal(first_day)}"
-        stored = decided.read().where(recent).join(starts, CLIENT, "left")
-        replays = f"(ts >= since OR admitted AND ts > since - {_LONGEST_WINDOW})"
-        replayed = decisions(stored.where(replays).selectExpr(*_REQUEST).unionByName(batch))
-        settled = stored.where(f"{replays} IS NOT TRUE")
-        rows = settled.unionByName(replayed, allowMissingColumns=True)
-        decided.replace_partitions(rows.withColumns(derived(day="date(ts)")))
-        daily.replace_partitions(decided.read().where(recent).groupBy("day", *CLIENT).agg(*per_day))
-        warehouse.table(CLIENT_TOTALS).overwrite(daily.read().groupBy(*CLIENT).agg(*overall))
+
+        def recent_decisions() -> DataFrame:
+            stored = DECISIONS.current(warehouse, clients, f"day >= {literal(first_day)}")
+            return stored.join(clients.rows, CLIENT)
+
+        def store(table: Versioned, rows: DataFrame) -> None:
+            table.append(warehouse, rows.withColumns(derived(batch=str(number))))
+
+        replays = f"ts >= since OR admitted AND ts > since - {_LONGEST_WINDOW}"
+        replayed = recent_decisions().where(replays).selectExpr(*_REQUEST).unionByName(batch)
+        store(DECISIONS, decisions(replayed).withColumns(derived(day="date(ts)")))
+        changed_days = recent_decisions().where("day >= date(since)")
+        store(DAILY_TOTALS, changed_days.groupBy("day", *CLIENT).agg(*per_day))
+        all_days = DAILY_TOTALS.current(warehouse, clients)
+        store(CLIENT_TOTALS, all_days.groupBy(*CLIENT).agg(*overall))
 
     catch_up(warehouse, "rate_limits", requests.selectExpr(*_REQUEST), apply)

@@ -1,14 +1,18 @@
 """Listing, details and offers kept current from the web API's responses.
 
 Each table remembers the response that its rows came from, so an older one never overwrites them.
+Streamed details and offers are appended, and stand in for a title's stored rows when they are read.
 """
 
 from pyspark.sql import DataFrame
 
-from marquee.functions.sql import columns, derived
+from marquee.functions.sql import derived
+from marquee.language.resolution import DETAIL_TEXTS, resolve_translations, reuse_translations
+from marquee.operators.lookups import Wanted, salted_join
 from marquee.plans.catalog.titles import current_details
-from marquee.plans.details.flatten import flatten_details, flatten_offers
+from marquee.plans.details.flatten import flatten_details, flatten_offers, with_collection_names
 from marquee.plans.ingest.pages import IS_LISTING_PAGE, PAGE, listing_records
+from marquee.plans.run import Run
 from marquee.sources.partitions import partitions_of, within
 from marquee.sources.responses import good, latest
 from marquee.sources.schemas import (
@@ -17,16 +21,20 @@ from marquee.sources.schemas import (
     LISTING,
     OFFERS,
     PARTITION,
+    REFERENCE_NAMES,
     TableSpec,
     declare,
 )
-from marquee.sources.scratch import materialize
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming.runner import catch_up
-
-OFFER_BUCKETS = 8
+from marquee.streaming.versions import Versioned
 
 _ORIGIN = {"fetched_at": "TIMESTAMP_NTZ", "response_id": "BIGINT"}
+_OFFER_SET = {
+    "media_type": "STRING",
+    "id": "BIGINT",
+    "offers": "ARRAY<STRUCT<provider_type STRING, provider_id BIGINT, provider_name STRING>>",
+}
 
 LATEST_PAGES = declare(
     "live/listing_pages",
@@ -36,20 +44,24 @@ LATEST_PAGES = declare(
 LIVE_LISTING = TableSpec(
     "live/discover_titles", {**LISTING.types, "page": "INT"}, LISTING.partition_by
 )
-LIVE_DETAILS = TableSpec("live/title_details", {**DETAILS.types, **_ORIGIN}, DETAILS.partition_by)
-LIVE_OFFERS = TableSpec(
-    "live/watch_offers", {**OFFERS.types, **_ORIGIN, "bucket": "INT"}, ("media_type", "bucket")
+STREAMED_DETAILS = Versioned(
+    TableSpec("live/title_details", {**DETAILS.types, **_ORIGIN}, DETAILS.partition_by),
+    BY_TITLE,
+    list(_ORIGIN),
+)
+STREAMED_OFFERS = Versioned(
+    TableSpec("live/offer_sets", _OFFER_SET | _ORIGIN, ("media_type",)), BY_TITLE, list(_ORIGIN)
 )
 
 
-def follow_listing(warehouse: Warehouse, pages: DataFrame) -> None:
+def follow_listing(run: Run, pages: DataFrame) -> None:
     """Keep each page's latest body, and derive anew the years of which a batch holds a page.
 
     A refetched page may drop a title that a later page also lists, which is why pages are kept.
     """
-    kept_pages, listing = warehouse.table(LATEST_PAGES), warehouse.table(LIVE_LISTING)
+    kept_pages, listing = run.warehouse.table(LATEST_PAGES), run.warehouse.table(LIVE_LISTING)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _number: int) -> None:
         touched = partitions_of(batch)
         if touched:
             known = kept_pages.read().where(within(touched)).unionByName(batch)
@@ -58,70 +70,53 @@ def follow_listing(warehouse: Warehouse, pages: DataFrame) -> None:
             listing.replace_partitions(records, scope=touched)
 
     arrived = good(pages.where(IS_LISTING_PAGE)).selectExpr(*LATEST_PAGES.columns)
-    catch_up(warehouse, "listing", arrived, apply)
-
-
-def follow_details(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Keep one details row per title, starting from the newest stored ones.
+    catch_up(run.warehouse, "listing", arrived, apply)
 
-    A title whose date moves to another year leaves its old partition in the same write. Texts
-    that the source has not translated are left to the next translation pass.
-    """
-    table = warehouse.table(LIVE_DETAILS)
-
-    def merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(batch, allowMissingColumns=True))
 
-    def apply(batch: DataFrame) -> None:
-        if not table.exists():
-            table.overwrite(merged(current_details(warehouse.read(DETAILS)), batch))
-            return
-        stored = table.read()
-        touched = partitions_of(batch) | partitions_of(stored.join(batch, BY_TITLE, "left_semi"))
-        table.replace_partitions(merged(stored.where(within(touched)), batch), scope=touched)
+def store_details(run: Run, responses: DataFrame) -> None:
+    """Flatten, translate and append each title's latest dated response among these."""
+    fetched = Wanted(latest(flatten_details(responses, dated_only=True)), BY_TITLE)
+    stored = fetched.narrow(run.warehouse.read(DETAILS), ["row_id"])
+    rows = reuse_translations(fetched.rows, stored, BY_TITLE, DETAIL_TEXTS)
+    rows = resolve_translations(rows, DETAIL_TEXTS, *run.services(PARTITION, "id"))
+    rows = with_collection_names(rows, run.inputs.stored(REFERENCE_NAMES))
+    rows = rows.withColumns(derived(processed_date="date(fetched_at)"))
+    STREAMED_DETAILS.append(run.warehouse, rows)
 
-    flat = flatten_details(responses, dated_only=True)
-    dated = flat.withColumns(derived(processed_date="date(fetched_at)"))
-    catch_up(warehouse, "details", dated, apply)
 
+def store_offers(run: Run, responses: DataFrame) -> None:
+    """Append each title's latest set of offers among these; an empty set deletes its offers."""
+    STREAMED_OFFERS.append(run.warehouse, latest(flatten_offers(responses)))
 
-def follow_offers(warehouse: Warehouse, responses: DataFrame, buckets: int = OFFER_BUCKETS) -> None:
-    """Keep each title's whole set of offers, starting from the stored ones.
 
-    A response names no year, so the table is partitioned by a hash of the id into ``buckets``,
-    which must not change once it exists. A title that lost all its offers keeps one blank row,
-    by which an older response is known to be outdated; ``live_offers`` hides it.
-    """
-    table, by = warehouse.table(LIVE_OFFERS), LIVE_OFFERS.partition_by
-    bucket = derived(bucket=f"pmod(xxhash64(id), {buckets})")
+def follow_details(run: Run, responses: DataFrame) -> None:
+    """Keep :func:`live_details` current."""
+    catch_up(run.warehouse, "details", responses, lambda batch, _: store_details(run, batch))
 
-    def merged(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        new = newer.selectExpr("*", "date(fetched_at) AS updated_date", "inline_outer(offers)")
-        return stored.join(newer, BY_TITLE, "left_anti").unionByName(new, allowMissingColumns=True)
 
-    def stored_beside(titles: DataFrame) -> DataFrame:
-        return table.read().where(within(partitions_of(titles, by), by))
+def follow_offers(run: Run, responses: DataFrame) -> None:
+    """Keep :func:`live_offers` current."""
+    catch_up(run.warehouse, "offers", responses, lambda batch, _: store_offers(run, batch))
 
-    def apply(batch: DataFrame) -> None:
-        if table.exists():
-            newer = materialize(_newer_than(stored_beside(batch), latest(batch)))
-            table.replace_partitions(merged(stored_beside(newer), newer))
-        else:
-            inherited = warehouse.read(OFFERS).withColumns(bucket)
-            table.overwrite(merged(inherited, materialize(latest(batch))))
 
-    catch_up(warehouse, "offers", flatten_offers(responses).withColumns(bucket), apply)
+def live_details(warehouse: Warehouse, only: Wanted | None = None) -> DataFrame:
+    """One row for every title or each wanted one: the latest streamed, else the newest stored."""
+    stored = warehouse.read(DETAILS)
+    newest = current_details(only.narrow(stored, ["row_id"]) if only else stored)
+    streamed = STREAMED_DETAILS.current(warehouse, only)
+    return latest(streamed.unionByName(newest, allowMissingColumns=True))
 
 
-def _newer_than(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The responses that are more recent than the one their title's stored rows came from."""
-    version = "struct(fetched_at, response_id)"
-    answered = stored.where("response_id IS NOT NULL")
-    applied = answered.groupBy(*BY_TITLE).agg(*columns(applied=f"max({version})"))
-    compared = responses.join(applied, BY_TITLE, "left")
-    return compared.where(f"applied IS NULL OR {version} > applied")
+def live_offers(warehouse: Warehouse, only: Wanted | None = None) -> DataFrame:
+    """The offers of every title or each wanted one: the latest streamed set, else all stored rows.
 
-
-def live_offers(warehouse: Warehouse) -> DataFrame:
-    """The current offers."""
-    return warehouse.read(LIVE_OFFERS).where("response_id IS NULL OR provider_type IS NOT NULL")
+    A response names no year, so its offers get that of the day on which they were fetched.
+    """
+    spread_by = ["provider_id", "provider_type", "year", "updated_date"]
+    stored, sets = warehouse.read(OFFERS), STREAMED_OFFERS.current(warehouse, only)
+    if only:
+        stored = only.narrow(stored, spread_by)
+    untouched = salted_join(stored, sets.select(BY_TITLE), BY_TITLE, spread_by, "left_anti")
+    dated = derived(updated_date="date(fetched_at)", year="string(year(fetched_at))")
+    streamed = sets.selectExpr("* EXCEPT (offers)", "inline(offers)").withColumns(dated)
+    return untouched.unionByName(streamed, allowMissingColumns=True)

@@ -18,19 +18,19 @@ _STATE_ON_DISK = {
 
 
 def catch_up(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame], object]
+    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object]
 ) -> None:
     """Apply what has arrived since the last call, batch by batch, and return when that is done.
 
-    Of an aggregated stream, a batch holds the groups that changed. After a stop, Spark repeats the
-    last batch from its checkpoint, so applying a batch twice must be harmless. A batch's
-    intermediate results are removed once it is applied.
+    ``apply`` gets each batch and its number. Of an aggregated stream, a batch holds the groups that
+    changed. After a stop, Spark repeats the last batch from its checkpoint, so applying a batch
+    twice must be harmless. A batch's intermediate results are removed once it is applied.
     """
     spark = warehouse.spark
 
-    def apply_batch(batch: DataFrame, _number: int) -> None:
+    def apply_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            apply(materialize(batch, spark))
+            apply(materialize(batch, spark), number)
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -11,7 +11,7 @@ from marquee.plans.statements import statement
 from marquee.sources import schemas
 from marquee.sources.scratch import scratch_folder
 from marquee.sources.tables import Table
-from marquee.streaming import counters, queries, requests, responses
+from marquee.streaming import catalog, counters, queries, requests, responses
 from tests import brute_force
 from tests.support import assert_same_rows, database, fetch, files_under, records, values
 
@@ -32,7 +32,7 @@ STREAMS = {
         responses.follow_details,
         schemas.DETAIL_RESPONSES,
         [schemas.DETAILS],
-        table_reader(responses.LIVE_DETAILS),
+        responses.live_details,
     ),
     "stream_offers_replace": (
         responses.follow_offers,
@@ -56,7 +56,7 @@ STREAMS = {
         requests.follow_rate_limits,
         schemas.APP_REQUESTS,
         [],
-        table_reader(requests.CLIENT_TOTALS),
+        requests.CLIENT_TOTALS.current,
     ),
 }
 
@@ -67,9 +67,9 @@ def expected_rows(name: str, folder: str) -> list[dict]:
     return fetch(database(folder), statement(name))
 
 
-def catch_up(scenario, follow, source):
+def catch_up(scenario, follow, *sources):
     run = scenario.run()
-    follow(run.warehouse, run.inputs.stream(source))
+    follow(run, *map(run.inputs.stream, sources))
     return run.warehouse
 
 
@@ -83,17 +83,19 @@ def test_shuffled_batches_with_a_crash_after_a_write(scenario, rough_dir, monkey
     scenario.add(source, rows.take(order[::2]))
     catch_up(scenario, follow, source)
 
-    write = Table.replace_partitions
+    def crashing_after(write):
+        def write_and_crash(table, *arguments, **options):
+            write(table, *arguments, **options)
+            raise ConnectionError
 
-    def write_and_crash(table, *arguments, **options):
-        write(table, *arguments, **options)
-        raise ConnectionError
+        return write_and_crash
 
     scenario.add(source, rows.take(order[1::2]))
     with monkeypatch.context() as patch, pytest.raises(
         StreamingQueryException, match="ConnectionError"
     ):
-        patch.setattr(Table, "replace_partitions", write_and_crash)
+        for method in ("replace_partitions", "append"):
+            patch.setattr(Table, method, crashing_after(getattr(Table, method)))
         catch_up(scenario, follow, source)
 
     expected = expected_rows(name, rough_dir)
@@ -132,3 +134,38 @@ def test_a_stream_leaves_no_intermediate_rows_behind(spark, scenario):
     warehouse = catch_up(scenario, responses.follow_offers, schemas.OFFER_RESPONSES)
     assert files_under(Path(scratch_folder(spark))) == before
     assert values(responses.live_offers(warehouse), "provider_id") == [10]
+
+
+def test_before_any_response_the_stored_rows_are_served(spark, scenario):
+    for table in (schemas.LISTING, schemas.DETAILS, schemas.OFFERS):
+        scenario.store(table, {"id": 1})
+    for query in (queries.stream_details_upsert, queries.stream_offers_replace):
+        assert values(query(spark, scenario.folder), "id") == [1]
+    assert values(responses.live_offers(scenario.run().warehouse), "id") == [1]
+
+
+def test_a_batch_writes_only_its_own_titles_and_compaction_changes_no_row(scenario):
+    def follow():
+        feeds = (schemas.DETAIL_RESPONSES, schemas.OFFER_RESPONSES)
+        return catch_up(scenario, catalog.follow_catalog, *feeds)
+
+    for table in (schemas.LISTING, schemas.DETAILS, schemas.OFFERS):
+        scenario.store(table, *({"id": id} for id in range(500)))
+    provider = {"provider_id": 8, "media_type": "tv", "provider_name": "P8"}
+    scenario.add(schemas.PROVIDER_REFS, [provider])
+    assert catalog.live_catalog(follow()).count() == 500
+
+    before = files_under(scenario.warehouse_path)
+    body = {"release_date": "1999", "overview": "the cat"}
+    scenario.respond(schemas.DETAIL_RESPONSES, body, id=3)
+    scenario.offer(3, 8)
+    warehouse = follow()
+    new_files = files_under(scenario.warehouse_path) ^ before
+    assert sum(pq.read_metadata(scenario.warehouse_path / f).num_rows for f in new_files) == 3
+
+    shown = ("id", "overview", "streaming_providers")
+    expected = [(id, "o gato", "P8") if id == 3 else (id, None, None) for id in range(500)]
+    assert values(catalog.live_catalog(warehouse), *shown) == expected
+    responses.STREAMED_OFFERS.compact(warehouse)
+    catalog.rebuild_live_catalog(warehouse)
+    assert values(warehouse.read(catalog.LIVE_CATALOG.spec), *shown) == expected
