@@ -12,6 +12,7 @@ without an id take no part, and rows that share an id count once, with their gre
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +33,7 @@ from marquee.llm.frames import (
     with_results,
 )
 from marquee.operators.graphs import connected_components
-from marquee.operators.lookups import Wanted
+from marquee.operators.lookups import Wanted, salted_join
 from marquee.session import shuffle_partitions
 
 MAX_HOT_SHINGLES = 250_000
@@ -68,14 +69,15 @@ class JaccardJoin:
         hot = per_worker(docs.sparkSession, pd.Index, _hot_shingles(self._texts, shingle_words))
         sets = checkpoint(_described_sets(self._texts, shingle_words, hot))
         firsts = sets.groupBy("digest").agg(*columns(first_id="min(doc_id)"))
-        self.membership = checkpoint(
-            sets.join(firsts, "digest").selectExpr(
-                "doc_id", "n_shingles", "if(n_shingles > 0, first_id, doc_id) AS set_id"
+        sets = checkpoint(
+            salted_join(sets, firsts, ["digest"], ["doc_id"], "inner").selectExpr(
+                "doc_id", "n_shingles", "if(n_shingles > 0, first_id, doc_id) AS set_id", "hot"
             )
         )
+        self.membership = sets.drop("hot")
         postings = sets.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
         shared = _shared_shingles(self._texts, shingle_words, hot, postings)
-        self._members = checkpoint(self._grouped(sets, shared))
+        self._members = checkpoint(self._grouped(sets.where("doc_id = set_id"), shared))
 
     def links(self) -> DataFrame:
         """Each linked pair of different sets, ``set_id`` < ``other_id``, with ``similarity``."""
@@ -101,19 +103,17 @@ class JaccardJoin:
             members = checkpoint(_regrouped(members, bridges.select("family", "other_family")))
 
         least = members.groupBy("family").agg(*columns(least_id="min(set_id)"))
-        labels = members.select("set_id", "family").join(least, "family")
-        found = self.membership.join(labels, "set_id", "left").selectExpr(
+        labels = salted_join(members.select("set_id", "family"), least, ["family"], ["set_id"])
+        found = salted_join(self.membership, labels, ["set_id"], ["doc_id"]).selectExpr(
             "doc_id", "n_shingles", "coalesce(least_id, set_id) AS component_id"
         )
         return with_results(self._docs, found)
 
     def _grouped(self, sets: DataFrame, shared: DataFrame) -> DataFrame:
         """The sets whose prefix is not all their ``n_own`` shingles, with the rest of it."""
-        firsts = self.membership.where("doc_id = set_id").select("doc_id")
         least_overlap = f"(n_shingles * {self._common} + {self._whole - 1}) DIV {self._whole}"
         return (
-            sets.join(firsts, "doc_id")
-            .join(shared, "doc_id", "left")
+            sets.join(shared, "doc_id", "left")
             .withColumn("ordered", F.expr("concat(coalesce(shared, array()), hot)"))
             .withColumn("n_own", F.expr("n_shingles - size(ordered)"))
             .where(f"size(ordered) >= {least_overlap}")
@@ -145,7 +145,8 @@ class JaccardJoin:
         leader = "min(struct(n_own, set_id, n_shingles, largest_partner))"
         leaders = entries.groupBy("token").agg(*columns(leader=leader))
         fits = "n_shingles <= leader.largest_partner AND leader.n_shingles <= largest_partner"
-        led = entries.join(leaders, "token").where(fits).select("group_id", "leader.set_id")
+        met = salted_join(entries, leaders, ["token"], ["group_id"], "inner")
+        led = met.where(fits).select("group_id", "leader.set_id")
         followers = self._members.selectExpr("group_id", "set_id AS other_id")
         pairs = led.distinct().join(followers, "group_id").drop("group_id")
         return pairs.where("set_id != other_id")
@@ -158,8 +159,9 @@ class JaccardJoin:
             .count()
             .groupBy("token")
             .agg(*columns(main="max(struct(count, family)).family", families="count(*)"))
+            .where("families > 1")
         )
-        contested = checkpoint(entries.join(main.where("families > 1"), "token"))
+        contested = checkpoint(salted_join(entries, main, ["token"], ["group_id"], "inner"))
         outsiders = contested.where("family != main")
         groups = _group_pairs(outsiders, contested, "family != other_family")
         own = members.select("group_id", "family", "set_id")
@@ -167,21 +169,26 @@ class JaccardJoin:
         pairs = groups.join(own, own.columns[:2]).join(other, other.columns[:2])
         return _unordered(pairs, *_in_order("family", "other_family"))
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sets are similar enough. Only their texts are shingled again."""
-        pairs, shingle_words = checkpoint(pairs), self._shingle_words
+    @cached_property
+    def _whole_sets(self) -> DataFrame:
+        """All shingles of the groups' members. Only their texts are shingled again."""
+        shingle_words = self._shingle_words
 
-        def whole_sets(portions: Portions) -> Iterator[dict]:
+        def shingled(portions: Portions) -> Iterator[dict]:
             for doc_ids, texts in portions:
                 yield {"set_id": doc_ids, "own": lists(*shingle_sets(texts, shingle_words))}
 
-        ids = pairs.selectExpr("explode(array(set_id, other_id)) AS doc_id").distinct()
-        texts = Wanted(ids, ["doc_id"]).narrow(self._texts, ["doc_id"])
-        sets = checkpoint(map_texts(texts, whole_sets, "set_id BIGINT, own ARRAY<BIGINT>"))
+        members = Wanted(self._members.selectExpr("set_id AS doc_id"), ["doc_id"])
+        texts = members.narrow(self._texts, ["doc_id"])
+        return checkpoint(map_texts(texts, shingled, "set_id BIGINT, own ARRAY<BIGINT>"))
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose whole sets are similar enough. A leader may be in very many of them."""
+        pairs = checkpoint(pairs)
         overlap = once("bigint(size(array_intersect(own, other)))")
         return (
-            pairs.join(sets.toDF("other_id", "other"), "other_id")
-            .join(sets, "set_id")
+            salted_join(pairs, self._whole_sets, ["set_id"], ["other_id"], "inner")
+            .join(self._whole_sets.toDF("other_id", "other"), "other_id")
             .selectExpr(*pairs.columns, "size(own) + size(other) AS sizes", f"{overlap} AS overlap")
             .where(f"overlap * {self._whole} >= (sizes - overlap) * {self._common}")
             .selectExpr(*pairs.columns, "overlap / (sizes - overlap) AS similarity")
@@ -265,7 +272,8 @@ def _shared_shingles(
     """For each document, its other shingles that are not its own alone, rarest first.
 
     Postings travel packed, in buckets of bounded size. A shingle is known there by its bucket and
-    32 more bits; two that look alike can add a candidate, but cannot lose one.
+    32 more bits; two that look alike can add a candidate, but cannot lose one. Its token begins
+    with its band of frequency, so that tokens sort from rare to common.
     """
     buckets = max(shuffle_partitions(texts.sparkSession), postings // _POSTINGS_PER_BUCKET)
 
@@ -289,19 +297,15 @@ def _shared_shingles(
         runs = np.diff(np.flatnonzero(np.diff(ordered >> 31, prepend=-1, append=-1)))
         frequency = np.repeat(runs, runs)
         shared = ordered[frequency > 1]
-        return pa.table(
-            {
-                "doc_id": doc_ids[shared & 0x7FFFFFFF],
-                "frequency": frequency[frequency > 1],
-                "token": (bucket["bucket"][0].as_py() + 1) << 32 | shared >> 31,
-            }
-        )
+        band = (3 * np.log2(frequency[frequency > 1])).astype(np.int64)
+        token = band << 56 | bucket["bucket"][0].as_py() << 32 | shared >> 31
+        return pa.table({"doc_id": doc_ids[shared & 0x7FFFFFFF], "token": token})
 
     return (
         map_texts(texts, packed, "bucket BIGINT, keys BINARY, doc_ids BINARY")
         .groupBy("bucket")
-        .applyInArrow(repeated, "doc_id BIGINT, frequency BIGINT, token BIGINT")
+        .applyInArrow(repeated, "doc_id BIGINT, token BIGINT")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(*columns(shared="sort_array(collect_list(struct(frequency, token))).token"))
+        .agg(*columns(shared="sort_array(collect_list(token))"))
     )
