@@ -5,6 +5,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from marquee.plans.backfill import changes, history, maintenance
 from marquee.plans.catalog.unify import publish_catalog
 from marquee.plans.enrichment import cycles, merge
@@ -13,14 +15,16 @@ from marquee.plans.ingest import landing, listing
 from marquee.plans.quality.checks import check_table
 from marquee.plans.refresh import schedule
 from marquee.plans.run import FIRST_YEAR, Run
+from marquee.plans.search.answers import answer_wishes
 from marquee.plans.search.conditions import InvalidFilter
 from marquee.plans.search.pools import MAX_RESULTS
 from marquee.plans.search.recommend import DEFAULT_SEED, recommend, run_recommendations
+from marquee.plans.search.wishes import learned_filter_writer
 from marquee.session import build_session
 from marquee.sources import schemas
 from marquee.sources.inputs import Inputs
 from marquee.sources.partitions import selection
-from marquee.sources.scratch import scratch_scope
+from marquee.sources.scratch import scratch_scope, small_frame
 from marquee.sources.warehouse import Warehouse
 from marquee.streaming import catalog, counters, requests, responses
 
@@ -76,6 +80,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int},
     "table": {"help": "a name like details_tv or tb_catalog_details_tv_prod"},
     "filter": {"help": "an SQL condition on the catalogue's columns"},
+    "wish": {"help": "what to watch, in Portuguese"},
     "what": {"choices": [*_BACKFILLS, "history", "changes"]},
     "stream": {"choices": list(_STREAMS)},
 }
@@ -121,11 +126,22 @@ def _search(run: Run, given: Arguments) -> bool:
     except InvalidFilter as error:
         log.error("%s", error)
         return False
-    for (card,) in found.selectExpr("to_json(struct(*))").collect():
-        print(card)
+    _print_cards(found)
     return True
 
 
+def _wish(run: Run, given: Arguments) -> None:
+    asked = small_frame(run.spark, [(0, given.wish)], "request_id BIGINT, wish STRING")
+    writer = learned_filter_writer(run.inputs.read(schemas.APP_REQUESTS))
+    served = run.warehouse.read(schemas.CATALOG)
+    _print_cards(answer_wishes(run, asked, served, writer, seed=given.seed).cards.sort("position"))
+
+
+def _print_cards(cards: DataFrame) -> None:
+    for (card,) in cards.selectExpr("to_json(struct(*))").collect():
+        print(card)
+
+
 def _recommend(run: Run, given: Arguments) -> None:
     run_recommendations(run, run.warehouse.read(schemas.CATALOG), given.seed)
 
@@ -192,6 +208,7 @@ _COMMANDS: dict[str, tuple[str, list[str], Callable[[Run, Arguments], object]]]
     ),
     "backfill": ("work through past years", ["what", "--years", "--units-per-step"], _backfill),
     "search": ("print one filter's cards", ["filter", "--limit", "--seed", "--live"], _search),
+    "wish": ("print the cards for a free-text wish", ["wish", "--seed"], _wish),
     "recommend": ("write the cards for all logged searches", ["--seed"], _recommend),
     "follow": ("catch a streaming job up", ["stream", "--files-per-batch"], _follow),
     "compact": ("drop the superseded rows of the streamed tables", [], _compact),

@@ -17,8 +17,6 @@ from marquee.sources.scratch import small_frame
 MAX_BROADCAST_WORDS = 200_000
 
 _WORD_OR_GAP = rf"{WORD}|\P{{L}}+"
-# Spark searches a map from its start, so the words are divided among many short maps.
-_WORDS_PER_MAP = 4
 
 
 class Lexicon:
@@ -54,7 +52,8 @@ class Lexicon:
     def _in_place(self, column: str, answer: Callable[[str, str], str]) -> TextService:
         """A service of expressions. The words reach them as a scalar subquery, once per task."""
         entries = self._small_table
-        maps = [{} for _ in range(len(entries["word"]) // _WORDS_PER_MAP + 1)]
+        # Spark searches a map from its start, so there are about as many maps as words.
+        maps = [{} for _ in range(len(entries["word"]) + 1)]
         for word, hashed, value in zip(entries["word"], entries["hash"], entries[column]):
             if value is not None:
                 maps[hashed % len(maps)][word] = value
@@ -101,4 +100,4 @@ def _detected(text: str, language_of_word: str) -> str:
 def _translated(text: str, translation_of_word: str) -> str:
     pieces = f"regexp_extract_all({empty_to_null(text)}, {literal(_WORD_OR_GAP)}, 0)"
     replaced = f"coalesce({bind('word', 'lower(piece)', translation_of_word)}, piece)"
-    return f"array_join(transform({pieces}, piece -> {replaced}), '')"
+    return f"array_join(transform({pieces}, piece -> if(piece = ' ', ' ', {replaced})), '')"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, derived, named
+from marquee.operators.lookups import MAX_BROADCAST_KEYS
 from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
@@ -42,7 +43,8 @@ def budget_ledger(items: DataFrame, runs: Sequence[str], budget: int) -> DataFra
 def spend_budget(items: DataFrame, runs: Sequence[str], budget: int) -> DataFrame:
     """Add to every item whether it is ``admitted`` and the budget ``remaining`` after its turn.
 
-    Each item looks up the balance in force at its turn. A run has at most ``budget`` balances.
+    Each item looks up the balance in force at its turn. A run has at most ``budget`` balances, so
+    they are broadcast unless there are very many runs, and a large run stays spread over its tasks.
     """
     ledgers = budget_ledger(items, runs, budget)
     entries = ledgers.selectExpr("*", "posexplode(ledger) AS (place, entry)")
@@ -53,6 +55,8 @@ def spend_budget(items: DataFrame, runs: Sequence[str], budget: int) -> DataFram
             "entry.remaining AS _balance",
         )
     )
+    if balances.count() <= MAX_BROADCAST_KEYS:
+        balances = F.broadcast(balances)
     same_run = [f"{name} <=> _run_{name}" for name in runs]
     in_force = " AND ".join([*same_run, "turn >= _since", "(_until IS NULL OR turn < _until)"])
     decision = named(admitted="turn <=> _since", remaining=f"coalesce(_balance, {budget})")

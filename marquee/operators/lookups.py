@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.sql import columns, constant, derived, literal
+from marquee.functions.sql import columns, constant, derived, literal, quoted
 from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
 
@@ -72,8 +72,10 @@ class Wanted:
         """The table's rows of the wanted keys; ``spread_by`` tells the rows of a hot key apart."""
         keys = self.rows.selectExpr(*self._keys)
         if self._are_few:
-            return table.join(F.broadcast(keys), self._keys, "left_semi")
-        return salted_join(table, keys, self._keys, spread_by, "left_semi").select(table.columns)
+            kept = table.join(F.broadcast(keys), self._keys, "left_semi")
+        else:
+            kept = salted_join(table, keys, self._keys, spread_by, "left_semi")
+        return kept.selectExpr(*map(quoted, table.columns))
 
 
 class CodeNames:

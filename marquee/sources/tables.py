@@ -193,9 +193,9 @@ class Table:
         if by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             with default_settings(self._spark, _SPREAD_SMALL_WRITES):
-                self._writer(typed.hint("rebalance", *by)).parquet(path, mode)
+                self._writer(typed.hint("rebalance", *by)).mode(mode).parquet(path)
         else:
-            self._writer(typed).parquet(path, mode)
+            self._writer(typed).mode(mode).parquet(path)
         return list(types)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

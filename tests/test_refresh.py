@@ -48,7 +48,7 @@ def test_mode_and_years_must_fit(scenario, mode, years):
 
 
 def test_command_line_from_next_years_pages_to_a_search(scenario, capsys):
-    scenario.store(LISTING, {"id": 1, "title": "Old", "popularity": 1.0})
+    scenario.store(LISTING, {"id": 1, "title": "Old", "popularity": 1.0, "vote_average": 8.0})
     scenario.list_page(2, year="2026")
     scenario.list_page(3, year="2027")
     common = [
@@ -66,6 +66,9 @@ def test_command_line_from_next_years_pages_to_a_search(scenario, capsys):
         ("Old", "Filme · (2025)"),
         ("Film 3", "Filme · (2027)"),
     ]
+    assert main([*common, "wish", "algo sem terror"]) == 0
+    assert [json.loads(line)["title"] for line in capsys.readouterr().out.splitlines()] == ["Old"]
+    assert main([*common, "compact"]) == 0
     # A hostile filter, made up for the test.
     assert main([*common, "search", "1 = 1; DROP TABLE shelf"]) == 1
     assert main([*common, "cinemas"]) == 1
