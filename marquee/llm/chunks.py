@@ -60,6 +60,11 @@ def read_definition(path: str) -> dict:
     return definition | {"truncation": None, "padding": None}
 
 
+def merges_of(model: dict) -> list[tuple[str, str]]:
+    """The pairs that a BPE model joins, by rank; older files write each as one text."""
+    return [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+
+
 def build_tokenizer(definition: dict) -> Tokenizer:
     """The tokenizer of a definition, for use inside a task, which has one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

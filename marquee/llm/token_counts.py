@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import begins_character, bounds_of, flat_bytes, lists
-from marquee.llm.chunks import ChunkCache, build_tokenizer, read_definition
+from marquee.llm.chunks import ChunkCache, build_tokenizer, merges_of, read_definition
 from marquee.llm.frames import per_worker, with_text_fields
 
 MAX_REMEMBERED_STATES = 150_000
@@ -84,7 +84,7 @@ class _Recurrence:
 
     def __init__(self, model: dict):
         self._word_end = end = model["end_of_word_suffix"] or ""
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        merges = merges_of(model)
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         symbols = (token for token in model["vocab"] if len(token.removesuffix(end)) == 1)
         self._made_by = dict.fromkeys(symbols, (-1, "", ""))
@@ -155,7 +155,7 @@ class _Counter:
         specials.sort(key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._lookahead = 1 + max(map(len, ["'re", *specials]))
-        self._seen: set[str] = set()
+        self._spelling: dict[int, str] = {}
         self._unsteady = {"'", *(token[0] for token in specials)}
 
     def count(self, texts: pa.Array) -> dict:
@@ -170,10 +170,10 @@ class _Counter:
         }
 
     def _changes(self, chunks: list[str]) -> list[bytes]:
-        for character in set("".join(chunks)) - self._seen:
-            self._seen.add(character)
-            if not self._is_steady(character):
-                self._unsteady.add(character)
+        for code in set(map(ord, set("".join(chunks)))) - self._spelling.keys():
+            self._spelling[code] = self._symbols(chr(code))
+            if not self._is_steady(chr(code)):
+                self._unsteady.add(chr(code))
         return [array("b", self._chunk_changes(chunk)).tobytes() for chunk in chunks]
 
     def _is_steady(self, character: str) -> bool:
@@ -187,9 +187,11 @@ class _Counter:
     def _chunk_changes(self, chunk: str) -> list[int]:
         if not self._unsteady.isdisjoint(chunk[chunk[0] in " \n" :]):
             return self._unsteady_changes(chunk)
-        changes = []
-        for word, _ in self._split(self._normalise(chunk)):
-            changes += self._recurrence.walk(word)[1]
+        if chunk.removeprefix(" ").isalpha():
+            _, changes = self._recurrence.walk(chunk.translate(self._spelling))
+        else:
+            words = self._split(self._normalise(chunk))
+            changes = [change for word, _ in words for change in self._recurrence.walk(word)[1]]
         dropped_space = len(chunk.encode()) - len(changes)
         return [0] * dropped_space + changes
 
