@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, constant
-from marquee.llm.arrays import binaries, bounds_of, lists, ranges
-from marquee.llm.chunks import ChunkCache, build_tokenizer, read_definition
+from marquee.llm.arrays import bounds_of, lists, ranges
+from marquee.llm.chunks import read_definition
+from marquee.llm.encoding import Encoder
 from marquee.llm.frames import Portions, checkpoint, map_texts, per_worker
 from marquee.operators.execution import union_all
 from marquee.sources.scratch import small_frame
@@ -60,13 +61,13 @@ def token_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, with_ids: bool = False
 ) -> DataFrame:
     """Tokenise the documents and cut them into pieces of at most ``capacity`` tokens."""
-    encoder = per_worker(docs.sparkSession, _encoder, read_definition(tokenizer_path))
+    encoder = per_worker(docs.sparkSession, Encoder, read_definition(tokenizer_path))
 
     def cut(portions: Portions) -> Iterator[dict]:
         for doc_ids, texts in portions:
-            encoded, byte_bounds = encoder().apply(texts)
-            ids = np.insert(encoded.view("<u4"), byte_bounds[1:] // 4, end_id)
-            sizes = np.diff(byte_bounds) // 4 + 1
+            encoded, text_bounds = encoder().encode(texts)
+            ids = np.insert(encoded, text_bounds[1:], end_id)
+            sizes = np.diff(text_bounds) + 1
             counts = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(sizes)), counts)
             piece = ranges(np.zeros_like(counts), counts)
@@ -85,17 +86,6 @@ def token_pieces(
     return map_texts(docs, cut, _PIECE + (", ids ARRAY<INT>" if with_ids else ""))
 
 
-def _encoder(definition: dict) -> ChunkCache:
-    tokenizer = build_tokenizer(definition)
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, int), minlength=len(chunks))
-        return binaries(np.array(encoding.ids, "<u4"), bounds_of(sizes)).to_numpy(False).tolist()
-
-    return ChunkCache(definition, encode)
-
-
 def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``."""
     spark = pieces.sparkSession
