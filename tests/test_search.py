@@ -32,9 +32,9 @@ def catalog(spark):
     titles = [
         {"id": 1, "title": "It's ${a}", "popularity": 3.0, "origin_country": ["BR"]},
         {"id": 2, "title": "AÇÃO\\", "popularity": 2.0, "genre_names": "Drama, Terror"},
-        {"id": 3, "title": "table -- reflect"},
+        {"id": 3, "title": "table -- reflect", "air_date": "2020-01-02"},
     ]
-    film = {"media_type": "movie", "year": "2020", "air_date": "2020-01-02", "in_theaters": False}
+    film = {"media_type": "movie", "year": "2020", "in_theaters": False}
     return materialize(frame(spark, CATALOG, [film | title for title in titles]))
 
 
