@@ -31,7 +31,7 @@ def recursive_nodes(numbers: list[int], left: int, right: int, width: int) -> li
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 9), max_size=40), max_size=4), st.integers(1, 6))
+@given(st.lists(st.lists(st.integers(0, 99), unique=True), max_size=4), st.integers(1, 6))
 def test_nodes_are_those_of_the_recursive_tree(runs, width):
     numbers, bounds = sum(runs, []), bounds_of([len(run) for run in runs])
     spans = zip(bounds, bounds[1:])
@@ -39,6 +39,16 @@ def test_nodes_are_those_of_the_recursive_tree(runs, width):
     assert list(zip(*cartesian_nodes(np.array(numbers, np.uint64), bounds, width))) == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 3), min_size=20, max_size=60), st.integers(1, 12))
+def test_despite_ties_each_long_subsequence_lies_in_one_window_of_its_minimum(numbers, width):
+    nodes = cartesian_nodes(np.array(numbers, np.uint64), bounds_of([len(numbers)]), width)
+    for first in range(len(numbers)):
+        for end in range(first + width, len(numbers) + 1):
+            holding = [c for left, c, right in zip(*nodes) if left <= first <= c < end <= right]
+            assert [numbers[centre] for centre in holding] == [min(numbers[first:end])]
+
+
 def test_exact_and_near_repeats_go_and_short_or_distant_ones_stay(spark):
     passage = prose(0, 200)
     texts = [
