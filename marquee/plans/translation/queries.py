@@ -115,7 +115,9 @@ def retry_stored_translations(
 ) -> DataFrame:
     """The state of every stored text after one more translation pass."""
     run = Run.isolated(spark, data_dir, detector=detector, translator=translator)
-    stored = run.inputs.read(DETAILS)
+    of_texts = tuple(field.name for field in DETAIL_TEXTS)
+    state = [name for name in DETAILS.columns if name.startswith(of_texts)]
+    stored = run.inputs.read(DETAILS).selectExpr("row_id", *state)
     return per_field(
         resolution.resolve_translations(stored, DETAIL_TEXTS, run.detector, run.translator),
         ["row_id"],
