@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, literal, named, one_of, record
-from marquee.llm.expressions import let, offsets
+from marquee.llm.expressions import excerpts, let, offsets
 
 _OPEN, _AFTER_ROLE, _CLOSE = "<turn ", ">\n", "</turn>\n"
 _TEXT_ESCAPES = (("\\", r"\b"), ("<turn", r"\lturn"), ("</turn", r"\l/turn"))
@@ -81,12 +81,13 @@ def render_conversations(
 
     The spans are (start, end) in code points, one around each escaped text of the trained roles.
     Messages are (conv_id, position, role, text), and every row is a turn, also a repeated one. Null
-    positions come first, ties go by role and text, and a null role or text is empty.
+    positions come first, ties go by role and text, and a null role or text is empty. Bytes that
+    are not UTF-8 become U+FFFD.
 
     One row must fit in one task. For logs with endless conversations, ``part_size`` gives a row for
     each ``part`` of that many positions instead; in order, the parts make up the whole text.
     """
-    role, text = "coalesce(role, '')", "coalesce(text, '')"
+    role, text = (f"make_valid_utf8(coalesce({name}, ''))" for name in ("role", "text"))
     turns = messages.selectExpr(
         "conv_id",
         *named(
@@ -132,8 +133,8 @@ def parsed_turns() -> Column:
 
 def text_under_loss() -> Column:
     """All of ``formatted`` that lies in its ``loss_spans``, unescaped."""
-    escaped = "substring(formatted, span.start + 1, span.end - span.start)"
-    texts = f"transform(loss_spans, span -> {_restored(escaped, _TEXT_ESCAPES)})"
+    escaped = excerpts("formatted", "loss_spans")
+    texts = f"transform({escaped}, escaped -> {_restored('escaped', _TEXT_ESCAPES)})"
     return F.expr(f"concat_ws('', {texts})")
 
 

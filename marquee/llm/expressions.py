@@ -23,6 +23,17 @@ def words(text: str) -> str:
     return matches(text, f"[^{WHITE_SPACE}]+")
 
 
+def excerpts(text: str, spans: str) -> str:
+    """The part of a text in each of its ``spans``, which are (start, end) in code points.
+
+    ``substring`` walks a text from its start for every span; in UTF-32 a span is found at once.
+    Each part gets a byte order mark, or decoding would take a leading U+FEFF for one.
+    """
+    part = "substring(wide, 4 * span.start + 1, 4 * (span.end - span.start))"
+    decoded = f"decode(concat(X'0000FEFF', {part}), 'UTF-32')"
+    return let(f"transform({spans}, span -> {decoded})", wide=f"encode({text}, 'UTF-32')")
+
+
 def total(values: str, term: str = "item") -> str:
     """The sum of a ``term`` over each ``item`` of an array."""
     return f"aggregate({values}, 0L, (so_far, item) -> so_far + {term})"

@@ -66,9 +66,23 @@ def test_long_shuffled_logs_fold_like_a_replay(spark):
     assert values(fold_events(small_frame(spark, events + events[:200], EVENT))) == replay(events)
 
 
+def test_the_mask_of_an_endless_conversation_is_read_back(spark):
+    text = "concat(repeat('é😀 ', 20), id) AS text"
+    messages = spark.range(100_000).selectExpr("0 conv_id", "id position", "'assistant' role", text)
+    loss = render_conversations(messages).select(text_under_loss()).first()[0]
+    assert loss == "".join(f"{'é😀 ' * 20}{n}" for n in range(100_000))
+
+
+def test_broken_bytes_do_not_shift_the_mask(spark):
+    # The first text is corrupted on purpose: it ends inside a character.
+    text = "if(id = 0, string(X'61F0'), 'b') AS text"
+    messages = spark.range(2).selectExpr("0 conv_id", "id position", "'assistant' role", text)
+    assert render_conversations(messages).select(text_under_loss()).first()[0] == "a\ufffdb"
+
+
 def test_control_strings_survive_the_round_trip(spark):
     chance = random.Random(9)
-    parts = ["\\", "\\b", "\\l", "\\g", "turn", "<turn ", "</turn>", *">\n<😀/"]
+    parts = ["\\", "\\b", "\\l", "\\g", "turn", "<turn ", "</turn>", *">\n<😀/\ufeff"]
 
     def tricky() -> str:
         return "".join(chance.choices(parts, k=chance.randrange(7)))
