@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, literal, named, one_of, record
 from marquee.llm.expressions import excerpts, let, offsets
+from marquee.llm.frames import checkpoint
+from marquee.operators.lookups import HOT_KEY_ROWS, MAX_HOT_KEYS
 
 _OPEN, _AFTER_ROLE, _CLOSE = "<turn ", ">\n", "</turn>\n"
 _TEXT_ESCAPES = (("\\", r"\b"), ("<turn", r"\lturn"), ("</turn", r"\l/turn"))
@@ -21,6 +23,31 @@ _RESTARTS = ("message", "edit", "regenerate", "delete")
 _BLOCK = 1024
 
 
+def format_conversations(
+    events: DataFrame,
+    trained_roles: Sequence[str] = ("assistant",),
+    part_size: int | None = None,
+    hot_events: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """A log through :func:`fold_events` and :func:`render_conversations`, whose rules apply.
+
+    An ordinary conversation is shuffled once, and is folded and rendered in the task that gets it.
+    One with over ``hot_events`` events is folded in blocks on many tasks instead. At most
+    ``MAX_HOT_KEYS`` ids are broadcast as hot, so any other has under a thousandth of the events.
+    """
+    events = events.select("conv_id", "seq", "message_id", "kind", "role", "text")
+    sizes = events.groupBy("conv_id").count().where(f"count > {hot_events}")
+    hottest = sizes.orderBy(F.desc("count"), "conv_id").limit(MAX_HOT_KEYS)
+    hot_ids = F.broadcast(checkpoint(hottest.selectExpr("conv_id AS hot_id")))
+    is_hot = F.expr("conv_id <=> hot_id")
+
+    def formatted(log: DataFrame) -> DataFrame:
+        return render_conversations(fold_events(log), trained_roles, part_size)
+
+    ordinary = events.join(hot_ids, is_hot, "left_anti").repartition("conv_id")
+    return formatted(ordinary).unionByName(formatted(events.join(hot_ids, is_hot, "left_semi")))
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """The final messages (conv_id, position, role, text) of a log of events.
 

@@ -4,8 +4,17 @@ All chat turns here are made up for the tests.
 """
 
 import random
+from collections.abc import Sequence
 
-from marquee.llm.chat import fold_events, parsed_turns, render_conversations, text_under_loss
+import pytest
+
+from marquee.llm.chat import (
+    fold_events,
+    format_conversations,
+    parsed_turns,
+    render_conversations,
+    text_under_loss,
+)
 from marquee.sources.scratch import small_frame
 from tests.llm.support import by_id, runs_python
 from tests.support import values
@@ -29,6 +38,22 @@ def replay(events: list[tuple]) -> list[tuple]:
     )
 
 
+def shuffled_log(conv_ids: Sequence[int | None]) -> list[tuple]:
+    chance = random.Random(8)
+    kinds = ["delta"] * 12 + ["message", "edit", "regenerate", "delete"]
+    return [
+        (
+            chance.choice(conv_ids),
+            seq,
+            chance.choice("abcdefgh"),
+            chance.choice(kinds),
+            chance.choice([None] * 9 + ["user", "assistant"]),
+            chance.choice([None, f"<{seq}>"]),
+        )
+        for seq in chance.sample(range(-3000, 9000), 1500)
+    ]
+
+
 def test_deltas_edits_and_regenerations_become_one_text(spark):
     events = [
         (1, 0, "q", "message", "user", "Helo"),
@@ -42,7 +67,7 @@ def test_deltas_edits_and_regenerations_become_one_text(spark):
         (1, 7, "x", "message", "user", "oops"),
         (1, 8, "x", "delete", None, None),
     ]
-    rendered = render_conversations(fold_events(small_frame(spark, events, EVENT)))
+    rendered = format_conversations(small_frame(spark, events, EVENT))
     row = by_id(rendered, "conv_id")[1]
     assert row["formatted"] == "<turn user>\nHello</turn>\n<turn assistant>\nHi there</turn>\n"
     assert [row["formatted"][s["start"] : s["end"]] for s in row["loss_spans"]] == ["Hi there"]
@@ -50,22 +75,26 @@ def test_deltas_edits_and_regenerations_become_one_text(spark):
 
 
 def test_long_shuffled_logs_fold_like_a_replay(spark):
-    chance = random.Random(8)
-    kinds = ["delta"] * 12 + ["message", "edit", "regenerate", "delete"]
-    events = [
-        (
-            chance.randrange(8),
-            seq,
-            chance.choice("abcdefgh"),
-            chance.choice(kinds),
-            chance.choice([None] * 9 + ["user", "assistant"]),
-            chance.choice([None, f"<{seq}>"]),
-        )
-        for seq in chance.sample(range(-3000, 9000), 1500)
-    ]
+    events = shuffled_log(range(8))
     assert values(fold_events(small_frame(spark, events + events[:200], EVENT))) == replay(events)
 
 
+@pytest.mark.parametrize("hot_events", [0, 300, 1500], ids=["all hot", "two hot", "none hot"])
+def test_hot_and_ordinary_conversations_come_out_alike(spark, hot_events):
+    events = small_frame(spark, shuffled_log([None, 0] * 4 + [1, 2, 3, 4]), EVENT)
+    found = format_conversations(events.selectExpr("*", "1 AS hot_id"), hot_events=hot_events)
+    assert found.count() == 6
+    assert by_id(found, "conv_id") == by_id(render_conversations(fold_events(events)), "conv_id")
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, capsys):
+    formatted = format_conversations(small_frame(spark, shuffled_log(range(8)), EVENT))
+    formatted.collect()
+    formatted.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1
+
+
 def test_the_mask_of_an_endless_conversation_is_read_back(spark):
     text = "concat(repeat('é😀 ', 20), id) AS text"
     messages = spark.range(100_000).selectExpr("0 conv_id", "id position", "'assistant' role", text)
@@ -123,4 +152,4 @@ def test_odd_rows_and_empty_tables(spark):
     rendered = render_conversations(small_frame(spark, messages, MESSAGE).selectExpr(*clashing))
     turns = rendered.select(parsed_turns().alias("turns"))
     assert values(turns, "turns.role", "turns.text") == [(["", "a", "b", "b"], ["y", "", "x", "x"])]
-    assert render_conversations(fold_events(log.limit(0))).isEmpty()
+    assert format_conversations(log.limit(0)).isEmpty()
