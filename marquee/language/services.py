@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from marquee.functions.sql import columns, derived, literal, record
 from marquee.operators.budget import spend_budget
+from marquee.operators.lookups import join_stored
 from marquee.operators.merging import join_on_equal_keys
 from marquee.session import shuffle_partitions
 from marquee.sources.scratch import materialize
@@ -105,14 +106,14 @@ class PerDistinctText:
     """A service made of a Spark job that sees each distinct text once.
 
     The job turns rows of ``digest, text`` into rows of ``digest, answer``. Answers are joined back
-    by that digest, between written tables, so Spark can split the partition of a very common text.
+    by that digest; the rows of a very common text, and those without one, stay spread over tasks.
     """
 
     def __init__(self, job: Callable[[DataFrame], DataFrame]):
         self._job = job
 
     def __call__(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
-        rows = materialize(rows)
+        rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _asker"))
         asked = rows.selectExpr(f"explode(array({', '.join(texts.values())})) AS text")
         distinct = asked.where("text != ''").distinct().withColumns(derived(digest=_digest("text")))
         # Answering costs far more than the texts' size suggests, so the number of tasks is fixed.
@@ -120,8 +121,9 @@ class PerDistinctText:
         answers = materialize(self._job(spread).selectExpr("digest AS _digest", "answer"))
         for name, text in texts.items():
             rows = rows.withColumns(derived(_digest=_digest(text)))
-            rows = rows.join(answers.withColumnRenamed("answer", name), "_digest", "left")
-        return rows.drop("_digest")
+            named_answers = answers.withColumnRenamed("answer", name)
+            rows = join_stored(rows, named_answers, ["_digest"], ["_asker"])
+        return rows.drop("_digest", "_asker")
 
 
 def _digest(text: str) -> str:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from marquee.sources.scratch import materialize
 MAX_HOT_KEYS = 1000
 HOT_KEY_ROWS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 10 * 2**20
 MAX_INLINED_NAMES = 5000
 
 _PROBE_ONE_IN = 64
@@ -54,6 +56,25 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_stored(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join ``rows`` to rows and columns of a written ``table``, which has one row per key.
+
+    The table is broadcast if its files have at most ``MAX_BROADCAST_BYTES``, and otherwise goes
+    through :func:`salted_join`. Either way, the rows of a hot key never meet in one task.
+    """
+    if files := [unquote(address) for address in table.inputFiles()]:
+        listed = table.sparkSession.read.format("binaryFile").load(files)
+        if listed.selectExpr("sum(length)").first()[0] <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
 class Wanted:
     """The ``rows`` that name the keys which a job is to work on, computed once.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, derived
+from marquee.operators.lookups import join_stored
 from marquee.operators.ranking import first_per_key
 from marquee.sources.partitions import Partition, partitions_of, within
 from marquee.sources.scratch import materialize
@@ -45,10 +46,23 @@ def with_groups_replaced(table: Table, new: DataFrame, requested: DataFrame) ->
     """
     by = table.spec.partition_by
     stored = table.read().where(within(partitions_of(new, by), by))
-    kept = stored.join(requested, requested.columns, "left_anti")
+    kept = _filtered_by_keys(stored, requested, requested.columns, "left_anti")
     return kept.unionByName(new, allowMissingColumns=True)
 
 
+def _filtered_by_keys(
+    stored: DataFrame, listed: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """A semi or anti join in which null equals null, and even identical rows can be spread.
+
+    The rows are numbered as they leave their files, so a retried task numbers them alike.
+    """
+    key = f"struct({', '.join(keys)}) AS _key"
+    numbered = stored.selectExpr("*", key, "monotonically_increasing_id() AS _row")
+    joined = join_stored(numbered, listed.selectExpr(key), ["_key"], ["_row"], how)
+    return joined.drop("_key", "_row")
+
+
 def join_on_equal_keys(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
@@ -70,7 +84,7 @@ def remove_repeats(table: Table, keys: Sequence[str], order: str, where: str = "
     repeated = materialize(counts.where("removed > 0"))
     if affected := partitions_of(repeated, by):
         stored = table.read().where(within(affected, by))
-        single = join_on_equal_keys(stored, repeated, keys, "left_anti")
-        copies = join_on_equal_keys(stored, repeated, keys, "left_semi")
+        single = _filtered_by_keys(stored, repeated, keys, "left_anti")
+        copies = _filtered_by_keys(stored, repeated, keys, "left_semi")
         table.replace_partitions(single.unionByName(first_per_key(copies, keys, order)))
     return repeated

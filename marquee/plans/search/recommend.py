@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.sql import derived, literal, named
 from marquee.functions.text import strip
+from marquee.operators.lookups import join_stored
 from marquee.operators.sampling import draw_ranks
 from marquee.plans.cards.badges import with_badges
 from marquee.plans.cards.shaping import cards
@@ -68,20 +69,19 @@ def draw_titles(requests: DataFrame, pooled: DataFrame, seed: int = DEFAULT_SEED
     """Draw each search's titles from the ``pooled`` titles of its filter, with all their columns.
 
     The pooled titles are written before the log is joined to them, so they are computed once and
-    not once per search. Spark broadcasts them if they are few, and otherwise splits the partition
-    of a very common filter.
+    not once per search. They are broadcast if they are few; otherwise the searches of a very common
+    filter are salted.
     """
     pooled = materialize(pooled)
     wanted = f"least(greatest(coalesce(max_results, {MAX_RESULTS}), 1), {MAX_RESULTS})"
     pool_size = f"int(least({POOL_FACTOR} * {wanted}, {MAX_POOL}, matches))"
-    sized = (
-        requests.withColumns(derived(filter_text=strip("where_clause")))
-        .join(pooled.where("rank = 1").selectExpr("filter_text", "matches"), "filter_text")
-        .withColumns(derived(pool_size=pool_size))
-    )
+    asked = requests.withColumns(derived(filter_text=strip("where_clause")))
+    totals = pooled.where("rank = 1").selectExpr("filter_text", "matches")
+    matched = join_stored(asked, totals, ["filter_text"], ["request_id"], "inner")
+    sized = matched.withColumns(derived(pool_size=pool_size))
     places = pooled.drop("matches").withColumnRenamed("rank", "pool_rank")
     drawn = draw_ranks(sized, ["request_id"], wanted, seed)
-    return drawn.join(places, ["filter_text", "pool_rank"])
+    return join_stored(drawn, places, ["filter_text", "pool_rank"], ["request_id"], "inner")
 
 
 def recommendations(

@@ -5,15 +5,18 @@ from collections import defaultdict
 
 import pytest
 
-from marquee.operators import admission
+from marquee.operators import admission, lookups
 from marquee.operators.budget import spend_budget
 from marquee.operators.execution import isolating_failures
 from marquee.operators.graphs import connected_components, distances
-from marquee.operators.lookups import CodeNames, Wanted, salted_join
+from marquee.operators.lookups import CodeNames, Wanted, join_stored, salted_join
+from marquee.operators.merging import remove_repeats, with_groups_replaced
 from marquee.operators.ranking import first_per_key
 from marquee.operators.sampling import draw_ranks
 from marquee.operators.timelines import trailing_counts
+from marquee.sources.schemas import PARTITION, declare
 from marquee.sources.scratch import materialize, small_frame
+from marquee.sources.tables import Table
 from tests import brute_force
 from tests.support import plan_of, values
 
@@ -158,6 +161,44 @@ def test_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
     assert max(values(tasks, "count")) < 9000 / 2
 
 
+@pytest.mark.parametrize("max_bytes", [0, 2**20], ids=["salted", "broadcast"])
+def test_a_hot_key_stays_spread_whatever_the_size_of_the_table(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", max_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(40_000).selectExpr("id", "if(id % 10 = 0, id, 5) AS key")
+    table = materialize(session.range(5000).selectExpr("id AS key", "-id AS found"))
+    joined = join_stored(rows, table, ["key"], ["id"])
+    assert values(joined, "id", "found") == values(rows.join(table, "key", "left"), "id", "found")
+    assert ("SortMergeJoin" in plan_of(joined)) == (max_bytes == 0)
+    tasks = joined.selectExpr("spark_partition_id() AS task", "found").groupBy("task").count()
+    assert max(values(tasks, "count")) < 40_000 / 2
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2**20], ids=["salted", "broadcast"])
+def test_merging_a_title_with_very_many_identical_rows(spark, tmp_path, monkeypatch, max_bytes):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", max_bytes)
+    title = "CASE WHEN id < 3 THEN id WHEN id < 5 THEN NULL ELSE 7 END AS id"
+    stored = materialize(spark.range(30_000).selectExpr("'tv' media_type", "'2025' year", title))
+    spec = declare("things", "media_type, year, id BIGINT", PARTITION)
+    table = Table(spark, str(tmp_path), spec, lambda: stored)
+
+    requested = materialize(stored.where("id IN (1, 7)").distinct())
+    replaced = with_groups_replaced(table, requested.where("id = 7"), requested)
+    assert values(replaced, "id") == [None, None, 0, 2, 7]
+    repeated = remove_repeats(table, spec.columns, "id")
+    assert values(repeated, "id", "removed") == [(None, 1), (7, 29_994)]
+    assert values(table.read(), "id") == [None, 0, 1, 2, 7]
+
+
+def test_a_table_is_measured_under_an_awkward_folder_name(spark, tmp_path):
+    folder = str(tmp_path / "50% of é")
+    spark.range(2).write.parquet(folder)
+    joined = join_stored(spark.range(4), spark.read.parquet(folder), ["id"], ["id"], "inner")
+    assert values(joined, "id") == [0, 1]
+
+
 @pytest.mark.parametrize("max_broadcast", [3, 2])
 def test_only_wanted_keys_pass_however_many_they_are(spark, max_broadcast):
     wanted = Wanted(small_frame(spark, zip([1, 3, 3]), "id BIGINT"), ["id"], max_broadcast)
