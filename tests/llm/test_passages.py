@@ -94,7 +94,7 @@ def test_sample_against_all_exact_windows(spark, sample_dir, sample_texts):
                     marked.update((id, place) for place in range(start, start + size))
         for cut in found[id]["removed"]:
             removed.update((id, place) for place in range(cut["first"], cut["end"]))
-    assert len(repeated & removed) > 0.995 * len(repeated) > 0
+    assert len(repeated & removed) == len(repeated) > 0
     assert len(shared & removed) > 0.98 * len(removed)
 
 
@@ -105,3 +105,35 @@ def test_odd_rows_and_an_empty_table(spark):
     assert values(result, "doc_id", "text") == expected
     assert keeps_clashing_columns(result)
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def quotations(passage: list[str], seed: int) -> list[list[str]]:
+    """Made-up texts that each quote 20 words of the passage, and together all of its shingles."""
+    return [
+        prose(seed + at, 60) + passage[at : at + 20] + prose(seed + at + 1, 60)
+        for at in range(0, len(passage) - 19, 2)
+    ]
+
+
+def test_a_repeat_goes_although_older_documents_quote_all_its_parts(spark):
+    short, long = prose(0, 50), prose(1, 200)
+    older = quotations(short, 1000) + quotations(long, 2000)
+    texts = [
+        prose(2, 30) + short + prose(3, 30),
+        prose(4, 7) + short + prose(5, 70),
+        short,
+        prose(6, 40) + short[:49] + prose(7, 40),
+        long + prose(8, 10),
+        prose(9, 3) + long,
+        prose(10, 5) + edited(long, 60, 130),
+    ]
+    found = by_id(remove_repeated_passages(documents(spark, map(" ".join, older + texts))))
+    removed = {id: [tuple(cut.values()) for cut in row["removed"]] for id, row in found.items()}
+    n = len(older)
+    assert {id - n: cuts for id, cuts in removed.items() if cuts} == {
+        1: [(7, 57, n)],
+        2: [(0, 50, n)],
+        5: [(3, 203, n + 4)],
+        6: [(5, 205, n + 4)],
+    }
+    assert {id - n for id, row in found.items() if row["shares_passage"]} == {0, 1, 2, 4, 5, 6}
