@@ -24,7 +24,8 @@ class QualityRules:
 
     A text fails by itself with fewer than ``min_words`` words, or if over ``max_repeat_percent`` of
     them lie in windows of ``repeat_window`` words that it holds twice. A line is boilerplate if
-    more than ``max_line_docs`` and more than ``max_line_share`` of a host's documents have it. A
+    more than ``max_line_docs`` and more than ``max_line_share`` of a host's documents have it.
+    However large the host, that share spares no line in over ``max_spared_docs`` of them. A
     document is depleted if that leaves fewer than ``min_words`` or ``min_kept_share`` of its words.
     """
 
@@ -34,6 +35,7 @@ class QualityRules:
     max_line_docs: int = 10
     max_line_share: float = 0.005
     min_kept_share: float = 0.3
+    max_spared_docs: int = 1000
 
 
 def apply_quality_rules(
@@ -139,7 +141,8 @@ def _boilerplate(docs: DataFrame, host: str, row_key: str, rules: QualityRules)
         .where(f"count > {rules.max_line_docs}")
     )
     sizes = hashed.groupBy("host").agg(*columns(n_docs="count(DISTINCT key.content)"))
-    frequent = counts.join(sizes, "host").where(f"count > {rules.max_line_share} * n_docs")
+    spared = f"least({rules.max_line_share} * n_docs, {rules.max_spared_docs})"
+    frequent = counts.join(sizes, "host").where(f"count > {spared}")
     lines = hashed.selectExpr("key", "host", "posexplode(lines) AS (number, described)")
     lines = lines.select("key", "host", "number", "described.*").where("line IS NOT NULL")
     return (

@@ -100,3 +100,12 @@ def test_odd_rows_and_an_empty_table(spark):
     stripped = apply_quality_rules(docs, rules=QualityRules(max_line_docs=0))
     assert values(stripped, "n_removed_words") == [0, 0, 30, 30, 30, 30]
     assert apply_quality_rules(docs.limit(0)).isEmpty()
+
+
+def test_a_line_in_very_many_documents_goes_whatever_its_share(spark):
+    footers = ["all rights reserved"] * 1001 + ["thanks for reading"] * 1000
+    texts = (f"{sentence(id, 19)}\n{footer}" for id, footer in enumerate(footers))
+    docs = documents(spark, texts).withColumn("source", F.lit("s"))
+    result = apply_quality_rules(docs, rules=QualityRules(max_line_share=0.75))
+    expected = [(id, int(id < 1001), id >= 1001) for id in range(len(footers))]
+    assert values(result, "doc_id", "n_removed_lines", "kept") == expected
