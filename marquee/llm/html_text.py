@@ -242,11 +242,17 @@ def _article_parts(body: _Node) -> list[_Node]:
     # Headlines and short paragraphs have little density, but belong with their dense neighbours.
     above = set(path[1 : path.index(root) + 1])
     neighbours = (child for node in above for child in node.children if child not in above)
-    return [*dense, *(node for node in neighbours if _belongs_to(root, node))]
+    # Density grows with size, so where links are few the whole path is denser than any paragraph.
+    # Half the density of the article's average block is then enough for one.
+    blocks = [node for node in body.densest.children if node.chars and not node.furniture]
+    average = body.densest.density_sum / (len(blocks) or 1)
+    enough = min(threshold, average / 2)
+    return [*dense, *(node for node in neighbours if _belongs_to(root, node, enough))]
 
 
-def _belongs_to(root: _Node, neighbour: _Node) -> bool:
+def _belongs_to(root: _Node, neighbour: _Node, threshold: float) -> bool:
     if 2 * neighbour.link_chars > neighbour.chars:
         return False
-    is_paragraph = root.tag == "main" and not neighbour.densest
+    is_dense_block = neighbour.tag not in _INLINE and neighbour.density >= threshold
+    is_paragraph = (root.tag == "main" or is_dense_block) and not neighbour.densest
     return neighbour.tag in _HEADINGS or root.tag == "article" or is_paragraph

@@ -42,6 +42,14 @@ def test_article_of_a_layout(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("menu", ["", LINKS], ids=["no links", "menu"])
+@pytest.mark.parametrize("n_paragraphs", [8, 40])
+def test_dense_paragraphs_beside_the_container_stay_without_an_article_element(menu, n_paragraphs):
+    page = f"""{menu}<div><h1>Title</h1><p>{ONE}</p><div>{f"<p>{TWO}</p>" * n_paragraphs}</div>
+        <p>{THREE}</p><p class=promo>{OTHER}</p><p>Back to top</p></div><p>Imprint</p>"""
+    assert main_text(page).split("\n\n") == ["Title", ONE, *[TWO] * n_paragraphs, THREE]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
