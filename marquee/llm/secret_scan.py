@@ -161,20 +161,25 @@ def labelled_samples(
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_log_ratio: float = 0.7
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_length: int = 20,
+    min_log_ratio: float = 0.7,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Every row with its ``secrets``: (start, end, kind) in code points, ordered by start.
 
     The kinds are the value ``assign``-ed to a credential's name, an ``access`` key id, a long
     ``hex`` number, and a ``random`` token of at least ``min_length`` characters that scores at
     least ``min_log_ratio``. Spans of different kinds may overlap, and tie in that order; a random
-    token is left out if a known form has the very same span.
+    token is left out if it is the very secret of a known form. With ``whole_matches``, the span of
+    an assignment begins at the credential's name and not at its value.
 
     Rows are independent, so null ids and repeated rows stay as they are. A null text has none.
     """
     token = _Form("random", f"(?<!{_CANDIDATE}){_CANDIDATE}{{{min_length},}}")
-    known = [_spans(form, order, "true") for order, form in enumerate(_KNOWN_FORMS)]
-    as_random = record(start="span.start", order=str(len(known)), end="span.end", kind="'random'")
+    known = [_spans(form, order, "true", whole_matches) for order, form in enumerate(_KNOWN_FORMS)]
+    as_random = _span(token, len(known), "span.end", "span.secret_size", "span.secret_size")
     every = f"concat(known, array_except(random, transform(known, span -> {as_random})))"
     public = record(start="span.start", end="span.end", kind="span.kind")
     secrets = let(
@@ -185,18 +190,19 @@ def find_secrets(
     return with_fields(docs, F.expr(record(secrets=secrets)))
 
 
-def _spans(form: _Form, order: int, condition: str) -> str:
+def _span(form: _Form, order: int, end: str, size: str, secret_size: str) -> str:
+    start, kind = f"{end} - {size}", literal(form.kind)
+    return record(start=start, order=str(order), end=end, kind=kind, secret_size=secret_size)
+
+
+def _spans(form: _Form, order: int, condition: str, whole_matches: bool = False) -> str:
     """The spans of the matches whose ``secret`` meets the condition.
 
     A match's position is the length of all the matches and gaps up to it.
     """
     sizes = "transform(found, (whole, n) -> length(gaps[n]) + length(whole))"
-    span = record(
-        start="ends[n + 1] - length(secret)",
-        order=str(order),
-        end="ends[n + 1]",
-        kind=literal(form.kind),
-    )
+    size = "length(whole)" if whole_matches else "length(secret)"
+    span = _span(form, order, "ends[n + 1]", size, "length(secret)")
     accepted = let(
         f"if(length(secret) >= {form.min_length} AND {condition}, {span}, NULL)",
         secret=f"regexp_extract(whole, {literal(form.pattern)}, {form.group})",

@@ -42,12 +42,13 @@ def model(spark, sample_dir):
     return train_randomness_model(labelled_samples(docs))
 
 
-def known_spans(text: str) -> list[str]:
+def known_spans(text: str, whole_matches: bool = False) -> list[str]:
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (start, order, f"{kind}:{start}:{end}")
         for order, (kind, pattern, group, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
+        for start, end in [match.span(0 if whole_matches else group)]
     ]
     return [span for _, _, span in sorted(spans)]
 
@@ -69,12 +70,26 @@ def test_known_forms_of_awkward_texts(spark, model):
 def test_sample_digests_and_no_false_alarms(spark, sample_dir, sample_texts):
     found = by_id(secret_spans(spark, sample_dir))
     for id, text in sample_texts.items():
-        listed = ",".join(known_spans(text))
+        listed = ",".join(known_spans(text, whole_matches=True))
         assert found[id]["spans"] == listed
         assert found[id]["base_sha256"] == sha256(listed.encode()).hexdigest()
         assert all(found[id][f"n_{kind}"] == listed.count(kind) for kind, *_ in FORMS)
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    expected = {
+        f'😀 Token = "{"ab12" * 8}"': "assign:2:43,hex:11:43",
+        f"my_api_key:AKIA{'Q7' * 6} secret=short": "assign:3:27,access:11:27",
+        "passwd=Zx81kQp0LmN3vB7tR5yW2qJ9": "assign:0:31",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    assert values(secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (id, spans, sha256(spans.encode()).hexdigest())
+        for id, spans in enumerate(expected.values())
+    ]
+
+
 def test_held_out_keys_are_found_and_names_are_not(spark, model):
     chance = random.Random(4)
     letters = (string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase, "ABCDEF")
