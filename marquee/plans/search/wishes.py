@@ -138,7 +138,9 @@ def _without_rivals(candidates: DataFrame) -> DataFrame:
         WHEN '><' THEN best.value < other.value WHEN '<>' THEN other.value < best.value END"""
     chosen = f"array_prepend(slice(filter(rivals, other -> {closes}), 1, 1), best).condition"
     return (
-        candidates.groupBy("digest", *columns(subject=subject))
+        candidates.groupBy("digest", "condition")
+        .agg(*columns(confidence="max(confidence)"))
+        .groupBy("digest", *columns(subject=subject))
         .agg(*columns(rivals=f"sort_array(collect_set({rival}))"))
         .selectExpr("digest", f"explode({bind('best', 'rivals[0]', chosen)}) AS condition")
     )

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from marquee.language.services import PerText
+from marquee.plans.cards import shaping
 from marquee.plans.run import DEFAULT_RUN_DATE
 from marquee.plans.search import pools, queries, recommend, wishes
 from marquee.plans.search.answers import answer_wishes
@@ -315,6 +316,25 @@ def test_supplied_writers_answer_wishes_and_their_faults_are_reported(spark, sce
     ]
 
 
+def test_a_card_is_shaped_once_for_all_wishes_with_its_filter(
+    spark, scenario, catalog, monkeypatch
+):
+    shaped = []
+
+    def counted_cards(titles, *others):
+        shaped.append(titles.count())
+        return shaping.cards(titles, *others)
+
+    monkeypatch.setattr("marquee.plans.search.answers.cards", counted_cards)
+    writer = PerText(lambda wish: " lower(genre_names) LIKE '%terror%' ")
+    asked = small_frame(spark, enumerate("abcabc"), "request_id BIGINT, wish STRING")
+    answers = answer_wishes(scenario.run(), asked, catalog, writer)
+    assert shaped == [1]
+    assert values(answers.cards, "request_id", "meta_line", "reason", "highlighted_genres") == [
+        (id, "Filme · (2020)", "Filme de terror, de 2020.", ["terror"]) for id in range(6)
+    ]
+
+
 def test_factual_reasons_list_what_the_catalogue_knows(spark, scenario):
     scenario.store(LISTING, {"id": 1, "vote_average": 7.25})
     log_searches(scenario, "where_clause", ["true"])
