@@ -36,6 +36,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def depth(firsts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """How many of the intervals cover each of ``size`` places."""
+    steps = np.bincount(firsts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps[:size])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit values: the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

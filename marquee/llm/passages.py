@@ -6,10 +6,10 @@ centre's min-hash. Only about two in every ``width`` nodes are wide enough to ho
 Wang and Deng, 2023). Two subsequences share a min-hash as often as their Jaccard similarity says,
 so where windows of enough hash functions overlap in two documents, the texts are compared.
 
-A window is matched with the first one of the same signature and not with all of them, so the work
-is linear in the number of copies. That first one may share no more than a phrase. So wherever a
-window is left uncovered, every shortest passage with its signature is hashed whole, and is compared
-with the first text that holds exactly those words.
+A window is first matched with the first one of the same signature, which settles most copies in
+linear time. That first one may share no more than a phrase, and votes can be missed. So an exact
+search follows: a passage that is left without a source is compared with every earlier one that
+shares one of its rarest shingles, and in a text that is left without a link with later ones too.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, derived, named
-from marquee.llm.arrays import Words, binaries, bounds_of, flat_bytes, mixed, owners, ranges
+from marquee.llm.arrays import Words, binaries, bounds_of, depth, flat_bytes, mixed, owners, ranges
 from marquee.llm.expressions import WHITE_SPACE, let, matches, total
 from marquee.llm.frames import (
-    TEXT,
     Portions,
     checkpoint,
     map_texts,
@@ -32,10 +31,14 @@ from marquee.llm.frames import (
     portions,
     with_results,
 )
+from marquee.llm.rare_shingles import passage_keys
 from marquee.operators.lookups import salted_join
 
 _LOW_HALF = np.uint64(2**32 - 1)
-_PASSAGE = "doc_id BIGINT, source_id BIGINT, first BIGINT, end BIGINT"
+_PASSAGE = "doc_id BIGINT, source_id BIGINT, first BIGINT, end BIGINT, opens BIGINT, closes BIGINT"
+_LOTS = (1, 8, None)
+# The holders of one shingle are met in up to so many tasks.
+_SHARES = 256
 
 
 @dataclass(frozen=True)
@@ -43,8 +46,8 @@ class PassageRules:
     """What counts as a repeat, and how hard to look for it.
 
     ``min_words`` consecutive words repeat others if their sets of shingles have at least the
-    Jaccard ``similarity``. They are compared if ``min_votes`` of the ``hashes`` agree, which by
-    default misses one in 600 of the shortest and least similar repeats. Exact ones need no votes.
+    Jaccard ``similarity``. They are compared at once if ``min_votes`` of the ``hashes`` agree;
+    the others are left to the exact search.
     """
 
     min_words: int = 50
@@ -70,9 +73,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     windows = checkpoint(compact_windows(texts, rules))
     firsts = checkpoint(_first_windows(windows))
     voted = checkpoint(_compared(_interval_join(windows, firsts, rules), texts, rules))
-    unsettled = checkpoint(texts.join(_unsettled_starts(windows, firsts, voted, rules), "doc_id"))
-    exact = _compared(_exact_join(unsettled, rules), unsettled, rules)
-    return checkpoint(_merged(voted.unionByName(exact), ["doc_id", "source_id"]))
+    return checkpoint(_merged(_completed(voted, texts, rules), ["doc_id", "source_id"]))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -221,77 +222,99 @@ def _interval_join(windows: DataFrame, firsts: DataFrame, rules: PassageRules) -
     return _merged(swept.where(f"votes >= {rules.min_votes}"), pair)
 
 
-def _unsettled_starts(
-    windows: DataFrame, firsts: DataFrame, passages: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """Each text's ranges of ``starts`` that may begin a missed exact repeat, or its source.
+def _completed(found: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages ``found`` so far, and those that have no source yet although one exists.
 
-    Every start lies in one window of each tree, and equal passages have equal signatures, so one
-    tree is enough. A signature is settled if a passage covers each of its windows in later texts.
+    An unsettled passage meets the first holder of each of its rare shingles, then a few more, and
+    at last all of them. It drops out once it is settled, so copies are not compared in all pairs.
     """
-    signature, by_text = ["signature"], ["doc_id"]
-    spans = windows.where("tree = 0").selectExpr(
-        "signature",
-        "doc_id",
-        *named(first="centre - before", end=f"centre + after - {rules.width} + 2"),
+    ranges_of = found.selectExpr(
+        "stack(2, doc_id, struct(opens, closes), source_id, NULL) AS (doc_id, starts)"
     )
-    sources = firsts.select("signature", "source_id")
-    shared = checkpoint(salted_join(spans, sources, signature, by_text, "inner"))
-    cuts = passages.selectExpr(
-        *named(cut_id="doc_id", opens="first", closes=f"end - {rules.min_words} + 1")
-    )
-    is_covered = F.expr("doc_id = cut_id AND opens <= first AND end <= closes")
-    uncovered = shared.where("doc_id != source_id").join(cuts, is_covered, "left_anti")
-    unsettled = checkpoint(uncovered.select("signature").distinct())
-    return checkpoint(
-        salted_join(shared, unsettled, signature, by_text, "inner")
-        .groupBy("doc_id")
-        .agg(*columns(starts="collect_list(struct(first, end))"))
+    settled = checkpoint(ranges_of.groupBy("doc_id").agg(*columns(settled="collect_set(starts)")))
+    marked = texts.join(settled, "doc_id", "left")
+    keys = checkpoint(passage_keys(marked, rules.shingle_words, rules.width, rules.similarity))
+    seekers = keys
+    for lots in _LOTS:
+        pairs = checkpoint(_met(_unsettled(seekers, found), keys, lots))
+        if pairs.isEmpty():
+            break
+        involved = pairs.selectExpr("explode(array(doc_id, other.doc_id)) AS doc_id").distinct()
+        their_texts = texts.join(checkpoint(involved), "doc_id", "left_semi")
+        found = found.unionByName(checkpoint(_compared(_aligned(pairs, rules), their_texts, rules)))
+        seekers = pairs.select(*keys.columns).distinct()
+    return found
+
+
+def _unsettled(keys: DataFrame, found: DataFrame) -> DataFrame:
+    """The keys with a start outside the passages found, and whether their text ``is_alone``."""
+    starts = _merged(found.selectExpr("doc_id", "opens AS first", "closes AS end"), ["doc_id"])
+    cuts = starts.selectExpr(*named(cut_id="doc_id", opens="first", closes="end"))
+    linked = found.selectExpr("explode(array(doc_id, source_id)) AS doc_id", "false AS is_alone")
+    return (
+        keys.join(cuts, F.expr("doc_id = cut_id AND opens <= first AND end <= closes"), "left_anti")
+        .join(linked.distinct(), "doc_id", "left")
+        .fillna({"is_alone": True})
     )
 
 
-def _exact_join(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Ranges like those of :func:`_interval_join`, around the ``starts`` of exact repeats.
+def _met(seekers: DataFrame, keys: DataFrame, lots: int | None) -> DataFrame:
+    """Each seeker with each ``other`` holder of the key that it seeks: earlier ones, unless alone.
 
-    The source is the first text with the same words. The padding reaches across nearby edits.
+    Holders with the same context are copies, for which the first and the last stand. With ``lots``,
+    the holders are dealt into so many instead, and the first and last of each are met.
     """
+    seekers = checkpoint(seekers)
+    holders = keys.selectExpr(
+        *named(
+            sought="key",
+            lot=f"pmod(xxhash64(doc_id), {lots})" if lots else "context",
+            other="struct(doc_id, first, end, centre, recurs, least_size, largest_partner)",
+        )
+    )
+    holders = salted_join(
+        holders, seekers.select("sought").distinct(), ["sought"], ["other.doc_id"], "left_semi"
+    )
+    ends = holders.groupBy("sought", "lot").agg(*columns(ends="array(min(other), max(other))"))
+    other = "explode(array_distinct(ends)) AS other"
+    if lots:
+        few = ends.groupBy("sought").agg(*columns(ends="flatten(collect_list(ends))"))
+        pairs = salted_join(seekers, few, ["sought"], ["doc_id"], "inner").selectExpr("*", other)
+    else:
+        dealt = checkpoint(ends.selectExpr("sought", f"pmod(hash(lot), {_SHARES}) AS share", other))
+        used = dealt.groupBy("sought").agg(*columns(shares="collect_set(share)"))
+        pairs = salted_join(seekers, used, ["sought"], ["doc_id"], "inner")
+        pairs = pairs.withColumn("share", F.explode("shares")).join(dealt, ["sought", "share"])
+    return (
+        pairs.where("other.doc_id < doc_id OR (is_alone AND other.doc_id > doc_id)")
+        .where("least_size <= other.largest_partner AND other.least_size <= largest_partner")
+        .select(*keys.columns, "other")
+    )
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _bounded(batches, "text"):
-            hashes, bounds = Words(batch["text"]).shingles(rules.min_words)
-            first, end = (field.to_numpy() for field in batch["starts"].flatten().flatten())
-            holder = owners(bounds_of(batch["starts"].value_lengths().to_numpy()))
-            text, start = np.repeat(holder, end - first), ranges(first, end - first)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "digest": hashes[bounds[text] + start].view(np.int64),
-                    "doc_id": batch["doc_id"].take(text),
-                    "start": start,
-                }
-            )
 
-    wanted = texts.selectExpr(*named(doc_id="bigint(doc_id)", text=TEXT), "starts")
-    passages = checkpoint(wanted.mapInArrow(hashed, "digest BIGINT, doc_id BIGINT, start BIGINT"))
-    sources = checkpoint(
-        passages.groupBy("digest")
-        .agg(*columns(source="min(struct(doc_id, start))", last_id="max(doc_id)"))
-        .where("source.doc_id < last_id")
-        .selectExpr("digest", *named(source_id="source.doc_id", source_start="source.start"))
-    )
-    repeats = (
-        salted_join(passages, sources, ["digest"], ["doc_id"], "inner")
-        .where("doc_id != source_id")
-        .selectExpr(
-            "doc_id",
-            "source_id",
-            *named(
-                shift="source_start - start",
-                first=f"start - least({rules.width}, start, source_start)",
-                end=f"start + 1 + {2 * rules.width}",
-            ),
+def _aligned(pairs: DataFrame, rules: PassageRules) -> DataFrame:
+    """Ranges like those of :func:`_interval_join`, for passages that share a rare shingle.
+
+    They are aligned at that shingle, or in every way if it recurs. The padding reaches across
+    nearby edits.
+    """
+    least, most = "other.first - end + 1", "other.end - 1 - first"
+    at_shingle = f"least(greatest(other.centre - centre, {least}), {most})"
+    shifts = f"if(recurs OR other.recurs, sequence({least}, {most}), array({at_shingle}))"
+    shifted = pairs.selectExpr("*", f"explode({shifts}) AS step")
+    origin = "if(other.doc_id < doc_id, 0, step)"
+    starts = shifted.selectExpr(
+        *named(
+            doc_id="greatest(doc_id, other.doc_id)",
+            source_id="least(doc_id, other.doc_id)",
+            shift="if(other.doc_id < doc_id, step, -step)",
+            first=f"{origin} + greatest(first, other.first - step)",
+            end=f"{origin} + least(end, other.end - step)",
         )
     )
-    return _merged(repeats, ["doc_id", "source_id", "shift"])
+    width = rules.width
+    padded = derived(first=f"greatest(first - {width}, -shift, 0)", end=f"end + {2 * width}")
+    return _merged(starts.withColumns(padded), ["doc_id", "source_id", "shift"])
 
 
 def _compared(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -342,7 +365,10 @@ def _bounded(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Reco
 
 
 def _verified(candidates: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The stretches covered by similar aligned subsequences, trimmed to shingles of both texts."""
+    """The stretches covered by similar aligned subsequences, trimmed to shingles of both texts.
+
+    The subsequences of a stretch start from ``opens`` to before ``closes``.
+    """
     width = rules.width
     sides = [flat_bytes(candidates[name]) for name in ("own", "source")]
     sizes = np.minimum(*(np.diff(bounds) for _, bounds in sides)) // 4
@@ -360,7 +386,7 @@ def _verified(candidates: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch
         """For each start, the distinct shingles among the chosen of the next ``width`` places."""
         values, places = shingle[chosen], at[chosen]
         previous = np.append(-1, np.where(values[1:] == values[:-1], places[:-1], -1))
-        return _depth(np.maximum(previous, places - width) + 1, places + 1, len(place))
+        return depth(np.maximum(previous, places - width) + 1, places + 1, len(place))
 
     union = distinct(slice(None))
     common = distinct(np.flatnonzero(in_source)) + distinct(np.flatnonzero(~in_source)) - union
@@ -371,20 +397,17 @@ def _verified(candidates: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch
     echo = np.flatnonzero(in_both & (np.diff(at) < width))
     is_shared = np.zeros(len(place), bool)
     is_shared[at[echo + in_source[echo]]] = True
-    uncovered = _depth(similar, similar + width, len(place)) == 0
+    uncovered = depth(similar, similar + width, len(place)) == 0
     shared = np.flatnonzero(is_shared & ~uncovered)
-    stretch = (np.cumsum(uncovered) + candidate)[shared]
-    _, begins, counts = np.unique(stretch, return_index=True, return_counts=True)
+    stretch = np.cumsum(uncovered) + candidate
+    stretches, begins, counts = np.unique(stretch[shared], return_index=True, return_counts=True)
+    opens = similar[np.searchsorted(stretch[similar], stretches)]
+    closes = similar[np.searchsorted(stretch[similar], stretches, "right") - 1] + 1
     first, end = shared[begins], shared[begins + counts - 1] + rules.shingle_words
 
     found = candidate[first]
     origin = candidates["first"].to_numpy()[found] - bounds[found]
     passages = candidates.select(["doc_id", "source_id"]).take(found)
-    passages = passages.append_column("first", first + origin).append_column("end", end + origin)
+    for name, places in {"first": first, "end": end, "opens": opens, "closes": closes}.items():
+        passages = passages.append_column(name, pa.array(places + origin))
     return passages.filter(end - first >= rules.min_words)
-
-
-def _depth(firsts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """How many of the intervals cover each of ``size`` places."""
-    steps = np.bincount(firsts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps[:size])

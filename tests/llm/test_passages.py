@@ -137,3 +137,27 @@ def test_a_repeat_goes_although_older_documents_quote_all_its_parts(spark):
         6: [(5, 205, n + 4)],
     }
     assert {id - n for id, row in found.items() if row["shares_passage"]} == {0, 1, 2, 4, 5, 6}
+
+
+def test_near_repeats_go_although_older_documents_quote_all_their_parts(spark, monkeypatch):
+    monkeypatch.setattr("marquee.llm.rare_shingles._GROUP_BYTES", 2**15)
+    short, long, chained = prose(0, 50), prose(1, 200), prose(2, 50)
+    older = quotations(short, 1000) + quotations(long, 2000) + quotations(chained, 3000)
+    texts = [
+        prose(3, 30) + short + prose(4, 30),
+        long,
+        prose(5, 5) + edited(long, 25, 75, 125, 175),
+        edited(long, *range(0, 200, 12)),
+        edited(chained, 15),
+        edited(chained, 35),
+        chained,
+        *(prose(100 + at, at) + edited(short, at) for at in range(5, 45)),
+    ]
+    found = by_id(remove_repeated_passages(documents(spark, map(" ".join, older + texts))))
+    removed = {id: [tuple(cut.values()) for cut in row["removed"]] for id, row in found.items()}
+    n = len(older)
+    expected = {2: [(5, 205, n + 1)], 6: [(0, 50, n + 4)]}
+    expected |= {at + 2: [(at, at + 50, n)] for at in range(5, 45)}
+    assert {id - n: cuts for id, cuts in removed.items() if cuts} == expected
+    sharing = {id - n for id, row in found.items() if row["shares_passage"]}
+    assert sharing == {0, 1, 4, 5, *expected}
