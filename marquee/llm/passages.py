@@ -10,6 +10,7 @@ A window is first matched with the first one of the same signature, which settle
 linear time. That first one may share no more than a phrase, and votes can be missed. So an exact
 search follows: a passage that is left without a source is compared with every earlier one that
 shares one of its rarest shingles, and in a text that is left without a link with later ones too.
+Of those that differ only in still rarer shingles, the first and the last stand for all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.sql import columns, derived, named
@@ -26,18 +28,22 @@ from marquee.llm.expressions import WHITE_SPACE, let, matches, total
 from marquee.llm.frames import (
     Portions,
     checkpoint,
+    checkpoint_last,
     map_texts,
     one_text_per_id,
-    portions,
+    sized_portions,
     with_results,
 )
 from marquee.llm.rare_shingles import passage_keys
-from marquee.operators.lookups import salted_join
+from marquee.operators.lookups import hot_keys, is_small, join_stored, probed, salted_join
 
 _LOW_HALF = np.uint64(2**32 - 1)
 _PASSAGE = "doc_id BIGINT, source_id BIGINT, first BIGINT, end BIGINT, opens BIGINT, closes BIGINT"
-_LOTS = (1, 8, None)
-# The holders of one shingle are met in up to so many tasks.
+_LOTS = (1, 8)
+_HOLDER = "struct(doc_id, first, end, centre, recurs, least_size, largest_partner)"
+# About so many seekers of one shingle meet so many of its holders at a time.
+_SHARE_ROWS = 1024
+# The windows of a hot signature are sorted in up to so many tasks.
 _SHARES = 256
 
 
@@ -70,9 +76,10 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     take no part, and rows that share an id count once, with their greatest text.
     """
     texts = one_text_per_id(docs)
-    windows = checkpoint(compact_windows(texts, rules))
-    firsts = checkpoint(_first_windows(windows))
-    voted = checkpoint(_compared(_interval_join(windows, firsts, rules), texts, rules))
+    candidates = checkpoint_last(
+        docs.sparkSession, lambda: _interval_join(_paired_windows(texts, rules), rules)
+    )
+    voted = _compared(candidates, texts, rules)
     return checkpoint(_merged(_completed(voted, texts, rules), ["doc_id", "source_id"]))
 
 
@@ -94,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         starts="array_prepend(removed.end, 0)",
         stops="array_append(removed.first, greatest(size(words), array_max(starts)))",
     )
-    return with_results(docs, found).withColumns(
+    return with_results(docs, _for_texts(found)).withColumns(
         derived(
             text=f"if(size(removed) > 0, {kept}, text)",
             removed="coalesce(removed, array())",
@@ -152,55 +159,69 @@ def compact_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
                 hashes = shingles * multiplier
                 left, centre, right = cartesian_nodes(hashes >> 32, bounds, rules.width)
                 text = np.searchsorted(bounds, centre, "right") - 1
-                is_first = np.zeros(len(centre), bool)
-                is_first[np.unique(hashes[centre] + text.view(np.uint64), True)[1]] = True
                 yield {
                     "signature": hashes[centre].view(np.int64),
                     "doc_id": doc_ids.take(text),
                     "centre": centre - bounds[text],
                     "before": np.minimum(centre - left, rules.width - 1),
                     "after": np.minimum(right - 1 - centre, rules.width - 1),
-                    "is_first": is_first,
                     "tree": np.full(len(centre), tree, np.int32),
                 }
 
-    fields = "signature BIGINT, doc_id BIGINT, centre INT, before INT, after INT, is_first BOOLEAN"
-    return map_texts(texts, windows, f"{fields}, tree INT")
+    fields = "signature BIGINT, doc_id BIGINT, centre INT, before INT, after INT, tree INT"
+    return map_texts(texts, windows, fields)
+
+
+def _for_texts(rows: DataFrame) -> DataFrame:
+    """Rows to join to the texts by id. A few megabytes are sent to them, so that no text moves."""
+    stored = checkpoint(rows)
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
-def _first_windows(windows: DataFrame) -> DataFrame:
-    """For each signature that several documents have, its first window in the first of them."""
-    of_first = {f"source_{c}": f"min_by({c}, doc_id)" for c in ("centre", "before", "after")}
+def _paired_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each window with the first one of its signature, if that lies in another document.
+
+    The windows are shuffled once, and only those with a partner are stored. Those of a hot
+    signature are dealt into shares, and get the first of all shares afterwards. The estimate of
+    which are hot decides where a window is paired, never whether.
+    """
+    probe = compact_windows(probed(texts, ["bigint(doc_id)"]), rules)
+    is_hot = F.col("signature").isin([row[0] for row in hot_keys(probe, ["signature"]).collect()])
+    sources = {"source_id": "doc_id"} | {f"source_{c}": c for c in ("centre", "before", "after")}
+    so_far = "PARTITION BY signature, share ORDER BY doc_id, centre ROWS UNBOUNDED PRECEDING"
+    paired = checkpoint(
+        compact_windows(texts, rules)
+        .withColumn("share", F.when(is_hot, F.pmod(F.hash("doc_id"), _SHARES)).otherwise(0))
+        .withColumns({name: F.expr(f"first({c}) OVER ({so_far})") for name, c in sources.items()})
+        .where(is_hot | F.expr("doc_id != source_id"))
+        .select(F.when(is_hot, F.col("signature")).alias("hot"), *sources.values(), *sources)
+    )
+    crowded = paired.where("hot IS NOT NULL")
+    firsts = crowded.groupBy("hot").agg(F.min(F.struct(*sources)).alias("first"))
     return (
-        windows.where("is_first")
-        .groupBy("signature")
-        .agg(*columns(source_id="min(doc_id)", last_id="max(doc_id)", **of_first))
-        .where("source_id < last_id")
-        .drop("last_id")
+        crowded.drop(*sources)
+        .join(F.broadcast(firsts.select("hot", "first.*")), "hot")
+        .where("doc_id != source_id")
+        .unionByName(paired.where("hot IS NULL"))
     )
 
 
-def _interval_join(windows: DataFrame, firsts: DataFrame, rules: PassageRules) -> DataFrame:
+def _interval_join(paired: DataFrame, rules: PassageRules) -> DataFrame:
     """Ranges of shingles to compare with those that lie ``shift`` further on in the source.
 
     Two windows of one signature vote for the interval of passage starts that lie in both. A sweep
     over the interval ends counts the votes. The ranges are padded, as votes can be missed.
     """
     width, pair = rules.width, ["doc_id", "source_id", "shift"]
-    votes = (
-        salted_join(windows, firsts, ["signature"], ["doc_id"], "inner")
-        .where("doc_id != source_id")
-        .selectExpr(
-            "doc_id",
-            "source_id",
-            *named(
-                shift="source_centre - centre",
-                opens="centre - least(before, source_before)",
-                closes=f"centre + least(after, source_after) - {width} + 2",
-            ),
-        )
-        .where("opens < closes")
-    )
+    votes = paired.selectExpr(
+        "doc_id",
+        "source_id",
+        *named(
+            shift="source_centre - centre",
+            opens="centre - least(before, source_before)",
+            closes=f"centre + least(after, source_after) - {width} + 2",
+        ),
+    ).where("opens < closes")
     both_ends = "stack(2, opens, 1, closes, -1) AS (at, step)"
     # Inside a copied passage, each interval opens where another closes, and the two cancel.
     ends = (
@@ -226,24 +247,29 @@ def _completed(found: DataFrame, texts: DataFrame, rules: PassageRules) -> DataF
     """The passages ``found`` so far, and those that have no source yet although one exists.
 
     An unsettled passage meets the first holder of each of its rare shingles, then a few more, and
-    at last all of them. It drops out once it is settled, so copies are not compared in all pairs.
+    at last those of every context. It drops out once it is settled, and in the end keeps two
+    matches for each start, so neither copies nor near copies are listed in all pairs.
     """
     ranges_of = found.selectExpr(
         "stack(2, doc_id, struct(opens, closes), source_id, NULL) AS (doc_id, starts)"
     )
-    settled = checkpoint(ranges_of.groupBy("doc_id").agg(*columns(settled="collect_set(starts)")))
+    settled = _for_texts(ranges_of.groupBy("doc_id").agg(*columns(settled="collect_set(starts)")))
     marked = texts.join(settled, "doc_id", "left")
     keys = checkpoint(passage_keys(marked, rules.shingle_words, rules.width, rules.similarity))
-    seekers = keys
+    seekers, holders = checkpoint(_unsettled(keys, found)), keys
     for lots in _LOTS:
-        pairs = checkpoint(_met(_unsettled(seekers, found), keys, lots))
+        pairs = checkpoint(_met(seekers, _ends(holders, f"pmod(xxhash64(doc_id), {lots})")))
         if pairs.isEmpty():
-            break
-        involved = pairs.selectExpr("explode(array(doc_id, other.doc_id)) AS doc_id").distinct()
-        their_texts = texts.join(checkpoint(involved), "doc_id", "left_semi")
-        found = found.unionByName(checkpoint(_compared(_aligned(pairs, rules), their_texts, rules)))
-        seekers = pairs.select(*keys.columns).distinct()
-    return found
+            return found
+        fitting = pairs.where(
+            "least_size <= other.largest_partner AND other.least_size <= largest_partner"
+        )
+        found = found.unionByName(_compared(_aligned(fitting, rules), texts, rules))
+        seekers = checkpoint(_unsettled(pairs.select(*keys.columns).distinct(), found))
+        sought = checkpoint(seekers.selectExpr("sought AS key").distinct())
+        holders = join_stored(keys, sought, ["key"], ["doc_id"], "left_semi")
+    pairs = _matched(seekers, _ends(holders, "context"), texts, rules)
+    return found.unionByName(_compared(_aligned(pairs, rules), texts, rules))
 
 
 def _unsettled(keys: DataFrame, found: DataFrame) -> DataFrame:
@@ -258,40 +284,129 @@ def _unsettled(keys: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _met(seekers: DataFrame, keys: DataFrame, lots: int | None) -> DataFrame:
-    """Each seeker with each ``other`` holder of the key that it seeks: earlier ones, unless alone.
+def _ends(keys: DataFrame, lot: str) -> DataFrame:
+    """The first and the last holder of each key in each ``lot``."""
+    holders = keys.selectExpr(*named(sought="key", lot=lot, other=_HOLDER))
+    ends = "array_distinct(array(min(other), max(other)))"
+    return holders.groupBy("sought", "lot").agg(*columns(ends=ends))
+
+
+def _met(seekers: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each seeker with each ``other`` of a few holders of its key: earlier ones, unless alone."""
+    few = ends.groupBy("sought").agg(*columns(ends="flatten(collect_list(ends))"))
+    return (
+        salted_join(seekers, few, ["sought"], ["doc_id"], "inner")
+        .withColumn("other", F.explode("ends"))
+        .where("other.doc_id < doc_id OR (is_alone AND other.doc_id > doc_id)")
+        .drop("ends", "is_alone")
+    )
+
 
-    Holders with the same context are copies, for which the first and the last stand. With ``lots``,
-    the holders are dealt into so many instead, and the first and last of each are met.
+def _matched(
+    seekers: DataFrame, ends: DataFrame, texts: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Like :func:`_met` for any number of holders; each start keeps its first and its best match.
+
+    Both sides of a key are dealt into shares, and every share meets every share of the other side.
+    Small meetings are held together.
     """
-    seekers = checkpoint(seekers)
-    holders = keys.selectExpr(
-        *named(
-            sought="key",
-            lot=f"pmod(xxhash64(doc_id), {lots})" if lots else "context",
-            other="struct(doc_id, first, end, centre, recurs, least_size, largest_partner)",
+    sides = checkpoint(
+        seekers.selectExpr("sought", "true AS seeks", "is_alone", f"{_HOLDER} AS passage").union(
+            ends.selectExpr("sought", "false", "false", "explode(ends)")
         )
     )
-    holders = salted_join(
-        holders, seekers.select("sought").distinct(), ["sought"], ["other.doc_id"], "left_semi"
+    counts = sides.groupBy("sought").agg(
+        *columns(
+            n_seeking=f"ceil(count_if(seeks) / {_SHARE_ROWS})",
+            n_holding=f"ceil(count_if(NOT seeks) / {_SHARE_ROWS})",
+        )
     )
-    ends = holders.groupBy("sought", "lot").agg(*columns(ends="array(min(other), max(other))"))
-    other = "explode(array_distinct(ends)) AS other"
-    if lots:
-        few = ends.groupBy("sought").agg(*columns(ends="flatten(collect_list(ends))"))
-        pairs = salted_join(seekers, few, ["sought"], ["doc_id"], "inner").selectExpr("*", other)
-    else:
-        dealt = checkpoint(ends.selectExpr("sought", f"pmod(hash(lot), {_SHARES}) AS share", other))
-        used = dealt.groupBy("sought").agg(*columns(shares="collect_set(share)"))
-        pairs = salted_join(seekers, used, ["sought"], ["doc_id"], "inner")
-        pairs = pairs.withColumn("share", F.explode("shares")).join(dealt, ["sought", "share"])
+    shares = checkpoint(counts)
+    extent = derived(
+        text_id="passage.doc_id", start="passage.first", stop=f"passage.end + {rules.width - 1}"
+    )
+    shingled = checkpoint(_with_shingles(sides.withColumns(extent), texts, rules, ["sought"]))
+    rows = join_stored(shingled, shares, ["sought"], ["text_id"])
+    n_rows = rows.selectExpr("sum(if(seeks, n_holding, n_seeking))").first()[0] or 0
+
+    def dealt(is_own: str, n_shares: str) -> Column:
+        own = f"array(pmod(xxhash64(passage), {n_shares}))"
+        return F.expr(f"explode(if({is_own}, {own}, sequence(0, {n_shares} - 1)))")
+
+    passage = sides.schema["passage"].dataType.simpleString()
     return (
-        pairs.where("other.doc_id < doc_id OR (is_alone AND other.doc_id > doc_id)")
-        .where("least_size <= other.largest_partner AND other.least_size <= largest_partner")
-        .select(*keys.columns, "other")
+        rows.withColumn("seeking", dealt("seeks", "n_seeking"))
+        .withColumn("holding", dealt("NOT seeks", "n_holding"))
+        .selectExpr("xxhash64(sought, seeking, holding) AS meeting", *sides.columns, "part")
+        .withColumn("group", F.pmod("meeting", n_rows // _SHARE_ROWS + 1))
+        .groupBy("group")
+        .applyInArrow(
+            lambda group: _best_matches(group, rules),
+            f"passage {passage}, start BIGINT, common BIGINT, other {passage}",
+        )
+        .groupBy("passage", "start")
+        .agg(*columns(kept="array(min(other), min(struct(-common, other)).other)"))
+        .selectExpr("passage.*", "explode(kept) AS other")
+        .distinct()
     )
 
 
+def _best_matches(rows: pa.Table, rules: PassageRules) -> pa.Table:
+    """For each start of each seeker, the first similar holder, and the one with most in common.
+
+    A start faces those of a holder with which :func:`_aligned` would compare it.
+    """
+    passages = rows["passage"].combine_chunks()
+    fields = [field.to_numpy(zero_copy_only=False) for field in passages.flatten()]
+    doc_id, first, end, centre, recurs, least_size, largest = fields
+    meeting, seeks, is_alone = (rows[name].to_numpy() for name in ("meeting", "seeks", "is_alone"))
+    n_starts, lead = end - first, centre - first
+    data, bounds = flat_bytes(rows["part"].combine_chunks())
+    distinct, numbers = np.unique(data.view(np.uint32), return_inverse=True)
+
+    # Each start has a row of its shingles' numbers, from 1, with 0 in place of a repeated one.
+    sets = sliding_window_view(numbers + 1, rules.width)[ranges(bounds[:-1] // 4, n_starts)]
+    sets.sort()
+    sets[:, 1:] *= sets[:, 1:] != sets[:, :-1]
+    sizes, set_bounds = np.count_nonzero(sets, axis=1), bounds_of(n_starts)
+    in_order = np.lexsort(fields[::-1])
+    holders, found = in_order[~seeks[in_order]], [np.empty((4, 0), np.int64)]
+    for seeker in np.flatnonzero(seeks):
+        met = holders[meeting[holders] == meeting[seeker]]
+        met = met[(np.not_equal if is_alone[seeker] else np.less)(doc_id[met], doc_id[seeker])]
+        met = met[(least_size[met] <= largest[seeker]) & (least_size[seeker] <= largest[met])]
+        if not len(met):
+            continue
+        starts, holder = np.arange(n_starts[seeker]), np.repeat(met, n_starts[met])
+        own, theirs = set_bounds[seeker] + starts, ranges(set_bounds[met], n_starts[met])
+        common = _overlaps(sets[own], sets[theirs], len(distinct))
+        step = np.clip(lead[holder] - lead[seeker], 1 - len(starts), n_starts[holder] - 1)
+        faces = starts[:, None] == theirs - set_bounds[holder] - step
+        common *= faces | recurs[holder] | recurs[seeker]
+        common *= common / (sizes[own, None] + sizes[theirs] - common) >= rules.similarity
+        starts = starts[common.any(axis=1)]
+        for match in ((common[starts] > 0).argmax(axis=1), common[starts].argmax(axis=1)):
+            shared = common[starts, match].astype(np.int64)
+            found.append([np.full_like(starts, seeker), starts, shared, holder[match]])
+    seeker, start, common, other = np.hstack(found)
+    values = [passages.take(seeker), start, common, passages.take(other)]
+    return pa.table(values, ["passage", "start", "common", "other"])
+
+
+def _overlaps(own: np.ndarray, theirs: np.ndarray, largest: int) -> np.ndarray:
+    """How many numbers from 1 to ``largest`` each of a few ``own`` rows shares with each other."""
+    held = np.union1d(own, 0)
+    column = np.zeros(largest + 1, np.int64)
+    column[held] = np.arange(len(held))
+
+    def members(rows: np.ndarray) -> np.ndarray:
+        is_member = np.zeros((len(rows), len(held)), np.float32)
+        is_member[np.arange(len(rows))[:, None], column[rows]] = 1
+        return is_member[:, 1:]
+
+    return members(own) @ members(theirs).T
+
+
 def _aligned(pairs: DataFrame, rules: PassageRules) -> DataFrame:
     """Ranges like those of :func:`_interval_join`, for passages that share a rare shingle.
 
@@ -318,10 +433,41 @@ def _aligned(pairs: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _compared(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The passages within the candidate ranges that do repeat their source."""
-    return _paired_shingles(checkpoint(candidates), texts, rules).mapInArrow(
-        lambda batches: (_verified(batch, rules) for batch in _bounded(batches, "own")), _PASSAGE
+    """The passages within the candidate ranges that do repeat their source.
+
+    Neighbouring ranges and shifts of two texts travel as one bundle, with their shingles once.
+    """
+    near = {name: f"floor({name} / {4 * rules.width})" for name in ("first", "shift")}
+    bundle = F.expr(f"struct({', '.join(named(**near))})").alias("bundle")
+    bundles = checkpoint(
+        candidates.groupBy("doc_id", "source_id", bundle).agg(
+            *columns(
+                members="collect_list(struct(first, end, shift))",
+                own="struct(min(first) AS start, max(end) AS stop)",
+                source="struct(min(first + shift) AS start, max(end + shift) AS stop)",
+            )
+        )
     )
+    sides = "stack(2, members, own.start, own.stop, NULL, source.start, source.stop)"
+    wanted = bundles.selectExpr(
+        "doc_id", "source_id", "bundle", f"{sides} AS (members, start, stop)"
+    ).withColumns(derived(text_id="if(members IS NULL, source_id, doc_id)"))
+    paired = (
+        _with_shingles(wanted, texts, rules, ["doc_id", "start"])
+        .groupBy("doc_id", "source_id", "bundle")
+        .agg(
+            *columns(
+                members="collect_list(members)[0]",
+                own="collect_list(struct(start, part)) FILTER (WHERE members IS NOT NULL)[0]",
+                source="collect_list(struct(start, part)) FILTER (WHERE members IS NULL)[0]",
+            )
+        )
+    )
+
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_verified(some, rules) for batch in batches for some in _unbundled(batch))
+
+    return checkpoint(paired.mapInArrow(verified, _PASSAGE))
 
 
 def _merged(intervals: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -336,32 +482,41 @@ def _merged(intervals: DataFrame, keys: Sequence[str], **aggregates: str) -> Dat
     )
 
 
-def _paired_shingles(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each candidate with the shingles of its range in both texts; whole texts are not repeated."""
+def _with_shingles(
+    wanted: DataFrame, texts: DataFrame, rules: PassageRules, spread_by: Sequence[str]
+) -> DataFrame:
+    """Each row with a ``part``: the shingles of ``text_id`` from ``start`` to before ``stop``."""
 
     def shingled(portions: Portions) -> Iterator[dict]:
         for doc_ids, part in portions:
             shingles, bounds = Words(part).shingles(rules.shingle_words)
             yield {"text_id": doc_ids, "shingles": binaries(shingles.astype(np.uint32), bounds)}
 
-    sides = "stack(2, false, doc_id, first, true, source_id, first + shift)"
-    wanted = candidates.selectExpr("*", f"{sides} AS (is_source, text_id, start)")
-    shingles = map_texts(texts, shingled, "text_id BIGINT, shingles BINARY")
+    involved = _for_texts(wanted.selectExpr("text_id AS doc_id").distinct())
+    their_texts = texts.join(involved, "doc_id", "left_semi")
+    shingles = map_texts(their_texts, shingled, "text_id BIGINT, shingles BINARY")
     return (
-        salted_join(wanted, shingles, ["text_id"], ["doc_id", "first"], "inner")
-        .withColumn("part", F.expr("substring(shingles, 4 * start + 1, 4 * (end - first))"))
-        .groupBy("doc_id", "source_id", "shift", "first")
-        .agg(
-            *columns(
-                own="collect_list(part) FILTER (WHERE NOT is_source)[0]",
-                source="collect_list(part) FILTER (WHERE is_source)[0]",
-            )
-        )
+        salted_join(wanted, shingles, ["text_id"], spread_by, "inner")
+        .withColumn("part", F.expr("substring(shingles, 4 * start + 1, 4 * (stop - start))"))
+        .drop("shingles")
     )
 
 
-def _bounded(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in portions(batch[column]))
+def _unbundled(bundles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each candidate with the shingles of its range in both texts, a few megabytes at a time."""
+    bundle = bundles["members"].value_parent_indices().to_numpy()
+    first, end, shift = (field.to_numpy() for field in bundles["members"].flatten().flatten())
+    sizes = (end - first).astype(np.int64)
+    for some in sized_portions(4 * sizes):
+        owner = bundle[some]
+        candidates = bundles.select(["doc_id", "source_id"]).take(owner)
+        for name, begin in {"own": first[some], "source": first[some] + shift[some]}.items():
+            data, bounds = flat_bytes(bundles[name].field("part"))
+            at = bounds[owner] // 4 + begin - bundles[name].field("start").to_numpy()[owner]
+            held = np.clip(bounds[owner + 1] // 4 - at, 0, sizes[some])
+            shingles = binaries(data.view(np.uint32)[ranges(at, held)], bounds_of(held))
+            candidates = candidates.append_column(name, shingles)
+        yield candidates.append_column("first", pa.array(first[some]))
 
 
 def _verified(candidates: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
@@ -395,6 +550,7 @@ def _verified(candidates: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch
 
     in_both = (np.diff(shingle) == 0) & np.diff(in_source)
     echo = np.flatnonzero(in_both & (np.diff(at) < width))
+    echo = echo[candidate[at[echo]] == candidate[at[echo + 1]]]
     is_shared = np.zeros(len(place), bool)
     is_shared[at[echo + in_source[echo]]] = True
     uncovered = depth(similar, similar + width, len(place)) == 0

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.sql import named
-from marquee.llm.arrays import Words, binaries, bounds_of, depth, flat_bytes, owners
+from marquee.llm.arrays import Words, binaries, bounds_of, depth, flat_bytes, mixed, owners
 from marquee.llm.frames import TEXT, checkpoint, portions
 
 _GROUP_BYTES = 2**22
 _STARTS_AT_ONCE = 2**14
 _ROUNDING = 1e-9
-_BASE = 0x9E3779B97F4A7C15
 _KEYS = """key BIGINT, sought BIGINT, doc_id BIGINT, first BIGINT, end BIGINT, centre BIGINT,
     recurs BOOLEAN, least_size BIGINT, largest_partner BIGINT, context BIGINT"""
 
@@ -35,7 +34,8 @@ def passage_keys(texts: DataFrame, shingle_words: int, width: int, similarity: f
     Of two similar passages of ``width`` shingles that still need a link, each has a ``key`` that
     is ``sought`` by the other. A shingle ``recurs`` if it also stands elsewhere near by. The
     passages have ``least_size`` distinct shingles or more, and through this key match none with
-    more than ``largest_partner``. Rows with the same ``context`` match the same passages.
+    more than ``largest_partner``. Rows of a key with the same ``context`` differ only in rarer
+    shingles, so they match the same passages among those with which they share nothing rarer.
 
     The texts come with ``settled``, an array of (opens, closes), null for a text without any link.
     """
@@ -98,13 +98,6 @@ def _sorting(values: np.ndarray) -> np.ndarray:
     return np.sort(packed).astype(np.uint32).astype(np.int64)
 
 
-def _range_hashes(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A polynomial hash of the values in each range, wherever the range lies."""
-    powers = np.cumprod(np.full(len(values) + 1, _BASE, np.uint64))
-    sums = np.append(np.uint64(0), np.cumsum(values * powers[:-1]))
-    return ((sums[ends] - sums[firsts]) * powers[len(values) - firsts]).view(np.int64)
-
-
 def _weighed(bucket: pa.Table) -> pa.Table:
     """For each report a byte: 0 if the shingle is not wanted, and else higher for more holders.
 
@@ -164,9 +157,9 @@ class _Group:
         numbers[self.order] = owners(np.append(self.heads, len(numbers)))
         is_wanted, gaps = weights[numbers] > 0, self._gaps()
         starts = self._possible_starts(is_wanted, gaps, similarity)
-        found = [np.empty((7, 0), np.int64), *self._prefixes(starts, numbers, weights, similarity)]
-        role, first, centre, size, last, last_centre, partner = np.concatenate(found, axis=1)
-        masked = self.distinct[numbers] * is_wanted + gaps.view(np.uint64)
+        found = [np.empty((8, 0), np.int64)]
+        found += self._prefixes(starts, numbers, weights, gaps, similarity)
+        role, first, centre, size, last, last_centre, partner, context = np.hstack(found)
         shingle = self.distinct[numbers[centre]].view(np.int64)
         return pa.table(
             {
@@ -179,7 +172,7 @@ class _Group:
                 "recurs": centre != last_centre,
                 "least_size": size,
                 "largest_partner": partner,
-                "context": _range_hashes(masked, first, last + self.width),
+                "context": context,
             }
         )
 
@@ -207,16 +200,31 @@ class _Group:
         return np.flatnonzero(self._is_start() & (wanted >= needed))
 
     def _prefixes(
-        self, starts: np.ndarray, numbers: np.ndarray, weights: np.ndarray, similarity: float
+        self,
+        starts: np.ndarray,
+        numbers: np.ndarray,
+        weights: np.ndarray,
+        gaps: np.ndarray,
+        similarity: float,
     ) -> Iterator[np.ndarray]:
         """The rarest shingles: role; least start, place and size; most start, place and partner.
 
+        Last comes the context: a hash of those passages' gaps, and of their shingles of no greater
+        rarity. It depends on neither the text nor the group that they are in.
+
         The rarest shingle that two similar sets share is in the short prefix of the smaller and in
         the long prefix of the other. So role 0, the short prefix, meets itself; role 1, the rest
         of the long prefix, meets only role 2, the short prefix of a set that is not of full size.
         """
         width = self.width
         rarity = weights[numbers].astype(np.int64) * len(weights) + numbers
+        offsets = np.arange(2 * width - 1)
+        factors = mixed(offsets.view(np.uint64) + 1) | 1
+        outline = mixed(gaps.view(np.uint64))
+        rarities, outlines, contents = (
+            sliding_window_view(np.pad(each, (0, len(offsets))), len(offsets))
+            for each in (rarity, outline, outline + self.distinct[numbers])
+        )
         for at in range(0, len(starts), _STARTS_AT_ONCE):
             some = starts[at : at + _STARTS_AT_ONCE]
             packed = np.sort(sliding_window_view(rarity, width)[some] * width + np.arange(width))
@@ -242,4 +250,8 @@ class _Group:
             heads = _run_heads(entry[order])
             least = [np.minimum.reduceat(each[order], heads) for each in (start, place, size)]
             most = [np.maximum.reduceat(each[order], heads) for each in (start, place, partner)]
-            yield np.stack((role[order[heads]], *least, *most))
+            first, centre = least[:2]
+            is_rarer = rarities[first] < rarity[centre, None]
+            seen = np.where(is_rarer, outlines[first], contents[first])
+            seen *= offsets < (most[0] + width - first)[:, None]
+            yield np.stack((role[order[heads]], *least, *most, (seen @ factors).view(np.int64)))

@@ -26,6 +26,17 @@ _BUCKETS = 64
 _BUCKET_OF_CODE = f"pmod(hash(code), {_BUCKETS})"
 
 
+def probed(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The rows with a fixed share of the hashes of ``spread_by``, to estimate hot keys from."""
+    return rows.where(f"xxhash64({', '.join(spread_by)}) BETWEEN 0 AND {2**64 // _PROBE_ONE_IN}")
+
+
+def hot_keys(probe: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Up to ``MAX_HOT_KEYS`` keys that have many rows, judging by the :func:`probed` ones."""
+    counts = probe.groupBy(*keys).count().where(f"count * {_PROBE_ONE_IN} >= {hot_key_rows}")
+    return counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).selectExpr(*keys)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -42,9 +53,7 @@ def salted_join(
     broadcast as hot, so any other key holds no more than about a thousandth of the rows.
     """
     salts = max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
-    probed = rows.where(f"xxhash64({', '.join(spread_by)}) BETWEEN 0 AND {2**64 // _PROBE_ONE_IN}")
-    counts = probed.groupBy(*keys).count().where(f"count * {_PROBE_ONE_IN} >= {hot_key_rows}")
-    hottest = counts.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    hottest = hot_keys(probed(rows, spread_by), keys, hot_key_rows)
     hot = F.broadcast(hottest.selectExpr(*keys, "true AS _hot"))
 
     # A null key matches nothing, but all such rows would still meet in one task.
@@ -56,6 +65,14 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is read from files that have at most ``MAX_BROADCAST_BYTES``."""
+    if not (files := [unquote(address) for address in table.inputFiles()]):
+        return False
+    listed = table.sparkSession.read.format("binaryFile").load(files)
+    return listed.selectExpr("sum(length)").first()[0] <= MAX_BROADCAST_BYTES
+
+
 def join_stored(
     rows: DataFrame,
     table: DataFrame,
@@ -68,10 +85,8 @@ def join_stored(
     The table is broadcast if its files have at most ``MAX_BROADCAST_BYTES``, and otherwise goes
     through :func:`salted_join`. Either way, the rows of a hot key never meet in one task.
     """
-    if files := [unquote(address) for address in table.inputFiles()]:
-        listed = table.sparkSession.read.format("binaryFile").load(files)
-        if listed.selectExpr("sum(length)").first()[0] <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(table), list(keys), how)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)
 
 

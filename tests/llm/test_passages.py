@@ -1,12 +1,19 @@
 """Repeated passages are found to the word, and other text is left alone."""
 
+from functools import partial
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marquee.llm import passages
 from marquee.llm.arrays import bounds_of
-from marquee.llm.passages import cartesian_nodes, remove_repeated_passages
+from marquee.llm.passages import PassageRules, cartesian_nodes, remove_repeated_passages
 from marquee.llm.queries import deduplicated_passages
+from marquee.llm.rare_shingles import passage_keys
+from marquee.sources.scratch import scratch_folder, scratch_scope
 from tests.llm.support import (
     by_id,
     documents,
@@ -161,3 +168,83 @@ def test_near_repeats_go_although_older_documents_quote_all_their_parts(spark, m
     assert {id - n: cuts for id, cuts in removed.items() if cuts} == expected
     sharing = {id - n for id, row in found.items() if row["shares_passage"]}
     assert sharing == {0, 1, 4, 5, *expected}
+
+
+def test_pairs_grow_in_step_with_the_holders_of_a_passage_too_short_to_cut(spark, monkeypatch):
+    monkeypatch.setattr("marquee.llm.rare_shingles._GROUP_BYTES", 2**14)
+    aligned, counts = passages._aligned, []
+
+    def counted(pairs, rules):
+        counts[-1] += pairs.count()
+        return aligned(pairs, rules)
+
+    monkeypatch.setattr(passages, "_aligned", counted)
+    for size in (150, 450):
+        counts.append(0)
+        texts = [prose(n + 1, 9 + n % 46) + prose(0, 47) + prose(n + 1000, 9) for n in range(size)]
+        assert passages.repeated_passages(documents(spark, map(" ".join, texts))).isEmpty()
+    assert 0 < counts[1] < 4 * counts[0]
+
+
+def test_a_context_depends_on_neither_the_group_nor_rarer_shingles(spark, monkeypatch):
+    monkeypatch.setattr("marquee.llm.rare_shingles._GROUP_BYTES", 2**12)
+    texts = [[f"opening{n // 2}"] + prose(0, 49) + prose(n + 1, 20 + n) for n in range(40)]
+    unlinked = "CAST(NULL AS ARRAY<STRUCT<opens BIGINT, closes BIGINT>>) AS settled"
+    docs = documents(spark, map(" ".join, texts)).selectExpr("*", unlinked)
+    holders, contexts = {}, {}
+    for key in passage_keys(docs, 5, 46, 0.8).collect():
+        holders.setdefault(key.key, set()).add(key.doc_id)
+        contexts.setdefault(key.key, set()).add(key.context)
+    assert {len(contexts[key]) for key in holders if len(holders[key]) == len(texts)} == {1}
+
+
+def test_windows_do_not_stay_on_disk(spark):
+    texts = [" ".join(prose(n, 20_000)) for n in range(10)]
+    with scratch_scope(spark):
+        assert passages.repeated_passages(documents(spark, texts)).isEmpty()
+        stored = sum(file.stat().st_size for file in Path(scratch_folder(spark)).rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 20
+
+
+def test_windows_of_hot_signatures_meet_the_same_first_ones(spark, monkeypatch):
+    texts = [prose(n + 1, n % 40) + prose(0, 60) * 2 + prose(n // 2 + 1000, 60) for n in range(300)]
+    docs = documents(spark, map(" ".join, texts))
+    places = ["centre", "before", "after"]
+    names = ["doc_id", "source_id", *places, *(f"source_{place}" for place in places)]
+    plain = passages._paired_windows(docs, PassageRules())
+    monkeypatch.setattr(passages, "hot_keys", partial(passages.hot_keys, hot_key_rows=1))
+    dealt = passages._paired_windows(docs, PassageRules())
+    assert plain.where("hot IS NOT NULL").isEmpty() and not dealt.where("hot IS NOT NULL").isEmpty()
+    assert values(dealt, *names) == values(plain, *names)
+
+
+def test_a_repeat_goes_although_its_outer_holders_have_too_few_shingles(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_LOTS", (1,))
+    monkeypatch.setattr(passages, "_SHARE_ROWS", 2)
+    repeated = [prose(seed, 50) for seed in range(8)]
+    # Made-up texts in which a part of a passage stands beside a long run of one word.
+    halves = [text for p in repeated for text in (["la"] * 60 + p[:30], p[26:] + ["lo"] * 60)]
+    edges = [text for p in repeated for text in (["la"] * 60 + p[:4], p[46:] + ["lo"] * 60)]
+    texts = halves + repeated * 2 + halves + edges * 6
+    without_votes = PassageRules(min_votes=7)
+    found = by_id(remove_repeated_passages(documents(spark, map(" ".join, texts)), without_votes))
+    for source in range(len(halves), len(halves) + len(repeated)):
+        assert found[source]["removed"] == []
+        cuts = found[source + len(repeated)]["removed"]
+        assert [tuple(cut.values()) for cut in cuts] == [(0, 50, source)]
+
+
+def test_a_cut_does_not_depend_on_the_candidate_beside_it():
+    own = np.arange(46, dtype=np.uint32)
+    sources = [np.where(own < 43, own, own + 100), own + 43]
+    candidates = pa.record_batch(
+        {
+            "doc_id": [2, 3],
+            "source_id": [0, 1],
+            "first": [0, 0],
+            "own": [own.tobytes(), (own + 200).tobytes()],
+            "source": [source.tobytes() for source in sources],
+        }
+    )
+    assert passages._verified(candidates[:1], PassageRules()).to_pylist() == []
+    assert passages._verified(candidates, PassageRules()).to_pylist() == []
