@@ -11,6 +11,9 @@ linear time. That first one may share no more than a phrase, and votes can be mi
 search follows: a passage that is left without a source is compared with every earlier one that
 shares one of its rarest shingles, and in a text that is left without a link with later ones too.
 Of those that differ only in still rarer shingles, the first and the last stand for all.
+
+Texts are compared in *bands*: the shingles from ``first`` to before ``end`` face those from
+``source_first`` to before ``source_end``, at every shift from ``shift`` to ``last_shift``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -39,7 +42,11 @@ from marquee.operators.lookups import hot_keys, is_small, join_stored, probed, s
 
 _LOW_HALF = np.uint64(2**32 - 1)
 _PASSAGE = "doc_id BIGINT, source_id BIGINT, first BIGINT, end BIGINT, opens BIGINT, closes BIGINT"
+_PLACES = ("first", "end", "opens", "closes")
+_BAND = ("first", "end", "source_first", "source_end", "shift", "last_shift")
 _LOTS = (1, 8)
+# The shifts of a band are tried at these distances in turn, and so at last all of them.
+_STRIDES = (64, 32, 16, 8, 4, 2, 1)
 _HOLDER = "struct(doc_id, first, end, centre, recurs, least_size, largest_partner)"
 # About so many seekers of one shingle meet so many of its holders at a time.
 _SHARE_ROWS = 1024
@@ -79,7 +86,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     candidates = checkpoint_last(
         docs.sparkSession, lambda: _interval_join(_paired_windows(texts, rules), rules)
     )
-    voted = _compared(candidates, texts, rules)
+    voted = _compared(_bundled(candidates, rules), texts, rules)
     return checkpoint(_merged(_completed(voted, texts, rules), ["doc_id", "source_id"]))
 
 
@@ -407,44 +414,63 @@ def _overlaps(own: np.ndarray, theirs: np.ndarray, largest: int) -> np.ndarray:
     return members(own) @ members(theirs).T
 
 
+def _bundled(candidates: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each range as a band of one shift. Neighbouring ranges and shifts share a ``bundle``."""
+    near = {name: f"floor({name} / {4 * rules.width})" for name in ("first", "shift")}
+    return candidates.withColumns(
+        derived(
+            source_first="first + shift",
+            source_end="end + shift",
+            last_shift="shift",
+            bundle=f"struct({', '.join(named(**near))})",
+        )
+    )
+
+
 def _aligned(pairs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Ranges like those of :func:`_interval_join`, for passages that share a rare shingle.
+    """One band for each two passages that share a rare shingle. Those that touch are a ``bundle``.
 
     They are aligned at that shingle, or in every way if it recurs. The padding reaches across
     nearby edits.
     """
-    least, most = "other.first - end + 1", "other.end - 1 - first"
-    at_shingle = f"least(greatest(other.centre - centre, {least}), {most})"
-    shifts = f"if(recurs OR other.recurs, sequence({least}, {most}), array({at_shingle}))"
-    shifted = pairs.selectExpr("*", f"explode({shifts}) AS step")
-    origin = "if(other.doc_id < doc_id, 0, step)"
-    starts = shifted.selectExpr(
-        *named(
-            doc_id="greatest(doc_id, other.doc_id)",
-            source_id="least(doc_id, other.doc_id)",
-            shift="if(other.doc_id < doc_id, step, -step)",
-            first=f"{origin} + greatest(first, other.first - step)",
-            end=f"{origin} + least(end, other.end - step)",
+    sides = named(own=f"greatest({_HOLDER}, other)", source=f"least({_HOLDER}, other)")
+    least, most = "source.first - own.end + 1", "source.end - 1 - own.first"
+    at_shingle = f"least(greatest(source.centre - own.centre, {least}), {most})"
+    shifted = pairs.selectExpr(*sides).withColumns(
+        derived(
+            shift=f"if(own.recurs OR source.recurs, {least}, {at_shingle})",
+            last_shift=f"if(own.recurs OR source.recurs, {most}, {at_shingle})",
         )
     )
-    width = rules.width
-    padded = derived(first=f"greatest(first - {width}, -shift, 0)", end=f"end + {2 * width}")
-    return _merged(starts.withColumns(padded), ["doc_id", "source_id", "shift"])
+    width, pair = rules.width, ["doc_id", "source_id"]
+    bands = shifted.selectExpr(
+        "shift",
+        "last_shift",
+        *named(
+            doc_id="own.doc_id",
+            source_id="source.doc_id",
+            first=f"greatest(greatest(own.first, source.first - last_shift) - {width}, 0)",
+            end=f"least(own.end, source.end - shift) + {2 * width}",
+            source_first=f"greatest(greatest(source.first, own.first + shift) - {width}, 0)",
+            source_end=f"least(source.end, own.end + last_shift) + {2 * width}",
+        ),
+    )
+    bands = _with_opening(bands, pair, "least_shift", "shift", "last_shift")
+    bands = _with_opening(bands, [*pair, "least_shift"], "least_first")
+    return bands.withColumn("bundle", F.struct("least_shift", "least_first"))
 
 
-def _compared(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The passages within the candidate ranges that do repeat their source.
+def _compared(bands: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages within the bands that do repeat their source.
 
-    Neighbouring ranges and shifts of two texts travel as one bundle, with their shingles once.
+    The bands of a ``bundle`` of two texts travel as one row, with their shingles once.
     """
-    near = {name: f"floor({name} / {4 * rules.width})" for name in ("first", "shift")}
-    bundle = F.expr(f"struct({', '.join(named(**near))})").alias("bundle")
     bundles = checkpoint(
-        candidates.groupBy("doc_id", "source_id", bundle).agg(
+        bands.groupBy("doc_id", "source_id", "bundle").agg(
             *columns(
-                members="collect_list(struct(first, end, shift))",
+                members=f"collect_list(struct({', '.join(_BAND)}))",
                 own="struct(min(first) AS start, max(end) AS stop)",
-                source="struct(min(first + shift) AS start, max(end + shift) AS stop)",
+                source="struct(min(source_first) AS start, max(source_end) AS stop)",
             )
         )
     )
@@ -465,21 +491,26 @@ def _compared(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> D
     )
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_verified(some, rules) for batch in batches for some in _unbundled(batch))
+        for batch in batches:
+            yield from (found.drop_columns("bundle") for found in _searched(batch, rules))
 
     return checkpoint(paired.mapInArrow(verified, _PASSAGE))
 
 
+def _with_opening(
+    intervals: DataFrame, keys: Sequence[str], name: str, first: str = "first", end: str = "end"
+) -> DataFrame:
+    """Each interval with, as ``name``, where its union with the touching ones of its key begins."""
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {first}, {end}"
+    reach = f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = intervals.withColumn("opening", F.expr(f"if({first} <= {reach}, NULL, {first})"))
+    return marked.withColumn(name, F.expr(f"max(opening) OVER ({in_order})")).drop("opening")
+
+
 def _merged(intervals: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """For each key, the unions of the intervals from ``first`` to ``end`` that touch."""
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY first, end"
-    reach = f"max(end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        intervals.withColumn("opening", F.expr(f"if(first <= {reach}, NULL, first)"))
-        .withColumn("first", F.expr(f"max(opening) OVER ({in_order})"))
-        .groupBy(*keys, "first")
-        .agg(*columns(end="max(end)", **aggregates))
-    )
+    unions = _with_opening(intervals, keys, "first").groupBy(*keys, "first")
+    return unions.agg(*columns(end="max(end)", **aggregates))
 
 
 def _with_shingles(
@@ -502,28 +533,103 @@ def _with_shingles(
     )
 
 
-def _unbundled(bundles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Each candidate with the shingles of its range in both texts, a few megabytes at a time."""
-    bundle = bundles["members"].value_parent_indices().to_numpy()
-    first, end, shift = (field.to_numpy() for field in bundles["members"].flatten().flatten())
-    sizes = (end - first).astype(np.int64)
+def _searched(bundles: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    """The passages of the bundles. Those with a band of several shifts go by :func:`_covering`."""
+    bands = bundles["members"].flatten()
+    spans = bands.field("last_shift").to_numpy() - bands.field("shift").to_numpy()
+    spans = np.add.reduceat(spans, bounds_of(bundles["members"].value_lengths().to_numpy())[:-1])
+    narrow, wide = bundles.filter(spans == 0), bundles.filter(spans > 0)
+    yield from (_verified(some, rules) for some in _unbundled(narrow, _alignments(narrow)))
+    for some in sized_portions(8 * spans[spans > 0] + 4 * np.diff(_part(wide, "own")[1])):
+        yield from _covering(wide[some], rules)
+
+
+def _covering(bundles: pa.RecordBatch, rules: PassageRules) -> Iterator[pa.RecordBatch]:
+    """Passages that together have the same words and starts as those of all alignments.
+
+    In repetitive text most shifts find the same again. So an alignment is compared only while its
+    range holds a shingle or a start that is :func:`_possible` and has not been found yet.
+    """
+    bounds = _part(bundles, "own")[1]
+    origins = bounds[:-1] - bundles["own"].field("start").to_numpy()
+
+    def covered(places: np.ndarray) -> np.ndarray:
+        first, end, opens, closes = places
+        shingles = depth(first, end - rules.shingle_words + 1, bounds[-1])
+        return np.stack((shingles, depth(opens, closes, bounds[-1]))) > 0
+
+    is_open, waiting = covered(_possible(bundles, rules)), _alignments(bundles)
+    for stride in _STRIDES:
+        bundle, shift = waiting[:2]
+        first, end = np.minimum(origins[bundle] + waiting[2:], bounds[bundle + 1])
+        open_before = bounds_of(is_open.any(axis=0))
+        can_add, is_due = open_before[first] < open_before[end], shift % stride == 0
+        for some in _unbundled(bundles, waiting[:, can_add & is_due]):
+            found = _verified(some, rules)
+            places = np.stack([found[name].to_numpy() for name in _PLACES])
+            is_open &= ~covered(places + origins[found["bundle"].to_numpy()])
+            yield found
+        waiting = waiting[:, can_add & ~is_due]
+
+
+def _possible(bundles: pa.RecordBatch, rules: PassageRules) -> np.ndarray:
+    """The :func:`_stretches` of the bundles' own parts outside which no shift finds anything.
+
+    No subsequence is more similar than the share of its distinct shingles that the source has.
+    """
+    sides = [_part(bundles, name) for name in ("own", "source")]
+    own, source = (owners(bounds) << 32 | shingles for shingles, bounds in sides)
+    is_shared, bounds, place = np.isin(own, source), sides[0][1], np.arange(len(own))
+    order = np.argsort(own, kind="stable")
+    previous = np.full(len(own), -1)
+    previous[order[1:]] = np.where(np.diff(own[order]) == 0, order[:-1], -1)
+    firsts = np.maximum(previous, place - rules.width) + 1
+    common = depth(firsts[is_shared], place[is_shared] + 1, len(own))
+    return _stretches(common / depth(firsts, place + 1, len(own)), is_shared, bounds, rules)
+
+
+def _part(bundles: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that the bundles carry of one of their two texts, and their bounds."""
+    data, bounds = flat_bytes(bundles[side].field("part"))
+    return data.view(np.uint32), bounds // 4
+
+
+def _alignments(bundles: pa.RecordBatch) -> np.ndarray:
+    """(bundle, shift, first, end): at each shift, the unions of the bands' ranges that touch."""
+    bands = bundles["members"].flatten()
+    first, end, source_first, source_end, least, most = (bands.field(f).to_numpy() for f in _BAND)
+    band, shift = owners(bounds_of(most - least + 1)), ranges(least, most - least + 1)
+    bundle = owners(bounds_of(bundles["members"].value_lengths().to_numpy()))[band]
+    first = np.maximum(first[band], source_first[band] - shift)
+    end = np.minimum(end[band], source_end[band] - shift)
+
+    # Sorting the firsts apart from the ends changes the ranges, but not their unions.
+    end = end[np.lexsort((end, shift, bundle))]
+    heads = np.stack((bundle, shift, first))[:, np.lexsort((first, shift, bundle))]
+    opens = np.ones(len(end), bool)
+    opens[1:] = np.diff(heads[:2]).any(axis=0) | (heads[2, 1:] > end[:-1])
+    return np.vstack((heads[:, opens], end[np.roll(opens, -1)]))
+
+
+def _unbundled(bundles: pa.RecordBatch, alignments: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each alignment with the shingles of its range in both texts, a few megabytes at a time."""
+    bundle, shift, first, end = alignments
+    sizes = end - first
     for some in sized_portions(4 * sizes):
         owner = bundle[some]
         candidates = bundles.select(["doc_id", "source_id"]).take(owner)
+        candidates = candidates.append_column("bundle", pa.array(owner))
         for name, begin in {"own": first[some], "source": first[some] + shift[some]}.items():
-            data, bounds = flat_bytes(bundles[name].field("part"))
-            at = bounds[owner] // 4 + begin - bundles[name].field("start").to_numpy()[owner]
-            held = np.clip(bounds[owner + 1] // 4 - at, 0, sizes[some])
-            shingles = binaries(data.view(np.uint32)[ranges(at, held)], bounds_of(held))
+            part, bounds = _part(bundles, name)
+            at = bounds[owner] + begin - bundles[name].field("start").to_numpy()[owner]
+            held = np.clip(bounds[owner + 1] - at, 0, sizes[some])
+            shingles = binaries(part[ranges(at, held)], bounds_of(held))
             candidates = candidates.append_column(name, shingles)
         yield candidates.append_column("first", pa.array(first[some]))
 
 
 def _verified(candidates: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """The stretches covered by similar aligned subsequences, trimmed to shingles of both texts.
-
-    The subsequences of a stretch start from ``opens`` to before ``closes``.
-    """
+    """The :func:`_stretches` in which the ``own`` shingles repeat the aligned ``source`` ones."""
     width = rules.width
     sides = [flat_bytes(candidates[name]) for name in ("own", "source")]
     sizes = np.minimum(*(np.diff(bounds) for _, bounds in sides)) // 4
@@ -545,25 +651,37 @@ def _verified(candidates: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch
 
     union = distinct(slice(None))
     common = distinct(np.flatnonzero(in_source)) + distinct(np.flatnonzero(~in_source)) - union
-    whole = place + width <= bounds[candidate + 1]
-    similar = np.flatnonzero(whole & (common / union >= rules.similarity))
 
     in_both = (np.diff(shingle) == 0) & np.diff(in_source)
     echo = np.flatnonzero(in_both & (np.diff(at) < width))
     echo = echo[candidate[at[echo]] == candidate[at[echo + 1]]]
     is_shared = np.zeros(len(place), bool)
     is_shared[at[echo + in_source[echo]]] = True
-    uncovered = depth(similar, similar + width, len(place)) == 0
+
+    stretches = _stretches(common / union, is_shared, bounds, rules)
+    found = candidate[stretches[0]]
+    origin = candidates["first"].to_numpy()[found] - bounds[found]
+    passages = candidates.drop_columns(["own", "source", "first"]).take(found)
+    for name, places in zip(_PLACES, stretches):
+        passages = passages.append_column(name, pa.array(places + origin))
+    return passages
+
+
+def _stretches(
+    similarity: np.ndarray, is_shared: np.ndarray, bounds: np.ndarray, rules: PassageRules
+) -> np.ndarray:
+    """(first, end, opens, closes) of what similar subsequences cover, trimmed to shared shingles.
+
+    The subsequences of a stretch start from ``opens`` to before ``closes``.
+    """
+    run = owners(bounds)
+    whole = np.arange(len(run)) + rules.width <= bounds[run + 1]
+    similar = np.flatnonzero(whole & (similarity >= rules.similarity))
+    uncovered = depth(similar, similar + rules.width, len(run)) == 0
     shared = np.flatnonzero(is_shared & ~uncovered)
-    stretch = np.cumsum(uncovered) + candidate
+    stretch = np.cumsum(uncovered) + run
     stretches, begins, counts = np.unique(stretch[shared], return_index=True, return_counts=True)
     opens = similar[np.searchsorted(stretch[similar], stretches)]
     closes = similar[np.searchsorted(stretch[similar], stretches, "right") - 1] + 1
     first, end = shared[begins], shared[begins + counts - 1] + rules.shingle_words
-
-    found = candidate[first]
-    origin = candidates["first"].to_numpy()[found] - bounds[found]
-    passages = candidates.select(["doc_id", "source_id"]).take(found)
-    for name, places in {"first": first, "end": end, "opens": opens, "closes": closes}.items():
-        passages = passages.append_column(name, pa.array(places + origin))
-    return passages.filter(end - first >= rules.min_words)
+    return np.stack((first, end, opens, closes))[:, end - first >= rules.min_words]

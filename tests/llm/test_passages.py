@@ -1,5 +1,6 @@
 """Repeated passages are found to the word, and other text is left alone."""
 
+from collections.abc import Iterable
 from functools import partial
 from pathlib import Path
 
@@ -248,3 +249,95 @@ def test_a_cut_does_not_depend_on_the_candidate_beside_it():
     )
     assert passages._verified(candidates[:1], PassageRules()).to_pylist() == []
     assert passages._verified(candidates, PassageRules()).to_pylist() == []
+
+
+def test_repetitive_passages_make_no_more_rows_than_pairs(spark, monkeypatch):
+    aligned, counts = passages._aligned, []
+
+    def counted(pairs, rules):
+        rows = aligned(pairs, rules)
+        counts.append((pairs.count(), rows.count()))
+        return rows
+
+    monkeypatch.setattr(passages, "_aligned", counted)
+    # Made-up texts with a long run of one word, or of one refrain.
+    runs = [["la"] * (100 + 7 * n) if n % 2 else prose(0, 30) * (4 + n) for n in range(12)]
+    texts = [prose(n + 1, 3 * n) + run + prose(n + 100, 20) for n, run in enumerate(runs)]
+    docs = documents(spark, map(" ".join, texts))
+    found = by_id(remove_repeated_passages(docs, PassageRules(min_votes=7)))
+    removed = {id: [tuple(cut.values()) for cut in row["removed"]] for id, row in found.items()}
+    expected = {n: [(3 * n, 3 * n + len(runs[n]), n % 2)] for n in range(2, 12)}
+    assert removed == {0: [], 1: []} | expected
+    assert counts and all(n_rows <= n_pairs for n_pairs, n_rows in counts)
+
+
+def bundles_of(cases: list[tuple[list[int], list[int], list[tuple]]]) -> pa.RecordBatch:
+    """A bundle for each (own shingles, source's shingles, bands), with its number as doc_id."""
+    fields = ("first", "end", "source_first", "source_end", "shift", "last_shift")
+    return pa.RecordBatch.from_pylist(
+        [
+            {
+                "doc_id": number,
+                "source_id": -1,
+                "members": [dict(zip(fields, band)) for band in bands],
+                "own": {"start": 0, "part": np.array(own, np.uint32).tobytes()},
+                "source": {"start": 0, "part": np.array(source, np.uint32).tobytes()},
+            }
+            for number, (own, source, bands) in enumerate(cases)
+        ]
+    )
+
+
+def words_and_starts(found: Iterable[pa.RecordBatch]) -> list[set]:
+    rows = [row for batch in found for row in batch.to_pylist()]
+    return [
+        {(row["doc_id"], place) for row in rows for place in range(row[first], row[end])}
+        for first, end in (("first", "end"), ("opens", "closes"))
+    ]
+
+
+REFRAINS = st.lists(
+    st.tuples(st.lists(st.integers(0, 7), min_size=1, max_size=6), st.integers(1, 6)),
+    min_size=1,
+    max_size=4,
+).map(lambda runs: [shingle for refrain, times in runs for shingle in refrain * times])
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.tuples(REFRAINS, REFRAINS), min_size=1, max_size=3),
+    st.integers(3, 9),
+    st.sampled_from([0.5, 0.8, 1.0]),
+)
+def test_a_band_gives_the_words_and_starts_of_all_its_shifts(pairs, min_words, similarity):
+    rules = PassageRules(min_words, 2, similarity)
+    every_shift = [
+        {
+            "doc_id": number,
+            "first": max(-shift, 0),
+            "own": np.array(own[max(-shift, 0) :], np.uint32).tobytes(),
+            "source": np.array(source[max(shift, 0) :], np.uint32).tobytes(),
+        }
+        for number, (own, source) in enumerate(pairs)
+        for shift in range(1 - len(own), len(source))
+    ]
+    expected = passages._verified(pa.RecordBatch.from_pylist(every_shift), rules)
+    cases = [(a, b, [(0, len(a), 0, len(b), 1 - len(a), len(b) - 1)]) for a, b in pairs]
+    found = passages._searched(bundles_of(cases), rules)
+    assert words_and_starts(found) == words_and_starts([expected])
+
+
+def test_a_long_run_is_compared_at_few_of_its_shifts(monkeypatch):
+    verified, counts = passages._verified, []
+
+    def counted(candidates, rules):
+        counts.append(len(candidates))
+        return verified(candidates, rules)
+
+    monkeypatch.setattr(passages, "_verified", counted)
+    own, source = [1, 2] + [0] * 1000 + [3, 4], [5] + [0] * 100 + [6]
+    bundles = bundles_of([(own, source, [(0, len(own), 0, len(source), -1000, 100)])])
+    words, starts = words_and_starts(passages._searched(bundles, PassageRules()))
+    assert words == {(0, place) for place in range(2, 1006)}
+    assert starts == {(0, place) for place in range(2, 957)}
+    assert sum(counts) < 50
